@@ -18,7 +18,7 @@ from ..functions.text import null_safe_not_equal
 from ..operators.frames import OK, TOMBSTONE, fail_on_bad, quarantine
 from ..operators.ordered import running_total
 from ..operators.tables import LOG_ORDER, count_current, latest_per_key
-from ..schemas import COLOR_SUBJECT, USER_SUBJECT
+from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, USER_FIELDS, USER_SUBJECT
 from ..sources.topics import distinct_records
 from .folder import TopicFolder
 
@@ -74,7 +74,7 @@ def primitive_encode(spark: SparkSession, root) -> DataFrame:
 def avro_encode(spark: SparkSession, root) -> DataFrame:
     """Users re-framed under the subject's first User schema (v1 layout)."""
     f = _folder(spark, root)
-    sid = min(f.registry.ids_for(USER_SUBJECT))
+    sid = f.registry.id_of(USER_SUBJECT, USER_FIELDS)
     u = _users(spark, f)
     return u.select("partition", "offset", avro_frame(sid, [
         ("name", "string"), ("favorite_number", "int"), ("favorite_color", "string")]).alias("value"))
@@ -136,7 +136,7 @@ def rekey(spark: SparkSession, root) -> DataFrame:
 def user_colors(spark: SparkSession, root) -> DataFrame:
     """The colour branch: non-blue users as framed Avro Color records."""
     f = _folder(spark, root)
-    color_id = f.registry.latest_id(COLOR_SUBJECT)
+    color_id = f.registry.id_of(COLOR_SUBJECT, COLOR_FIELDS)
     kept = filter_records(spark, f)
     frame = avro_frame(color_id, [("favorite_number", "int"), ("favorite_color", "string")])
     return kept.select("partition", "offset", "key",

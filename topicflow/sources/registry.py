@@ -95,6 +95,17 @@ class SchemaRegistry:
     def latest_id(self, subject: str) -> int:
         return max(self.ids_for(subject), key=lambda i: self.entries[i].version)
 
+    def id_of(self, subject: str, fields) -> int:
+        """Id of the subject's schema whose fields are exactly ``fields``
+        (names in order), as a serializer looking up its declared schema."""
+        names = [f[0] for f in fields]
+        for i in self.ids_for(subject):
+            e = self.entries[i]
+            have = [f[1] if e.schema_type == "PROTOBUF" else f[0] for f in e.fields]
+            if have == names:
+                return i
+        raise KeyError(f"no schema of {subject} with fields {names}")
+
     def avro_writers(self, ids) -> dict:
         out = {}
         for i in ids:
