@@ -77,7 +77,8 @@ def varint(col) -> Column:
     parts = []
     for k in range(10):
         rest = F.shiftrightunsigned(u, 7 * k)
-        more = F.shiftrightunsigned(u, 7 * (k + 1)) != 0
+        # the tenth byte is always the last (a shift by 70 would wrap to 6)
+        more = F.lit(False) if k == 9 else F.shiftrightunsigned(u, 7 * (k + 1)) != 0
         byte = rest.bitwiseAND(F.lit(127)).bitwiseOR(
                             F.when(more, F.lit(128)).otherwise(F.lit(0)))
         keep = F.lit(True) if k == 0 else rest != 0

@@ -51,15 +51,3 @@ def field_ok(v: Column, name: str, typ: str) -> Column:
 def field_value(v: Column, name: str, typ: str) -> Column:
     spark_type = {"string": "string", "int": "int", "long": "bigint"}[typ]
     return F.try_variant_get(v, _path(name), spark_type)
-
-
-def extract_record(line: Column, fields) -> tuple[Column, list[Column]]:
-    """(valid, [field columns]) for a declared record ``[(name, type)]``.
-    Field columns are null on invalid lines."""
-    v = parse_object(line)
-    valid = v.isNotNull()
-    for name, typ in fields:
-        valid = valid & field_ok(v, name, typ)
-    valid = F.coalesce(valid, F.lit(False))
-    cols = [F.when(valid, field_value(v, name, typ)).alias(name) for name, typ in fields]
-    return valid, cols

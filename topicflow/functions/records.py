@@ -1,60 +1,90 @@
-"""Building, encoding and rendering records as Column expressions."""
+"""Building, encoding and rendering records.
+
+The encoders work on DataFrames: each field's integer (zig-zag value or
+length) is computed once in its own projection, and the byte layout is then
+built from those plain columns. Catalyst keeps a projection separate when
+inlining it would repeat a non-trivial expression, so no field is encoded
+more than once per row.
+"""
 from __future__ import annotations
 
-from pyspark.sql import Column
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .binary import frame_header, length_prefixed, utf8_bytes, varint, zigzag_varint
+from .binary import frame_header, utf8_bytes, varint, zigzag
+
+
+_tmp_ids = itertools.count()
 
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def avro_body(fields) -> Column:
-    """Avro binary body of a flat record: ``fields`` is [(Column, type)] in
-    schema order; ints and longs as zig-zag varints, strings as a zig-zag
-    length plus UTF-8 bytes."""
-    parts = []
-    for col, typ in fields:
-        c = _c(col)
+def with_avro_frame(df: DataFrame, out_col: str, schema_id: int, fields,
+                    when: Column | None = None) -> DataFrame:
+    """Add ``out_col``: a framed Avro value (magic byte, schema id, body).
+
+    ``fields`` is [(Column or name, type)] in schema order; ints and longs
+    are zig-zag varints, strings a zig-zag length plus UTF-8 bytes. The
+    value is null where ``when`` is false or any field is null.
+    """
+    tag = next(_tmp_ids)
+    temps, parts = [], [frame_header(schema_id)]
+    for i, (col, typ) in enumerate(fields):
+        z = f"_z{tag}_{i}"
         if typ == "string":
-            parts.append(length_prefixed(utf8_bytes(c)))
+            b = f"_b{tag}_{i}"
+            df = df.withColumn(b, utf8_bytes(_c(col)))
+            df = df.withColumn(z, zigzag(F.octet_length(b)))
+            parts += [varint(F.col(z)), F.col(b)]
+            temps += [b, z]
         elif typ in ("int", "long"):
-            parts.append(zigzag_varint(c))
+            df = df.withColumn(z, zigzag(_c(col)))
+            parts.append(varint(F.col(z)))
+            temps.append(z)
         else:
             raise ValueError(f"unsupported Avro type {typ!r}")
-    return F.concat(*parts)
-
-
-def avro_frame(schema_id: int, fields) -> Column:
-    """A framed Avro value: magic byte, schema id, body."""
-    return F.concat(frame_header(schema_id), avro_body(fields))
-
-
-def proto_body(fields) -> Column:
-    """Canonical proto3 body: ``fields`` is [(number, Column, type)] in field
-    order; zero numbers and empty strings are left out; integers as varints
-    (negatives as 64-bit two's complement), strings length-prefixed."""
-    parts = []
-    for num, col, typ in fields:
-        c = _c(col)
+    value = F.concat(*parts)
+    if when is not None:
+        value = F.when(when, value)
+    return df.withColumn(out_col, value).drop(*temps)
+
+
+def with_proto_frame(df: DataFrame, out_col: str, schema_id: int, fields,
+                     when: Column | None = None) -> DataFrame:
+    """Add ``out_col``: a framed proto3 value (magic byte, schema id,
+    index byte 0, canonical body).
+
+    ``fields`` is [(number, Column or name, type)] in field order. Zero
+    numbers and empty strings are left out; integers are varints, with
+    negatives as 64-bit two's complement (ten bytes); strings are
+    length-prefixed UTF-8.
+    """
+    tag = next(_tmp_ids)
+    temps, parts = [], [frame_header(schema_id, index_byte=True)]
+    for i, (num, col, typ) in enumerate(fields):
+        v = f"_p{tag}_{i}"
         if typ == "string":
-            tag = F.unhex(F.lit(format((num << 3) | 2, "02x")))
-            b = utf8_bytes(c)
-            parts.append(F.when(F.octet_length(b) > 0,
-                                F.concat(tag, length_prefixed(b, prefix=varint)))
+            b = f"_b{tag}_{i}"
+            df = df.withColumn(b, utf8_bytes(_c(col)))
+            df = df.withColumn(v, F.octet_length(b).cast("bigint"))
+            key = F.unhex(F.lit(format((num << 3) | 2, "02x")))
+            parts.append(F.when(F.col(v) > 0, F.concat(key, varint(F.col(v)), F.col(b)))
                          .otherwise(F.unhex(F.lit(""))))
+            temps += [b, v]
         else:
-            tag = F.unhex(F.lit(format(num << 3, "02x")))
-            parts.append(F.when(c != 0, F.concat(tag, varint(c.cast("bigint"))))
+            df = df.withColumn(v, _c(col).cast("bigint"))
+            key = F.unhex(F.lit(format(num << 3, "02x")))
+            parts.append(F.when(F.col(v) != 0, F.concat(key, varint(F.col(v))))
                          .otherwise(F.unhex(F.lit(""))))
-    return F.concat(*parts)
-
-
-def proto_frame(schema_id: int, fields) -> Column:
-    """A framed Protobuf value: magic byte, schema id, index byte 0, body."""
-    return F.concat(frame_header(schema_id, index_byte=True), proto_body(fields))
+            temps.append(v)
+    value = F.concat(*parts)
+    if when is not None:
+        value = F.when(when, value)
+    return df.withColumn(out_col, value).drop(*temps)
 
 
 def compact_json(*cols) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.binary import utf8_bytes
-from ..functions.json import extract_record
-from ..functions.records import avro_frame, proto_frame
+from ..functions.json import field_ok, field_value, parse_object
+from ..functions.records import with_avro_frame, with_proto_frame
 from ..schemas import (MOVIE_FIELDS, MOVIE_SUBJECT, MOVIES_TOPIC, PROTO_MOVIE_SUBJECT,
                        USER_FIELDS, USER_SUBJECT, USERS_TOPIC)
 from .folder import CONSOLE_TABLE, TopicFolder
@@ -32,23 +32,41 @@ def _lines(f: TopicFolder) -> DataFrame:
     return f.table(CONSOLE_TABLE).select("file_name", "line_number", "target_topic", "line")
 
 
+def with_fields(lines: DataFrame, fields, prefix: str, valid_col: str) -> DataFrame:
+    """Parse each line once (``_json``) and add ``valid_col`` plus one
+    ``prefix + name`` column per declared field (null unless valid)."""
+    df = lines if "_json" in lines.columns else lines.withColumn("_json", parse_object(F.col("line")))
+    v = F.col("_json")
+    ok = v.isNotNull()
+    for name, typ in fields:
+        ok = ok & field_ok(v, name, typ)
+    df = df.withColumn(valid_col, F.coalesce(ok, F.lit(False)))
+    for name, typ in fields:
+        df = df.withColumn(prefix + name, F.when(F.col(valid_col), field_value(v, name, typ)))
+    return df
+
+
 def ingest_lines(lines: DataFrame, registry) -> DataFrame:
     """Validate and encode console lines for their target topic: adds
-    ``valid``, ``value`` (framed Avro or null) and ``reason``."""
-    value = F.lit(None).cast("binary")
+    ``valid``, ``value`` (framed Avro, or null) and ``reason``."""
+    df = lines.withColumn("_json", parse_object(F.col("line")))
     valid = F.lit(False)
-    for topic, (subject, fields) in TARGETS.items():
-        ok, cols = extract_record(F.col("line"), fields)
-        sid = registry.id_of(subject, fields)
-        frame = avro_frame(sid, [(c, t) for c, (_, t) in zip(cols, fields)])
+    value = F.lit(None).cast("binary")
+    drops = ["_json"]
+    for i, (topic, (subject, fields)) in enumerate(TARGETS.items()):
         is_t = F.col("target_topic") == topic
-        valid = F.when(is_t, ok).otherwise(valid)
-        value = F.when(is_t & ok, frame).otherwise(value)
+        df = with_fields(df, fields, f"_f{i}_", f"_ok{i}")
+        df = with_avro_frame(df, f"_v{i}", registry.id_of(subject, fields),
+                             [(f"_f{i}_{n}", t) for n, t in fields], when=is_t & F.col(f"_ok{i}"))
+        valid = F.when(is_t, F.col(f"_ok{i}")).otherwise(valid)
+        value = F.coalesce(F.col(f"_v{i}"), value)
+        drops += [f"_ok{i}", f"_v{i}"] + [f"_f{i}_{n}" for n, _ in fields]
     reason = (F.when(~F.col("target_topic").isin(*TARGETS), F.lit("unknown_topic"))
                .when(~F.col("valid"), F.lit("schema_mismatch")))
-    return (lines.withColumn("valid", F.coalesce(valid, F.lit(False)))
-                 .withColumn("value", value)
-                 .withColumn("reason", reason))
+    return (df.withColumn("valid", F.coalesce(valid, F.lit(False)))
+              .withColumn("value", value)
+              .withColumn("reason", reason)
+              .drop(*drops))
 
 
 def json_ingest(spark: SparkSession, root) -> DataFrame:
@@ -74,14 +92,12 @@ def keyed_publish_outputs(spark: SparkSession, root) -> dict:
     """User lines published keyed by name; unserializable rows set aside."""
     f = _folder(spark, root)
     lines = _lines(f).where(F.col("target_topic") == USERS_TOPIC)
-    ok, cols = extract_record(F.col("line"), USER_FIELDS)
-    sid = f.registry.id_of(USER_SUBJECT, USER_FIELDS)
-    frame = avro_frame(sid, [(c, t) for c, (_, t) in zip(cols, USER_FIELDS)])
-    out = lines.select(*LINE_ID, "line", ok.alias("published"),
-                       F.when(ok, utf8_bytes(cols[0])).alias("key"),
-                       F.when(ok, frame).alias("value"))
-    return {"published": out.select(*LINE_ID, "published", "key", "value"),
-            "rejects": out.where(~F.col("published")).select(
+    df = with_fields(lines, USER_FIELDS, "_f_", "published")
+    df = with_avro_frame(df, "value", f.registry.id_of(USER_SUBJECT, USER_FIELDS),
+                         [(f"_f_{n}", t) for n, t in USER_FIELDS], when=F.col("published"))
+    df = df.withColumn("key", F.when(F.col("published"), utf8_bytes("_f_name")))
+    return {"published": df.select(*LINE_ID, "published", "key", "value"),
+            "rejects": df.where(~F.col("published")).select(
                 *LINE_ID, "line", F.lit("schema_mismatch").alias("reason"))}
 
 
@@ -93,12 +109,12 @@ def json_movies_to_proto_outputs(spark: SparkSession, root) -> dict:
     """Movie lines published straight to the Protobuf movie topic."""
     f = _folder(spark, root)
     lines = _lines(f).where(F.col("target_topic") == MOVIES_TOPIC)
-    ok, cols = extract_record(F.col("line"), MOVIE_FIELDS)
-    sid = f.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS)
-    frame = proto_frame(sid, [(1, cols[0], "long"), (2, cols[1], "string"), (3, cols[2], "int")])
-    out = lines.select(*LINE_ID, "line", ok.alias("valid"), F.when(ok, frame).alias("value"))
-    return {"lines": out.select(*LINE_ID, "valid", "value"),
-            "rejects": out.where(~F.col("valid")).select(
+    df = with_fields(lines, MOVIE_FIELDS, "_f_", "valid")
+    df = with_proto_frame(df, "value", f.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS),
+                          [(1, "_f_movie_id", "long"), (2, "_f_title", "string"),
+                           (3, "_f_release_year", "int")], when=F.col("valid"))
+    return {"lines": df.select(*LINE_ID, "valid", "value"),
+            "rejects": df.where(~F.col("valid")).select(
                 *LINE_ID, "line", F.lit("schema_mismatch").alias("reason"))}
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.binary import be_int64
-from ..functions.records import compact_json, proto_frame, render_line
+from ..functions.records import compact_json, render_line, with_proto_frame
 from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.ordered import previous_values, running_total
 from ..operators.tables import LOG_ORDER, count_current, latest_per_key
@@ -77,7 +77,7 @@ def protobuf_encode(spark: SparkSession, root) -> DataFrame:
     sid = f.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS)
     m = distinct_records(f.proto_movies().where(F.col("status") == OK)
                          .select("partition", "offset", *MOVIE_COLS))
-    return m.select("partition", "offset", proto_frame(sid, _proto_fields()).alias("value"))
+    return with_proto_frame(m, "value", sid, _proto_fields()).select("partition", "offset", "value")
 
 
 def proto_movie_export(spark: SparkSession, root) -> DataFrame:
@@ -104,8 +104,8 @@ def movie_transcode(spark: SparkSession, root) -> DataFrame:
     f = _folder(spark, root)
     sid = f.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS)
     m = _movies_with_valid_key(spark, f)
-    return m.select("partition", "offset", "key",
-                    F.when(F.col("status") == OK, proto_frame(sid, _proto_fields())).alias("value"))
+    out = with_proto_frame(m, "value", sid, _proto_fields(), when=F.col("status") == OK)
+    return out.select("partition", "offset", "key", "value")
 
 
 def movie_transcode_outputs(spark: SparkSession, root) -> dict:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.binary import int32_bytes, utf8_bytes
 from ..functions.ints import wrap_int32
-from ..functions.records import avro_frame, compact_json, render_line
+from ..functions.records import compact_json, render_line, with_avro_frame
 from ..functions.text import null_safe_not_equal
 from ..operators.frames import OK, TOMBSTONE, fail_on_bad, quarantine
 from ..operators.ordered import running_total
@@ -76,8 +76,9 @@ def avro_encode(spark: SparkSession, root) -> DataFrame:
     f = _folder(spark, root)
     sid = f.registry.id_of(USER_SUBJECT, USER_FIELDS)
     u = _users(spark, f)
-    return u.select("partition", "offset", avro_frame(sid, [
-        ("name", "string"), ("favorite_number", "int"), ("favorite_color", "string")]).alias("value"))
+    out = with_avro_frame(u, "value", sid, [
+        ("name", "string"), ("favorite_number", "int"), ("favorite_color", "string")])
+    return out.select("partition", "offset", "value")
 
 
 def topic_export(spark: SparkSession, root) -> DataFrame:
@@ -138,11 +139,12 @@ def user_colors(spark: SparkSession, root) -> DataFrame:
     f = _folder(spark, root)
     color_id = f.registry.id_of(COLOR_SUBJECT, COLOR_FIELDS)
     kept = filter_records(spark, f)
-    frame = avro_frame(color_id, [("favorite_number", "int"), ("favorite_color", "string")])
-    return kept.select("partition", "offset", "key",
-                       F.col("favorite_number").alias("color_id"),
-                       F.col("favorite_color").alias("color_name"),
-                       F.when(F.col("name").isNotNull(), frame).alias("value"))
+    out = with_avro_frame(kept, "value", color_id,
+                          [("favorite_number", "int"), ("favorite_color", "string")],
+                          when=F.col("name").isNotNull())
+    return out.select("partition", "offset", "key",
+                      F.col("favorite_number").alias("color_id"),
+                      F.col("favorite_color").alias("color_name"), "value")
 
 
 def user_colors_outputs(spark: SparkSession, root) -> dict:
@@ -202,7 +204,8 @@ def user_sums_outputs(spark: SparkSession, root) -> dict:
 def aggregate_changelog(spark: SparkSession, root) -> DataFrame:
     """Running count per colour after each User record, in log order."""
     u = _users(spark, root).select("partition", "offset", "favorite_color")
-    return running_total(u, ["favorite_color"], LOG_ORDER, F.lit(1), "n")
+    return (running_total(u, ["favorite_color"], LOG_ORDER, F.lit(1), "n")
+            .select("partition", "offset", "favorite_color", "n"))
 
 
 # the user table (keyed by record key) ------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.binary import int64_bytes, utf8_bytes, utf8_text
 from ..functions.ints import wrap_int32
-from ..functions.records import avro_frame, proto_frame
+from ..functions.records import with_avro_frame, with_proto_frame
 from ..functions.text import lowercase, null_safe_not_equal, tokenize
 from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.tables import LOG_ORDER, latest_per_key
@@ -204,10 +204,10 @@ def user_colors_stream(spark: SparkSession, root) -> DataFrame:
           .select("partition", "offset", F.col("key_text").alias("key"), "status",
                   "favorite_number", "favorite_color")
           .dropDuplicates(ID))
-    frame = avro_frame(color_id, [("favorite_number", "int"), ("favorite_color", "string")])
+    u = with_avro_frame(u, "value", color_id, [("favorite_number", "int"), ("favorite_color", "string")],
+                        when=F.col("status") == OK)
     out = u.select("partition", "offset", "key", F.col("favorite_number").alias("color_id"),
-                   F.col("favorite_color").alias("color_name"),
-                   F.when(F.col("status") == OK, frame).alias("value"))
+                   F.col("favorite_color").alias("color_name"), "value")
     path = run_append(out, job, "color_topic")
     return read_appended(spark, path, _schema(
         "partition int, offset bigint, key string, color_id int, color_name string, value binary"))
@@ -223,14 +223,14 @@ def movie_transcode_stream(spark: SparkSession, root) -> DataFrame:
     m = (decoded.where(record_key_ok() & F.col("status").isin(OK, TOMBSTONE))
                 .select("partition", "offset", "key", "status", "movie_id", "title", "release_year")
                 .dropDuplicates(ID))
-    frame = proto_frame(sid, [(1, F.col("movie_id"), "long"), (2, F.col("title"), "string"),
-                              (3, F.col("release_year"), "int")])
-    out = m.select("partition", "offset", "key", F.when(F.col("status") == OK, frame).alias("value"))
+    m = with_proto_frame(m, "value", sid, [(1, F.col("movie_id"), "long"), (2, F.col("title"), "string"),
+                                           (3, F.col("release_year"), "int")], when=F.col("status") == OK)
+    out = m.select("partition", "offset", "key", "value")
     path = run_append(out, job, "proto_topic")
     return read_appended(spark, path, _schema("partition int, offset bigint, key binary, value binary"))
 
 
-CONSOLE_SCHEMA = _schema("file_name string, line_number bigint, target_topic string, line string")
+CONSOLE_DDL = "file_name string, line_number bigint, target_topic string, line string"
 
 
 def json_ingest_stream(spark: SparkSession, root) -> DataFrame:
@@ -239,7 +239,7 @@ def json_ingest_stream(spark: SparkSession, root) -> DataFrame:
     s = _src(spark, root)
     job = s.job("json_ingest_stream", CONSOLE_TABLE)
     path = s.folder.path(CONSOLE_TABLE)
-    reader = spark.readStream.schema(CONSOLE_SCHEMA)
+    reader = spark.readStream.schema(_schema(CONSOLE_DDL))
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
