@@ -12,7 +12,7 @@ from ..operators.frames import decode_avro, decode_proto
 from ..schemas import (MOVIE_FIELDS, MOVIE_SUBJECT, PROTO_MOVIE_FIELDS, PROTO_MOVIE_SUBJECT,
                        USER_FIELDS, USER_SUBJECT)
 from ..sources.registry import SchemaRegistry
-from ..sources.topics import read_topic
+from ..sources.topics import distinct_records, read_topic
 
 USER_TABLE = "user_topic"
 UPDATE_TABLE = "update_topic"
@@ -25,10 +25,21 @@ TOPIC_TABLES = (USER_TABLE, UPDATE_TABLE, MOVIE_TABLE, PROTO_MOVIE_TABLE, TEXT_T
 
 
 class TopicFolder:
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    """Topic archives in one folder.
+
+    ``archive_repeats``: the archives may hold exact repeats of a record
+    (a segment exported twice), so :meth:`records` collapses them by
+    ``(partition, offset)`` before anything is decoded -- one shuffle, on
+    the raw columns a plan actually uses, which also spreads decoding over
+    all tasks. Set it to False for inputs without repeats (a Kafka topic).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 archive_repeats: bool = True):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.archive_repeats = archive_repeats
         self._registry = None
 
     def path(self, table: str) -> str:
@@ -37,6 +48,11 @@ class TopicFolder:
     def topic(self, table: str) -> DataFrame:
         return read_topic(self.spark, self.path(table), fmt=self.fmt)
 
+    def records(self, table: str) -> DataFrame:
+        """The topic's records, one row per (partition, offset)."""
+        raw = self.topic(table)
+        return distinct_records(raw) if self.archive_repeats else raw
+
     def table(self, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(table))
 
@@ -49,17 +65,17 @@ class TopicFolder:
     # decoded views -------------------------------------------------------
     def users(self, raw: DataFrame | None = None) -> DataFrame:
         """User records with ``key_text``, ``schema_id``, ``status`` and the
-        User fields (null unless status is ok). Not yet de-duplicated."""
-        raw = raw if raw is not None else self.topic(USER_TABLE)
+        User fields (null unless status is ok), one row per record."""
+        raw = raw if raw is not None else self.records(USER_TABLE)
         return decode_avro(raw.withColumn("key_text", utf8_text("key")),
                            self.registry, USER_SUBJECT, USER_FIELDS)
 
     def movies(self, raw: DataFrame | None = None) -> DataFrame:
-        raw = raw if raw is not None else self.topic(MOVIE_TABLE)
+        raw = raw if raw is not None else self.records(MOVIE_TABLE)
         return decode_avro(raw, self.registry, MOVIE_SUBJECT, MOVIE_FIELDS)
 
     def proto_movies(self, raw: DataFrame | None = None) -> DataFrame:
-        raw = raw if raw is not None else self.topic(PROTO_MOVIE_TABLE)
+        raw = raw if raw is not None else self.records(PROTO_MOVIE_TABLE)
         return decode_proto(raw, self.registry, PROTO_MOVIE_SUBJECT, PROTO_MOVIE_FIELDS)
 
 

@@ -17,7 +17,6 @@ from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.ordered import previous_values, running_total
 from ..operators.tables import LOG_ORDER, count_current, latest_per_key
 from ..schemas import MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
-from ..sources.topics import distinct_records
 from .folder import MOVIE_TABLE, TopicFolder, record_key_ok
 
 MOVIE_COLS = ["movie_id", "title", "release_year"]
@@ -34,7 +33,7 @@ def _proto_fields():
 
 def long_key_decode(spark: SparkSession, root) -> DataFrame:
     """8-byte keys as signed 64-bit integers; other lengths flagged."""
-    raw = distinct_records(_folder(spark, root).topic(MOVIE_TABLE).select("partition", "offset", "key"))
+    raw = _folder(spark, root).records(MOVIE_TABLE).select("partition", "offset", "key")
     k = F.col("key")
     return raw.select("partition", "offset", be_int64(k).alias("movie_key"),
                       F.when(k.isNull(), F.lit("null"))
@@ -45,29 +44,29 @@ def long_key_decode(spark: SparkSession, root) -> DataFrame:
 def movie_avro_decode(spark: SparkSession, root) -> DataFrame:
     """Every Avro movie record classified; Movie fields for decodable ones."""
     m = _folder(spark, root).movies()
-    return distinct_records(m.select("partition", "offset", be_int64("key").alias("movie_key"),
-                                     "schema_id", "status", *MOVIE_COLS))
+    return m.select("partition", "offset", be_int64("key").alias("movie_key"),
+                    "schema_id", "status", *MOVIE_COLS)
 
 
 def movie_avro_decode_outputs(spark: SparkSession, root) -> dict:
     f = _folder(spark, root)
     d = movie_avro_decode(spark, f)
     return {"decoded": d.where(F.col("status").isin(OK, TOMBSTONE)),
-            "quarantine": distinct_records(quarantine(f.movies()))}
+            "quarantine": quarantine(f.movies())}
 
 
 def protobuf_decode(spark: SparkSession, root) -> DataFrame:
     """Every Protobuf movie record classified; fields for decodable ones."""
     m = _folder(spark, root).proto_movies()
-    return distinct_records(m.select("partition", "offset", be_int64("key").alias("movie_key"),
-                                     "status", *MOVIE_COLS))
+    return m.select("partition", "offset", be_int64("key").alias("movie_key"),
+                    "status", *MOVIE_COLS)
 
 
 def protobuf_decode_outputs(spark: SparkSession, root) -> dict:
     f = _folder(spark, root)
     d = protobuf_decode(spark, f)
     return {"decoded": d.where(F.col("status").isin(OK, TOMBSTONE)),
-            "quarantine": distinct_records(quarantine(f.proto_movies()))}
+            "quarantine": quarantine(f.proto_movies())}
 
 
 def protobuf_encode(spark: SparkSession, root) -> DataFrame:
@@ -75,16 +74,15 @@ def protobuf_encode(spark: SparkSession, root) -> DataFrame:
     Protobuf Movie schema: fields in number order, defaults left out."""
     f = _folder(spark, root)
     sid = f.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS)
-    m = distinct_records(f.proto_movies().where(F.col("status") == OK)
-                         .select("partition", "offset", *MOVIE_COLS))
+    m = f.proto_movies().where(F.col("status") == OK).select("partition", "offset", *MOVIE_COLS)
     return with_proto_frame(m, "value", sid, _proto_fields()).select("partition", "offset", "value")
 
 
 def proto_movie_export(spark: SparkSession, root) -> DataFrame:
     """Protobuf movies as proto3 JSON lines (camelCase names, int64 as a
     string, defaults left out)."""
-    m = distinct_records(_folder(spark, root).proto_movies().where(F.col("status") == OK)
-                         .select("partition", "offset", *MOVIE_COLS))
+    m = (_folder(spark, root).proto_movies().where(F.col("status") == OK)
+         .select("partition", "offset", *MOVIE_COLS))
     line = F.to_json(F.struct(
         F.when(F.col("movie_id") != 0, F.col("movie_id").cast("string")).alias("movieId"),
         F.when(F.col("title") != "", F.col("title")).alias("title"),
@@ -96,7 +94,7 @@ def _movies_with_valid_key(spark, root, statuses=(OK, TOMBSTONE)) -> DataFrame:
     """Movies or tombstones whose key is null or 8 bytes, de-duplicated."""
     m = _folder(spark, root).movies()
     m = m.where(record_key_ok() & F.col("status").isin(*statuses))
-    return distinct_records(m.select("partition", "offset", "key", "status", *MOVIE_COLS))
+    return m.select("partition", "offset", "key", "status", *MOVIE_COLS)
 
 
 def movie_transcode(spark: SparkSession, root) -> DataFrame:
@@ -115,13 +113,13 @@ def movie_transcode_outputs(spark: SparkSession, root) -> dict:
         "topic", "partition", "offset", "key", "value", "timestamp",
         F.lit("bad_key").alias("reason"))
     return {"proto_topic": movie_transcode(spark, f),
-            "quarantine": distinct_records(quarantine(m).unionByName(bad_key))}
+            "quarantine": quarantine(m).unionByName(bad_key)}
 
 
 def record_fields(spark: SparkSession, root) -> DataFrame:
     """The fields of each decoded movie, and a movie struct built from them."""
-    m = distinct_records(_folder(spark, root).movies().where(F.col("status") == OK)
-                         .select("partition", "offset", *MOVIE_COLS))
+    m = (_folder(spark, root).movies().where(F.col("status") == OK)
+         .select("partition", "offset", *MOVIE_COLS))
     return m.select("partition", "offset", *MOVIE_COLS,
                     F.struct(*MOVIE_COLS).alias("movie"))
 
@@ -183,8 +181,7 @@ def retraction_changelog(spark: SparkSession, root) -> DataFrame:
     """Every rise and fall of the per-year key counts: per table update a
     step 0 retracting the key's old year (if it held a movie), then a
     step 1 adding the new year (if the update is a movie)."""
-    keyed = distinct_records(_keyed_movies(spark, root).select(
-        "partition", "offset", "movie_key", "release_year"))
+    keyed = _keyed_movies(spark, root).select("partition", "offset", "movie_key", "release_year")
     return signed_count_changelog(keyed, "movie_key", "release_year")
 
 

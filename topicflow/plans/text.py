@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..functions.binary import int64_bytes, utf8_text
 from ..functions.text import lowercase, tokenize
 from ..operators.ordered import running_total
-from ..sources.topics import distinct_records
 from .folder import TEXT_TABLE, TopicFolder
 
 
@@ -21,11 +20,11 @@ def _folder(spark, root) -> TopicFolder:
 
 
 def _lines(spark, root, with_key=False) -> DataFrame:
-    raw = _folder(spark, root).topic(TEXT_TABLE)
+    raw = _folder(spark, root).records(TEXT_TABLE)
     cols = ["partition", "offset", utf8_text("value").alias("value")]
     if with_key:
         cols.append(utf8_text("key").alias("key"))
-    return distinct_records(raw.select(*cols))
+    return raw.select(*cols)
 
 
 def lowercase_lines(spark: SparkSession, root) -> DataFrame:

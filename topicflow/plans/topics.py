@@ -42,8 +42,8 @@ def end_offsets(spark: SparkSession, root) -> DataFrame:
 
 
 def _copy(spark, root, table) -> DataFrame:
-    raw = _folder(spark, root).topic(table)
-    return distinct_records(raw.select("partition", "offset", "key", "value", "timestamp"))
+    raw = _folder(spark, root).records(table)
+    return raw.select("partition", "offset", "key", "value", "timestamp")
 
 
 def stream_copy(spark: SparkSession, root) -> DataFrame:
@@ -75,8 +75,7 @@ def _framed(f: TopicFolder) -> DataFrame:
 def frame_validation_report(spark: SparkSession, root) -> DataFrame:
     """Records per topic and validity class."""
     f = _folder(spark, root)
-    d = distinct_records(_framed(f).select("topic", "partition", "offset", "status"),
-                         TOPIC_RECORD_ID)
+    d = _framed(f).select("topic", "partition", "offset", "status")
     return d.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -84,8 +83,8 @@ def dead_letter_records(spark: SparkSession, root) -> DataFrame:
     """Every framed record that does not decode, with bytes and reason."""
     f = _folder(spark, root)
     bad = _framed(f).where(F.col("status").isin(*BAD_STATUSES))
-    return distinct_records(bad.select("topic", "partition", "offset", "key", "value", "timestamp",
-                                       F.col("status").alias("reason")), TOPIC_RECORD_ID)
+    return bad.select("topic", "partition", "offset", "key", "value", "timestamp",
+                      F.col("status").alias("reason"))
 
 
 def schema_usage(spark: SparkSession, root) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..functions.binary import int64_bytes, utf8_text
 from ..operators.ordered import previous_values
 from ..operators.tables import LOG_ORDER, count_current, latest_per_key
-from ..sources.topics import distinct_records
 from .folder import UPDATE_TABLE, TopicFolder
 from .movies import signed_count_changelog
 
@@ -22,7 +21,7 @@ def _folder(spark, root) -> TopicFolder:
 
 
 def _text_updates(spark, root) -> DataFrame:
-    raw = _folder(spark, root).topic(UPDATE_TABLE)
+    raw = _folder(spark, root).records(UPDATE_TABLE)
     return raw.select("partition", "offset", utf8_text("key").alias("key"),
                       utf8_text("value").alias("value"))
 
@@ -33,7 +32,7 @@ def _keyed(spark, root) -> DataFrame:
 
 def primitive_decode(spark: SparkSession, root) -> DataFrame:
     """String keys and values decoded from UTF-8, one row per record."""
-    return distinct_records(_text_updates(spark, root))
+    return _text_updates(spark, root)
 
 
 def to_table(spark: SparkSession, root) -> DataFrame:
@@ -44,8 +43,7 @@ def to_table(spark: SparkSession, root) -> DataFrame:
 
 def value_frequency(spark: SparkSession, root) -> DataFrame:
     """Records per whole lower-cased value, every record counting."""
-    u = distinct_records(_text_updates(spark, root).where(F.col("value").isNotNull())
-                         .select("partition", "offset", "value"))
+    u = _text_updates(spark, root).where(F.col("value").isNotNull()).select("value")
     return u.groupBy(F.lower("value").alias("value")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -73,7 +71,7 @@ def favorite_count_outputs(spark: SparkSession, root) -> dict:
 
 def favorite_table_changelog(spark: SparkSession, root) -> DataFrame:
     """One row per keyed record with the value it replaced."""
-    keyed = distinct_records(_keyed(spark, root))
+    keyed = _keyed(spark, root)
     prev = previous_values(keyed, ["key"], LOG_ORDER, ["value"], "_prev")
     return prev.select("partition", "offset", "key", "value",
                        F.col("_prev.value").alias("old_value"))
@@ -81,14 +79,14 @@ def favorite_table_changelog(spark: SparkSession, root) -> DataFrame:
 
 def favorite_count_changelog(spark: SparkSession, root) -> DataFrame:
     """Every rise and fall of the per-value key counts."""
-    keyed = distinct_records(_keyed(spark, root))
+    keyed = _keyed(spark, root)
     log = signed_count_changelog(keyed, "key", "value")
     return log.withColumn("count_bytes", int64_bytes("n"))
 
 
 def stream_and_table_outputs(spark: SparkSession, root) -> dict:
     """One read feeding a byte-exact copy and the table changelog."""
-    raw = distinct_records(_folder(spark, root).topic(UPDATE_TABLE))
+    raw = _folder(spark, root).records(UPDATE_TABLE)
     copy = raw.select("key", "value", "partition", "offset", "timestamp")
     log = (raw.where(F.col("key").isNotNull())
               .select("partition", "offset", utf8_text("key").alias("key"),

@@ -19,7 +19,6 @@ from ..operators.frames import OK, TOMBSTONE, fail_on_bad, quarantine
 from ..operators.ordered import running_total
 from ..operators.tables import LOG_ORDER, count_current, latest_per_key
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, USER_FIELDS, USER_SUBJECT
-from ..sources.topics import distinct_records
 from .folder import TopicFolder
 
 USER_COLS = ["name", "favorite_number", "favorite_color"]
@@ -31,11 +30,10 @@ def _folder(spark, root) -> TopicFolder:
 
 
 def _users(spark, root, *, statuses=(OK,), extra=()) -> DataFrame:
-    """Distinct user records with the given statuses, narrowest projection first."""
+    """User records with the given statuses."""
     f = _folder(spark, root)
     u = f.users().where(F.col("status").isin(*statuses))
-    cols = ["partition", "offset", "key_text", "status", *USER_COLS, *extra]
-    return distinct_records(u.select(*cols))
+    return u.select("partition", "offset", "key_text", "status", *USER_COLS, *extra)
 
 
 # decoding ----------------------------------------------------------------
@@ -43,8 +41,8 @@ def _users(spark, root, *, statuses=(OK,), extra=()) -> DataFrame:
 def avro_decode(spark: SparkSession, root) -> DataFrame:
     """Every user record classified; User fields for the decodable ones."""
     u = _folder(spark, root).users()
-    return distinct_records(u.select("partition", "offset", F.col("key_text").alias("key"),
-                                     "schema_id", "status", *USER_COLS))
+    return u.select("partition", "offset", F.col("key_text").alias("key"),
+                    "schema_id", "status", *USER_COLS)
 
 
 def avro_decode_outputs(spark: SparkSession, root) -> dict:
@@ -52,14 +50,14 @@ def avro_decode_outputs(spark: SparkSession, root) -> dict:
     u = f.users()
     decoded = avro_decode(spark, f)
     return {"decoded": decoded.where(F.col("status").isin(OK, TOMBSTONE)),
-            "quarantine": distinct_records(quarantine(u))}
+            "quarantine": quarantine(u)}
 
 
 def avro_decode_strict(spark: SparkSession, root) -> DataFrame:
     """Decode the user topic, failing the job on the first undecodable record."""
     u = fail_on_bad(_folder(spark, root).users())
-    return distinct_records(u.select("partition", "offset", F.col("key_text").alias("key"),
-                                     "schema_id", "status", *USER_COLS))
+    return u.select("partition", "offset", F.col("key_text").alias("key"),
+                    "schema_id", "status", *USER_COLS)
 
 
 # encoders ----------------------------------------------------------------
@@ -92,7 +90,7 @@ def record_tap_outputs(spark: SparkSession, root) -> dict:
     """The records flowing on unchanged, and an audit line per User or
     tombstone (``key: json``) for an audit sink."""
     f = _folder(spark, root)
-    raw = distinct_records(f.topic("user_topic"))
+    raw = f.records("user_topic")
     decoded = f.users(raw)
     tapped = decoded.where(F.col("status").isin(OK, TOMBSTONE))
     value = F.when(F.col("status") == OK, compact_json(*USER_COLS))
@@ -152,7 +150,7 @@ def user_colors_outputs(spark: SparkSession, root) -> dict:
     colors = user_colors(spark, f)
     topic = colors.select("partition", "offset", utf8_bytes("key").alias("key"), "value")
     return {"colors": colors, "color_topic": topic,
-            "quarantine": distinct_records(quarantine(f.users()))}
+            "quarantine": quarantine(f.users())}
 
 
 # aggregates --------------------------------------------------------------
@@ -198,7 +196,7 @@ def user_sums_outputs(spark: SparkSession, root) -> dict:
     log = user_sum_changelog(spark, f)
     return {"sums": user_sums(spark, f),
             "sum_topic": log.select("partition", "offset", utf8_bytes("name").alias("key"), "value"),
-            "quarantine": distinct_records(quarantine(f.users()))}
+            "quarantine": quarantine(f.users())}
 
 
 def aggregate_changelog(spark: SparkSession, root) -> DataFrame:
@@ -219,7 +217,7 @@ def _keyed_users(spark, root) -> DataFrame:
 
 def table_changelog(spark: SparkSession, root) -> DataFrame:
     """Upserts and deletes of the user table, one per keyed User or tombstone."""
-    u = distinct_records(_keyed_users(spark, root))
+    u = _keyed_users(spark, root)
     return u.select("partition", "offset", "key", *USER_COLS)
 
 
