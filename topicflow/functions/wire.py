@@ -243,7 +243,11 @@ def avro_body_decoder(writers: dict, reader: list):
     def _decode(values: pa.Array, ids: pa.Array) -> pa.Array:
         return decode_avro_bodies(values, ids, writers, reader)
 
-    udf = F.arrow_udf(_decode, _struct_type(reader))
+    # Marked non-deterministic only so that the optimizer evaluates it once
+    # per row: otherwise a filter on its result is pushed below the
+    # projection and the decoder runs twice. Its output is a pure function
+    # of the bytes, so task retries are safe.
+    udf = F.arrow_udf(_decode, _struct_type(reader)).asNondeterministic()
 
     def apply(value: Column, schema_id: Column) -> Column:
         return udf(value, schema_id)
@@ -258,7 +262,7 @@ def proto_body_decoder(fields: dict):
     def _decode(values: pa.Array) -> pa.Array:
         return decode_proto_bodies(values, fields)
 
-    udf = F.arrow_udf(_decode, _struct_type(list(fields.values())))
+    udf = F.arrow_udf(_decode, _struct_type(list(fields.values()))).asNondeterministic()
 
     def apply(value: Column) -> Column:
         return udf(value)

@@ -21,12 +21,19 @@ The largest task then holds one offset range of one key instead of the key.
 Grouping columns must be non-null (rows with null keys are dropped by the
 callers, as the jobs' semantics require). Inputs must hold one row per
 record (see ``distinct_records``).
+
+Steps 1 and 3 both read the input, so by default the input is first staged
+(written once under the session's checkpoint folder, see
+``session.stage``): decoding and de-duplication upstream then run once, and
+the lineage of a long job is cut.
 """
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stage
+
 DEFAULT_BUCKET_SPAN = 1 << 16
 
 
@@ -35,7 +42,7 @@ def offset_bucket(offset_col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -
 
 
 def running_total(df: DataFrame, group_cols, order_cols, value: Column, out_col: str,
-                  bucket: Column | None = None) -> DataFrame:
+                  bucket: Column | None = None, staged: bool = True) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over the rows of the same group
     up to and including this row in ``order_cols`` order (a bigint).
 
@@ -46,6 +53,8 @@ def running_total(df: DataFrame, group_cols, order_cols, value: Column, out_col:
     order_cols = list(order_cols)
     bucket = bucket if bucket is not None else offset_bucket()
     d = df.withColumn("_bk", bucket).withColumn("_v", value.cast("bigint"))
+    if staged:
+        d = stage(d, "running-total")
     sub = d.groupBy(*group_cols, "_bk").agg(F.sum("_v").alias("_s"))
     before = Window.partitionBy(*group_cols).orderBy("_bk").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -60,7 +69,7 @@ def running_total(df: DataFrame, group_cols, order_cols, value: Column, out_col:
 
 
 def previous_values(df: DataFrame, key_cols, order_cols, value_cols, out_col: str = "previous",
-                    bucket: Column | None = None) -> DataFrame:
+                    bucket: Column | None = None, staged: bool = True) -> DataFrame:
     """Add ``out_col``: a struct of ``value_cols`` from the previous row of
     the same key in ``order_cols`` order, or null when there is none.
 
@@ -72,6 +81,8 @@ def previous_values(df: DataFrame, key_cols, order_cols, value_cols, out_col: st
     value_cols = list(value_cols)
     bucket = bucket if bucket is not None else offset_bucket()
     d = df.withColumn("_bk", bucket).withColumn("_vals", F.struct(*value_cols))
+    if staged:
+        d = stage(d, "previous-values")
     in_bucket = Window.partitionBy(*key_cols, "_bk").orderBy(*order_cols)
     local = (d.withColumn("_first", F.row_number().over(in_bucket) == 1)
               .withColumn("_lag", F.lag("_vals").over(in_bucket)))
@@ -86,8 +97,8 @@ def previous_values(df: DataFrame, key_cols, order_cols, value_cols, out_col: st
 
 
 def dense_positions(df: DataFrame, group_cols, order_cols, out_col: str,
-                    bucket: Column | None = None) -> DataFrame:
+                    bucket: Column | None = None, staged: bool = True) -> DataFrame:
     """Add ``out_col``: 0, 1, 2, ... per group in ``order_cols`` order,
     without gaps (a running count minus one), hot groups split as above."""
-    return (running_total(df, group_cols, order_cols, F.lit(1), out_col, bucket)
+    return (running_total(df, group_cols, order_cols, F.lit(1), out_col, bucket, staged)
             .withColumn(out_col, F.col(out_col) - 1))

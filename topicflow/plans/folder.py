@@ -48,9 +48,12 @@ class TopicFolder:
     def topic(self, table: str) -> DataFrame:
         return read_topic(self.spark, self.path(table), fmt=self.fmt)
 
-    def records(self, table: str) -> DataFrame:
-        """The topic's records, one row per (partition, offset)."""
+    def records(self, table: str, columns=None) -> DataFrame:
+        """The topic's records, one row per (partition, offset), with the
+        id columns plus ``columns`` (default: all raw columns)."""
         raw = self.topic(table)
+        if columns is not None:
+            raw = raw.select(*dict.fromkeys(["partition", "offset", *columns]))
         return distinct_records(raw) if self.archive_repeats else raw
 
     def table(self, table: str) -> DataFrame:
@@ -63,19 +66,21 @@ class TopicFolder:
         return self._registry
 
     # decoded views -------------------------------------------------------
-    def users(self, raw: DataFrame | None = None) -> DataFrame:
-        """User records with ``key_text``, ``schema_id``, ``status`` and the
-        User fields (null unless status is ok), one row per record."""
-        raw = raw if raw is not None else self.records(USER_TABLE)
-        return decode_avro(raw.withColumn("key_text", utf8_text("key")),
-                           self.registry, USER_SUBJECT, USER_FIELDS)
-
-    def movies(self, raw: DataFrame | None = None) -> DataFrame:
-        raw = raw if raw is not None else self.records(MOVIE_TABLE)
+    def users(self, raw: DataFrame | None = None, columns=("key", "value")) -> DataFrame:
+        """User records with ``schema_id``, ``status``, the User fields (null
+        unless status is ok) and ``key_text`` when the key is read; one row
+        per record. ``columns`` are the raw columns to carry."""
+        raw = raw if raw is not None else self.records(USER_TABLE, columns)
+        if "key" in raw.columns:
+            raw = raw.withColumn("key_text", utf8_text("key"))
+        return decode_avro(raw, self.registry, USER_SUBJECT, USER_FIELDS)
+
+    def movies(self, raw: DataFrame | None = None, columns=("key", "value")) -> DataFrame:
+        raw = raw if raw is not None else self.records(MOVIE_TABLE, columns)
         return decode_avro(raw, self.registry, MOVIE_SUBJECT, MOVIE_FIELDS)
 
-    def proto_movies(self, raw: DataFrame | None = None) -> DataFrame:
-        raw = raw if raw is not None else self.records(PROTO_MOVIE_TABLE)
+    def proto_movies(self, raw: DataFrame | None = None, columns=("key", "value")) -> DataFrame:
+        raw = raw if raw is not None else self.records(PROTO_MOVIE_TABLE, columns)
         return decode_proto(raw, self.registry, PROTO_MOVIE_SUBJECT, PROTO_MOVIE_FIELDS)
 
 

@@ -33,7 +33,7 @@ def _proto_fields():
 
 def long_key_decode(spark: SparkSession, root) -> DataFrame:
     """8-byte keys as signed 64-bit integers; other lengths flagged."""
-    raw = _folder(spark, root).records(MOVIE_TABLE).select("partition", "offset", "key")
+    raw = _folder(spark, root).records(MOVIE_TABLE, ["key"])
     k = F.col("key")
     return raw.select("partition", "offset", be_int64(k).alias("movie_key"),
                       F.when(k.isNull(), F.lit("null"))
@@ -52,7 +52,7 @@ def movie_avro_decode_outputs(spark: SparkSession, root) -> dict:
     f = _folder(spark, root)
     d = movie_avro_decode(spark, f)
     return {"decoded": d.where(F.col("status").isin(OK, TOMBSTONE)),
-            "quarantine": quarantine(f.movies())}
+            "quarantine": quarantine(f.movies(columns=("topic", "key", "value", "timestamp")))}
 
 
 def protobuf_decode(spark: SparkSession, root) -> DataFrame:
@@ -66,7 +66,7 @@ def protobuf_decode_outputs(spark: SparkSession, root) -> dict:
     f = _folder(spark, root)
     d = protobuf_decode(spark, f)
     return {"decoded": d.where(F.col("status").isin(OK, TOMBSTONE)),
-            "quarantine": quarantine(f.proto_movies())}
+            "quarantine": quarantine(f.proto_movies(columns=("topic", "key", "value", "timestamp")))}
 
 
 def protobuf_encode(spark: SparkSession, root) -> DataFrame:
@@ -74,14 +74,15 @@ def protobuf_encode(spark: SparkSession, root) -> DataFrame:
     Protobuf Movie schema: fields in number order, defaults left out."""
     f = _folder(spark, root)
     sid = f.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS)
-    m = f.proto_movies().where(F.col("status") == OK).select("partition", "offset", *MOVIE_COLS)
+    m = (f.proto_movies(columns=("value",)).where(F.col("status") == OK)
+         .select("partition", "offset", *MOVIE_COLS))
     return with_proto_frame(m, "value", sid, _proto_fields()).select("partition", "offset", "value")
 
 
 def proto_movie_export(spark: SparkSession, root) -> DataFrame:
     """Protobuf movies as proto3 JSON lines (camelCase names, int64 as a
     string, defaults left out)."""
-    m = (_folder(spark, root).proto_movies().where(F.col("status") == OK)
+    m = (_folder(spark, root).proto_movies(columns=("value",)).where(F.col("status") == OK)
          .select("partition", "offset", *MOVIE_COLS))
     line = F.to_json(F.struct(
         F.when(F.col("movie_id") != 0, F.col("movie_id").cast("string")).alias("movieId"),
@@ -108,7 +109,7 @@ def movie_transcode(spark: SparkSession, root) -> DataFrame:
 
 def movie_transcode_outputs(spark: SparkSession, root) -> dict:
     f = _folder(spark, root)
-    m = f.movies()
+    m = f.movies(columns=("topic", "key", "value", "timestamp"))
     bad_key = m.where(~record_key_ok() & F.col("status").isin(OK, TOMBSTONE)).select(
         "topic", "partition", "offset", "key", "value", "timestamp",
         F.lit("bad_key").alias("reason"))
@@ -118,7 +119,7 @@ def movie_transcode_outputs(spark: SparkSession, root) -> dict:
 
 def record_fields(spark: SparkSession, root) -> DataFrame:
     """The fields of each decoded movie, and a movie struct built from them."""
-    m = (_folder(spark, root).movies().where(F.col("status") == OK)
+    m = (_folder(spark, root).movies(columns=("value",)).where(F.col("status") == OK)
          .select("partition", "offset", *MOVIE_COLS))
     return m.select("partition", "offset", *MOVIE_COLS,
                     F.struct(*MOVIE_COLS).alias("movie"))

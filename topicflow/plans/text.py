@@ -20,7 +20,7 @@ def _folder(spark, root) -> TopicFolder:
 
 
 def _lines(spark, root, with_key=False) -> DataFrame:
-    raw = _folder(spark, root).records(TEXT_TABLE)
+    raw = _folder(spark, root).records(TEXT_TABLE, ["key", "value"] if with_key else ["value"])
     cols = ["partition", "offset", utf8_text("value").alias("value")]
     if with_key:
         cols.append(utf8_text("key").alias("key"))

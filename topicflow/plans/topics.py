@@ -42,7 +42,7 @@ def end_offsets(spark: SparkSession, root) -> DataFrame:
 
 
 def _copy(spark, root, table) -> DataFrame:
-    raw = _folder(spark, root).records(table)
+    raw = _folder(spark, root).records(table, ["key", "value", "timestamp"])
     return raw.select("partition", "offset", "key", "value", "timestamp")
 
 
@@ -65,17 +65,18 @@ def topic_sink(spark: SparkSession, root) -> DataFrame:
     return out.select("partition", "offset", "source_offset", "key", "value", "timestamp")
 
 
-def _framed(f: TopicFolder) -> DataFrame:
+def _framed(f: TopicFolder, raw_cols=("topic", "key", "value", "timestamp")) -> DataFrame:
     """The framed topics classified, one row per record."""
-    cols = ["topic", "partition", "offset", "key", "value", "timestamp", "schema_id", "status"]
-    parts = [f.users().select(*cols), f.movies().select(*cols), f.proto_movies().select(*cols)]
+    cols = ["partition", "offset", *raw_cols, "schema_id", "status"]
+    parts = [f.users(columns=raw_cols).select(*cols), f.movies(columns=raw_cols).select(*cols),
+             f.proto_movies(columns=raw_cols).select(*cols)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def frame_validation_report(spark: SparkSession, root) -> DataFrame:
     """Records per topic and validity class."""
     f = _folder(spark, root)
-    d = _framed(f).select("topic", "partition", "offset", "status")
+    d = _framed(f, ("topic", "value")).select("topic", "partition", "offset", "status")
     return d.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("n"))
 
 

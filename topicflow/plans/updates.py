@@ -21,7 +21,7 @@ def _folder(spark, root) -> TopicFolder:
 
 
 def _text_updates(spark, root) -> DataFrame:
-    raw = _folder(spark, root).records(UPDATE_TABLE)
+    raw = _folder(spark, root).records(UPDATE_TABLE, ["key", "value"])
     return raw.select("partition", "offset", utf8_text("key").alias("key"),
                       utf8_text("value").alias("value"))
 
@@ -43,7 +43,8 @@ def to_table(spark: SparkSession, root) -> DataFrame:
 
 def value_frequency(spark: SparkSession, root) -> DataFrame:
     """Records per whole lower-cased value, every record counting."""
-    u = _text_updates(spark, root).where(F.col("value").isNotNull()).select("value")
+    raw = _folder(spark, root).records(UPDATE_TABLE, ["value"])
+    u = raw.select(utf8_text("value").alias("value")).where(F.col("value").isNotNull())
     return u.groupBy(F.lower("value").alias("value")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -86,7 +87,7 @@ def favorite_count_changelog(spark: SparkSession, root) -> DataFrame:
 
 def stream_and_table_outputs(spark: SparkSession, root) -> dict:
     """One read feeding a byte-exact copy and the table changelog."""
-    raw = _folder(spark, root).records(UPDATE_TABLE)
+    raw = _folder(spark, root).records(UPDATE_TABLE, ["key", "value", "timestamp"])
     copy = raw.select("key", "value", "partition", "offset", "timestamp")
     log = (raw.where(F.col("key").isNotNull())
               .select("partition", "offset", utf8_text("key").alias("key"),

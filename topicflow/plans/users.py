@@ -29,11 +29,13 @@ def _folder(spark, root) -> TopicFolder:
     return root if isinstance(root, TopicFolder) else TopicFolder(spark, root)
 
 
-def _users(spark, root, *, statuses=(OK,), extra=()) -> DataFrame:
-    """User records with the given statuses."""
+def _users(spark, root, *, statuses=(OK,), with_key=True) -> DataFrame:
+    """User records with the given statuses (``key_text`` only when asked:
+    the record key is then carried through the de-duplication shuffle)."""
     f = _folder(spark, root)
-    u = f.users().where(F.col("status").isin(*statuses))
-    return u.select("partition", "offset", "key_text", "status", *USER_COLS, *extra)
+    u = f.users(columns=("key", "value") if with_key else ("value",))
+    u = u.where(F.col("status").isin(*statuses))
+    return u.select("partition", "offset", *(["key_text"] if with_key else []), "status", *USER_COLS)
 
 
 # decoding ----------------------------------------------------------------
@@ -47,10 +49,9 @@ def avro_decode(spark: SparkSession, root) -> DataFrame:
 
 def avro_decode_outputs(spark: SparkSession, root) -> dict:
     f = _folder(spark, root)
-    u = f.users()
     decoded = avro_decode(spark, f)
     return {"decoded": decoded.where(F.col("status").isin(OK, TOMBSTONE)),
-            "quarantine": quarantine(u)}
+            "quarantine": quarantine(f.users(columns=("topic", "key", "value", "timestamp")))}
 
 
 def avro_decode_strict(spark: SparkSession, root) -> DataFrame:
@@ -64,7 +65,7 @@ def avro_decode_strict(spark: SparkSession, root) -> DataFrame:
 
 def primitive_encode(spark: SparkSession, root) -> DataFrame:
     """Users as string-key / int-value topic bytes: (name, favorite_number)."""
-    u = _users(spark, root)
+    u = _users(spark, root, with_key=False)
     return u.select("partition", "offset", utf8_bytes("name").alias("key"),
                     int32_bytes("favorite_number").alias("value"))
 
@@ -73,7 +74,7 @@ def avro_encode(spark: SparkSession, root) -> DataFrame:
     """Users re-framed under the subject's first User schema (v1 layout)."""
     f = _folder(spark, root)
     sid = f.registry.id_of(USER_SUBJECT, USER_FIELDS)
-    u = _users(spark, f)
+    u = _users(spark, f, with_key=False)
     out = with_avro_frame(u, "value", sid, [
         ("name", "string"), ("favorite_number", "int"), ("favorite_color", "string")])
     return out.select("partition", "offset", "value")
@@ -90,7 +91,7 @@ def record_tap_outputs(spark: SparkSession, root) -> dict:
     """The records flowing on unchanged, and an audit line per User or
     tombstone (``key: json``) for an audit sink."""
     f = _folder(spark, root)
-    raw = f.records("user_topic")
+    raw = f.records("user_topic", ["key", "value", "topic", "timestamp"])
     decoded = f.users(raw)
     tapped = decoded.where(F.col("status").isin(OK, TOMBSTONE))
     value = F.when(F.col("status") == OK, compact_json(*USER_COLS))
@@ -127,7 +128,7 @@ def map_values(spark: SparkSession, root) -> DataFrame:
 
 def rekey(spark: SparkSession, root) -> DataFrame:
     """Each User re-keyed by its name with the number as value."""
-    u = _users(spark, root)
+    u = _users(spark, root, with_key=False)
     return u.select("partition", "offset", F.col("name").alias("new_key"),
                     F.col("favorite_number").alias("new_value"))
 
@@ -150,21 +151,21 @@ def user_colors_outputs(spark: SparkSession, root) -> dict:
     colors = user_colors(spark, f)
     topic = colors.select("partition", "offset", utf8_bytes("key").alias("key"), "value")
     return {"colors": colors, "color_topic": topic,
-            "quarantine": quarantine(f.users())}
+            "quarantine": quarantine(f.users(columns=("topic", "key", "value", "timestamp")))}
 
 
 # aggregates --------------------------------------------------------------
 
 def user_sums(spark: SparkSession, root) -> DataFrame:
     """Final table of the sum job: per name, the 32-bit wrapped total."""
-    u = _users(spark, root).select("partition", "offset", "name", "favorite_number")
+    u = _users(spark, root, with_key=False).select("partition", "offset", "name", "favorite_number")
     return (u.groupBy("name").agg(F.sum(F.col("favorite_number").cast("bigint")).alias("exact"))
              .select("name", wrap_int32("exact").alias("total")))
 
 
 def wrap_int32_totals(spark: SparkSession, root) -> DataFrame:
     """Per name, the exact bigint total and its 32-bit wrapped value."""
-    u = _users(spark, root).select("partition", "offset", "name", "favorite_number")
+    u = _users(spark, root, with_key=False).select("partition", "offset", "name", "favorite_number")
     return (u.groupBy("name").agg(F.sum(F.col("favorite_number").cast("bigint")).alias("exact_total"))
              .select("name", "exact_total", wrap_int32("exact_total").alias("total")))
 
@@ -179,13 +180,13 @@ def reduce_by_key(spark: SparkSession, root) -> DataFrame:
 
 def count_by(spark: SparkSession, root) -> DataFrame:
     """User records per favourite colour over all history."""
-    u = _users(spark, root).select("partition", "offset", "favorite_color")
+    u = _users(spark, root, with_key=False).select("partition", "offset", "favorite_color")
     return u.groupBy("favorite_color").agg(F.count(F.lit(1)).alias("n"))
 
 
 def user_sum_changelog(spark: SparkSession, root) -> DataFrame:
     """The sum topic as emitted: after every User, the name's running total."""
-    u = _users(spark, root).select("partition", "offset", "name", "favorite_number")
+    u = _users(spark, root, with_key=False).select("partition", "offset", "name", "favorite_number")
     run = running_total(u, ["name"], LOG_ORDER, F.col("favorite_number"), "exact")
     return run.select("partition", "offset", "name", wrap_int32("exact").alias("total"),
                       int32_bytes(wrap_int32("exact")).alias("value"))
@@ -196,12 +197,12 @@ def user_sums_outputs(spark: SparkSession, root) -> dict:
     log = user_sum_changelog(spark, f)
     return {"sums": user_sums(spark, f),
             "sum_topic": log.select("partition", "offset", utf8_bytes("name").alias("key"), "value"),
-            "quarantine": quarantine(f.users())}
+            "quarantine": quarantine(f.users(columns=("topic", "key", "value", "timestamp")))}
 
 
 def aggregate_changelog(spark: SparkSession, root) -> DataFrame:
     """Running count per colour after each User record, in log order."""
-    u = _users(spark, root).select("partition", "offset", "favorite_color")
+    u = _users(spark, root, with_key=False).select("partition", "offset", "favorite_color")
     return (running_total(u, ["favorite_color"], LOG_ORDER, F.lit(1), "n")
             .select("partition", "offset", "favorite_color", "n"))
 

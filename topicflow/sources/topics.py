@@ -75,9 +75,14 @@ def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
     """One row per record: exact repeats of a position (an archive exported
     twice) collapse to one, while producer retries at other offsets stay.
 
-    Call it on the narrowest projection that still carries the id columns:
-    it is a hash shuffle on the record id, evenly spread because ids are
-    unique, with map-side pre-aggregation of co-located repeats. Kafka input
-    has no such repeats, so jobs reading Kafka may skip it.
+    Archive rows that share a position are whole copies, so the distinct
+    rows of any projection that keeps the id columns are the records. That
+    plans as a hash aggregate on all projected columns (no sort, and
+    map-side combining of co-located copies) with one shuffle, evenly spread
+    because positions are unique. Project to the columns a job needs first.
+    Kafka input has no such repeats, so jobs reading Kafka may skip it.
     """
-    return df.dropDuplicates(list(id_cols))
+    missing = [c for c in id_cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns {missing} are not projected")
+    return df.distinct()

@@ -296,7 +296,7 @@ class CatalogMerge:
         self.value_cols = list(value_cols)
 
     def _versions(self) -> list[int]:
-        from .runner import list_names
+        from ..session import list_names
         return sorted(int(n) for n in list_names(self.spark, self.path + "/_committed") if n.isdigit())
 
     def _read(self, version: int) -> DataFrame:

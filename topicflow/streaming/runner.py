@@ -18,35 +18,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHECKPOINT_CONF = "spark.checkpoint.dir"
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
-
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set and Spark runs in local mode is a private
-    temporary folder created and recorded in the session; on a cluster an
-    unset folder is an error, since executors need a shared path.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for streaming jobs")
-    root = tempfile.mkdtemp(prefix="topicflow-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+from ..session import checkpoint_root, list_names, path_exists
 
 
 class JobFolder:
@@ -95,26 +72,6 @@ def run_updates(df: DataFrame, job: JobFolder, branch: str, output_mode: str = "
     return path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through Hadoop's FileSystem, so it works for any
-    shared file system the checkpoint folder lives on."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     """The committed rows of a file sink (empty when nothing was written)."""
     if not path_exists(spark, path.rstrip("/") + "/_spark_metadata"):
