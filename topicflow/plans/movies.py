@@ -198,3 +198,27 @@ def signed_count_changelog(keyed: DataFrame, key_col: str, group_col: str) -> Da
     deltas = old.unionByName(new)
     return running_total(deltas, [group_col], ["offset", "partition", "step"], F.col("delta"), "n") \
         .select("partition", "offset", "step", group_col, "n")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name); used
+# as tests of the plans above.
+
+_SIGNED_KEY_SQL = """(('0x' || hex(key))::UBIGINT::HUGEINT
+    - CASE WHEN ('0x' || hex(key))::UBIGINT >= 9223372036854775808
+           THEN 18446744073709551616 ELSE 0 END)::BIGINT"""
+
+MOVIE_KEY_DECODE_SQL = f"""
+SELECT "partition", "offset",
+       CASE WHEN octet_length(key) = 8 THEN {_SIGNED_KEY_SQL} END AS movie_key,
+       CASE WHEN key IS NULL THEN 'null' WHEN octet_length(key) = 8 THEN 'ok'
+            ELSE 'bad_length' END AS key_status
+FROM (SELECT DISTINCT "partition", "offset", key FROM movie_topic) AS t
+"""
+
+MOVIE_LATEST_VALUE_SQL = f"""
+SELECT movie_key, value FROM (
+    SELECT {_SIGNED_KEY_SQL} AS movie_key, value,
+           row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS r
+    FROM movie_topic WHERE octet_length(key) = 8) AS t
+WHERE r = 1 AND value IS NOT NULL
+"""

@@ -113,3 +113,60 @@ def schema_usage(spark: SparkSession, root) -> DataFrame:
 
 __all__ = ["topic_scan", "end_offsets", "stream_copy", "passthrough", "topic_sink",
            "frame_validation_report", "dead_letter_records", "schema_usage", "OK", "TOMBSTONE"]
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# the same results independently of the plans above; used as tests.
+
+_ALL_TOPICS_SQL = """
+    SELECT topic, "partition", "offset", key, value, "timestamp" FROM user_topic
+    UNION ALL SELECT topic, "partition", "offset", key, value, "timestamp" FROM update_topic
+    UNION ALL SELECT topic, "partition", "offset", key, value, "timestamp" FROM movie_topic
+    UNION ALL SELECT topic, "partition", "offset", key, value, "timestamp" FROM proto_movie_topic
+    UNION ALL SELECT topic, "partition", "offset", key, value, "timestamp" FROM text_topic
+"""
+
+TOPIC_RECORDS_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
+FROM ({_ALL_TOPICS_SQL}) AS t
+"""
+
+TOPIC_END_OFFSETS_SQL = f"""
+SELECT topic, "partition", count(DISTINCT "offset") AS n,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") + 1 AS next_offset
+FROM ({_ALL_TOPICS_SQL}) AS t
+GROUP BY topic, "partition"
+"""
+
+UPDATE_TOPIC_COPY_SQL = """
+SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM update_topic
+"""
+
+TEXT_TOPIC_COPY_SQL = """
+SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM text_topic
+"""
+
+UPDATE_TOPIC_REOFFSET_SQL = """
+SELECT "partition",
+       row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1 AS "offset",
+       "offset" AS source_offset, key, value, "timestamp"
+FROM (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM update_topic) AS t
+"""
+
+SCHEMA_ID_COUNTS_SQL = """
+WITH framed AS (
+    SELECT DISTINCT topic, "partition", "offset", value FROM (
+        SELECT topic, "partition", "offset", value FROM user_topic
+        UNION ALL SELECT topic, "partition", "offset", value FROM movie_topic
+        UNION ALL SELECT topic, "partition", "offset", value FROM proto_movie_topic) AS t
+    WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'),
+ids AS (
+    SELECT topic, ('0x' || substr(hex(value), 3, 8))::UBIGINT::BIGINT AS u FROM framed)
+SELECT ids.topic,
+       (u - CASE WHEN u >= 2147483648 THEN 4294967296 ELSE 0 END)::INTEGER AS schema_id,
+       r.subject, r.version, count(*) AS n
+FROM ids LEFT JOIN schema_registry AS r
+  ON r.schema_id = (u - CASE WHEN u >= 2147483648 THEN 4294967296 ELSE 0 END)::INTEGER
+GROUP BY ALL
+"""
