@@ -26,8 +26,9 @@ def utf8_text(col) -> Column:
 
 
 def utf8_bytes(col) -> Column:
-    """Encode text as UTF-8 bytes (null stays null)."""
-    return F.encode(_c(col), "UTF-8")
+    """Text as its UTF-8 bytes (null stays null); Spark strings are UTF-8
+    internally, so this is a plain cast."""
+    return _c(col).cast("binary")
 
 
 def be_unsigned(col) -> Column:
@@ -68,22 +69,30 @@ def frame_header(schema_id: int, index_byte: bool = False) -> Column:
     return F.unhex(F.lit(h))
 
 
+def _byte_table() -> Column:
+    """The 256 one-byte binaries, as a constant array (folded to a literal)."""
+    return F.array(*[F.lit(bytes([i])) for i in range(256)])
+
+
 def varint(col) -> Column:
     """Base-128 varint of a bigint read as unsigned 64-bit (little-endian groups).
 
-    Built as ten fixed byte slots so the whole thing is one codegen expression.
+    Ten fixed byte slots, each picked from a constant byte table, so the whole
+    thing is one code-generated expression without string round trips.
+    Pass a plain column: the input is referenced once per slot.
     """
     u = _c(col).cast("bigint")
+    table = _byte_table()
     parts = []
     for k in range(10):
         rest = F.shiftrightunsigned(u, 7 * k)
         # the tenth byte is always the last (a shift by 70 would wrap to 6)
         more = F.lit(False) if k == 9 else F.shiftrightunsigned(u, 7 * (k + 1)) != 0
-        byte = rest.bitwiseAND(F.lit(127)).bitwiseOR(
-                            F.when(more, F.lit(128)).otherwise(F.lit(0)))
+        byte = rest.bitwiseAND(F.lit(127)).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
         keep = F.lit(True) if k == 0 else rest != 0
-        parts.append(F.when(keep, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+        parts.append(F.when(keep, F.element_at(table, (byte + 1).cast("int")))
+                     .otherwise(F.lit(b"")))
+    return F.concat(*parts)
 
 
 def zigzag(col) -> Column:

@@ -73,13 +73,13 @@ def with_proto_frame(df: DataFrame, out_col: str, schema_id: int, fields,
             df = df.withColumn(v, F.octet_length(b).cast("bigint"))
             key = F.unhex(F.lit(format((num << 3) | 2, "02x")))
             parts.append(F.when(F.col(v) > 0, F.concat(key, varint(F.col(v)), F.col(b)))
-                         .otherwise(F.unhex(F.lit(""))))
+                         .otherwise(F.lit(b"")))
             temps += [b, v]
         else:
             df = df.withColumn(v, _c(col).cast("bigint"))
             key = F.unhex(F.lit(format(num << 3, "02x")))
             parts.append(F.when(F.col(v) != 0, F.concat(key, varint(F.col(v))))
-                         .otherwise(F.unhex(F.lit(""))))
+                         .otherwise(F.lit(b"")))
             temps.append(v)
     value = F.concat(*parts)
     if when is not None:

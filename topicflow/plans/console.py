@@ -15,6 +15,7 @@ from ..functions.json import field_ok, field_value, parse_object
 from ..functions.records import with_avro_frame, with_proto_frame
 from ..schemas import (MOVIE_FIELDS, MOVIE_SUBJECT, MOVIES_TOPIC, PROTO_MOVIE_SUBJECT,
                        USER_FIELDS, USER_SUBJECT, USERS_TOPIC)
+from ..sources.topics import spread
 from .folder import CONSOLE_TABLE, TopicFolder
 
 LINE_ID = ["file_name", "line_number"]
@@ -29,7 +30,7 @@ def _folder(spark, root) -> TopicFolder:
 def _lines(f: TopicFolder) -> DataFrame:
     """Console lines; (file_name, line_number) identifies a line and the
     input holds each line once, so no de-duplication shuffle is needed."""
-    return f.table(CONSOLE_TABLE).select("file_name", "line_number", "target_topic", "line")
+    return spread(f.table(CONSOLE_TABLE).select("file_name", "line_number", "target_topic", "line"))
 
 
 def with_fields(lines: DataFrame, fields, prefix: str, valid_col: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.binary import int64_bytes, utf8_text
+from ..functions.binary import int64_bytes, utf8_bytes, utf8_text
 from ..functions.text import lowercase, tokenize
 from ..operators.ordered import running_total
 from .folder import TEXT_TABLE, TopicFolder
@@ -67,4 +67,4 @@ def word_count_outputs(spark: SparkSession, root) -> dict:
     log = word_count_changelog(spark, f)
     return {"counts": word_count(spark, f),
             "count_topic": log.select("partition", "offset", "position",
-                                      F.col("word").alias("key"), "value")}
+                                      utf8_bytes("word").alias("key"), "value")}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.binary import int64_bytes, utf8_text
+from ..functions.binary import int64_bytes, utf8_bytes, utf8_text
 from ..operators.ordered import previous_values
 from ..operators.tables import LOG_ORDER, count_current, latest_per_key
 from .folder import UPDATE_TABLE, TopicFolder
@@ -64,9 +64,10 @@ def favorite_count_outputs(spark: SparkSession, root) -> dict:
     table_log = favorite_table_changelog(spark, f)
     count_log = favorite_count_changelog(spark, f)
     return {"counts": favorite_count(spark, f),
-            "table_topic": table_log.select("partition", "offset", "key", "value"),
+            "table_topic": table_log.select("partition", "offset", utf8_bytes("key").alias("key"),
+                                            utf8_bytes("value").alias("value")),
             "count_topic": count_log.select("partition", "offset", "step",
-                                            F.col("value").alias("key"),
+                                            utf8_bytes("value").alias("key"),
                                             F.col("count_bytes").alias("value"))}
 
 
@@ -92,7 +93,9 @@ def stream_and_table_outputs(spark: SparkSession, root) -> dict:
     log = (raw.where(F.col("key").isNotNull())
               .select("partition", "offset", utf8_text("key").alias("key"),
                       utf8_text("value").alias("value")))
-    return {"copy": copy, "changelog": log}
+    return {"copy": copy, "changelog": log,
+            "changelog_topic": log.select("partition", "offset", utf8_bytes("key").alias("key"),
+                                          utf8_bytes("value").alias("value"))}
 
 
 def stream_and_table(spark: SparkSession, root) -> DataFrame:

@@ -71,6 +71,19 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, fmt: str
     return reader.options(**options).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a batch input read as fewer splits than the cluster has
+    task slots (few unsplittable files), so CPU-heavy per-record work that
+    follows uses every core. Inputs with enough splits -- any large input --
+    are returned unchanged, without a shuffle."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
     """One row per record: exact repeats of a position (an archive exported
     twice) collapse to one, while producer retries at other offsets stay.

@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.binary import int64_bytes, utf8_bytes, utf8_text
+from ..functions.binary import int32_bytes, int64_bytes, utf8_bytes, utf8_text
 from ..functions.ints import wrap_int32
 from ..functions.records import with_avro_frame, with_proto_frame
 from ..functions.text import lowercase, null_safe_not_equal, tokenize
 from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.tables import LOG_ORDER, latest_per_key
-from ..plans.console import ingest_lines
+from ..plans.console import TARGETS, ingest_lines
 from ..plans.folder import (CONSOLE_TABLE, MOVIE_TABLE, TEXT_TABLE, UPDATE_TABLE, USER_TABLE,
                             TopicFolder, record_key_ok)
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
 from ..sources.topics import read_topic_stream
-from .runner import JobFolder, latest_updates, read_appended, run_append, run_updates
+from .runner import (JobFolder, latest_updates, read_appended, read_batches, run_append,
+                     run_fanout, run_updates)
 from .state import retracting_counts
 
 ID = ["partition", "offset"]
@@ -69,19 +70,25 @@ def user_sums_stream(spark: SparkSession, root) -> DataFrame:
     sums = users.groupBy("name").agg(F.sum(F.col("favorite_number").cast("bigint")).alias("exact"))
     topic = sums.select("name", wrap_int32("exact").alias("total"),
                         utf8_bytes("name").alias("key"),
-                        F.col("exact").alias("exact_total"))
+                        int32_bytes(wrap_int32("exact")).alias("value"))
     path = run_updates(topic, job, "sum_topic")
-    out = latest_updates(spark, path, ["name"], _schema("name string, total int, key binary, exact_total bigint"))
+    out = latest_updates(spark, path, ["name"], _schema("name string, total int, key binary, value binary"))
     return out.select("name", "total")
 
 
 def _count_stream(spark, root, name, table, group_col, rows_fn) -> DataFrame:
+    """Counts per group in state; each micro-batch's changed counts are
+    stored as count-topic records (UTF-8 group key, 8-byte count)."""
     s = _src(spark, root)
     job = s.job(name, table)
     rows = rows_fn(s)
-    counts = rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"))
-    path = run_updates(counts, job, "counts")
-    return latest_updates(spark, path, [group_col], _schema(f"{group_col} string, n bigint"))
+    counts = rows.groupBy(F.col(group_col).alias("grp")).agg(F.count(F.lit(1)).alias("n"))
+    topic = counts.select("grp", "n", utf8_bytes("grp").alias("key"),
+                          int64_bytes("n").alias("value"))
+    path = run_updates(topic, job, "count_topic")
+    out = latest_updates(spark, path, ["grp"],
+                         _schema("grp string, n bigint, key binary, value binary"))
+    return out.select(F.col("grp").alias(group_col), "n")
 
 
 def word_count_stream(spark: SparkSession, root) -> DataFrame:
@@ -94,11 +101,6 @@ def word_count_stream(spark: SparkSession, root) -> DataFrame:
     return out
 
 
-def word_count_topic(counts: DataFrame) -> DataFrame:
-    """Count changelog records: UTF-8 word key, 8-byte big-endian count."""
-    return counts.select(utf8_bytes("word").alias("key"), int64_bytes("n").alias("value"))
-
-
 def value_frequency_stream(spark: SparkSession, root) -> DataFrame:
     def rows(s: StreamSource):
         u = (s.topic(UPDATE_TABLE).select("partition", "offset", utf8_text("value").alias("value"))
@@ -245,11 +247,18 @@ def json_ingest_stream(spark: SparkSession, root) -> DataFrame:
         path = os.path.dirname(path)
     lines = reader.parquet(path)
     out = ingest_lines(lines, s.folder.registry)
-    run_append(out.where(~F.col("valid")).select("file_name", "line_number", "target_topic",
-                                                   "line", "reason"), job, "rejects")
-    sink = run_append(out.select("file_name", "line_number", "target_topic", "valid", "value"),
-                      job, "lines")
-    return read_appended(spark, sink, _schema(
+    cols = ["file_name", "line_number", "target_topic", "valid", "value"]
+    outputs = {
+        "lines": lambda b: b.select(*cols),
+        "rejects": lambda b: b.where(~F.col("valid")).select(
+            "file_name", "line_number", "target_topic", "line", "reason"),
+    }
+    for topic in TARGETS:
+        outputs[f"topic={topic}"] = (lambda t: lambda b: b.where(
+            F.col("valid") & (F.col("target_topic") == t)).select(
+            F.lit(None).cast("binary").alias("key"), "value", "file_name", "line_number"))(topic)
+    paths = run_fanout(out, job, "ingest", outputs)
+    return read_batches(spark, paths["lines"], _schema(
         "file_name string, line_number bigint, target_topic string, valid boolean, value binary"))
 
 

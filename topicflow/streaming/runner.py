@@ -72,6 +72,38 @@ def run_updates(df: DataFrame, job: JobFolder, branch: str, output_mode: str = "
     return path
 
 
+def run_fanout(df: DataFrame, job: JobFolder, branch: str, outputs: dict, trigger=None) -> dict:
+    """Run one streaming query whose micro-batches feed several outputs.
+
+    ``outputs`` maps an output name to a function of the batch DataFrame.
+    The batch is read once (persisted while its outputs are written) and
+    each output is stored under ``<output>/batch_id=<n>``, overwritten on a
+    retry, so every record reaches every output exactly once.
+    """
+    paths = {name: job.sink(f"{branch}/{name}") for name in outputs}
+
+    def write(batch: DataFrame, batch_id: int):
+        batch.persist()
+        try:
+            for name, fn in outputs.items():
+                fn(batch).write.mode("overwrite").parquet(f"{paths[name]}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    q = (df.writeStream.outputMode("append").foreachBatch(write)
+           .option("checkpointLocation", job.checkpoint(branch)))
+    q = q.trigger(**(trigger or {"availableNow": True})).start()
+    q.awaitTermination()
+    return paths
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows stored by ``run_fanout`` for one output."""
+    if not any(n.startswith("batch_id=") for n in list_names(spark, path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     """The committed rows of a file sink (empty when nothing was written)."""
     if not path_exists(spark, path.rstrip("/") + "/_spark_metadata"):
