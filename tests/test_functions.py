@@ -238,3 +238,16 @@ def test_user_sum_wraps_like_java_int(spark):
     run = running_total(df, ["name"], ["offset", "partition"], F.col("n"), "exact")
     got = [r[0] for r in run.orderBy("offset").select(ints.wrap_int32("exact")).collect()]
     assert got == [2147483647, -2147483648]
+
+
+def test_strict_decode_fails_on_first_bad_record(spark):
+    from topicflow.operators.frames import fail_on_bad
+    body = bytes.fromhex("0000000001") + bytes.fromhex("0a416c6963650e06726564")
+    good = spark.createDataFrame([(0, 0, body)], "partition int, offset bigint, value binary")
+    ok = fail_on_bad(decode_avro(good, REGISTRY, "avro-users-value", USER_FIELDS))
+    assert [r["status"] for r in ok.collect()] == ["ok"]
+    bad = spark.createDataFrame([(0, 0, body), (0, 1, body[:-1])],
+                                "partition int, offset bigint, value binary")
+    strict = fail_on_bad(decode_avro(bad, REGISTRY, "avro-users-value", USER_FIELDS))
+    with pytest.raises(Exception, match="undecodable record at partition 0 offset 1"):
+        strict.collect()

@@ -69,9 +69,28 @@ def frame_header(schema_id: int, index_byte: bool = False) -> Column:
     return F.unhex(F.lit(h))
 
 
+# The 256 one-byte binaries X'00' .. X'FF' as a SQL array literal.
+BYTE_TABLE_SQL = "array(" + ", ".join(f"X'{i:02X}'" for i in range(256)) + ")"
+
+
 def _byte_table() -> Column:
-    """The 256 one-byte binaries, as a constant array (folded to a literal)."""
-    return F.array(*[F.lit(bytes([i])) for i in range(256)])
+    """The byte table as a constant array (folded to one literal)."""
+    return F.expr(BYTE_TABLE_SQL)
+
+
+def varint_sql(name: str, table: str) -> str:
+    """SQL of :func:`varint` for the bigint column ``name``, picking bytes
+    from the array column ``table`` (see ``BYTE_TABLE_SQL``). Built as one
+    SQL string, so constructing it costs one call into the JVM."""
+    u = f"CAST(`{name}` AS BIGINT)"
+    slots = []
+    for k in range(10):
+        rest = f"shiftrightunsigned({u}, {7 * k})"
+        more = "false" if k == 9 else f"(shiftrightunsigned({u}, {7 * (k + 1)}) != 0)"
+        byte = f"(({rest} & 127) | (CASE WHEN {more} THEN 128 ELSE 0 END))"
+        pick = f"element_at(`{table}`, CAST({byte} + 1 AS INT))"
+        slots.append(pick if k == 0 else f"(CASE WHEN {rest} != 0 THEN {pick} ELSE X'' END)")
+    return "concat(" + ", ".join(slots) + ")"
 
 
 def varint(col) -> Column:

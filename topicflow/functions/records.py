@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .binary import frame_header, utf8_bytes, varint, zigzag
+from .binary import BYTE_TABLE_SQL, frame_header, utf8_bytes, varint_sql, zigzag
 
 
 _tmp_ids = itertools.count()
@@ -32,18 +32,20 @@ def with_avro_frame(df: DataFrame, out_col: str, schema_id: int, fields,
     value is null where ``when`` is false or any field is null.
     """
     tag = next(_tmp_ids)
-    temps, parts = [], [frame_header(schema_id)]
+    table = f"_t{tag}"
+    df = df.withColumn(table, F.expr(BYTE_TABLE_SQL))
+    temps, parts = [table], [frame_header(schema_id)]
     for i, (col, typ) in enumerate(fields):
         z = f"_z{tag}_{i}"
         if typ == "string":
             b = f"_b{tag}_{i}"
             df = df.withColumn(b, utf8_bytes(_c(col)))
             df = df.withColumn(z, zigzag(F.octet_length(b)))
-            parts += [varint(F.col(z)), F.col(b)]
+            parts += [F.expr(varint_sql(z, table)), F.col(b)]
             temps += [b, z]
         elif typ in ("int", "long"):
             df = df.withColumn(z, zigzag(_c(col)))
-            parts.append(varint(F.col(z)))
+            parts.append(F.expr(varint_sql(z, table)))
             temps.append(z)
         else:
             raise ValueError(f"unsupported Avro type {typ!r}")
@@ -64,7 +66,9 @@ def with_proto_frame(df: DataFrame, out_col: str, schema_id: int, fields,
     length-prefixed UTF-8.
     """
     tag = next(_tmp_ids)
-    temps, parts = [], [frame_header(schema_id, index_byte=True)]
+    table = f"_t{tag}"
+    df = df.withColumn(table, F.expr(BYTE_TABLE_SQL))
+    temps, parts = [table], [frame_header(schema_id, index_byte=True)]
     for i, (num, col, typ) in enumerate(fields):
         v = f"_p{tag}_{i}"
         if typ == "string":
@@ -72,13 +76,13 @@ def with_proto_frame(df: DataFrame, out_col: str, schema_id: int, fields,
             df = df.withColumn(b, utf8_bytes(_c(col)))
             df = df.withColumn(v, F.octet_length(b).cast("bigint"))
             key = F.unhex(F.lit(format((num << 3) | 2, "02x")))
-            parts.append(F.when(F.col(v) > 0, F.concat(key, varint(F.col(v)), F.col(b)))
+            parts.append(F.when(F.col(v) > 0, F.concat(key, F.expr(varint_sql(v, table)), F.col(b)))
                          .otherwise(F.lit(b"")))
             temps += [b, v]
         else:
             df = df.withColumn(v, _c(col).cast("bigint"))
             key = F.unhex(F.lit(format(num << 3, "02x")))
-            parts.append(F.when(F.col(v) != 0, F.concat(key, varint(F.col(v))))
+            parts.append(F.when(F.col(v) != 0, F.concat(key, F.expr(varint_sql(v, table))))
                          .otherwise(F.lit(b"")))
             temps.append(v)
     value = F.concat(*parts)

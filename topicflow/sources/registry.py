@@ -24,6 +24,10 @@ REGISTRY_SCHEMA = T.StructType([
 
 MAX_REGISTRY_ENTRIES = 10_000
 
+# Registries read per (path, file signature): schema ids are immutable, and
+# a new schema changes the files, so a cached registry is never stale.
+_CACHE: dict = {}
+
 _PROTO_TYPES = {"int64": "long", "int32": "int", "string": "string"}
 _PROTO_FIELD = re.compile(r"^\s*(\w+)\s+(\w+)\s*=\s*(\d+)\s*;", re.MULTILINE)
 
@@ -55,6 +59,20 @@ def _proto_fields(text: str) -> tuple:
     return tuple(out)
 
 
+def _signature(spark: SparkSession, path: str):
+    """(name, length, modification time) of the files under ``path``, from
+    a file-system listing (no Spark job); None if it cannot be listed."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listStatus(p)
+        return tuple(sorted((str(st.getPath().getName()), int(st.getLen()),
+                             int(st.getModificationTime())) for st in files))
+    except Exception:
+        return None
+
+
 class SchemaRegistry:
     """Schemas by id, with lookups by subject."""
 
@@ -83,7 +101,13 @@ class SchemaRegistry:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, fmt: str = "parquet") -> "SchemaRegistry":
-        return cls.from_table(spark.read.schema(REGISTRY_SCHEMA).format(fmt).load(path))
+        key = (path, fmt, _signature(spark, path))
+        if key[2] is None or key not in _CACHE:
+            reg = cls.from_table(spark.read.schema(REGISTRY_SCHEMA).format(fmt).load(path))
+            if key[2] is None:
+                return reg
+            _CACHE[key] = reg
+        return _CACHE[key]
 
     @property
     def ids(self) -> list[int]:
