@@ -455,6 +455,39 @@ class Model:
                 g[(r["topic"], r["partition"])].append(r["offset"])
         return [(t, p, len(o), min(o), max(o), max(o) + 1) for (t, p), o in g.items()]
 
+    def late_record_report(self):
+        out = []
+        by_tp = collections.defaultdict(list)
+        for t in TABLES.values():
+            for r in self.records[t]:
+                by_tp[(r["topic"], r["partition"])].append(r)
+        for (t, p), rows in by_tp.items():
+            rows.sort(key=lambda r: r["offset"])
+            best, late, worst = None, 0, 0
+            for r in rows:
+                ts = round(r["timestamp"].timestamp() * 1_000_000)
+                if best is not None and ts < best:
+                    late += 1
+                    worst = max(worst, best - ts)
+                best = ts if best is None else max(best, ts)
+            out.append((t, p, len(rows), late, worst // 1000))
+        return out
+
+    def repeated_updates(self):
+        keyed = collections.Counter()
+        repeats = collections.Counter()
+        for t in TABLES.values():
+            last = {}
+            for r in sorted(self.records[t], key=lambda r: r["offset"]):
+                if r["key"] is None:
+                    continue
+                k = (r["partition"], r["key"])
+                keyed[r["topic"]] += 1
+                if k in last and last[k] == r["value"]:
+                    repeats[r["topic"]] += 1
+                last[k] = r["value"]
+        return [(t, keyed[t], repeats[t]) for t in keyed]
+
     def _framed(self):
         for table, topic in (("user_topic", "avro-users"), ("movie_topic", "avro-movies"),
                              ("proto_movie_topic", "proto-movies-in")):

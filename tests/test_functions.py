@@ -11,7 +11,7 @@ from topicflow.functions import binary, ints, text
 from topicflow.functions.records import with_avro_frame, with_proto_frame
 from topicflow.functions.wire import decode_avro_bodies, decode_proto_bodies
 from topicflow.operators.frames import decode_avro, decode_proto
-from topicflow.operators.ordered import previous_values, running_total
+from topicflow.operators.ordered import previous_values, running_max, running_total
 from topicflow.operators.tables import count_current, latest_per_key
 from topicflow.plans.movies import signed_count_changelog
 from topicflow.schemas import MOVIE_FIELDS, PROTO_MOVIE_FIELDS, USER_FIELDS
@@ -230,6 +230,11 @@ def test_ordered_operators_do_not_depend_on_bucket_span(spark, span):
     run = running_total(keyed, ["value"], ["offset", "partition"], F.lit(1), "n", bucket=bucket)
     got = sorted((r["offset"], r["n"]) for r in run.where(F.col("value").isNotNull()).collect())
     assert got == [(0, 1), (1, 2), (2, 1), (3, 1), (6, 3), (7, 2)]
+    # running maximum of earlier offsets' lengths of value, per partition
+    seq = _updates(spark).withColumn("len", F.length("value"))
+    mx = running_max(seq, ["partition"], ["offset"], F.col("len"), "m", bucket=bucket)
+    got = sorted((r["offset"], r["m"]) for r in mx.collect())
+    assert got == [(0, None), (1, 3), (2, 3), (3, 4), (4, 5), (5, 5), (6, 5), (7, 5)]
 
 
 def test_user_sum_wraps_like_java_int(spark):

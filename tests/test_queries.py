@@ -36,6 +36,7 @@ QUERIES = {
     "stream_copy": topics.stream_copy, "passthrough": topics.passthrough,
     "end_offsets": topics.end_offsets, "frame_validation_report": topics.frame_validation_report,
     "dead_letter_records": topics.dead_letter_records, "schema_usage": topics.schema_usage,
+    "late_record_report": topics.late_record_report, "repeated_updates": topics.repeated_updates,
     "json_ingest": console.json_ingest, "keyed_publish": console.keyed_publish,
     "json_movies_to_proto": console.json_movies_to_proto,
     "movie_catalog_upsert": stream_jobs.movie_catalog_upsert,

@@ -102,3 +102,29 @@ def dense_positions(df: DataFrame, group_cols, order_cols, out_col: str,
     without gaps (a running count minus one), hot groups split as above."""
     return (running_total(df, group_cols, order_cols, F.lit(1), out_col, bucket, staged)
             .withColumn(out_col, F.col(out_col) - 1))
+
+
+def running_max(df: DataFrame, group_cols, order_cols, value: Column, out_col: str,
+                bucket: Column | None = None, staged: bool = True,
+                include_current: bool = False) -> DataFrame:
+    """Add ``out_col``: the maximum of ``value`` over the earlier rows of the
+    same group in ``order_cols`` order (this row too when
+    ``include_current``); null when there are none. Split into offset
+    ranges like :func:`running_total`."""
+    group_cols = list(group_cols)
+    order_cols = list(order_cols)
+    bucket = bucket if bucket is not None else offset_bucket()
+    d = df.withColumn("_bk", bucket).withColumn("_v", value)
+    if staged:
+        d = stage(d, "running-max")
+    sub = d.groupBy(*group_cols, "_bk").agg(F.max("_v").alias("_m"))
+    before = Window.partitionBy(*group_cols).orderBy("_bk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = sub.select(*group_cols, "_bk", F.max("_m").over(before).alias("_carry"))
+    end = Window.currentRow if include_current else -1
+    upto = Window.partitionBy(*group_cols, "_bk").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, end)
+    local = d.withColumn("_local", F.max("_v").over(upto))
+    return (local.join(carry, [*group_cols, "_bk"])
+                 .withColumn(out_col, F.greatest(F.col("_carry"), F.col("_local")))
+                 .drop("_bk", "_v", "_local", "_carry"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.frames import BAD_STATUSES, OK, TOMBSTONE
-from ..operators.ordered import dense_positions
+from ..operators.ordered import dense_positions, previous_values, running_max
 from ..sources.topics import TOPIC_RECORD_ID, distinct_records
 from .folder import (MOVIE_TABLE, PROTO_MOVIE_TABLE, TEXT_TABLE, TOPIC_TABLES, UPDATE_TABLE,
                      USER_TABLE, TopicFolder)
@@ -111,8 +111,51 @@ def schema_usage(spark: SparkSession, root) -> DataFrame:
         "topic", "schema_id", "subject", "version", "n")
 
 
+def _records_of_all_topics(f: TopicFolder, columns) -> DataFrame:
+    out = None
+    for t in TOPIC_TABLES:
+        df = f.records(t, ["topic", *columns])
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def late_record_report(spark: SparkSession, root) -> DataFrame:
+    """Per topic partition: records, how many carry a producer timestamp
+    earlier than some record at a lower offset (late, out-of-order
+    producers), and the largest such lateness in milliseconds.
+
+    The running maximum of earlier timestamps is computed per offset range
+    and carried across ranges, so a partition never sits in one task.
+    """
+    f = _folder(spark, root)
+    recs = _records_of_all_topics(f, ["timestamp"]).withColumn("_ts", F.unix_micros("timestamp"))
+    prior = running_max(recs, ["topic", "partition"], ["offset"], F.col("_ts"), "_prior")
+    lateness = F.when(F.col("_ts") < F.col("_prior"), F.col("_prior") - F.col("_ts"))
+    return (prior.groupBy("topic", "partition")
+                 .agg(F.count(F.lit(1)).alias("n"),
+                      F.count(lateness).alias("late"),
+                      F.coalesce(F.max(lateness), F.lit(0)).alias("_max_us"))
+                 .select("topic", "partition", "n", "late",
+                         F.floor(F.col("_max_us") / 1000).cast("bigint").alias("max_lateness_ms")))
+
+
+def repeated_updates(spark: SparkSession, root) -> DataFrame:
+    """Per topic: keyed records, and those repeating the key and value
+    bytes of the key's previous record in the same partition -- producer
+    retries or no-op updates, which inflate counts downstream. A repeated
+    delete counts too (both values null)."""
+    f = _folder(spark, root)
+    recs = _records_of_all_topics(f, ["key", "value"]).where(F.col("key").isNotNull())
+    prev = previous_values(recs, ["topic", "partition", "key"], ["offset"], ["value"], "_prev")
+    repeat = F.col("_prev").isNotNull() & F.col("_prev.value").eqNullSafe(F.col("value"))
+    return (prev.groupBy("topic")
+                .agg(F.count(F.lit(1)).alias("keyed"),
+                     F.count(F.when(repeat, True)).alias("repeats")))
+
+
 __all__ = ["topic_scan", "end_offsets", "stream_copy", "passthrough", "topic_sink",
-           "frame_validation_report", "dead_letter_records", "schema_usage", "OK", "TOMBSTONE"]
+           "frame_validation_report", "dead_letter_records", "schema_usage",
+           "late_record_report", "repeated_updates", "OK", "TOMBSTONE"]
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating
