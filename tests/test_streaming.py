@@ -6,6 +6,7 @@ import random
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import data_dir
@@ -61,3 +62,20 @@ def test_stream_rerun_without_new_input_changes_nothing(spark, scratch_dir):
     first = jobs.favorite_count_stream(spark, src).collect()
     again = jobs.favorite_count_stream(spark, src).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_catalog_merge_retry_and_order(spark, scratch_dir):
+    from topicflow.streaming.jobs import CatalogMerge
+    cols = "movie_key bigint, offset bigint, partition int, deleted boolean, movie_id bigint, " \
+           "title string, release_year int"
+    merge = CatalogMerge(spark, os.path.join(scratch_dir, "catalog"), "movie_key",
+                         ["deleted", "movie_id", "title", "release_year"], buckets=4)
+    b0 = spark.createDataFrame([(1, 0, 0, False, 10, "a", 2000), (2, 1, 0, False, 20, "b", 2001),
+                                (3, 2, 0, False, 30, "c", 2002)], cols)
+    b1 = spark.createDataFrame([(1, 5, 0, True, None, None, None), (2, 6, 0, False, 21, "b2", 2011),
+                                (3, 1, 1, False, 99, "old", 1999)], cols)   # older change for key 3
+    merge(b0, 0)
+    merge(b1, 1)
+    merge(b1, 1)   # a retried batch
+    rows = merge.current().where(~F.col("deleted")).select("movie_key", "movie_id", "title").collect()
+    assert sorted(tuple(r) for r in rows) == [(2, 21, "b2"), (3, 30, "c")]

@@ -32,12 +32,24 @@ ID = ["partition", "offset"]
 
 
 class StreamSource:
-    """Streaming reads of the topics of a folder of archives."""
+    """Streaming reads of the topics of a folder of archives.
 
-    def __init__(self, spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
+    ``archive_repeats``: archives may repeat a record, so jobs that count
+    records keep the positions seen in state to drop repeats; that state
+    grows with the topic. Sources without repeats (Kafka) set it to False
+    and skip the step.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                 archive_repeats: bool = True):
         self.spark = spark
         self.folder = TopicFolder(spark, root)
         self.max_files = max_files_per_trigger
+        self.archive_repeats = archive_repeats
+
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """One row per (partition, offset) across micro-batches."""
+        return df.dropDuplicates(ID) if self.archive_repeats else df
 
     def topic(self, table: str) -> DataFrame:
         return read_topic_stream(self.spark, self.folder.path(table),
@@ -64,9 +76,8 @@ def user_sums_stream(spark: SparkSession, root) -> DataFrame:
     job = s.job("user_sums_stream", USER_TABLE)
     decoded = s.folder.users(s.topic(USER_TABLE))
     run_append(quarantine(decoded), job, "quarantine")
-    users = (decoded.where(F.col("status") == OK)
-                    .select("partition", "offset", "name", "favorite_number")
-                    .dropDuplicates(ID))
+    users = s.distinct(decoded.where(F.col("status") == OK)
+                       .select("partition", "offset", "name", "favorite_number"))
     sums = users.groupBy("name").agg(F.sum(F.col("favorite_number").cast("bigint")).alias("exact"))
     topic = sums.select("name", wrap_int32("exact").alias("total"),
                         utf8_bytes("name").alias("key"),
@@ -94,8 +105,9 @@ def _count_stream(spark, root, name, table, group_col, rows_fn) -> DataFrame:
 def word_count_stream(spark: SparkSession, root) -> DataFrame:
     """Word counts in a named, restartable count store."""
     def rows(s: StreamSource):
-        lines = (s.topic(TEXT_TABLE).select("partition", "offset", utf8_text("value").alias("value"))
-                 .where(F.col("value").isNotNull()).dropDuplicates(ID))
+        lines = s.distinct(s.topic(TEXT_TABLE)
+                           .select("partition", "offset", utf8_text("value").alias("value"))
+                           .where(F.col("value").isNotNull()))
         return lines.select(F.explode(tokenize(lowercase("value"))).alias("word"))
     out = _count_stream(spark, root, "word_count_stream", TEXT_TABLE, "word", rows)
     return out
@@ -103,8 +115,9 @@ def word_count_stream(spark: SparkSession, root) -> DataFrame:
 
 def value_frequency_stream(spark: SparkSession, root) -> DataFrame:
     def rows(s: StreamSource):
-        u = (s.topic(UPDATE_TABLE).select("partition", "offset", utf8_text("value").alias("value"))
-             .where(F.col("value").isNotNull()).dropDuplicates(ID))
+        u = s.distinct(s.topic(UPDATE_TABLE)
+                       .select("partition", "offset", utf8_text("value").alias("value"))
+                       .where(F.col("value").isNotNull()))
         return u.select(F.lower("value").alias("value"))
     return _count_stream(spark, root, "value_frequency_stream", UPDATE_TABLE, "value", rows)
 
@@ -112,7 +125,7 @@ def value_frequency_stream(spark: SparkSession, root) -> DataFrame:
 def count_by_stream(spark: SparkSession, root) -> DataFrame:
     def rows(s: StreamSource):
         u = s.folder.users(s.topic(USER_TABLE)).where(F.col("status") == OK)
-        return u.select("partition", "offset", "favorite_color").dropDuplicates(ID)
+        return s.distinct(u.select("partition", "offset", "favorite_color"))
     return _count_stream(spark, root, "count_by_stream", USER_TABLE, "favorite_color", rows)
 
 
@@ -148,8 +161,7 @@ def stream_and_table_stream(spark: SparkSession, root) -> DataFrame:
     changelog; returns the table's final state, deleted keys as null."""
     s = _src(spark, root)
     copy_job = s.job("stream_and_table_stream", UPDATE_TABLE)
-    copy = (s.topic(UPDATE_TABLE).select("key", "value", "partition", "offset", "timestamp")
-             .dropDuplicates(ID))
+    copy = s.distinct(s.topic(UPDATE_TABLE).select("key", "value", "partition", "offset", "timestamp"))
     run_append(copy, copy_job, "copy")
     out = _table_stream(spark, s, "stream_and_table_stream", UPDATE_TABLE, _updates_rows,
                         ["value"], "value string", None)
@@ -201,11 +213,10 @@ def user_colors_stream(spark: SparkSession, root) -> DataFrame:
     s = _src(spark, root)
     job = s.job("user_colors_stream", USER_TABLE)
     color_id = s.folder.registry.id_of(COLOR_SUBJECT, COLOR_FIELDS)
-    u = (s.folder.users(s.topic(USER_TABLE)).where(F.col("status").isin(OK, TOMBSTONE))
-          .where(null_safe_not_equal("favorite_color", "blue"))
-          .select("partition", "offset", F.col("key_text").alias("key"), "status",
-                  "favorite_number", "favorite_color")
-          .dropDuplicates(ID))
+    u = s.distinct(s.folder.users(s.topic(USER_TABLE)).where(F.col("status").isin(OK, TOMBSTONE))
+                   .where(null_safe_not_equal("favorite_color", "blue"))
+                   .select("partition", "offset", F.col("key_text").alias("key"), "status",
+                           "favorite_number", "favorite_color"))
     u = with_avro_frame(u, "value", color_id, [("favorite_number", "int"), ("favorite_color", "string")],
                         when=F.col("status") == OK)
     out = u.select("partition", "offset", "key", F.col("favorite_number").alias("color_id"),
@@ -222,9 +233,8 @@ def movie_transcode_stream(spark: SparkSession, root) -> DataFrame:
     sid = s.folder.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS)
     decoded = s.folder.movies(s.topic(MOVIE_TABLE))
     run_append(quarantine(decoded), job, "quarantine")
-    m = (decoded.where(record_key_ok() & F.col("status").isin(OK, TOMBSTONE))
-                .select("partition", "offset", "key", "status", "movie_id", "title", "release_year")
-                .dropDuplicates(ID))
+    m = s.distinct(decoded.where(record_key_ok() & F.col("status").isin(OK, TOMBSTONE))
+                   .select("partition", "offset", "key", "status", "movie_id", "title", "release_year"))
     m = with_proto_frame(m, "value", sid, [(1, F.col("movie_id"), "long"), (2, F.col("title"), "string"),
                                            (3, F.col("release_year"), "int")], when=F.col("status") == OK)
     out = m.select("partition", "offset", "key", "value")
@@ -295,37 +305,84 @@ def movie_catalog_upsert(spark: SparkSession, root) -> DataFrame:
 
 
 class CatalogMerge:
-    """Versioned keyed table merged per batch id: ``version=<id>`` holds the
-    whole table after batch ``id``; ``_committed/<id>`` marks it complete."""
+    """A keyed table merged per micro-batch, hash-bucketed by key.
+
+    Layout under ``path``: ``bucket=<b>/version=<batch id>`` holds bucket
+    ``b`` as of that batch, and ``_committed/<batch id>`` marks a batch as
+    complete. A batch rewrites only the buckets its keys fall in, each from
+    the bucket's latest committed version, so the cost of a batch follows
+    the batch, not the table. Files of a retried batch are overwritten
+    (dynamic partition overwrite) and readers ignore versions above the last
+    committed batch, so a retry is harmless.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, value_cols):
+    def __init__(self, spark: SparkSession, path: str, key: str, value_cols, buckets: int = 64):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.key = key
         self.value_cols = list(value_cols)
+        self.buckets = int(buckets)
 
-    def _versions(self) -> list[int]:
+    def _committed(self) -> int | None:
         from ..session import list_names
-        return sorted(int(n) for n in list_names(self.spark, self.path + "/_committed") if n.isdigit())
+        done = [int(n) for n in list_names(self.spark, self.path + "/_committed") if n.isdigit()]
+        return max(done) if done else None
 
-    def _read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/version={version}")
+    def _latest_paths(self, upto: int | None, buckets=None) -> list[str]:
+        """Per bucket, the newest version at or below batch ``upto``."""
+        from ..session import list_names
+        if upto is None:
+            return []
+        paths = []
+        for bdir in list_names(self.spark, self.path):
+            if not bdir.startswith("bucket="):
+                continue
+            b = int(bdir.split("=", 1)[1])
+            if buckets is not None and b not in buckets:
+                continue
+            versions = [int(v.split("=", 1)[1]) for v in list_names(self.spark, f"{self.path}/{bdir}")
+                        if v.startswith("version=")]
+            versions = [v for v in versions if v <= upto]
+            if versions:
+                paths.append(f"{self.path}/{bdir}/version={max(versions)}")
+        return paths
+
+    def _read(self, paths) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(*paths)
 
     def __call__(self, batch: DataFrame, batch_id: int):
-        base = [v for v in self._versions() if v < batch_id]
         cols = [self.key, "offset", "partition", *self.value_cols]
-        incoming = batch.select(*cols)
-        merged = incoming if not base else self._read(base[-1]).select(*cols).unionByName(incoming)
-        latest = latest_per_key(merged, [self.key], ["offset", "partition", *self.value_cols],
-                                LOG_ORDER, "_gone", F.lit(False)).drop("_gone")
-        latest.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
+        incoming = latest_per_key(batch.select(*cols), [self.key],
+                                  ["offset", "partition", *self.value_cols], LOG_ORDER,
+                                  "_gone", F.lit(False)).drop("_gone")
+        incoming = incoming.withColumn(
+            "bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")).persist()
+        try:
+            # at most `buckets` small ints: which bucket folders this batch rewrites
+            touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
+            if not touched:
+                return
+            committed = self._committed()
+            upto = None if committed is None else min(committed, batch_id - 1)
+            base_paths = self._latest_paths(upto, touched)
+            merged = incoming.select(*cols, "bucket")
+            if base_paths:
+                merged = self._read(base_paths).select(*cols, "bucket").unionByName(merged)
+            latest = latest_per_key(merged, [self.key], ["offset", "partition", *self.value_cols,
+                                                         "bucket"], LOG_ORDER, "_gone",
+                                    F.lit(False)).drop("_gone")
+            (latest.withColumn("version", F.lit(batch_id).cast("bigint"))
+                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("bucket", "version").parquet(self.path))
+        finally:
+            incoming.unpersist()
         marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
         marker.write.mode("overwrite").parquet(f"{self.path}/_committed/{batch_id}")
 
     def current(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+        paths = self._latest_paths(self._committed())
+        if not paths:
             return self.spark.createDataFrame([], _schema(
                 f"{self.key} bigint, offset bigint, partition int, deleted boolean, "
                 "movie_id bigint, title string, release_year int"))
-        return self._read(versions[-1])
+        return self._read(paths).select(self.key, "offset", "partition", *self.value_cols)
