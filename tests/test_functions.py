@@ -12,7 +12,7 @@ from topicflow.functions.records import with_avro_frame, with_proto_frame
 from topicflow.functions.wire import decode_avro_bodies, decode_proto_bodies
 from topicflow.operators.frames import decode_avro, decode_proto
 from topicflow.operators.ordered import previous_values, running_max, running_total
-from topicflow.operators.tables import count_current, latest_per_key
+from topicflow.operators.tables import current_group_counts, latest_per_key
 from topicflow.plans.movies import signed_count_changelog
 from topicflow.schemas import MOVIE_FIELDS, PROTO_MOVIE_FIELDS, USER_FIELDS
 from topicflow.sources.registry import SchemaRegistry
@@ -207,7 +207,7 @@ def test_table_and_retracting_counts(spark):
     latest = latest_per_key(keyed, ["key"], ["value"])
     table = latest.where(~F.col("deleted")).select("key", "value")
     assert bag(table.collect()) == bag([("a", "green"), ("b", "red"), ("c", "green")])
-    counts = count_current(table, keyed.where(F.col("value").isNotNull()).select("value"), "value")
+    counts = current_group_counts(keyed, "key", "value")
     assert bag(counts.collect()) == bag([("red", 1), ("green", 2), ("blue", 0)])
 
 

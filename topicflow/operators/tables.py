@@ -39,15 +39,36 @@ def to_table(df: DataFrame, key_cols, value_cols, order_cols=LOG_ORDER, is_delet
     return latest.where(~F.col("_deleted")).drop("_deleted")
 
 
-def count_current(table: DataFrame, seen_groups: DataFrame, group_col: str,
-                  out_col: str = "n") -> DataFrame:
-    """Number of present keys per group, with every group in ``seen_groups``
-    (all groups any key ever held) kept, at 0 when emptied.
+def current_group_counts(updates: DataFrame, key_col: str, group_col: str,
+                         order_cols=LOG_ORDER, is_delete=None, out_col: str = "n") -> DataFrame:
+    """Per group: how many keys' latest update holds it, with every group
+    that any non-delete update held kept (0 once emptied).
 
-    ``table`` holds the current rows (one per present key). Both sides are
-    unioned with weights 1 and 0 and summed in one aggregate.
+    One pass over the updates: each update becomes two rows -- "current
+    value of this key" and "this group was seen" -- aggregated together
+    (latest per key, distinct groups), then summed per group. Both
+    aggregates combine map-side, so hot keys and hot groups are
+    pre-reduced, and repeated archive rows need no removal: a copy cannot
+    change a latest value or a set of groups.
     """
-    present = table.select(F.col(group_col), F.lit(1).cast("bigint").alias("_w"))
-    seen = seen_groups.select(F.col(group_col), F.lit(0).cast("bigint").alias("_w"))
-    return (present.unionByName(seen).groupBy(group_col)
-                   .agg(F.sum("_w").alias(out_col)))
+    if is_delete is None:
+        is_delete = F.col(group_col).isNull()
+    order = F.struct(*[F.col(c) for c in order_cols])
+    deleted = F.coalesce(is_delete, F.lit(False))
+    g = F.when(~deleted, F.col(group_col))
+    rows = updates.select(F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col(key_col).alias("k"), F.lit(None).cast(
+            updates.schema[group_col].dataType).alias("seen"), g.alias("g"), deleted.alias("del"),
+            order.alias("ord")),
+        F.struct(F.lit(1).alias("kind"), F.lit(None).cast(updates.schema[key_col].dataType).alias("k"),
+                 g.alias("seen"), g.alias("g"), deleted.alias("del"), order.alias("ord")),
+    )).alias("r")).select("r.*")
+    rows = rows.where((F.col("kind") == 0) | F.col("seen").isNotNull())
+    per = rows.groupBy("kind", "k", "seen").agg(
+        F.max_by(F.struct("del", "g"), F.col("ord")).alias("latest"))
+    weighted = per.select(
+        F.when(F.col("kind") == 0, F.col("latest.g")).otherwise(F.col("seen")).alias(group_col),
+        F.when((F.col("kind") == 0) & ~F.col("latest.del"), F.lit(1)).otherwise(F.lit(0))
+         .cast("bigint").alias("_w"))
+    return (weighted.where(F.col(group_col).isNotNull())
+                    .groupBy(group_col).agg(F.sum("_w").alias(out_col)))

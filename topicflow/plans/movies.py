@@ -15,7 +15,7 @@ from ..functions.binary import be_int64
 from ..functions.records import compact_json, render_line, with_proto_frame
 from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.ordered import previous_values, running_total
-from ..operators.tables import LOG_ORDER, count_current, latest_per_key
+from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from ..schemas import MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
 from .folder import MOVIE_TABLE, TopicFolder, record_key_ok
 
@@ -145,9 +145,12 @@ def render_record(spark: SparkSession, root) -> DataFrame:
 
 # the movie table ---------------------------------------------------------
 
-def _keyed_movies(spark, root) -> DataFrame:
-    """Records of the movie table: 8-byte key, Movie or tombstone."""
-    m = _folder(spark, root).movies()
+def _keyed_movies(spark, root, distinct: bool = True) -> DataFrame:
+    """Records of the movie table: 8-byte key, Movie or tombstone (the
+    table jobs skip de-duplication: copies cannot change a latest value)."""
+    f = _folder(spark, root)
+    raw = None if distinct else f.topic(MOVIE_TABLE).select("partition", "offset", "key", "value")
+    m = f.movies(raw)
     m = m.where((F.octet_length("key") == 8) & F.col("status").isin(OK, TOMBSTONE))
     return m.select("partition", "offset", be_int64("key").alias("movie_key"), "status",
                     "value", *MOVIE_COLS)
@@ -164,18 +167,16 @@ def table_scan(spark: SparkSession, root) -> DataFrame:
 
 def movie_catalog(spark: SparkSession, root) -> DataFrame:
     """Current movie per key after applying all changes (upsert / delete)."""
-    latest = latest_per_key(_keyed_movies(spark, root), ["movie_key"], MOVIE_COLS, LOG_ORDER,
-                            is_delete=F.col("status") == TOMBSTONE)
+    latest = latest_per_key(_keyed_movies(spark, root, distinct=False), ["movie_key"], MOVIE_COLS,
+                            LOG_ORDER, is_delete=F.col("status") == TOMBSTONE)
     return latest.where(~F.col("deleted")).select("movie_key", *MOVIE_COLS)
 
 
 def table_count_by(spark: SparkSession, root) -> DataFrame:
     """Keys whose current movie has each release year; emptied years at 0."""
-    keyed = _keyed_movies(spark, root)
-    table = latest_per_key(keyed, ["movie_key"], ["release_year"], LOG_ORDER,
-                           is_delete=F.col("status") == TOMBSTONE).where(~F.col("deleted"))
-    seen = keyed.where(F.col("status") == OK).select("release_year")
-    return count_current(table, seen, "release_year")
+    keyed = _keyed_movies(spark, root, distinct=False)
+    return current_group_counts(keyed, "movie_key", "release_year", LOG_ORDER,
+                                is_delete=F.col("status") == TOMBSTONE)
 
 
 def retraction_changelog(spark: SparkSession, root) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.binary import int64_bytes, utf8_bytes, utf8_text
 from ..operators.ordered import previous_values
-from ..operators.tables import LOG_ORDER, count_current, latest_per_key
+from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from .folder import UPDATE_TABLE, TopicFolder
 from .movies import signed_count_changelog
 
@@ -26,8 +26,16 @@ def _text_updates(spark, root) -> DataFrame:
                       utf8_text("value").alias("value"))
 
 
-def _keyed(spark, root) -> DataFrame:
-    return _text_updates(spark, root).where(F.col("key").isNotNull())
+def _keyed(spark, root, distinct: bool = True) -> DataFrame:
+    """Keyed updates as text. Latest-value jobs pass ``distinct=False``:
+    repeated archive rows cannot change a latest value, so they skip the
+    de-duplication shuffle."""
+    if distinct:
+        return _text_updates(spark, root).where(F.col("key").isNotNull())
+    raw = _folder(spark, root).topic(UPDATE_TABLE)
+    return (raw.select("partition", "offset", utf8_text("key").alias("key"),
+                       utf8_text("value").alias("value"))
+               .where(F.col("key").isNotNull()))
 
 
 def primitive_decode(spark: SparkSession, root) -> DataFrame:
@@ -37,7 +45,7 @@ def primitive_decode(spark: SparkSession, root) -> DataFrame:
 
 def to_table(spark: SparkSession, root) -> DataFrame:
     """Latest value per key; keys whose latest record deletes are absent."""
-    latest = latest_per_key(_keyed(spark, root), ["key"], ["value"], LOG_ORDER)
+    latest = latest_per_key(_keyed(spark, root, distinct=False), ["key"], ["value"], LOG_ORDER)
     return latest.where(~F.col("deleted")).select("key", "value")
 
 
@@ -50,10 +58,7 @@ def value_frequency(spark: SparkSession, root) -> DataFrame:
 
 def favorite_count(spark: SparkSession, root) -> DataFrame:
     """Keys currently holding each value; emptied values stay at 0."""
-    keyed = _keyed(spark, root)
-    table = latest_per_key(keyed, ["key"], ["value"], LOG_ORDER).where(~F.col("deleted"))
-    seen = keyed.where(F.col("value").isNotNull()).select("value")
-    return count_current(table, seen, "value")
+    return current_group_counts(_keyed(spark, root, distinct=False), "key", "value", LOG_ORDER)
 
 
 def favorite_count_outputs(spark: SparkSession, root) -> dict:

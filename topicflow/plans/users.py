@@ -17,9 +17,9 @@ from ..functions.records import compact_json, render_line, with_avro_frame
 from ..functions.text import null_safe_not_equal
 from ..operators.frames import OK, TOMBSTONE, fail_on_bad, quarantine
 from ..operators.ordered import running_total
-from ..operators.tables import LOG_ORDER, count_current, latest_per_key
+from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, USER_FIELDS, USER_SUBJECT
-from .folder import TopicFolder
+from .folder import USER_TABLE, TopicFolder
 
 USER_COLS = ["name", "favorite_number", "favorite_color"]
 EXCLUDED_COLOR = "blue"
@@ -209,10 +209,15 @@ def aggregate_changelog(spark: SparkSession, root) -> DataFrame:
 
 # the user table (keyed by record key) ------------------------------------
 
-def _keyed_users(spark, root) -> DataFrame:
-    """Records taking part in the user table: non-null key, User or tombstone."""
+def _keyed_users(spark, root, distinct: bool = True) -> DataFrame:
+    """Records taking part in the user table: non-null key, User or tombstone.
+
+    Latest-value results cannot be changed by repeated archive rows, so the
+    table jobs pass ``distinct=False`` and skip the de-duplication shuffle.
+    """
     f = _folder(spark, root)
-    u = f.users().where(F.col("key_text").isNotNull() & F.col("status").isin(OK, TOMBSTONE))
+    raw = None if distinct else f.topic(USER_TABLE).select("partition", "offset", "key", "value")
+    u = f.users(raw).where(F.col("key_text").isNotNull() & F.col("status").isin(OK, TOMBSTONE))
     return u.select("partition", "offset", F.col("key_text").alias("key"), "status", *USER_COLS)
 
 
@@ -224,18 +229,16 @@ def table_changelog(spark: SparkSession, root) -> DataFrame:
 
 def user_table(spark: SparkSession, root) -> DataFrame:
     """Latest User per record key; keys whose latest record deletes are absent."""
-    latest = latest_per_key(_keyed_users(spark, root), ["key"], USER_COLS, LOG_ORDER,
-                            is_delete=F.col("status") == TOMBSTONE)
+    latest = latest_per_key(_keyed_users(spark, root, distinct=False), ["key"], USER_COLS,
+                            LOG_ORDER, is_delete=F.col("status") == TOMBSTONE)
     return latest.where(~F.col("deleted")).select("key", *USER_COLS)
 
 
 def user_color_count(spark: SparkSession, root) -> DataFrame:
     """Keys whose current User has each colour; emptied colours stay at 0."""
-    keyed = _keyed_users(spark, root)
-    table = latest_per_key(keyed, ["key"], ["favorite_color"], LOG_ORDER,
-                           is_delete=F.col("status") == TOMBSTONE).where(~F.col("deleted"))
-    seen = keyed.where(F.col("status") == OK).select("favorite_color")
-    return count_current(table, seen, "favorite_color")
+    keyed = _keyed_users(spark, root, distinct=False)
+    return current_group_counts(keyed, "key", "favorite_color", LOG_ORDER,
+                                is_delete=F.col("status") == TOMBSTONE)
 
 
 def fan_out_outputs(spark: SparkSession, root) -> dict:
