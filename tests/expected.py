@@ -115,6 +115,11 @@ class Model:
                 out.append((u["partition"], u["offset"], n, wrap(t[n]), be32(t[n])))
         return out
 
+    def fan_out(self):
+        sums = [("sum", p, o, n, t, None, v) for p, o, n, t, v in self.user_sum_changelog()]
+        colors = [("color", p, o, k, i, c, v) for p, o, k, i, c, v in self.user_colors()]
+        return sums + colors
+
     def count_by(self):
         c = collections.Counter(u["f"]["favorite_color"] for u in self.users() if u["status"] == "ok")
         return list(c.items())

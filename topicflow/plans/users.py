@@ -135,9 +135,13 @@ def rekey(spark: SparkSession, root) -> DataFrame:
 
 def user_colors(spark: SparkSession, root) -> DataFrame:
     """The colour branch: non-blue users as framed Avro Color records."""
-    f = _folder(spark, root)
-    color_id = f.registry.id_of(COLOR_SUBJECT, COLOR_FIELDS)
-    kept = filter_records(spark, f)
+    return colors_from(filter_records(spark, root),
+                       _folder(spark, root).registry.id_of(COLOR_SUBJECT, COLOR_FIELDS))
+
+
+def colors_from(kept: DataFrame, color_id: int) -> DataFrame:
+    """Color records (and forwarded tombstones) from kept user rows
+    ``partition, offset, key, name, favorite_number, favorite_color``."""
     out = with_avro_frame(kept, "value", color_id,
                           [("favorite_number", "int"), ("favorite_color", "string")],
                           when=F.col("name").isNotNull())
@@ -186,7 +190,12 @@ def count_by(spark: SparkSession, root) -> DataFrame:
 
 def user_sum_changelog(spark: SparkSession, root) -> DataFrame:
     """The sum topic as emitted: after every User, the name's running total."""
-    u = _users(spark, root, with_key=False).select("partition", "offset", "name", "favorite_number")
+    return sum_changelog_from(_users(spark, root, with_key=False))
+
+
+def sum_changelog_from(users: DataFrame) -> DataFrame:
+    """Running 32-bit totals per name from decoded User rows."""
+    u = users.select("partition", "offset", "name", "favorite_number")
     run = running_total(u, ["name"], LOG_ORDER, F.col("favorite_number"), "exact")
     return run.select("partition", "offset", "name", wrap_int32("exact").alias("total"),
                       int32_bytes(wrap_int32("exact")).alias("value"))
@@ -243,9 +252,19 @@ def user_color_count(spark: SparkSession, root) -> DataFrame:
 
 def fan_out_outputs(spark: SparkSession, root) -> dict:
     """One read of the user topic feeding both branches: the running sums
-    and the colour records. The decoded read is shared by both plans."""
+    and the colour records.
+
+    The topic is read, de-duplicated and decoded once into a staged table
+    of Users and tombstones; both branches read that table.
+    """
+    from ..session import stage
     f = _folder(spark, root)
-    return {"sums": user_sum_changelog(spark, f), "colors": user_colors(spark, f)}
+    shared = stage(_users(spark, f, statuses=(OK, TOMBSTONE)), "user-fan-out")
+    sums = sum_changelog_from(shared.where(F.col("status") == OK))
+    kept = (shared.where(null_safe_not_equal("favorite_color", EXCLUDED_COLOR))
+                  .select("partition", "offset", F.col("key_text").alias("key"), *USER_COLS))
+    colors = colors_from(kept, f.registry.id_of(COLOR_SUBJECT, COLOR_FIELDS))
+    return {"sums": sums, "colors": colors}
 
 
 def fan_out(spark: SparkSession, root) -> DataFrame:
