@@ -15,6 +15,7 @@ from __future__ import annotations
 import sys
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 
 try:
@@ -42,12 +43,15 @@ def latest_value_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd
     for pdf in pdfs:
         if pdf.empty:
             continue
-        seen.update(v for v in pdf["value"].dropna().tolist())
-        top = pdf.sort_values(["offset", "partition"]).iloc[-1]
-        order = (int(top["offset"]), int(top["partition"]))
+        values = pdf["value"]
+        seen.update(values.dropna().tolist())
+        offsets = pdf["offset"].to_numpy()
+        parts = pdf["partition"].to_numpy()
+        i = int(np.lexsort((parts, offsets))[-1])
+        order = (int(offsets[i]), int(parts[i]))
         if best is None or order > best:
             best = order
-            v = top["value"]
+            v = values.iloc[i]
             cur = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
     if best is None:
         return
