@@ -2,9 +2,10 @@
 
 Spark's own ``from_avro`` / ``from_protobuf`` need connector jars that are
 not always on the classpath, and ``from_avro`` accepts trailing garbage
-after a record. These decoders run as Arrow UDFs: each batch of values is
-decoded with numpy array operations over all rows at once (a cursor per
-row, advanced field by field), so there is no per-row Python loop.
+after a record. These decoders run inside ``mapInArrow``: each Arrow batch of
+values is decoded with numpy array operations over all rows at once (a
+cursor per row, advanced field by field), so there is no per-row Python
+loop.
 
 Only flat records of ``string``, ``int`` and ``long`` fields are supported,
 which is every schema of the topics this package handles. Strings come back
@@ -16,8 +17,6 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Ship this module's code inside the UDFs themselves, so executors need no
@@ -235,36 +234,27 @@ def _struct_type(fields) -> T.StructType:
                         [T.StructField(name, _SPARK_TYPES[typ]) for name, typ in fields])
 
 
-def avro_body_decoder(writers: dict, reader: list):
-    """Build a Column function ``(value, schema_id) -> struct<ok, fields...>``."""
-    writers = {int(k): [tuple(f) for f in v] for k, v in writers.items()}
-    reader = [tuple(f) for f in reader]
+def with_decoded_bodies(df, value_col: str, id_col: str | None, decode, fields, out_col: str = "_body"):
+    """Append ``out_col`` (struct<ok, fields...>) decoded from ``value_col``
+    (and ``id_col``) with one Arrow pass over each partition.
 
-    def _decode(values: pa.Array, ids: pa.Array) -> pa.Array:
-        return decode_avro_bodies(values, ids, writers, reader)
-
-    # Marked non-deterministic only so that the optimizer evaluates it once
-    # per row: otherwise a filter on its result is pushed below the
-    # projection and the decoder runs twice. Its output is a pure function
-    # of the bytes, so task retries are safe.
-    udf = F.arrow_udf(_decode, _struct_type(reader)).asNondeterministic()
-
-    def apply(value: Column, schema_id: Column) -> Column:
-        return udf(value, schema_id)
-
-    return apply
-
-
-def proto_body_decoder(fields: dict):
-    """Build a Column function ``value -> struct<ok, fields...>`` for proto3."""
-    fields = {int(k): tuple(v) for k, v in sorted(fields.items())}
-
-    def _decode(values: pa.Array) -> pa.Array:
-        return decode_proto_bodies(values, fields)
-
-    udf = F.arrow_udf(_decode, _struct_type(list(fields.values()))).asNondeterministic()
-
-    def apply(value: Column) -> Column:
-        return udf(value)
+    ``mapInArrow`` is a plan node of its own: filters on the decoded fields
+    stay above it, so each record is decoded exactly once, and the node is
+    deterministic, so Spark can reuse exchanges computed from its output.
+    Other columns pass through unchanged.
+    """
+    out_type = _struct_type(fields)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out_col, out_type)])
+    names = list(df.columns)
+
+    def run(batches):
+        for batch in batches:
+            values = batch.column(names.index(value_col))
+            if id_col is None:
+                body = decode(values)
+            else:
+                body = decode(values, batch.column(names.index(id_col)))
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [body],
+                                             names=names + [out_col])
 
-    return apply
+    return df.mapInArrow(run, schema)

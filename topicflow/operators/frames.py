@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.binary import be_int32, utf8_text
-from ..functions.wire import avro_body_decoder, proto_body_decoder
+from ..functions.wire import decode_avro_bodies, decode_proto_bodies, with_decoded_bodies
 from ..schemas import PROTO_MOVIE_FIELDS
 from ..sources.registry import SchemaRegistry
 
@@ -63,10 +63,15 @@ def decode_avro(df: DataFrame, registry: SchemaRegistry, subject: str, reader_fi
         missing = {n for n, _ in reader_fields} - {n for n, _ in fields}
         if missing:
             raise ValueError(f"writer schema {sid} lacks reader fields {sorted(missing)}")
-    decoder = avro_body_decoder(writers, reader_fields)
+    writers = {int(k): [tuple(f) for f in fs] for k, fs in writers.items()}
+    reader = [tuple(f) for f in reader_fields]
+
+    def decode(values, ids):
+        return decode_avro_bodies(values, ids, writers, reader)
+
     v = F.col(value)
-    out = (df.withColumn("schema_id", frame_schema_id(v))
-             .withColumn("_body", decoder(v, F.col("schema_id"))))
+    out = with_decoded_bodies(df.withColumn("schema_id", frame_schema_id(v)), value, "schema_id",
+                              decode, reader)
     status = header_status(v, F.col("schema_id"), registry.ids, own, False)
     out = out.withColumn("status", F.coalesce(status, F.when(F.col("_body.ok"), F.lit(OK))
                                               .otherwise(F.lit("bad_body"))))
@@ -84,10 +89,14 @@ def decode_proto(df: DataFrame, registry: SchemaRegistry, subject: str,
     Strings must be valid UTF-8, as proto3 requires; otherwise bad_body.
     """
     own = list(own_ids) if own_ids is not None else registry.ids_for(subject)
-    decoder = proto_body_decoder(fields)
+    fields = {int(k): tuple(f) for k, f in sorted(fields.items())}
+
+    def decode(values):
+        return decode_proto_bodies(values, fields)
+
     v = F.col(value)
-    out = (df.withColumn("schema_id", frame_schema_id(v))
-             .withColumn("_body", decoder(v)))
+    out = with_decoded_bodies(df.withColumn("schema_id", frame_schema_id(v)), value, None,
+                              decode, list(fields.values()))
     body_ok = F.col("_body.ok")
     for _, (name, typ) in fields.items():
         if typ == "string":
