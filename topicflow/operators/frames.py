@@ -50,12 +50,14 @@ def header_status(value: Column, schema_id: Column, registered, own, index_byte:
 
 
 def decode_avro(df: DataFrame, registry: SchemaRegistry, subject: str, reader_fields,
-                value: str = "value", own_ids=None) -> DataFrame:
+                value: str = "value", own_ids=None, on_error: str = "quarantine") -> DataFrame:
     """Add ``schema_id``, ``status`` and the reader fields (null unless ok).
 
     Writer schemas are the registry's schemas of ``subject`` (or
     ``own_ids``); their fields are matched to ``reader_fields`` by name, so
     a newer writer version with extra fields decodes to the same columns.
+    ``on_error="quarantine"`` keeps undecodable records with their status
+    (see :func:`quarantine`); ``"fail"`` fails the job on the first one.
     """
     own = list(own_ids) if own_ids is not None else registry.ids_for(subject)
     writers = registry.avro_writers(own)
@@ -79,11 +81,20 @@ def decode_avro(df: DataFrame, registry: SchemaRegistry, subject: str, reader_fi
     for name, typ in reader_fields:
         f = F.col(f"_body.{name}")
         out = out.withColumn(name, F.when(ok, utf8_text(f) if typ == "string" else f))
-    return out.drop("_body")
+    return _on_error(out.drop("_body"), on_error)
+
+
+def _on_error(decoded: DataFrame, on_error: str) -> DataFrame:
+    if on_error == "quarantine":
+        return decoded
+    if on_error == "fail":
+        return fail_on_bad(decoded)
+    raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
 
 
 def decode_proto(df: DataFrame, registry: SchemaRegistry, subject: str,
-                 fields=PROTO_MOVIE_FIELDS, value: str = "value", own_ids=None) -> DataFrame:
+                 fields=PROTO_MOVIE_FIELDS, value: str = "value", own_ids=None,
+                 on_error: str = "quarantine") -> DataFrame:
     """Protobuf counterpart of :func:`decode_avro` (proto3 wire format).
 
     Strings must be valid UTF-8, as proto3 requires; otherwise bad_body.
@@ -108,7 +119,7 @@ def decode_proto(df: DataFrame, registry: SchemaRegistry, subject: str,
     for _, (name, typ) in fields.items():
         f = F.col(f"_body.{name}")
         out = out.withColumn(name, F.when(ok, f.cast("string") if typ == "string" else f))
-    return out.drop("_body")
+    return _on_error(out.drop("_body"), on_error)
 
 
 def quarantine(decoded: DataFrame, columns=("topic", "partition", "offset", "key", "value",
@@ -123,9 +134,9 @@ def fail_on_bad(decoded: DataFrame) -> DataFrame:
     """Make the first undecodable record fail the query, as a stream that
     stops on a deserialization error does. Rows pass through unchanged."""
     bad = F.col("status").isin(*BAD_STATUSES)
-    return decoded.withColumn(
-        "status",
+    # a filter, unlike a projected column, is evaluated whatever the caller selects
+    return decoded.where(
         F.when(bad, F.raise_error(F.concat(
             F.lit("undecodable record at partition "), F.col("partition").cast("string"),
             F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), F.col("status"))))
-        .otherwise(F.col("status")))
+        .otherwise(F.lit(True)))

@@ -66,14 +66,16 @@ class TopicFolder:
         return self._registry
 
     # decoded views -------------------------------------------------------
-    def users(self, raw: DataFrame | None = None, columns=("key", "value")) -> DataFrame:
+    def users(self, raw: DataFrame | None = None, columns=("key", "value"),
+              on_error: str = "quarantine") -> DataFrame:
         """User records with ``schema_id``, ``status``, the User fields (null
         unless status is ok) and ``key_text`` when the key is read; one row
-        per record. ``columns`` are the raw columns to carry."""
+        per record. ``columns`` are the raw columns to carry; ``on_error``
+        is "quarantine" (keep bad records with a status) or "fail"."""
         raw = raw if raw is not None else self.records(USER_TABLE, columns)
         if "key" in raw.columns:
             raw = raw.withColumn("key_text", utf8_text("key"))
-        return decode_avro(raw, self.registry, USER_SUBJECT, USER_FIELDS)
+        return decode_avro(raw, self.registry, USER_SUBJECT, USER_FIELDS, on_error=on_error)
 
     def movies(self, raw: DataFrame | None = None, columns=("key", "value")) -> DataFrame:
         raw = raw if raw is not None else self.records(MOVIE_TABLE, columns)

@@ -15,7 +15,7 @@ from ..functions.binary import int32_bytes, utf8_bytes
 from ..functions.ints import wrap_int32
 from ..functions.records import compact_json, render_line, with_avro_frame
 from ..functions.text import null_safe_not_equal
-from ..operators.frames import OK, TOMBSTONE, fail_on_bad, quarantine
+from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.ordered import running_total
 from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, USER_FIELDS, USER_SUBJECT
@@ -56,7 +56,7 @@ def avro_decode_outputs(spark: SparkSession, root) -> dict:
 
 def avro_decode_strict(spark: SparkSession, root) -> DataFrame:
     """Decode the user topic, failing the job on the first undecodable record."""
-    u = fail_on_bad(_folder(spark, root).users())
+    u = _folder(spark, root).users(on_error="fail")
     return u.select("partition", "offset", F.col("key_text").alias("key"),
                     "schema_id", "status", *USER_COLS)
 
