@@ -256,3 +256,33 @@ def test_strict_decode_fails_on_first_bad_record(spark):
     strict = fail_on_bad(decode_avro(bad, REGISTRY, "avro-users-value", USER_FIELDS))
     with pytest.raises(Exception, match="undecodable record at partition 0 offset 1"):
         strict.collect()
+
+
+# console lines as typed by hand, made up for the test
+JSON_LINES = [
+    ('{"name":"a","favorite_number":1,"favorite_color":"red"}', True),
+    ('  {"favorite_color":"red", "name":"a", "favorite_number":-1, "x":[1]}  ', True),
+    ('{"name":"\\u00e9","favorite_number":2147483647,"favorite_color":""}', True),
+    ('{"name":"a","favorite_number":2147483648,"favorite_color":"red"}', False),
+    ('{"name":"a","favorite_number":1.0,"favorite_color":"red"}', False),
+    ('{"name":"a","favorite_number":1e2,"favorite_color":"red"}', False),
+    ('{"name":"a","favorite_number":"1","favorite_color":"red"}', False),
+    ('{"name":null,"favorite_number":1,"favorite_color":"red"}', False),
+    ('{"name":"a","favorite_number":1}', False),
+    ('{"name":"a","favorite_number":1,"favorite_color":"red",}', False),
+    ('#{"name":"a","favorite_number":1,"favorite_color":"red"}', False),
+    ('{"name":"a","favorite_number":1,"favorite_color":"red"', False),
+    ('{"name":"a","favorite_number":1,"favorite_color":"red"} x', False),
+    ('{"name":"a","favorite_number":1,"favorite_color":"red"}]x[{"b":2}', False),
+    ('{"name":"a","favorite_number":1,"favorite_color":"red"}{"b":2}', False),
+    ('[{"name":"a","favorite_number":1,"favorite_color":"red"}]', False),
+    ('', False),
+]
+
+
+def test_strict_json_lines(spark):
+    from topicflow.plans.console import with_fields
+    df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(JSON_LINES)], "i int, line string")
+    out = with_fields(df, USER_FIELDS, "_f_", "ok").orderBy("i").collect()
+    assert [r["ok"] for r in out] == [ok for _, ok in JSON_LINES]
+    assert out[2]["_f_name"] == "é" and out[1]["_f_favorite_number"] == -1

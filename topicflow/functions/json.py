@@ -27,8 +27,11 @@ def parse_object(line: Column) -> Column:
     strict JSON object."""
     t = trimmed(line)
     v = F.try_parse_json(t)
-    whole = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    one_value = F.array_size(F.try_variant_get(whole, "$", "array<variant>")) == 1
+    # The parser stops after the first complete value, so trailing text is
+    # caught by parsing "[line,0]": exactly one value before the 0 gives a
+    # two-element array; anything after the object breaks or changes it.
+    whole = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    one_value = F.array_size(F.try_variant_get(whole, "$", "array<variant>")) == 2
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
     return F.when(t.startswith("{") & t.endswith("}") & one_value & is_object, v)
 
