@@ -14,7 +14,7 @@ from topicflow.operators.frames import decode_avro, decode_proto
 from topicflow.operators.ordered import previous_values, running_max, running_total
 from topicflow.operators.tables import current_group_counts, latest_per_key
 from topicflow.plans.movies import signed_count_changelog
-from topicflow.schemas import MOVIE_FIELDS, PROTO_MOVIE_FIELDS, USER_FIELDS
+from topicflow.schemas import PROTO_MOVIE_FIELDS, USER_FIELDS
 from topicflow.sources.registry import SchemaRegistry
 
 USER_V1 = ('{"type":"record","name":"User","fields":[{"name":"name","type":"string"},'

@@ -4,7 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.frames import BAD_STATUSES, OK, TOMBSTONE
+from ..operators.frames import BAD_STATUSES, frame_schema_id
 from ..operators.ordered import dense_positions, previous_values, running_max
 from ..sources.topics import TOPIC_RECORD_ID, distinct_records
 from .folder import (MOVIE_TABLE, PROTO_MOVIE_TABLE, TEXT_TABLE, TOPIC_TABLES, UPDATE_TABLE,
@@ -101,7 +101,6 @@ def schema_usage(spark: SparkSession, root) -> DataFrame:
         raw = df if raw is None else raw.unionByName(df)
     framed = raw.where((F.octet_length("value") >= 5) &
                        (F.substring("value", 1, 1) == F.unhex(F.lit("00"))))
-    from ..operators.frames import frame_schema_id
     ids = distinct_records(framed.select("topic", "partition", "offset",
                                          frame_schema_id(F.col("value")).alias("schema_id")),
                            TOPIC_RECORD_ID)
@@ -155,7 +154,7 @@ def repeated_updates(spark: SparkSession, root) -> DataFrame:
 
 __all__ = ["topic_scan", "end_offsets", "stream_copy", "passthrough", "topic_sink",
            "frame_validation_report", "dead_letter_records", "schema_usage",
-           "late_record_report", "repeated_updates", "OK", "TOMBSTONE"]
+           "late_record_report", "repeated_updates"]
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating
