@@ -26,6 +26,25 @@ except (ImportError, AttributeError, ValueError):
 
 DELTA_SCHEMA = "value string, delta bigint"
 STATE_SCHEMA = "offset bigint, partition int, present boolean, value string"
+COMBINED_SCHEMA = "key string, offset bigint, partition int, value string, latest boolean"
+
+
+def combine_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine before the per-key state: each Arrow batch of
+    updates is reduced to the latest update per key (``latest``) plus one
+    row per distinct (key, value) held in the batch (values briefly held
+    still need their 0 rows). A key holding a large share of a micro-batch
+    then reaches the state operator as a few rows per batch, not all of
+    its updates."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["key", "offset", "partition"], kind="stable")
+        latest = pdf.drop_duplicates("key", keep="last").assign(latest=True)
+        seen = (pdf[pdf["value"].notna()].drop_duplicates(["key", "value"], keep="last")
+                .assign(latest=False))
+        yield pd.concat([latest, seen], ignore_index=True)[
+            ["key", "offset", "partition", "value", "latest"]]
 
 
 def latest_value_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -43,8 +62,12 @@ def latest_value_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd
     for pdf in pdfs:
         if pdf.empty:
             continue
+        seen.update(pdf["value"].dropna().tolist())
+        if "latest" in pdf.columns:
+            pdf = pdf[pdf["latest"].to_numpy(dtype=bool)]
+            if pdf.empty:
+                continue
         values = pdf["value"]
-        seen.update(values.dropna().tolist())
         offsets = pdf["offset"].to_numpy()
         parts = pdf["partition"].to_numpy()
         i = int(np.lexsort((parts, offsets))[-1])
@@ -74,6 +97,7 @@ def retracting_counts(updates, key_col: str = "key", value_col: str = "value"):
 
     rows = updates.select(F.col(key_col).alias("key"), "offset", "partition",
                           F.col(value_col).alias("value"))
+    rows = rows.mapInPandas(combine_batch, COMBINED_SCHEMA)
     deltas = rows.groupBy("key").applyInPandasWithState(
         latest_value_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return deltas.groupBy("value").agg(F.sum("delta").alias("n"))
