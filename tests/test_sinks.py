@@ -52,3 +52,12 @@ def test_starting_offsets_resume_after_last_record(spark):
     assert sum(len(v) for v in doc.values()) == len(rows)
     for r in rows:
         assert doc[r["topic"]][str(r["partition"])] == r["last_offset"] + 1
+
+
+def test_record_tap_counts_records_without_collecting(spark):
+    from pyspark.sql import Observation
+    obs = Observation("tap")
+    out = users.record_tap_outputs(spark, data_dir("sf0.001"), observation=obs)
+    n = out["records"].count()
+    assert obs.get["records"] == n
+    assert out["audit"].count() <= n

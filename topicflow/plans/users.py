@@ -87,11 +87,18 @@ def topic_export(spark: SparkSession, root) -> DataFrame:
     return u.select("partition", "offset", render_line(F.col("key_text"), value, "\t").alias("line"))
 
 
-def record_tap_outputs(spark: SparkSession, root) -> dict:
+def record_tap_outputs(spark: SparkSession, root, observation=None) -> dict:
     """The records flowing on unchanged, and an audit line per User or
-    tombstone (``key: json``) for an audit sink."""
+    tombstone (``key: json``) for an audit sink.
+
+    Pass a ``pyspark.sql.Observation`` to count the records passing the
+    tap: the count arrives with the action that consumes them, nothing is
+    collected for it.
+    """
     f = _folder(spark, root)
     raw = f.records("user_topic", ["key", "value", "topic", "timestamp"])
+    if observation is not None:
+        raw = raw.observe(observation, F.count(F.lit(1)).alias("records"))
     decoded = f.users(raw)
     tapped = decoded.where(F.col("status").isin(OK, TOMBSTONE))
     value = F.when(F.col("status") == OK, compact_json(*USER_COLS))
