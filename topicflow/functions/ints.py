@@ -1,4 +1,4 @@
-"""Integer arithmetic with the reference's Java semantics."""
+"""Integer arithmetic with Java int semantics."""
 from __future__ import annotations
 
 from pyspark.sql import Column

@@ -4,7 +4,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Separator class of the reference tokenizer: a run of anything except ASCII
+# Separator class of the word-count tokenizer: a run of anything except ASCII
 # letters, digits and underscore (the JDK's ASCII-only \W).
 NON_WORD = "[^A-Za-z0-9_]+"
 
