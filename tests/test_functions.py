@@ -11,7 +11,7 @@ from topicflow.functions import binary, ints, text
 from topicflow.functions.records import with_avro_frame, with_proto_frame
 from topicflow.functions.wire import decode_avro_bodies, decode_proto_bodies
 from topicflow.operators.frames import decode_avro, decode_proto
-from topicflow.operators.ordered import previous_values, running_max, running_total
+from topicflow.operators.ordered import offset_bucket, previous_values, running_max, running_total
 from topicflow.operators.tables import current_group_counts, latest_per_key
 from topicflow.plans.movies import signed_count_changelog
 from topicflow.schemas import PROTO_MOVIE_FIELDS, USER_FIELDS
@@ -223,7 +223,7 @@ def test_count_changelog_rises_and_falls(spark):
 @pytest.mark.parametrize("span", [1, 2, 1 << 16])
 def test_ordered_operators_do_not_depend_on_bucket_span(spark, span):
     keyed = _updates(spark).where(F.col("key").isNotNull())
-    bucket = F.floor(F.col("offset") / F.lit(span)).cast("bigint")
+    bucket = offset_bucket("offset", span)
     prev = previous_values(keyed, ["key"], ["offset", "partition"], ["value"], "p", bucket=bucket)
     got = sorted((r["offset"], r["p"]["value"] if r["p"] else None) for r in prev.collect())
     assert got == [(0, None), (1, None), (2, None), (3, "red"), (4, "blue"), (6, "red"), (7, None)]

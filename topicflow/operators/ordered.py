@@ -38,7 +38,9 @@ DEFAULT_BUCKET_SPAN = 1 << 16
 
 
 def offset_bucket(offset_col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -> Column:
-    return F.floor(F.col(offset_col) / F.lit(span)).cast("bigint")
+    """Offset range of a record: integer division, exact for any 64-bit
+    offset and monotone in the offset."""
+    return F.expr(f"`{offset_col}` div {int(span)}").cast("bigint")
 
 
 def running_total(df: DataFrame, group_cols, order_cols, value: Column, out_col: str,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.frames import BAD_STATUSES, frame_schema_id
-from ..operators.ordered import dense_positions, previous_values, running_max
+from ..operators.ordered import dense_positions, offset_bucket, previous_values, running_max
 from ..sources.topics import TOPIC_RECORD_ID, distinct_records
 from .folder import (MOVIE_TABLE, PROTO_MOVIE_TABLE, TEXT_TABLE, TOPIC_TABLES, UPDATE_TABLE,
                      USER_TABLE, TopicFolder)
@@ -61,7 +61,7 @@ def topic_sink(spark: SparkSession, root) -> DataFrame:
     fresh gap-free offsets per partition in source-offset order."""
     src = _copy(spark, root, UPDATE_TABLE).withColumnRenamed("offset", "source_offset")
     out = dense_positions(src, ["partition"], ["source_offset"], "offset",
-                          bucket=F.floor(F.col("source_offset") / F.lit(1 << 16)))
+                          bucket=offset_bucket("source_offset"))
     return out.select("partition", "offset", "source_offset", "key", "value", "timestamp")
 
 
