@@ -79,3 +79,20 @@ def test_catalog_merge_retry_and_order(spark, scratch_dir):
     merge(b1, 1)   # a retried batch
     rows = merge.current().where(~F.col("deleted")).select("movie_key", "movie_id", "title").collect()
     assert sorted(tuple(r) for r in rows) == [(2, 21, "b2"), (3, 30, "c")]
+
+
+def test_compacted_updates_read_the_same(spark, scratch_dir, monkeypatch):
+    from topicflow.streaming import runner
+    src = data_dir("odd")
+    root = os.path.join(scratch_dir, "archive")
+    topic_dir = os.path.join(root, "update_topic.parquet")
+    os.makedirs(topic_dir)
+    shutil.copy(os.path.join(src, "schema_registry.parquet"), root)
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    for i, piece in enumerate(_split(os.path.join(src, "update_topic.parquet"), topic_dir, 5, seed=3)):
+        pq.write_table(piece, os.path.join(topic_dir, f"part-{i}.parquet"))
+        got = jobs.to_table_stream(spark, StreamSource(spark, root, max_files_per_trigger=1)).collect()
+    extra, missing = diff(got, Model(src).to_table())
+    assert not extra and not missing, f"extra={extra} missing={missing}"
+    sink = runner.JobFolder(spark, "to_table_stream", [topic_dir]).sink("changelog")
+    assert any(n.startswith("_snapshot_upto=") for n in os.listdir(sink))

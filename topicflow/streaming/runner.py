@@ -111,14 +111,47 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def latest_updates(spark: SparkSession, path: str, key_cols, schema) -> DataFrame:
-    """Last emitted row per key across all stored micro-batches."""
+# Write a compacted snapshot once this many new micro-batches are stored.
+COMPACT_AFTER = 16
+
+
+def latest_updates(spark: SparkSession, path: str, key_cols, schema,
+                   compact_after: int | None = None) -> DataFrame:
+    """Last emitted row per key across all stored micro-batches.
+
+    Reads the newest compacted snapshot (``_snapshot_upto=<n>``, if any)
+    plus the batches after it. When ``compact_after`` or more newer batches
+    exist, the result is written as a new snapshot first, so later reads
+    start from it. Nothing is deleted, and an existing snapshot folder is
+    never rewritten.
+    """
+    compact_after = COMPACT_AFTER if compact_after is None else compact_after
     key_cols = list(key_cols)
     value_cols = [f.name for f in schema.fields if f.name not in key_cols]
-    if not any(n.startswith("batch_id=") for n in list_names(spark, path)):
-        return spark.createDataFrame([], schema)
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    stored = spark.read.schema(with_batch).parquet(path)
-    latest = stored.groupBy(*key_cols).agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
-    return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    names = list_names(spark, path)
+    batches = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+    snaps = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("_snapshot_upto=")
+                   and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+    base = snaps[-1] if snaps else None
+    newer = [b for b in batches if base is None or b > base]
+    frames = []
+    if base is not None:
+        frames.append(spark.read.schema(with_batch).parquet(f"{path}/_snapshot_upto={base}"))
+    if newer:
+        frames.append(spark.read.schema(with_batch).option("basePath", path)
+                      .parquet(*[f"{path}/batch_id={b}" for b in newer])
+                      .select(*[f.name for f in with_batch.fields]))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    stored = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    latest = (stored.groupBy(*key_cols)
+                    .agg(F.max_by(F.struct(*value_cols, "batch_id"), F.col("batch_id")).alias("_v"))
+                    .select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols],
+                            F.col("_v.batch_id").alias("batch_id")))
+    if compact_after and len(newer) >= compact_after:
+        target = f"{path}/_snapshot_upto={newer[-1]}"
+        if not path_exists(spark, target):
+            latest.write.parquet(target)
+            latest = spark.read.schema(with_batch).parquet(target)
+    return latest.select(*key_cols, *value_cols)
