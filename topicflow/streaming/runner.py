@@ -42,13 +42,25 @@ class JobFolder:
         return os.path.join(self.path, "sinks", branch)
 
 
-def run_append(df: DataFrame, job: JobFolder, branch: str, trigger=None) -> str:
-    """Run an append-only streaming DataFrame into a Parquet file sink until
-    the available input is consumed; returns the sink path."""
+def run_append(df: DataFrame, job: JobFolder, branch: str, trigger=None,
+               fmt: str = "parquet", options: dict | None = None) -> str:
+    """Run an append-only streaming DataFrame into a sink until the
+    available input is consumed; returns the sink path.
+
+    The default is Spark's Parquet file sink (exactly once through its
+    metadata log). ``fmt="kafka"`` produces ``key``/``value`` (and
+    ``partition``) records to the topic named in ``options`` instead, at
+    least once, as Kafka producers are.
+    """
     path = job.sink(branch)
-    q = (df.writeStream.format("parquet").outputMode("append")
-           .option("path", path).option("checkpointLocation", job.checkpoint(branch)))
-    q = q.trigger(**(trigger or {"availableNow": True})).start()
+    w = df.writeStream.outputMode("append").option("checkpointLocation", job.checkpoint(branch))
+    if fmt == "kafka":
+        cols = [c for c in ("key", "value", "partition", "headers") if c in df.columns]
+        w = df.select(*cols).writeStream.outputMode("append").format("kafka") \
+              .options(**(options or {})).option("checkpointLocation", job.checkpoint(branch))
+    else:
+        w = w.format(fmt).options(**(options or {})).option("path", path)
+    q = w.trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
     return path
 
