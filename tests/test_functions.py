@@ -286,3 +286,21 @@ def test_strict_json_lines(spark):
     out = with_fields(df, USER_FIELDS, "_f_", "ok").orderBy("i").collect()
     assert [r["ok"] for r in out] == [ok for _, ok in JSON_LINES]
     assert out[2]["_f_name"] == "é" and out[1]["_f_favorite_number"] == -1
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from conftest import data_dir
+    from topicflow.plans import updates, users
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n, span in (("1", "1"), ("13", "3")):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            spark.conf.set("topicflow.offsetRangeSize", span)
+            results.append((bag(users.user_sum_changelog(spark, root).collect()),
+                            bag(updates.favorite_count_changelog(spark, root).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("topicflow.offsetRangeSize")
+    assert results[0] == results[1]

@@ -35,11 +35,25 @@ from pyspark.sql import functions as F
 from ..session import stage
 
 DEFAULT_BUCKET_SPAN = 1 << 16
+# Session setting overriding the offset-range size, e.g. to keep the largest
+# (key, range) group of a very wide topic within one task's memory.
+BUCKET_SPAN_CONF = "topicflow.offsetRangeSize"
 
 
-def offset_bucket(offset_col: str = "offset", span: int = DEFAULT_BUCKET_SPAN) -> Column:
+def _session_span() -> int:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    value = spark.conf.get(BUCKET_SPAN_CONF, None) if spark is not None else None
+    return int(value) if value else DEFAULT_BUCKET_SPAN
+
+
+def offset_bucket(offset_col: str = "offset", span: int | None = None) -> Column:
     """Offset range of a record: integer division, exact for any 64-bit
-    offset and monotone in the offset."""
+    offset and monotone in the offset. The size defaults to the session's
+    ``topicflow.offsetRangeSize`` (65536 offsets when unset)."""
+    span = _session_span() if span is None else span
+    if int(span) < 1:
+        raise ValueError("offset range size must be positive")
     return F.expr(f"`{offset_col}` div {int(span)}").cast("bigint")
 
 
