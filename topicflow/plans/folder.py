@@ -73,9 +73,12 @@ class TopicFolder:
         per record. ``columns`` are the raw columns to carry; ``on_error``
         is "quarantine" (keep bad records with a status) or "fail"."""
         raw = raw if raw is not None else self.records(USER_TABLE, columns)
-        if "key" in raw.columns:
-            raw = raw.withColumn("key_text", utf8_text("key"))
-        return decode_avro(raw, self.registry, USER_SUBJECT, USER_FIELDS, on_error=on_error)
+        decoded = decode_avro(raw, self.registry, USER_SUBJECT, USER_FIELDS, on_error=on_error)
+        # text keys are derived after decoding: every column present at the
+        # decode step makes a round trip through the Arrow batches
+        if "key" in decoded.columns:
+            decoded = decoded.withColumn("key_text", utf8_text("key"))
+        return decoded
 
     def movies(self, raw: DataFrame | None = None, columns=("key", "value")) -> DataFrame:
         raw = raw if raw is not None else self.records(MOVIE_TABLE, columns)
