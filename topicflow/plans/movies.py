@@ -17,6 +17,7 @@ from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.ordered import previous_values, running_total
 from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from ..schemas import MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
+from ..sources.topics import spread
 from .folder import MOVIE_TABLE, TopicFolder, record_key_ok
 
 MOVIE_COLS = ["movie_id", "title", "release_year"]
@@ -149,7 +150,7 @@ def _keyed_movies(spark, root, distinct: bool = True) -> DataFrame:
     """Records of the movie table: 8-byte key, Movie or tombstone (the
     table jobs skip de-duplication: copies cannot change a latest value)."""
     f = _folder(spark, root)
-    raw = None if distinct else f.topic(MOVIE_TABLE).select("partition", "offset", "key", "value")
+    raw = None if distinct else spread(f.topic(MOVIE_TABLE).select("partition", "offset", "key", "value"))
     m = f.movies(raw)
     m = m.where((F.octet_length("key") == 8) & F.col("status").isin(OK, TOMBSTONE))
     return m.select("partition", "offset", be_int64("key").alias("movie_key"), "status",

@@ -19,6 +19,7 @@ from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.ordered import running_total
 from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, USER_FIELDS, USER_SUBJECT
+from ..sources.topics import spread
 from .folder import USER_TABLE, TopicFolder
 
 USER_COLS = ["name", "favorite_number", "favorite_color"]
@@ -232,7 +233,7 @@ def _keyed_users(spark, root, distinct: bool = True) -> DataFrame:
     table jobs pass ``distinct=False`` and skip the de-duplication shuffle.
     """
     f = _folder(spark, root)
-    raw = None if distinct else f.topic(USER_TABLE).select("partition", "offset", "key", "value")
+    raw = None if distinct else spread(f.topic(USER_TABLE).select("partition", "offset", "key", "value"))
     u = f.users(raw).where(F.col("key_text").isNotNull() & F.col("status").isin(OK, TOMBSTONE))
     return u.select("partition", "offset", F.col("key_text").alias("key"), "status", *USER_COLS)
 
