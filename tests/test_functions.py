@@ -90,6 +90,7 @@ def test_long_and_int_keys(spark):
 
 def test_decode_round_trip_and_bad_frames(spark):
     body = bytes.fromhex("0a416c6963650e06726564")
+    # frames made up for the test; all but the first two deliberately broken
     rows = [
         (0, bytes.fromhex("0000000001") + body),                 # ok, v1
         (1, bytes.fromhex("0000000005") + body + b"\x02x"),      # ok, v2 with nickname
@@ -113,6 +114,7 @@ def test_decode_round_trip_and_bad_frames(spark):
 
 
 def test_proto_decode_orders_repeats_and_unknown_fields(spark):
+    # frames made up for the test, the last three deliberately broken
     rows = [
         (0, bytes.fromhex("000000000400") + bytes.fromhex("18c40f08141208446965204861726418c40f")),
         (1, bytes.fromhex("000000000400") + bytes.fromhex("1202ab12120161")),  # field 2 twice
