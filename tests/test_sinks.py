@@ -61,3 +61,17 @@ def test_record_tap_counts_records_without_collecting(spark):
     n = out["records"].count()
     assert obs.get["records"] == n
     assert out["audit"].count() <= n
+
+
+def test_kafka_rows_take_the_archive_layout(spark):
+    import datetime
+    from topicflow.sources.topics import RAW_TOPIC_SCHEMA, _from_kafka
+    # a row shaped like Spark's Kafka source output, made up for the test
+    kafka_like = spark.createDataFrame(
+        [(b"k", None, "favorite-updates", 0, 7, datetime.datetime(2026, 3, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int")
+    out = _from_kafka(kafka_like)
+    assert [f.name for f in out.schema.fields] == [f.name for f in RAW_TOPIC_SCHEMA.fields]
+    row = out.first()
+    assert row["value"] is None and row["timestamp_type"] == 0 and row["offset"] == 7
