@@ -3,6 +3,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +25,8 @@ def fold_of(key: str, folds: int) -> Column:
     A null key counts as empty text.
     """
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def schema_with(df: DataFrame, **added: T.DataType) -> T.StructType:
+    """The schema of ``df`` and more columns."""
+    return T.StructType([*df.schema.fields, *(T.StructField(name, kind) for name, kind in added.items())])
