@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.llm.columns import fold_of, table
-from topicflow.llm.tally import answer_of, distinct, in_chunks, tally
+from topicflow.llm.tally import answer_of, distinct, in_chunks, pack, tally, unpack
 from topicflow.llm.words import follow, hash_all
 from topicflow.session import stage
 
@@ -78,7 +78,7 @@ def _facts(table: pa.Table, answers: pa.Table) -> pa.Table:
 
     def histogram(codes: np.ndarray) -> tuple[bytes, bytes]:
         found, times = np.unique(codes, return_counts=True)
-        return found.astype(np.uint16).tobytes(), times.astype(np.uint32).tobytes()
+        return pack(found.astype(np.uint16)), pack(times.astype(np.uint32))
 
     ends = np.flatnonzero(np.diff(np.append(of, n)))
     codes = np.split(_codes(pair, before, word), ends[:-1] + 1)
@@ -138,7 +138,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds:
         counts = np.zeros(_BUCKETS * _LEVELS)
         for batch in batches:
             for codes, times in zip(batch["codes"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                counts[np.frombuffer(codes, np.uint16)] += np.frombuffer(times, np.uint32)
+                counts[unpack(codes, np.uint16)] += unpack(times, np.uint32)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"code": used, "n": counts[used]})
 
@@ -152,7 +152,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds:
 
     def gain_of(batches):
         for batch in batches:
-            gain = [float(gains[np.frombuffer(c, np.uint16)] @ np.frombuffer(t, np.uint32))
+            gain = [float(gains[unpack(c, np.uint16)] @ unpack(t, np.uint32))
                     for c, t in zip(batch["codes"].to_pylist(), batch["counts"].to_pylist(), strict=True)]
             yield pa.record_batch([*(batch[x] for x in ("doc_id", "n_tokens", "n_known", "base_sum")), pa.array(gain, pa.float64())],
                                   ["doc_id", "n_tokens", "n_known", "base_sum", "gain"])

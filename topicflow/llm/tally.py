@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,28 @@ def in_chunks(docs: DataFrame, key: str, per_chunk: int = DOCUMENTS_PER_CHUNK) -
     return docs.withColumn("chunk", F.pmod(spread, F.lit(chunks))), chunks
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed bytes of an array: all first bytes, all second bytes and so
+    on, as high bytes of neighbours are alike."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(planes.reshape(size, -1).T).view(kind).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """``pack`` for sorted keys: their distances."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
 def distinct(keys: np.ndarray, counted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted keys and how often each occurs; with ``counted``, how
     often where that is true."""
@@ -50,15 +73,15 @@ def _ask(chunk: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Ta
     counts = counts.astype(np.uint32)
     parts = list(zip(cuts[:-1], cuts[1:], strict=True))
     return pa.table({"chunk": [chunk] * ranges, "range": list(range(ranges)),
-                     "keys": [keys[a:b].tobytes() for a, b in parts],
-                     "counts": [counts[a:b].tobytes() for a, b in parts]}, schema=_ASKED)
+                     "keys": [pack_sorted(keys[a:b]) for a, b in parts],
+                     "counts": [pack(counts[a:b]) for a, b in parts]}, schema=_ASKED)
 
 
 def _add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Of one range: its distinct keys, their counts over all chunks, and where
     each chunk's keys are among them."""
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+    keys = [unpack_sorted(x) for x in table["keys"].to_pylist()]
+    counts = np.concatenate([unpack(x, np.uint32) for x in table["counts"].to_pylist()])
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, counts, len(found)).astype(np.int64)
     return found, totals, np.split(at, np.cumsum([len(k) for k in keys])[:-1])
@@ -68,14 +91,14 @@ def _count(table: pa.Table) -> pa.Table:
     found, totals, places = _add_up(table)
     counts = np.minimum(totals, 2**32 - 1).astype(np.uint32)
     return pa.table({"chunk": table["chunk"], "range": table["range"],
-                     "counts": pa.array([counts[at].tobytes() for at in places], pa.binary()),
+                     "counts": pa.array([pack(counts[at]) for at in places], pa.binary()),
                      "distinct": pa.array([int((totals[found % 2 == 0] > 0).sum())] * len(places), pa.int64())})
 
 
 def _repeat(table: pa.Table) -> pa.Table:
     found, totals, places = _add_up(table)
     return pa.table({"chunk": table["chunk"], "range": table["range"],
-                     "keys": pa.array([found[at[totals[at] > 1]].tobytes() for at in places], pa.binary())})
+                     "keys": pa.array([pack_sorted(found[at[totals[at] > 1]]) for at in places], pa.binary())})
 
 
 Keys = Callable[..., tuple[np.ndarray, np.ndarray]]
@@ -115,19 +138,18 @@ def _asked(chunked: DataFrame, ranges: int, keys_of: Keys, earlier: DataFrame |
     return chunked.groupBy("chunk").cogroup(earlier.groupBy("chunk")).applyInArrow(again, schema)
 
 
-def _in_order(answers: pa.Table, column: str) -> bytes:
-    parts = sorted(zip(answers["range"].to_pylist(), answers[column].to_pylist(), strict=True))
-    return b"".join(x for _, x in parts)
+def _in_order(answers: pa.Table, column: str) -> list[bytes]:
+    return [x for _, x in sorted(zip(answers["range"].to_pylist(), answers[column].to_pylist(), strict=True))]
 
 
 def answer_of(answers: pa.Table) -> np.ndarray:
     """Counts of a chunk's distinct keys, in the keys' order."""
-    return np.frombuffer(_in_order(answers, "counts"), np.uint32)
+    return np.concatenate([unpack(x, np.uint32) for x in _in_order(answers, "counts")])
 
 
 def repeated_of(answers: pa.Table) -> np.ndarray:
     """A chunk's repeated keys, sorted."""
-    return np.frombuffer(_in_order(answers, "keys"), np.uint64)
+    return np.concatenate([unpack_sorted(x) for x in _in_order(answers, "keys")])
 
 
 def is_among(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
