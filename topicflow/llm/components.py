@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from topicflow.session import stage
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+def _settled(star: DataFrame) -> bool:
+    """Whether every node has one root, and no root hangs on another."""
+    ends = star.select("node", F.lit(1).alias("n")).unionByName(star.select(F.col("root").alias("node"), F.lit(0).alias("n")).distinct())
+    return ends.groupBy("node").agg(F.count("*").alias("times")).where("times > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,16 +25,14 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     star = stage(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
                  .where("node != root").distinct(), "links")
-    before = None
-    while (now := _fingerprint(star)) != before:
-        before = now
+    while not _settled(star):
         both = star.unionByName(star.select(F.col("root").alias("node"), F.col("node").alias("root")))
         # the smallest neighbours are written so that the join can split a node with very many links
         least = stage(both.groupBy("node").agg(F.min(F.least("node", "root")).alias("least")), "least")
         large = (both.where("root > node").join(least, "node")
                  .select(F.col("root").alias("node"), F.col("least").alias("root")).where("node != root").distinct())
         large = stage(large, "links")
-        least = stage(large.groupBy("node").agg(F.min("root").alias("least")), "least")
+        least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = (large.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
                  .where("node != root"))
         star = stage(small.unionByName(least.withColumnRenamed("least", "root")).distinct(), "links")

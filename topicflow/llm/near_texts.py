@@ -177,7 +177,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     members = stage(buckets.join(shared, "sketch"), "members")
     central = members.groupBy("id").agg(F.sum("n").alias("weight"), F.first("size").alias("size"))
     members = stage(members.drop("size").join(stage(central, "weights"), "id"), "members")
-    texts = stage(rows.join(central.select("id"), "id", "left_semi"), "near-texts")
+    texts = stage(rows.join(central.select("id").hint("merge"), "id", "left_semi"), "near-texts")
 
     leaders = stage(members.groupBy("sketch").agg(F.max_by("id", F.struct("weight", "id")).alias("leader")), "leaders")
     pairs = members.join(leaders, "sketch").where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
