@@ -14,6 +14,7 @@ as raw bytes; callers turn them into text in the JVM.
 from __future__ import annotations
 
 import sys
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,12 @@ class _Cursor:
         self.ok = valid & (self.pos <= self.end)
         self.n = n
 
+    def take(self, rows: np.ndarray) -> "_Cursor":
+        """Cursor over some of the rows."""
+        few = copy(self)
+        few.end, few.pos, few.ok, few.n = self.end[rows], self.pos[rows], self.ok[rows], len(rows)
+        return few
+
     def varint(self, live: np.ndarray, max_bytes: int) -> np.ndarray:
         """Read one base-128 varint on every ``live`` row; rows that run past
         their end or exceed ``max_bytes`` are marked not ok."""
@@ -164,21 +171,21 @@ def decode_avro_bodies(values: pa.Array, ids: pa.Array, writers: dict, reader: l
     return pa.StructArray.from_arrays(arrays, names=names)
 
 
-def decode_proto_bodies(values: pa.Array, fields: dict, skip: int = 6) -> pa.StructArray:
-    """Decode proto3 bodies (after the 5-byte header and 1 index byte).
-
-    ``fields`` maps field number -> (name, type) for the fields to return;
-    types are ``long`` (int64), ``int`` (int32, low 32 bits kept) and
-    ``string``. Fields may come in any order, the last of a repeated field
-    wins, unknown fields are skipped and absent fields are 0 or ''.
-    """
-    cur = _Cursor(values, skip)
-    n = cur.n
-    vals = {}
-    for num, (name, typ) in fields.items():
-        vals[num] = [np.zeros(n, np.int64), np.zeros(n, np.int64)] if typ == "string" else np.zeros(n, np.int64)
+def _read_proto(cur: _Cursor, vals: dict, fields: dict) -> None:
+    """Read fields into ``vals`` until every row ends or fails. Once few rows
+    are left, only those go on, so one long record costs a batch nothing."""
     live = cur.ok & (cur.pos < cur.end)
     while live.any():
+        if 4 * live.sum() < cur.n:
+            at = np.flatnonzero(live)
+            few = cur.take(at)
+            own = {num: [x[at] for x in v] if isinstance(v, list) else v[at] for num, v in vals.items()}
+            _read_proto(few, own, fields)
+            cur.ok[at], cur.pos[at] = few.ok, few.pos
+            for num, v in own.items():
+                for whole, part in zip(vals[num], v) if isinstance(v, list) else [(vals[num], v)]:
+                    whole[at] = part
+            return
         tag = cur.varint(live, 10)
         live &= cur.ok
         fnum = (tag >> np.uint64(3)).astype(np.int64)
@@ -213,8 +220,24 @@ def decode_proto_bodies(values: pa.Array, fields: dict, skip: int = 6) -> pa.Str
         for wtype, width in ((1, 8), (5, 4)):
             w = live & (wt == wtype)
             if w.any():
-                cur.span(w, np.full(n, width, np.uint64))
+                cur.span(w, np.full(cur.n, width, np.uint64))
         live = cur.ok & (cur.pos < cur.end)
+
+
+def decode_proto_bodies(values: pa.Array, fields: dict, skip: int = 6) -> pa.StructArray:
+    """Decode proto3 bodies (after the 5-byte header and 1 index byte).
+
+    ``fields`` maps field number -> (name, type) for the fields to return;
+    types are ``long`` (int64), ``int`` (int32, low 32 bits kept) and
+    ``string``. Fields may come in any order, the last of a repeated field
+    wins, unknown fields are skipped and absent fields are 0 or ''.
+    """
+    cur = _Cursor(values, skip)
+    n = cur.n
+    vals = {}
+    for num, (name, typ) in fields.items():
+        vals[num] = [np.zeros(n, np.int64), np.zeros(n, np.int64)] if typ == "string" else np.zeros(n, np.int64)
+    _read_proto(cur, vals, fields)
     ok = cur.ok.copy()
     arrays = [pa.array(ok, type=pa.bool_())]
     names = ["ok"]
