@@ -306,3 +306,27 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("topicflow.offsetRangeSize")
     assert results[0] == results[1]
+
+
+def test_schemas_of_java_producers_and_incompatible_versions():
+    import json
+
+    from topicflow.sources.registry import SchemaRegistry
+    text = {"type": "string", "avro.java.string": "String"}
+    schemas = [[("name", text), ("favorite_number", "int")], [("name", text), ("tags", {"type": "array", "items": "string"})]]
+    registry = SchemaRegistry.from_rows([
+        {"schema_id": i, "subject": "s", "version": i, "schema_type": "AVRO",
+         "schema": json.dumps({"type": "record", "name": "R", "fields": [{"name": n, "type": t} for n, t in fields]})}
+        for i, fields in enumerate(schemas)])
+    assert registry.avro_writers([0, 1]) == {0: [("name", "string"), ("favorite_number", "int")]}
+
+
+def test_one_long_protobuf_record_among_short_ones():
+    import pyarrow as pa
+
+    from topicflow.functions.wire import decode_proto_bodies
+    head = bytes(6)
+    values = [head + b"\x08\x05"] * 50 + [head + b"\x20\x01" * 3000 + b"\x08\x07", head + b"\x08", head]
+    got = decode_proto_bodies(pa.array(values, pa.binary()), {1: ("movie_id", "long"), 2: ("title", "string")}).to_pylist()
+    assert [r["movie_id"] for r in got if r["ok"]] == [5] * 50 + [7, 0]
+    assert not got[51]["ok"]

@@ -56,16 +56,15 @@ def decode_avro(df: DataFrame, registry: SchemaRegistry, subject: str, reader_fi
     Writer schemas are the registry's schemas of ``subject`` (or
     ``own_ids``); their fields are matched to ``reader_fields`` by name, so
     a newer writer version with extra fields decodes to the same columns.
+    Records of a version that lacks a reader field are ``wrong_schema``.
     ``on_error="quarantine"`` keeps undecodable records with their status
     (see :func:`quarantine`); ``"fail"`` fails the job on the first one.
     """
     own = list(own_ids) if own_ids is not None else registry.ids_for(subject)
-    writers = registry.avro_writers(own)
-    for sid, fields in writers.items():
-        missing = {n for n, _ in reader_fields} - {n for n, _ in fields}
-        if missing:
-            raise ValueError(f"writer schema {sid} lacks reader fields {sorted(missing)}")
-    writers = {int(k): [tuple(f) for f in fs] for k, fs in writers.items()}
+    needed = {n for n, _ in reader_fields}
+    writers = {int(k): [tuple(f) for f in fs] for k, fs in registry.avro_writers(own).items()
+               if needed <= {n for n, _ in fs}}
+    own = list(writers)
     reader = [tuple(f) for f in reader_fields]
 
     def decode(values, ids):

@@ -106,7 +106,7 @@ def schema_usage(spark: SparkSession, root) -> DataFrame:
                            TOPIC_RECORD_ID)
     counts = ids.groupBy("topic", "schema_id").agg(F.count(F.lit(1)).alias("n"))
     reg = f.registry.to_dataframe(spark).select("schema_id", "subject", "version")
-    return counts.join(F.broadcast(reg), "schema_id", "left").select(
+    return counts.join(reg, "schema_id", "left").select(
         "topic", "schema_id", "subject", "version", "n")
 
 

@@ -22,13 +22,12 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("schema", T.StringType()),
 ])
 
-MAX_REGISTRY_ENTRIES = 10_000
-
 # Registries read per (path, file signature): schema ids are immutable, and
 # a new schema changes the files, so a cached registry is never stale.
 _CACHE: dict = {}
 
 _PROTO_TYPES = {"int64": "long", "int32": "int", "string": "string"}
+_AVRO_PRIMITIVES = ("string", "int", "long")
 _PROTO_FIELD = re.compile(r"^\s*(\w+)\s+(\w+)\s*=\s*(\d+)\s*;", re.MULTILINE)
 
 
@@ -48,6 +47,8 @@ def _avro_fields(text: str) -> tuple:
     out = []
     for f in doc.get("fields", []):
         t = f["type"]
+        if isinstance(t, dict) and t.get("type") in _AVRO_PRIMITIVES and "logicalType" not in t:
+            t = t["type"]  # with properties, as Java producers write strings
         out.append((f["name"], t if isinstance(t, str) else json.dumps(t)))
     return tuple(out)
 
@@ -93,10 +94,8 @@ class SchemaRegistry:
         return cls(entries)
 
     @classmethod
-    def from_table(cls, df: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> "SchemaRegistry":
-        rows = df.select(*[f.name for f in REGISTRY_SCHEMA]).limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(f"schema registry holds more than {max_entries} schemas")
+    def from_table(cls, df: DataFrame) -> "SchemaRegistry":
+        rows = df.select(*[f.name for f in REGISTRY_SCHEMA]).collect()
         return cls.from_rows([r.asDict() for r in rows])
 
     @classmethod
@@ -131,12 +130,14 @@ class SchemaRegistry:
         raise KeyError(f"no schema of {subject} with fields {names}")
 
     def avro_writers(self, ids) -> dict:
+        """Writer fields by schema id, for schemas that this package decodes."""
         out = {}
         for i in ids:
             e = self.entries[i]
             if e.schema_type != "AVRO":
                 raise ValueError(f"schema {i} is not Avro")
-            out[i] = list(e.fields)
+            if all(kind in _AVRO_PRIMITIVES for _, kind in e.fields):
+                out[i] = list(e.fields)
         return out
 
     def to_dataframe(self, spark: SparkSession) -> DataFrame:

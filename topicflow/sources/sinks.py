@@ -54,14 +54,11 @@ def write_outputs(outputs: dict, root: str) -> dict:
     return paths
 
 
-def starting_offsets(positions: DataFrame, max_partitions: int = 100_000) -> str:
+def starting_offsets(positions: DataFrame) -> str:
     """Kafka ``startingOffsets`` JSON from stored positions (topic,
     partition, next_offset): where a restarted job resumes. Positions are
-    one row per topic partition, so this is metadata-sized; guarded."""
-    rows = (positions.select("topic", "partition", "next_offset")
-                     .limit(max_partitions + 1).collect())
-    if len(rows) > max_partitions:
-        raise ValueError("too many topic partitions for a starting-offsets document")
+    one row per topic partition, as the document must list them all."""
+    rows = positions.select("topic", "partition", "next_offset").collect()
     doc: dict = {}
     for r in rows:
         doc.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
