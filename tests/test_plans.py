@@ -36,6 +36,6 @@ def test_current_counts_are_one_pass(spark):
 
 
 def test_changelog_reads_its_staged_input(spark):
-    plan = plan_of(users.user_sum_changelog(spark, data_dir("sf0.001")))
-    assert "MapInArrow" not in plan
-    assert "staged/running-total-" in plan
+    changelog = users.user_sum_changelog(spark, data_dir("sf0.001"))
+    assert "MapInArrow" not in plan_of(changelog)
+    assert all("/staged/running-total-" in name for name in changelog.inputFiles())

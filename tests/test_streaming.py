@@ -57,6 +57,26 @@ def test_stream_restarts_match_batch(spark, scratch_dir, name):
     assert not extra and not missing, f"extra={extra} missing={missing}"
 
 
+def test_old_files_and_exported_again_archives_count(spark, scratch_dir):
+    rows = pq.read_table(os.path.join(data_dir("odd"), "update_topic.parquet"))
+    root = os.path.join(scratch_dir, "folder")
+    os.makedirs(os.path.join(root, "update_topic.parquet"))
+    for i, part in enumerate((rows[:300], rows[300:])):
+        path = os.path.join(root, "update_topic.parquet", f"part-{i}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1e9 - 1e8 * i, 1e9 - 1e8 * i))
+        got = jobs.to_table_stream(spark, root).collect()
+    want = Model(data_dir("odd")).to_table()
+    assert not any(diff(got, want))
+
+    single = os.path.join(scratch_dir, "single")
+    os.makedirs(single)
+    for part in (rows[:300], rows):
+        pq.write_table(part, os.path.join(single, "update_topic.parquet"))
+        got = jobs.to_table_stream(spark, single).collect()
+    assert not any(diff(got, want))
+
+
 def test_stream_rerun_without_new_input_changes_nothing(spark, scratch_dir):
     src = data_dir("sf0.001")
     first = jobs.favorite_count_stream(spark, src).collect()

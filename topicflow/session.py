@@ -6,7 +6,6 @@ the session's ``spark.checkpoint.dir`` (a shared file system on a cluster).
 """
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +17,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set and Spark runs in local mode is a private
-    temporary folder created and recorded in the session; on a cluster an
-    unset folder is an error, since executors need a shared path.
+    When neither is set, a folder in the session's warehouse is used and
+    recorded in the session, so that state outlives the process.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this job")
-    root = tempfile.mkdtemp(prefix="topicflow-checkpoints-")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_topicflow"
     spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
@@ -49,6 +44,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a single file; empty for a folder or
+    a path that does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return ""
+    status = fs.getFileStatus(p)
+    return f"@{status.getLen()}-{status.getModificationTime()}"
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -63,8 +68,11 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     Used where a plan consumes the same expensive input twice (decoding,
     de-duplication): the input is computed once, its lineage is cut, and a
     lost executor costs a re-read of the written files, not a recompute.
+    The files are deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/staged/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
     return spark.read.parquet(path)

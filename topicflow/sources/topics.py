@@ -10,11 +10,12 @@ declared, never inferred.
 """
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
+
+from ..session import file_version
 
 RAW_TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -49,14 +50,22 @@ def read_topic(spark: SparkSession, path: str | None = None, *, fmt: str = "parq
     return spark.read.schema(RAW_TOPIC_SCHEMA).options(**options).format(fmt).load(path)
 
 
+def watch(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
+    """Stream of all files in a folder, or of one file; old files count too."""
+    if file_version(spark, path):
+        folder, _, name = path.rpartition("/")
+        reader, path = reader.option("pathGlobFilter", name), folder
+    return reader.option("maxFileAge", "36500d").load(path)
+
+
 def read_topic_stream(spark: SparkSession, path: str | None = None, *, fmt: str = "parquet",
                       options: dict | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a topic from its earliest position.
 
-    An archive given as a single file is watched through its folder with a
-    file-name filter, so files appended to the folder under the same name
-    pattern are picked up as new data.
+    Files added to an archive folder are picked up as new data, whatever
+    their age. An archive that is a single file is read once; jobs start
+    afresh when that file is exported again (see ``StreamSource.job``).
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -65,23 +74,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, fmt: str
     reader = spark.readStream.schema(RAW_TOPIC_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path and os.path.isfile(path):
-        options.setdefault("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return reader.options(**options).load(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a batch input read as fewer splits than the cluster has
-    task slots (few unsplittable files), so CPU-heavy per-record work that
-    follows uses every core. Inputs with enough splits -- any large input --
-    are returned unchanged, without a shuffle."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    return watch(reader.options(**options), spark, path)
 
 
 def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:

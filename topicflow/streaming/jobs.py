@@ -23,7 +23,8 @@ from ..plans.console import TARGETS, ingest_lines
 from ..plans.folder import (CONSOLE_TABLE, MOVIE_TABLE, TEXT_TABLE, UPDATE_TABLE, USER_TABLE,
                             TopicFolder, record_key_ok)
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
-from ..sources.topics import read_topic_stream
+from ..session import file_version
+from ..sources.topics import read_topic_stream, watch
 from .runner import (JobFolder, latest_updates, read_appended, read_batches, run_append,
                      run_fanout, run_updates)
 from .state import retracting_counts
@@ -56,7 +57,9 @@ class StreamSource:
                                  max_files_per_trigger=self.max_files)
 
     def job(self, name: str, *tables: str) -> JobFolder:
-        return JobFolder(self.spark, name, [self.folder.path(t) for t in tables])
+        """The job's folder. A single-file archive that was exported again is
+        another input, which the job reads from its start."""
+        return JobFolder(self.spark, name, [p + file_version(self.spark, p) for p in map(self.folder.path, tables)])
 
 
 def _src(spark, root, max_files_per_trigger=None) -> StreamSource:
@@ -247,15 +250,13 @@ CONSOLE_DDL = "file_name string, line_number bigint, target_topic string, line s
 
 def json_ingest_stream(spark: SparkSession, root) -> DataFrame:
     """Console JSON files loaded as they arrive; rejects quarantined."""
-    import os
     s = _src(spark, root)
     job = s.job("json_ingest_stream", CONSOLE_TABLE)
     path = s.folder.path(CONSOLE_TABLE)
-    reader = spark.readStream.schema(_schema(CONSOLE_DDL))
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    lines = reader.parquet(path)
+    reader = spark.readStream.schema(_schema(CONSOLE_DDL)).format("parquet")
+    if s.max_files:
+        reader = reader.option("maxFilesPerTrigger", int(s.max_files))
+    lines = watch(reader, spark, path)
     out = ingest_lines(lines, s.folder.registry)
     cols = ["file_name", "line_number", "target_topic", "valid", "value"]
     outputs = {

@@ -23,19 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .. import __version__
 from ..session import checkpoint_root, list_names, path_exists
 
 
+STATE_VERSION = 1
+
+
 class JobFolder:
     """Checkpoints and sinks of one streaming job over given inputs."""
 
     def __init__(self, spark: SparkSession, name: str, inputs, root: str | None = None):
         names = [str(i) if "://" in str(i) else os.path.abspath(str(i)) for i in inputs]
-        # the package version is part of the name: a release that changes a
-        # job's stateful plan starts from fresh checkpoints instead of
-        # resuming state written by another plan
-        names.append(f"topicflow {__version__}")
+        # raised when a release changes what stateful plans keep, so that
+        # jobs start afresh then, and resume after any other upgrade
+        names.append(f"state {STATE_VERSION}")
         tag = hashlib.sha1("\n".join(names).encode()).hexdigest()[:12]
         self.spark = spark
         self.path = os.path.join(root or checkpoint_root(spark), f"{name}-{tag}")
