@@ -8,7 +8,7 @@ back one piece. Positions from which the search failed are set in a bit field
 and never tried twice. Checks are remembered by pair.
 
 Texts repeat their words, and no piece reaches over a word's start, so each
-task encodes a word once (up to a bound on words remembered).
+worker encodes a word once, as long as it remembers it.
 """
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from topicflow.llm.columns import schema_with, table
 
 SPACE = "▁"
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 
 
 class Pieces:
@@ -41,6 +41,9 @@ class Pieces:
         self.texts = {i: piece for piece, (i, _) in scores.items()}
         self.bytes = {i: bytes([b]) for b, i in enumerate(byte_ids)}
         self._stay: dict[tuple[str, str], bool] = {}
+        self._starts: dict[str, str] = {}
+        self._known: dict[str, tuple[bytes, str]] = {}
+        self._older = self._known
         self._automaton: ahocorasick.Automaton | None = None
         spans_space = any(SPACE in piece.lstrip(SPACE) for piece in scores)
         spans_line = any("\n" in piece for piece in scores)
@@ -98,30 +101,37 @@ class Pieces:
 
     def _search(self, text: str) -> list[str]:
         """``split`` where longest matches alone don't fit together."""
-        ends: list[list[int]] = [[] for _ in text]  # of the pieces from each position, longest last
-        for last, length in self._automaton.iter(text):
-            ends[last + 1 - length].append(last + 1)
-        for i, found in enumerate(ends):
-            if not found:
-                found.append(i + 1)
         failed = bytearray(len(text) + 1)
-        starts, tried, at = [], [], 0  # of the pieces so far, and how many ends each has left
-        left = len(ends[0]) if text else 0
+        parts: list[str] = []
+        at, part = 0, self._longest(text, 0)
         while at < len(text):
-            before = text[starts[-1]:at] if starts else ""
-            while left:
-                left -= 1
-                end = ends[at][left]
-                if not failed[end] and self.stays(before, text[at:end]):
-                    starts.append(at)
-                    tried.append(left)
-                    at = end
-                    left = len(ends[at]) if at < len(text) else 0
-                    break
+            before = parts[-1] if parts else ""
+            while part and (failed[at + len(part)] or not self.stays(before, part)):
+                part = self._start_of(part[:-1])
+            if part:
+                parts.append(part)
+                at += len(part)
+                part = self._longest(text, at)
             else:
                 failed[at] = 1
-                at, left = starts.pop(), tried.pop()
-        return [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)], strict=True)]
+                last = parts.pop()
+                at -= len(last)
+                part = self._start_of(last[:-1])
+        return parts
+
+    def _longest(self, text: str, at: int) -> str:
+        rest = text[at:]
+        return self._start_of(rest[:self._automaton.longest_prefix(rest)]) or rest[:1]
+
+    def _start_of(self, text: str) -> str:
+        """The longest piece that begins the beginning of a piece, or nothing."""
+        found = self._starts.get(text)
+        if found is None:
+            n = len(text)
+            while n and text[:n] not in self.scores:
+                n -= 1
+            found = self._starts[text] = text[:n]
+        return found
 
     def ids(self, text: str) -> list[int]:
         """Ids of a text in which spaces are already ``SPACE``."""
@@ -151,13 +161,27 @@ class Pieces:
                 i += 1
         return "".join(parts)
 
+    def look_up(self, words: list[str]) -> list[tuple[bytes, str]]:
+        """Of each word, its ids as 32-bit integers and its text. The words of
+        late are remembered: those met since the last but one time the memory filled."""
+        known = self._known
+        found = [known.get(word) for word in words]
+        for i, word in enumerate(words) if None in found else ():
+            if found[i] is None:
+                found[i] = self._older.get(word) or known.get(word)
+                if found[i] is None:
+                    ids = self.ids(word)
+                    found[i] = np.array(ids, np.int32).tobytes(), self.plain(ids)
+                if len(word) < 100:
+                    known[word] = found[i]
+        if len(known) >= _REMEMBERED:
+            self._known, self._older = {}, known
+        return found
+
     def decode(self, ids: list[int]) -> str:
         """Text of ids, as the library's decode()."""
         return self.plain(ids).removeprefix(" ")
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_automaton": None}
-
 
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids",
                  decoded: str = "decoded") -> DataFrame:
@@ -167,28 +191,19 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     ``decoded`` are replaced (neither may be the text's own); all others pass through. The model is
     read where this is called and sent along with the tasks.
     """
-    pieces = Pieces.load(model_file)
+    model = Pieces.load(model_file)
+    # a Python worker keeps a broadcast value from task to task, and in it the encoder with the words it remembers
+    shared = docs.sparkSession.sparkContext.broadcast({"scores": model.scores, "byte_ids": model.byte_ids})
     kept = docs.drop(ids, decoded)
     at = kept.columns.index(text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[bytes, str]] = {}
-
-        def look_up(word: str) -> tuple[bytes, str]:
-            found = known.get(word)
-            if found is None:
-                if len(known) >= _REMEMBERED:
-                    known.clear()
-                numbers = pieces.ids(word)
-                found = np.array(numbers, np.int32).tobytes(), pieces.plain(numbers)
-                if len(word) < 100:
-                    known[word] = found
-            return found
-
+        own = shared.value
+        pieces = own["encoder"] = own.get("encoder") or Pieces(own["scores"], own["byte_ids"])
         for batch in batches:
             numbers, texts = [], []
             for value in batch.column(at):
-                found = [known.get(w) or look_up(w) for w in pieces.words(value.as_py() or "")]
+                found = pieces.look_up(pieces.words(value.as_py() or ""))
                 numbers.append(b"".join([x for x, _ in found]))
                 texts.append("".join([x for _, x in found]).removeprefix(" "))
             offsets = np.cumsum([0, *(len(x) // 4 for x in numbers)]).astype(np.int32)
