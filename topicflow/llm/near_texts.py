@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.llm.columns import free_name, table
@@ -148,13 +148,12 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stage(pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long"), "near")
 
 
-def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of sketches whose texts are not all connected yet, with the
     root of each one's component."""
-    roots = components(links).toDF("id", "root")
     rooted = stage(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "rooted")
     mixed = rooted.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return stage(rooted.join(stage(mixed.select("sketch"), "mixed"), "sketch"), "apart")
+    return rooted.join(stage(mixed.select("sketch"), "mixed"), "sketch")
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,19 +169,21 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     # texts with the same words are one text from here on, named by the smallest id
     copies = stage(sketched.where("size > 0").groupBy("content", "size")
                    .agg(F.min("id").alias("id"), F.first("sketches").alias("sketches"), F.first("bits").alias("bits"), F.count("*").alias("n")), "texts")
-    same = (sketched.where("size > 0").join(copies.where("n > 1").select("content", "size", F.col("id").alias("b")), ["content", "size"])
-            .select(F.col("id").alias("a"), "b"))
+    same = (sketched.where("size > 0").join(copies.where("n > 1").select("content", "size", F.col("id").alias("text_id")), ["content", "size"])
+            .select("id", "text_id"))
     buckets = copies.select("id", "size", F.explode("sketches").alias("sketch"))
     shared = stage(buckets.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "shared")
-    members = stage(buckets.join(shared, "sketch"), "members")
-    central = members.groupBy("id").agg(F.sum("n").alias("weight"), F.first("size").alias("size"))
-    members = stage(members.drop("size").join(stage(central, "weights"), "id"), "members")
-    texts = stage(rows.join(central.select("id").hint("merge"), "id", "left_semi"), "near-texts")
+    weight = F.sum("n").over(Window.partitionBy("id"))
+    members = stage(buckets.join(shared, "sketch").withColumn("weight", weight), "members")
+    texts = stage(rows.join(members.select("id").hint("merge"), "id", "left_semi"), "near-texts")
 
-    leaders = stage(members.groupBy("sketch").agg(F.max_by("id", F.struct("weight", "id")).alias("leader")), "leaders")
+    # of texts with about equal weights the smallest id leads, so that the sketches of a group agree on it
+    rank = F.struct(F.floor(F.log2("weight")), -F.col("id"))
+    leaders = stage(members.groupBy("sketch").agg(F.max_by("id", rank).alias("leader")), "leaders")
     pairs = members.join(leaders, "sketch").where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     links = _verify(pairs.distinct(), texts)
-    apart = _apart(members, links)
+    roots = components(links)
+    apart = _apart(members, roots.toDF("id", "root"))
     # what is left of a sketch meets in blocks, two at a time
     blocks = F.floor(F.col("n") / _MEETING) + 1
     block = F.pmod(F.xxhash64("id"), blocks)
@@ -193,9 +194,10 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     rest = meeting.applyInArrow(_compare, "a long, b long").distinct()
     more = _verify(rest, texts)
 
-    groups = components(links.unionByName(more).unionByName(same)).toDF("id", "root")
-    group = F.coalesce("root", "id")
-    return (rows.select("id").join(groups, "id", "left")
+    groups = components(roots.toDF("a", "b").unionByName(more)).toDF("text_id", "root")
+    text_id = F.coalesce("text_id", "id")
+    group = F.coalesce("root", "text_id")
+    return (rows.select("id").join(same, "id", "left").select("id", text_id.alias("text_id")).join(groups, "text_id", "left")
             .select(F.col("id").alias("doc_id"), group.alias("group_id"), (F.col("id") == group).alias("kept")))
 
 
