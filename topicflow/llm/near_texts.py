@@ -6,8 +6,8 @@ smallest few shingles, and these, in the order they have in the text, make one
 sketch. Texts with little edited share sketches; texts that have the same
 shingles in another order don't.
 
-Texts that share a sketch are aligned with the one among them that shares most
-sketches with others. Texts of a sketch that are still apart after that are
+Texts that share a sketch are aligned with one among them that shares about as
+many sketches with others as any. Texts of a sketch that are still apart after that are
 compared with each other by small bitmaps of their shingles, which bound the
 similarity from above, and aligned where the bound allows a link.
 Two texts are near duplicates if the longest common subsequence of their
