@@ -3,9 +3,10 @@ text dumps and resume positions."""
 import json
 import os
 
+import pytest
 from conftest import data_dir
 from topicflow.plans import topics, users
-from topicflow.plans.run import run_job
+from topicflow.plans.run import JOBS, run_job
 from topicflow.sources.sinks import append_to_topic, starting_offsets
 
 
@@ -45,6 +46,37 @@ def test_topic_append_retry_adds_no_copy(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 2
 
 
+PUBLISHED = {"json_ingest": ["avro-users", "avro-movies"], "keyed_publish": ["avro-users"],
+             "json_movies_to_proto": ["proto-movies"], "passthrough": ["text-lines-copy"]}
+
+
+@pytest.mark.parametrize("job", PUBLISHED)
+def test_publishing_appends_each_batch_once(spark, scratch_dir, job):
+    root = data_dir("odd")
+    out = os.path.join(scratch_dir, "out")
+    with pytest.raises(ValueError):
+        run_job(spark, job, root, out)
+    paths = run_job(spark, job, root, out, "monday")
+    topics_written = {name: path for name, path in paths.items() if name.startswith("topic:")}
+    assert list(topics_written) == [f"topic:{name}" for name in PUBLISHED[job]]
+    once = {name: spark.read.parquet(path).count() for name, path in topics_written.items()}
+    run_job(spark, job, root, out, "monday")
+    run_job(spark, job, root, out, "tuesday")
+    for name, path in topics_written.items():
+        topic = spark.read.parquet(path)
+        assert once[name] > 0 and topic.count() == 2 * once[name]
+        assert job == "passthrough" or topic.where("value is null").isEmpty()
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job not in PUBLISHED])
+def test_every_job_writes_its_outputs(spark, scratch_dir, job):
+    root = data_dir("odd")
+    paths = run_job(spark, job, root, os.path.join(scratch_dir, "out"))
+    for name, df in JOBS[job](spark, root).items():
+        written = spark.read.text(paths[name]) if df.columns == ["line"] else spark.read.parquet(paths[name])
+        assert written.count() == df.count()
+
+
 def test_starting_offsets_resume_after_last_record(spark):
     positions = topics.end_offsets(spark, data_dir("sf0.001"))
     doc = json.loads(starting_offsets(positions))

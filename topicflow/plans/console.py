@@ -14,7 +14,7 @@ from ..functions.binary import utf8_bytes
 from ..functions.json import field_ok, field_value, parse_object
 from ..functions.records import with_avro_frame, with_proto_frame
 from ..schemas import (MOVIE_FIELDS, MOVIE_SUBJECT, MOVIES_TOPIC, PROTO_MOVIE_SUBJECT,
-                       USER_FIELDS, USER_SUBJECT, USERS_TOPIC)
+                       PROTO_MOVIES_TOPIC, USER_FIELDS, USER_SUBJECT, USERS_TOPIC)
 from .folder import CONSOLE_TABLE, TopicFolder
 
 LINE_ID = ["file_name", "line_number"]
@@ -89,7 +89,8 @@ def json_ingest_outputs(spark: SparkSession, root) -> dict:
 
 
 def keyed_publish_outputs(spark: SparkSession, root) -> dict:
-    """User lines published keyed by name; unserializable rows set aside."""
+    """User lines, the records appended to the user topic keyed by name, and
+    the lines that cannot be serialized."""
     f = _folder(spark, root)
     lines = _lines(f).where(F.col("target_topic") == USERS_TOPIC)
     df = with_fields(lines, USER_FIELDS, "_f_", "published")
@@ -97,6 +98,7 @@ def keyed_publish_outputs(spark: SparkSession, root) -> dict:
                          [(f"_f_{n}", t) for n, t in USER_FIELDS], when=F.col("published"))
     df = df.withColumn("key", F.when(F.col("published"), utf8_bytes("_f_name")))
     return {"published": df.select(*LINE_ID, "published", "key", "value"),
+            f"topic:{USERS_TOPIC}": df.where("published").select("key", "value", *LINE_ID),
             "rejects": df.where(~F.col("published")).select(
                 *LINE_ID, "line", F.lit("schema_mismatch").alias("reason"))}
 
@@ -106,7 +108,8 @@ def keyed_publish(spark: SparkSession, root) -> DataFrame:
 
 
 def json_movies_to_proto_outputs(spark: SparkSession, root) -> dict:
-    """Movie lines published straight to the Protobuf movie topic."""
+    """Movie lines, the records appended to the Protobuf movie topic (no
+    key), and the rejects."""
     f = _folder(spark, root)
     lines = _lines(f).where(F.col("target_topic") == MOVIES_TOPIC)
     df = with_fields(lines, MOVIE_FIELDS, "_f_", "valid")
@@ -114,6 +117,8 @@ def json_movies_to_proto_outputs(spark: SparkSession, root) -> dict:
                           [(1, "_f_movie_id", "long"), (2, "_f_title", "string"),
                            (3, "_f_release_year", "int")], when=F.col("valid"))
     return {"lines": df.select(*LINE_ID, "valid", "value"),
+            f"topic:{PROTO_MOVIES_TOPIC}": df.where("valid").select(F.lit(None).cast("binary").alias("key"),
+                                                                    "value", *LINE_ID),
             "rejects": df.where(~F.col("valid")).select(
                 *LINE_ID, "line", F.lit("schema_mismatch").alias("reason"))}
 

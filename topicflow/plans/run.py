@@ -1,9 +1,11 @@
 """Run a job over a folder of topic archives and write all its outputs.
 
-    python -m topicflow.plans.run JOB ARCHIVE_DIR OUTPUT_DIR
+    python -m topicflow.plans.run JOB ARCHIVE_DIR OUTPUT_DIR [BATCH]
 
 Every output is written under ``OUTPUT_DIR/<output>`` with overwrite
-semantics, so running a job again replaces its earlier outputs.
+semantics, so running a job again replaces its earlier outputs. Jobs that
+publish append to ``OUTPUT_DIR/topic=<name>`` instead, under the name BATCH:
+a retry with the same name adds nothing, another name adds its records.
 """
 from __future__ import annotations
 
@@ -11,6 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from ..schemas import TEXT_COPY_TOPIC
 from ..sources.sinks import write_outputs
 from . import console, movies, text, topics, updates, users
 
@@ -49,22 +52,24 @@ JOBS = {
     "json_ingest": console.json_ingest_outputs,
     "keyed_publish": console.keyed_publish_outputs,
     "json_movies_to_proto": console.json_movies_to_proto_outputs,
+    "passthrough": _single(topics.passthrough, f"topic:{TEXT_COPY_TOPIC}"),
     "topic_sink": _topic_sink,
     "end_offsets": _end_offsets,
     "dead_letter_records": _single(topics.dead_letter_records, "quarantine"),
 }
 
 
-def run_job(spark: SparkSession, job: str, root: str, out_dir: str) -> dict:
-    """Compute and write every output of ``job``; returns output paths."""
-    return write_outputs(JOBS[job](spark, root), out_dir)
+def run_job(spark: SparkSession, job: str, root: str, out_dir: str, batch_id: str | None = None) -> dict:
+    """Compute and write every output of ``job``; returns output paths.
+    ``batch_id`` names the run's records in the topics it appends to."""
+    return write_outputs(JOBS[job](spark, root), out_dir, batch_id)
 
 
 def main(argv=None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
-    if len(argv) != 3 or argv[0] not in JOBS:
+    if len(argv) not in (3, 4) or argv[0] not in JOBS:
         raise SystemExit(f"usage: python -m topicflow.plans.run {{{'|'.join(sorted(JOBS))}}} "
-                         "ARCHIVE_DIR OUTPUT_DIR")
+                         "ARCHIVE_DIR OUTPUT_DIR [BATCH]")
     spark = SparkSession.builder.appName(f"topicflow-{argv[0]}").getOrCreate()
     for name, path in run_job(spark, *argv).items():
         print(f"{name}\t{path}")

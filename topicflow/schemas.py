@@ -17,6 +17,7 @@ PROTO_MOVIES_TOPIC = "proto-movies"
 PROTO_MOVIES_IN_TOPIC = "proto-movies-in"
 UPDATES_TOPIC = "favorite-updates"
 TEXT_TOPIC = "text-lines"
+TEXT_COPY_TOPIC = "text-lines-copy"
 
 USER_SUBJECT = "avro-users-value"
 COLOR_SUBJECT = "avro-colors-value"

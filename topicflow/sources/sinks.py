@@ -41,13 +41,24 @@ def write_text(df: DataFrame, path: str, column: str = "line") -> str:
     return path
 
 
-def write_outputs(outputs: dict, root: str) -> dict:
+TOPIC_OUTPUT = "topic:"
+
+
+def write_outputs(outputs: dict, root: str, batch_id: str | None = None) -> dict:
     """Write every named output of a job under ``root``: text dumps (a
-    single ``line`` column) as text files, everything else as Parquet."""
+    single ``line`` column) as text files, everything else as Parquet.
+
+    Outputs named ``topic:<name>`` are appended to that topic as the batch
+    ``batch_id``, which they require; all others replace earlier ones."""
+    if batch_id is None and any(name.startswith(TOPIC_OUTPUT) for name in outputs):
+        raise ValueError("this job appends to a topic and needs a batch id, the same one when it is retried")
     paths = {}
     for name, df in outputs.items():
         path = f"{root.rstrip('/')}/{name.replace(':', '=')}"
-        if df.columns == ["line"]:
+        if name.startswith(TOPIC_OUTPUT):
+            append_to_topic(df, path, batch_id)
+            paths[name] = path
+        elif df.columns == ["line"]:
             paths[name] = write_text(df, path)
         else:
             paths[name] = write_table(df, path)
