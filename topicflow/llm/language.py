@@ -20,6 +20,7 @@ from topicflow.llm.columns import fold_of, free_name, schema_with, table
 PROFILE = 300
 UNKNOWN = "und"
 _GAP = 32
+_COUNTED_AT_ONCE = 1_000_000
 _LAST_LETTER = 0x323B0
 
 
@@ -62,15 +63,25 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_letter = _letters()
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        grams: dict[str, list[np.ndarray]] = {}
+
+        def add(name: str) -> None:
+            found, n = np.unique(np.concatenate(grams.pop(name)), return_counts=True)
+            old, m = sums.get(name, (found[:0], n[:0]))
+            both, at = np.unique(np.concatenate((old, found)), return_inverse=True)
+            sums[name] = both, np.bincount(at, np.concatenate((m, n)), len(both)).astype(np.int64)
+
+        waiting: dict[str, int] = {}
         for batch in batches:
-            grams: dict[str, list[np.ndarray]] = {}
             for words, name in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
-                grams.setdefault(name, []).append(grams_of(words.as_py() or "", is_letter))
-            for name, parts in grams.items():
-                found, n = np.unique(np.concatenate(parts), return_counts=True)
-                old, m = sums.get(name, (found[:0], n[:0]))
-                both, at = np.unique(np.concatenate((old, found)), return_inverse=True)
-                sums[name] = both, np.bincount(at, np.concatenate((m, n)), len(both)).astype(np.int64)
+                found = grams_of(words.as_py() or "", is_letter)
+                grams.setdefault(name, []).append(found)
+                waiting[name] = waiting.get(name, 0) + len(found)
+                if waiting[name] >= _COUNTED_AT_ONCE:
+                    add(name)
+                    waiting[name] = 0
+        for name in list(grams):
+            add(name)
         for name, (found, n) in sums.items():
             yield pa.record_batch({"lang": pa.array([name] * len(found), pa.string()), "gram": found, "n": n})
 
