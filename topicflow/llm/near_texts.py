@@ -32,6 +32,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 SKETCHES, PICKED = 20, 5
 _BITMAP = 2048
 _MEETING = 512  # texts of a sketch that are compared at a time, from either side
+_BATCH = 200_000  # hashes of shingles made at a time
+_TEXTS = 500  # that a task hashes at a time
 _SEEDS = np.random.default_rng(8).integers(0, 2**63, SKETCHES, dtype=np.uint64)
 
 
@@ -47,9 +49,12 @@ def sketches(sequence: np.ndarray) -> np.ndarray:
     place = np.arange(len(sequence))
     occurrence = np.empty(len(sequence), np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(same, 0, place))
-    values = mix(follow(sequence, occurrence) ^ _SEEDS[:, None])
+    told_apart = follow(sequence, occurrence)
     picked = min(PICKED, len(sequence))
-    smallest = np.sort(np.argpartition(values, picked - 1, axis=1)[:, :picked], axis=1)
+    at_once = max(1, _BATCH // len(sequence))  # one by one for very long texts
+    smallest = np.concatenate([np.argpartition(mix(told_apart ^ _SEEDS[i:i + at_once, None]), picked - 1, axis=1)[:, :picked]
+                               for i in range(0, SKETCHES, at_once)])
+    smallest.sort(axis=1)
     result = _SEEDS
     for at in smallest.T:
         result = follow(result, sequence[at])
@@ -122,8 +127,15 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return share if share >= least else 0.0
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces of few texts, so that their hashes stay small."""
     for batch in batches:
+        for i in range(0, len(batch), _TEXTS):
+            yield batch.slice(i, _TEXTS)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _few(batches):
         words, first = hash_all(batch["text"])
         parts = [shingles(words[i:j]) for i, j in zip(first[:-1], first[1:], strict=True)]
         content = [int(np.bitwise_xor.reduce(mix(p + np.arange(len(p), dtype=np.uint64)))) if len(p) else 0 for p in parts]
@@ -136,7 +148,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are near duplicates."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             sides = []
             for name in ("text_a", "text_b"):
                 words, first = hash_all(batch[name])
