@@ -89,11 +89,7 @@ def dead_letter_records(spark: SparkSession, root) -> DataFrame:
 
 
 def schema_usage(spark: SparkSession, root) -> DataFrame:
-    """Records per topic and writer schema id, with the registry subject.
-
-    The registry is joined as a broadcast: its size is bounded by the
-    registry guard (``MAX_REGISTRY_ENTRIES``), whatever the topic size.
-    """
+    """Records per topic and writer schema id, with the registry subject."""
     f = _folder(spark, root)
     raw = None
     for t in (USER_TABLE, MOVIE_TABLE, PROTO_MOVIE_TABLE):

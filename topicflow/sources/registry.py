@@ -2,8 +2,7 @@
 
 Frames carry a 4-byte schema id; decoding looks the id up here. The registry
 is metadata (a handful of schemas per subject), so it is read once to the
-driver -- with a hard size guard -- to build the decoders, like a serde
-fetching and caching schemas by id.
+driver to build the decoders, like a serde fetching and caching schemas by id.
 """
 from __future__ import annotations
 
