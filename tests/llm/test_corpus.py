@@ -141,6 +141,12 @@ def test_language(documents, spark):
     assert {r["lang_pred"] for r in rows_of(language.with_language(docs, {})).values()} == {"und"}
 
 
+def test_language_without_a_known_one(spark):
+    docs = spark.createDataFrame([(0, "some words", None), (1, "été", None), (2, "12 !", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert set(rows_of(language.keep_known_languages(docs))) == {0, 1}
+
+
 def test_quality(documents, spark):
     good, bad = "A calm line of words.\nAnother one follows it.", "WIN!!! $$$ ###\nCLICK *** NOW!!!"
     docs = documents([good, bad] * 20 + [None, ""])

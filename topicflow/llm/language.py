@@ -128,9 +128,16 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str =
 
 
 def keep_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose language cannot be told: those without a letter."""
+    """``docs`` without the rows whose language cannot be told: those without a letter.
+
+    Where no row names a language, there is none to compare with, and every
+    text with a letter stays.
+    """
+    profiles = learn_profiles(docs, text, lang)
+    if not profiles:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     pred, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
-    found = with_language(docs, learn_profiles(docs, text, lang), text, pred, score)
+    found = with_language(docs, profiles, text, pred, score)
     return found.where(F.col(pred) != UNKNOWN).drop(pred, score)
 
 
