@@ -155,6 +155,14 @@ def test_quality(documents, spark):
     assert all((got[i]["score"] > 0.5) == (i % 2 == 0) for i in range(40)) and 0 <= got[40]["score"] == got[41]["score"] <= 1
 
 
+def test_quality_with_one_very_long_text(documents, spark):
+    good, bad = "A calm line of words.\nAnother one follows it.", "WIN!!! $$$ ###\nCLICK *** NOW!!!"
+    docs = documents(["\n".join([good] * 500), bad] + [good, bad] * 19)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(30)], "doc_id long, quality int")
+    got = rows_of(quality.with_quality(docs, quality.learn_quality(docs, labels, sample=40, lines=400)))
+    assert all((got[i]["score"] > 0.5) == (i % 2 == 0) for i in range(40))
+
+
 def test_mixing_keeps_to_its_budget(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(1000)] + [(1000, None, None), (1001, "x", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicflow.llm.columns import fold_of, schema_with, table
+from topicflow.llm.words import follow
 
 SAMPLE = 4000  # labelled documents to learn from, at most
-LINES = 200_000  # lines of theirs, at most
+LINES = 200_000  # lines of theirs, at most; each document has an equal part of them
 GOOD = 0.7
 # kinds of bytes: other, upper case, lower case, digit, space, sentence mark, quote or bracket, symbol
 _KINDS = np.zeros(256, np.int64)
@@ -52,9 +53,10 @@ def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return features, lengths
 
 
-def with_neighbours(features: np.ndarray) -> np.ndarray:
-    """Features of each line, the one before and the one after it, and a constant."""
-    edge = np.zeros((1, features.shape[1]))
+def with_neighbours(features: np.ndarray, outside: float = 0.0) -> np.ndarray:
+    """Features of each line, the one before and the one after it, and a constant.
+    Lines before the first and after the last have ``outside`` for each feature."""
+    edge = np.full((1, features.shape[1]), outside)
     return np.hstack((features, np.vstack((edge, features[:-1])), np.vstack((features[1:], edge)), np.ones((len(features), 1))))
 
 
@@ -104,13 +106,17 @@ class LineModel:
 
     @classmethod
     def fit(cls, texts: list[np.ndarray], labels: np.ndarray, steps: int = 150, rate: float = 0.1) -> LineModel:
-        """Maximum likelihood of the labelled lines, each text counting the same."""
+        """Maximum likelihood of the labelled lines, each text counting the same.
+
+        ``texts``: lines of each text, with their neighbours, NaN outside the text.
+        """
         if not texts:
             return cls(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros(3 * _FEATURES + 1), np.zeros((2, 2)))
         first = np.cumsum([0, *map(len, texts)])
-        every = np.vstack(texts)
-        mean, scale = every.mean(0), every.std(0) + 1e-3
-        inputs = np.vstack([with_neighbours((x - mean) / scale) for x in texts])
+        inputs = np.vstack(texts).astype(float)
+        own = inputs[:, :_FEATURES]
+        mean, scale = own.mean(0), own.std(0) + 1e-3
+        inputs[:, :-1] = np.nan_to_num((inputs[:, :-1] - np.tile(mean, 3)) / np.tile(scale, 3))
         truth = np.repeat(labels, np.diff(first)).astype(float)
         share = np.repeat(1 / np.diff(first), np.diff(first)) / len(texts)
         inner = np.ones(len(truth), bool)
@@ -127,29 +133,39 @@ class LineModel:
         return cls(mean, scale, weights[:-4], weights[-4:].reshape(2, 2))
 
 
+def drawn_lines(size: int, most: int, key: int) -> np.ndarray:
+    """Numbers of the lines to learn from, in order: all ``size`` of a text, or
+    ``most`` of them from anywhere in it, picked by a hash of ``key`` and number."""
+    every = np.arange(size)
+    if size <= most:
+        return every
+    return np.sort(np.argsort(follow(np.array([key]).view(np.uint64), every.astype(np.uint64)), kind="stable")[:most])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                   label: str = "quality", sample: int = SAMPLE, lines: int = LINES) -> LineModel:
     """Learns from at most ``sample`` labelled documents, picked by a hash of
-    their id, and at most ``lines`` lines of them. Rows without a label or
-    document don't count."""
+    their id, and at most ``lines`` lines of them: a text longer than its equal
+    part of these gives that many, from anywhere in it, so that no text takes
+    another's place. Rows without a label or document don't count."""
+    most = max(1, lines // sample)
     picked = (labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("key"), "key", "label").limit(sample))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [line_features(x.as_py())[0].astype(np.float32)[:lines].tobytes() for x in batch["text"]]
+            found = []
+            for key, words in zip(batch["key"].to_pylist(), batch["text"], strict=True):
+                features = line_features(words.as_py())[0].astype(np.float32)
+                found.append(with_neighbours(features, np.nan)[drawn_lines(len(features), most, key)].astype(np.float32).tobytes())
             yield pa.record_batch([batch["key"], batch["label"], pa.array(found, pa.binary())], ["key", "label", "lines"])
 
     rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(picked), "key")
             .select(F.col("key").cast("long").alias("key"), "label", "text")
             .mapInArrow(measure, "key long, label int, lines binary"))
-    known, total = [], 0
-    for row in sorted(rows.collect(), key=lambda r: (r["key"] * 0x9E3779B97F4A7C15 % 2**64, r["label"])):
-        features = np.frombuffer(row["lines"], np.float32).reshape(-1, _FEATURES).astype(float)
-        total += len(features)
-        if total <= lines:
-            known.append((features, row["label"]))
-    return LineModel.fit([x for x, _ in known], np.array([y for _, y in known]))
+    known = sorted(rows.collect(), key=lambda r: (r["key"], r["label"]))
+    return LineModel.fit([np.frombuffer(r["lines"], np.float32).reshape(-1, 3 * _FEATURES + 1) for r in known],
+                         np.array([r["label"] for r in known]))
 
 
 def with_quality(docs: DataFrame, model: LineModel, text: str = "text", score: str = "score") -> DataFrame:
