@@ -185,3 +185,10 @@ def test_url_lists(spark):
                      + ", (8, null, null) as t(id, url, fetched_at)")
     got = rows_of(url_lists.with_list_hits(rows, changes, "id"), "id")
     assert [got[i]["hits"]["n_entries"] for i in range(9)] == [n for _, _, n in captures] + [0]
+
+
+def test_url_lists_tell_folders_apart_by_case(spark):
+    changes = spark.sql("select 'spam' as list, 'Example.com/Ads/' as entry, true as listed, timestamp'2025-01-01' as at")
+    rows = spark.sql("select id, url, timestamp'2025-01-02' as fetched_at from values (0, 'http://EXAMPLE.com/Ads/1'), (1, 'http://example.com/ads/1') as t(id, url)")
+    got = rows_of(url_lists.with_list_hits(rows, changes, "id"), "id")
+    assert [got[i]["hits"]["n_entries"] for i in range(2)] == [1, 0]

@@ -38,11 +38,13 @@ def entries_of(url: str) -> Column:
 def intervals(changes: DataFrame) -> DataFrame:
     """(list, entry, since, until) from ``changes`` (list, entry, listed, at).
 
+    Hosts are the same in upper and lower case, folders are not.
     ``listed`` is true where the entry was added, false where it was removed.
     A null ``until`` means still active. Of changes at the same time, an
     addition counts last. Changes with a null are left out; repeats don't matter.
     """
-    changes = changes.select("list", F.lower("entry").alias("entry"), "listed", "at").dropna().distinct()
+    entry = F.concat(F.lower(F.regexp_extract("entry", "^[^/]*", 0)), F.regexp_replace("entry", "^[^/]*", ""))
+    changes = changes.select("list", entry.alias("entry"), "listed", "at").dropna().distinct()
     state = changes.groupBy("list", "entry", "at").agg(F.max("listed").alias("listed"))
     until = F.lead("at").over(Window.partitionBy("list", "entry").orderBy("at"))
     return state.withColumn("until", until).where("listed").select("list", "entry", F.col("at").alias("since"), "until")
