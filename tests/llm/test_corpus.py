@@ -141,6 +141,15 @@ def test_language(documents, spark):
     assert {r["lang_pred"] for r in rows_of(language.with_language(docs, {})).values()} == {"und"}
 
 
+def test_missing_languages_are_filled_in(spark):
+    rows = [(0, "der die und das nicht " * 5, "de"), (1, "the and that with this " * 5, "en"), (2, "das und die", None), (3, "this and that", None),
+            (4, "the and that", "de"), (5, "12 !", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.keep_known_languages(docs)
+    assert got.columns == docs.columns
+    assert {i: r["lang"] for i, r in rows_of(got).items()} == {0: "de", 1: "en", 2: "de", 3: "en", 4: "de"}
+
+
 def test_language_without_a_known_one(spark):
     docs = spark.createDataFrame([(0, "some words", None), (1, "été", None), (2, "12 !", None), (3, None, None)],
                                  "doc_id long, text string, lang string")

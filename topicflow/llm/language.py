@@ -128,17 +128,21 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str =
 
 
 def keep_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose language cannot be told: those without a letter.
+    """``docs`` without the texts that have no letter, and with the nearest
+    language in ``lang`` where that is null.
 
-    Where no row names a language, there is none to compare with, and every
-    text with a letter stays.
+    Where no row names a language, there is none to compare with, and ``lang``
+    stays null.
     """
+    lettered = docs.where(F.col(text).rlike(r"\p{L}"))
     profiles = learn_profiles(docs, text, lang)
     if not profiles:
-        return docs.where(F.col(text).rlike(r"\p{L}"))
-    pred, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
-    found = with_language(docs, profiles, text, pred, score)
-    return found.where(F.col(pred) != UNKNOWN).drop(pred, score)
+        return lettered
+    asked, pred, score = (free_name(docs, name) for name in ("lang_asked", "lang_pred", "lang_score"))
+    # texts that have a language need no comparison
+    found = with_language(lettered.withColumn(asked, F.when(F.col(lang).isNull(), F.col(text))), profiles, asked, pred, score)
+    told = F.nullif(F.col(pred), F.lit(UNKNOWN)).cast(docs.select(lang).schema[0].dataType)
+    return found.withColumn(lang, F.coalesce(F.col(lang), told)).drop(asked, pred, score)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
