@@ -88,6 +88,13 @@ def test_near_copies(documents):
     assert left.columns == documents(TEXTS).columns and left.count() == len(set(groups.values()))
 
 
+def test_near_copies_of_few_words(documents):
+    texts = [prose(n) for n in range(8, 14) for _ in range(40)]
+    longer = [f"{t} more" if i % 2 else f"more {t}" for i, t in enumerate(texts)]
+    got = rows_of(near_texts.near_groups(documents(texts + longer)))
+    assert [got[len(texts) + i]["group_id"] for i in range(len(texts))] == list(range(len(texts)))
+
+
 def test_similarity_is_the_common_subsequence():
     for _ in range(200):
         a = np.array([RNG.randint(0, 9) for _ in range(RNG.randint(1, 40))], np.uint64)

@@ -4,7 +4,9 @@ A text is its sequence of five-word shingles; equal ones are told apart by how
 often they occurred before. Each of several hash functions picks the text's
 smallest few shingles, and these, in the order they have in the text, make one
 sketch. Texts with little edited share sketches; texts that have the same
-shingles in another order don't.
+shingles in another order don't. Of texts with few shingles, one more can
+change every sketch; these also share what is left of them without the few
+shingles that a near duplicate may lack.
 
 Texts that share a sketch are aligned with one among them that shares about as
 many sketches with others as any. Texts of a sketch that are still apart after that are
@@ -16,6 +18,8 @@ shingles is at least 0.8 of all their shingles (common ones counted once).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,7 @@ from topicflow.session import stage
 
 SHINGLE, SIMILARITY = 5, 0.8
 SKETCHES, PICKED = 20, 5
+FEW = 10  # shingles of a text whose remainders are sketches too
 _BITMAP = 2048
 _MEETING = 512  # texts of a sketch that are compared at a time, from either side
 _BATCH = 200_000  # hashes of shingles made at a time
@@ -61,6 +66,29 @@ def sketches(sequence: np.ndarray) -> np.ndarray:
     return result
 
 
+@cache
+def _left(size: int) -> list[np.ndarray]:
+    """Places that are left of ``size`` without 0, 1 ... as many as a near
+    duplicate may lack: one row for each choice."""
+    may_lack = int(size * (1 - SIMILARITY) + 1e-9)
+    return [np.array(list(combinations(range(size), size - gone))) for gone in range(may_lack + 1)]
+
+
+def remainders(sequence: np.ndarray) -> np.ndarray:
+    """Hashes of what can be left of a sequence of few shingles in a near
+    duplicate. Two near duplicates with at most ``FEW`` always share one: their
+    common subsequence."""
+    if len(sequence) > FEW:
+        return sequence[:0]
+    found = []
+    for places in _left(len(sequence)):
+        result = np.zeros(len(places), np.uint64)
+        for at in places.T:
+            result = follow(result, sequence[at])
+        found.append(result)
+    return np.unique(np.concatenate(found))
+
+
 def bitmap(sequence: np.ndarray) -> bytes:
     """Bits of the shingles' hashes."""
     bits = np.zeros(_BITMAP, bool)
@@ -139,7 +167,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first = hash_all(batch["text"])
         parts = [shingles(words[i:j]) for i, j in zip(first[:-1], first[1:], strict=True)]
         content = [int(np.bitwise_xor.reduce(mix(p + np.arange(len(p), dtype=np.uint64)))) if len(p) else 0 for p in parts]
-        keys = [sketches(p).view(np.int64).tolist() if len(p) else [] for p in parts]
+        keys = [np.concatenate((sketches(p), remainders(p))).view(np.int64).tolist() if len(p) else [] for p in parts]
         yield pa.record_batch({
             "id": batch["id"], "content": pa.array(np.array(content, np.uint64).view(np.int64)),
             "size": pa.array([len(p) for p in parts], pa.int64()), "bits": pa.array([bitmap(p) for p in parts], pa.binary()), "sketches": pa.array(keys, pa.list_(pa.int64()))})
