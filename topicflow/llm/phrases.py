@@ -19,6 +19,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,18 +111,26 @@ def _count_block(block: str, lang: str, longest: int, now: np.ndarray,
             hashes = follow(hashes[:-1], words.hashes[size:])
 
 
-def _count(docs: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Exact counts over ``docs`` (lang, text) as (lang, phrase, n); see ``_count_block``."""
-    shared = docs.sparkSession.sparkContext.broadcast((now, before))
+def _count(docs: DataFrame, at_least: int, longest: int, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
+    """Phrases that occur ``at_least`` times in ``docs`` (lang, text), as (lang, phrase, n); see ``_count_block``.
+
+    Rows with an empty phrase have the number of words.
+    """
+    packed = [None if bitmap is None else zstandard.compress(bitmap.tobytes(), 1) for bitmap in (now, before)]
+    shared = docs.sparkSession.sparkContext.broadcast(packed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmaps = [None if x is None else np.frombuffer(zstandard.decompress(x), np.uint8) for x in shared.value]
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
                 for block in _blocks(texts):
-                    yield from _count_block(block, lang, longest, *shared.value)
+                    yield from _count_block(block, lang, longest, *bitmaps)
 
-    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    found = stage(counts.where((F.col("n") >= at_least) | (F.col("phrase") == "")), "phrases")
+    shared.destroy()
+    return found
 
 
 def _propose(found: DataFrame, longest: int, bits: int) -> np.ndarray:
@@ -166,8 +175,7 @@ def _frequent(docs: DataFrame, at_least: int, longest: int, proposed: np.ndarray
     """
     before, found = None, []
     while True:
-        counts = _count(docs, longest, proposed, before).where((F.col("n") >= at_least) | (F.col("phrase") == ""))
-        found.append(stage(counts, "phrases"))
+        found.append(_count(docs, at_least, longest, proposed, before))
         more = proposed | _propose(found[-1], longest, len(proposed) * 8)
         if (more == proposed).all():
             break
