@@ -2,32 +2,37 @@
 
 Merging pair by pair is slow. A sequence of pieces is the result of merging if
 and only if every two neighbours, merged again by themselves, stay as they
-are. So a text is cut by longest matches (one Aho-Corasick pass), each new
-piece is checked against the one before, and where none fits the search goes
+are. So a text takes the longest piece at each place (found by one Aho-Corasick
+pass) that stays beside the one before, and where none fits the search goes
 back one piece. Positions from which the search failed are set in a bit field
-and never tried twice. Checks are remembered by pair.
+and never tried twice. Checks are remembered by pair, in a table of fixed size.
 
-Texts repeat their words, and no piece reaches over a word's start, so each
-worker encodes a word once, as long as it remembers it.
+Texts repeat their words, and no piece reaches over a word's start. So the
+distinct words of about a million characters are searched side by side in numpy,
+each once; only those that the million before had as well are known already.
 """
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicflow.llm.columns import schema_with, table
+from topicflow.llm.columns import id_lists, parts_of, schema_with, table
+from topicflow.llm.merges import Merges
 
 SPACE = "▁"
-_REMEMBERED = 400_000
+_PAIR_BITS = 19
+_BLOCK = 500
+_WINDOW = 4
+_SHORTEST = 1 << 11
 
 
 class Pieces:
@@ -38,13 +43,19 @@ class Pieces:
 
     def __init__(self, scores: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.scores, self.byte_ids = scores, byte_ids
-        self.texts = {i: piece for piece, (i, _) in scores.items()}
+        self.spelled = {i: piece.replace(SPACE, " ") for piece, (i, _) in scores.items()}
         self.bytes = {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self._stay: dict[tuple[str, str], bool] = {}
-        self._starts: dict[str, str] = {}
-        self._known: dict[str, tuple[bytes, str]] = {}
-        self._older = self._known
-        self._automaton: ahocorasick.Automaton | None = None
+        self._last: dict[str, tuple[bytes, str]] = {}
+        self.names = list(scores)
+        self.ids_of = np.array([scores[name][0] for name in self.names])
+        self.lengths = np.array([len(name) for name in self.names])
+        self.automaton = ahocorasick.Automaton()
+        for i, name in enumerate(self.names):
+            self.automaton.add_word(name, i)
+        self.automaton.make_automaton()
+        self.merges, self.letters, self.first = self._tables()
+        self.pair = np.full(1 << _PAIR_BITS, -1)
+        self.pair_stays = np.zeros(1 << _PAIR_BITS, bool)
         spans_space = any(SPACE in piece.lstrip(SPACE) for piece in scores)
         spans_line = any("\n" in piece for piece in scores)
         self.word = re.compile("(?s).+" if spans_space or spans_line else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -61,86 +72,166 @@ class Pieces:
         rules, kinds = model.normalizer_spec, proto.ModelProto.SentencePiece
         if (model.trainer_spec.model_type != proto.TrainerSpec.BPE or not model.trainer_spec.byte_fallback
                 or rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
-                or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces)):
+                or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces)
+                or not {c for p in model.pieces if p.type == kinds.NORMAL for c in p.piece} <= {p.piece for p in model.pieces}):
             raise ValueError(f"{model_file}: only plain merge-type models with byte fallback are supported")
         byte_ids = [i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE]
         return cls({p.piece: (i, p.score) for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}, byte_ids)
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces by the definition: join the pair with the best score, the
-        leftmost of equals, until none is left."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
-                     if a + b in self.scores]
-            if not pairs:
-                return parts
-            i = min(pairs)[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-
-    def stays(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` gives just these two pieces."""
-        known = self._stay.get((left, right))
-        if known is None:
-            if len(self._stay) >= _REMEMBERED:
-                self._stay.clear()
-            known = self._stay[left, right] = self.merge(left + right) == [x for x in (left, right) if x]
-        return known
-
-    def split(self, text: str) -> list[str]:
-        """The pieces of a text; characters that no piece has stay single."""
-        if self._automaton is None:
-            self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            for piece in self.scores:
-                self._automaton.add_word(piece)
-            self._automaton.make_automaton()
-        longest = [text[last + 1 - n:last + 1] for last, n in self._automaton.iter_long(text)]
-        if all(map(self.stays, ["", *longest], longest)) and sum(map(len, longest)) == len(text):
-            return longest
-        return self._search(text)
-
-    def _search(self, text: str) -> list[str]:
-        """``split`` where longest matches alone don't fit together."""
-        failed = bytearray(len(text) + 1)
-        parts: list[str] = []
-        at, part = 0, self._longest(text, 0)
-        while at < len(text):
-            before = parts[-1] if parts else ""
-            while part and (failed[at + len(part)] or not self.stays(before, part)):
-                part = self._start_of(part[:-1])
-            if part:
-                parts.append(part)
-                at += len(part)
-                part = self._longest(text, at)
-            else:
-                failed[at] = 1
-                last = parts.pop()
-                at -= len(last)
-                part = self._start_of(last[:-1])
-        return parts
-
-    def _longest(self, text: str, at: int) -> str:
-        rest = text[at:]
-        return self._start_of(rest[:self._automaton.longest_prefix(rest)]) or rest[:1]
-
-    def _start_of(self, text: str) -> str:
-        """The longest piece that begins the beginning of a piece, or nothing."""
-        found = self._starts.get(text)
-        if found is None:
-            n = len(text)
-            while n and text[:n] not in self.scores:
-                n -= 1
-            found = self._starts[text] = text[:n]
-        return found
-
-    def ids(self, text: str) -> list[int]:
-        """Ids of a text in which spaces are already ``SPACE``."""
-        return list(chain.from_iterable(
-            (self.scores[p][0],) if p in self.scores else [self.byte_ids[b] for b in p.encode()] for p in self.split(text)))
+    def _tables(self) -> tuple[Merges, np.ndarray, np.ndarray]:
+        """The merges of pieces, and the letters of piece i as ``letters[first[i]:first[i + 1]]``."""
+        number = {name: i for i, name in enumerate(self.names)}
+        best_first = sorted(range(len(self.names)), key=lambda i: -self.scores[self.names[i]][1])
+        pairs = [(number[name[:k]], number[name[k:]], rank) for rank, i in enumerate(best_first)
+                 for name in [self.names[i]] for k in range(1, len(name)) if name[:k] in number and name[k:] in number]
+        left, right, rank = np.array(pairs).reshape(-1, 3).T
+        letters = np.array([number[c] for name in self.names for c in name])
+        return Merges(left, right, rank, np.array(best_first), one_by_one=True), letters, np.cumsum([0, *self.lengths])
+
+    def _stay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging each left piece with its right one gives just these two.
+
+        A piece of -1 is none on the left, and a letter that no piece has on the right.
+        """
+        left = np.where(right < 0, -1, left)
+        code = (left + 1) << 32 | (right + 1)
+        slot = (code * 0x9E3779B97F4A7C1 >> 20) & ((1 << _PAIR_BITS) - 1)
+        new = np.flatnonzero((self.pair[slot] != code) & (right >= 0))
+        result = np.where(right < 0, True, self.pair_stays[slot])
+        if len(new):
+            _, one, back = np.unique(code[new], return_index=True, return_inverse=True)
+            a, b = left[new[one]], right[new[one]]
+            size_a = np.where(a < 0, 0, self.lengths[a])
+            size = size_a + self.lengths[b]
+            begin = np.cumsum(np.append(0, size))
+            place = np.arange(begin[-1]) - np.repeat(begin[:-1], size)
+            in_a = place < np.repeat(size_a, size)
+            at = np.where(in_a, np.repeat(self.first[a], size) + place, np.repeat(self.first[b] - size_a, size) + place)
+            merged, begin = self.merges.merge(self.letters[at], begin)
+            stays = (np.diff(begin) == np.where(a < 0, 1, 2)) & (merged[begin[1:] - 1] == b)
+            result[new] = stays[back]
+            self.pair[slot[new]], self.pair_stays[slot[new]] = code[new], stays[back]
+            # where two new pairs share a slot, the last of each assignment won, for both arrays alike
+        return result
+
+    def _candidates(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces that begin at each place of a text, longest first: those at
+        place i are ``piece[first[i]:first[i + 1]]``, and -1 for a letter that is none."""
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        piece, size = found[:, 1], self.lengths[found[:, 1]]
+        start = found[:, 0] - size + 1
+        other = np.ones(len(text), bool)
+        other[start[size == 1]] = False
+        # one number for each: its place, then how short it is, then the piece (from 1)
+        keys = np.append(start << 32 | (_SHORTEST - size) << 20 | (piece + 1), np.flatnonzero(other) << 32 | (_SHORTEST - 1) << 20)
+        keys.sort()
+        return (keys & (1 << 20) - 1) - 1, np.searchsorted(keys >> 32, np.arange(len(text) + 2))
+
+    def _split_long(self, word: str) -> tuple[np.ndarray, np.ndarray]:
+        """``_search`` for one long word: blocks side by side, then joined."""
+        places, piece, ends = self._search([word[i:i + _BLOCK] for i in range(0, len(word), _BLOCK)])
+        bounds = np.searchsorted(places, np.append(0, ends)).tolist()
+        # each block before has a line break more
+        return self._join(word, [(places[a:b] - i, piece[a:b]) for i, (a, b) in enumerate(pairwise(bounds))])
+
+    def _join(self, word: str, parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of a word from those of its blocks.
+
+        The pieces around each join are searched again, more and more of them,
+        until the outer two are as before: all neighbours then stay.
+        """
+        ends = [*range(_BLOCK, len(word), _BLOCK), len(word)]
+        while len(parts) > 1:
+            pairs = range(0, len(parts) - 1, 2)
+            joined: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+            size = _WINDOW
+            while len(joined) < len(pairs):
+                left = [i for i in pairs if i not in joined]
+                spans = [(parts[i][0][-size:][0], [*parts[i + 1][0][size:size + 1], ends[i + 1]][0]) for i in left]
+                places, piece, stops = self._search([word[a:b] for a, b in spans])
+                bounds = np.searchsorted(places, np.append(0, stops)).tolist()
+                for i, (a, b), (start, _), stop in zip(left, pairwise(bounds), spans, stops, strict=True):
+                    (at, one), (after, other) = parts[i], parts[i + 1]
+                    found, new = places[a:b] - stop + spans[left.index(i)][1], piece[a:b]
+                    if ((size >= len(at) or (new[0] == one[-size]))
+                            and (size >= len(after) or (new[-1] == other[size - 1] and found[-1] == after[size - 1]))):
+                        joined[i] = np.concatenate((at[:-size], found, after[size:])), np.concatenate((one[:-size], new, other[size:]))
+                size *= 2
+            rest = len(parts) % 2
+            ends = [ends[i + 1] for i in pairs] + ends[len(ends) - rest:]
+            parts = [joined[i] for i in pairs] + parts[len(parts) - rest:]
+        return parts[0]
+
+    def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places where pieces of words begin in the words' joined text, each
+        piece's number, and the words' ends in that text.
+
+        Line breaks join the words, so that each has an end of its own.
+        """
+        text = "\n".join(words) + "\n"
+        ends = np.cumsum([len(word) + 1 for word in words]) - 1
+        starts = np.append(0, ends[:-1] + 1)
+        piece, first = self._candidates(text)
+        size = np.where(piece < 0, 1, self.lengths[piece])
+        failed = np.zeros(len(text) + 1, bool)
+        chosen, back = np.zeros(len(text) + 1, np.int64), np.zeros(len(text) + 1, np.int64)
+        at, end = starts[starts < ends], ends[starts < ends]
+        begin, option, before = at, first[at], np.full(len(at), -1)
+        while len(at):
+            left = option < first[at + 1]
+            now = np.minimum(option, len(piece) - 1)
+            after = np.minimum(at + size[now], len(text))
+            fits = left & (after <= end) & ~failed[after]
+            fits[fits] = self._stay(before[fits], piece[now[fits]])
+            # take the piece, or try a shorter one, or go back a piece
+            chosen[at[fits]], back[after[fits]] = option[fits], at[fits]
+            failed[at[~left]] = True
+            last = back[at]
+            earlier = np.where(last > begin, piece[chosen[back[last]]], -1)
+            before = np.where(fits, piece[now], np.where(left, before, earlier))
+            option = np.where(fits, first[after], np.where(left, option + 1, chosen[last] + 1))
+            at = np.where(fits, after, np.where(left, at, last))
+            open_ = at < end
+            at, end, begin, option, before = at[open_], end[open_], begin[open_], option[open_], before[open_]
+        starts_piece = np.zeros(len(text) + 1, bool)
+        at, begin = ends[starts < ends], starts[starts < ends]
+        while len(at):
+            at = back[at]
+            starts_piece[at] = True
+            at, begin = at[at > begin], begin[at > begin]
+        places = np.flatnonzero(starts_piece)
+        return places, piece[chosen[places]], ends
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, in which spaces are already ``SPACE``; those of word i
+        are ``ids[first[i]:first[i + 1]]``."""
+        long = [i for i, word in enumerate(words) if len(word) > _BLOCK]
+        short = ["" if len(word) > _BLOCK else word for word in words] if long else words
+        places, piece, ends = self._search(short)
+        ids, starts = self._ids("\n".join(short), places, piece)
+        first = starts[np.searchsorted(places, np.append(0, ends))]
+        if long:
+            parts = np.split(ids, first[1:-1])
+            for i in long:
+                parts[i], _ = self._ids(words[i], *self._split_long(words[i]))
+            ids, first = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        return ids, first
+
+    def _ids(self, text: str, places: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that begin at places of a text, those of its bytes for
+        a letter that is none, and where each piece's ids begin."""
+        ids, counts = self.ids_of[piece], np.ones(len(piece), np.int64)
+        unknown = np.flatnonzero(piece < 0)
+        if len(unknown):
+            spelled = [text[i].encode() for i in places[unknown].tolist()]
+            counts[unknown] = [len(x) for x in spelled]
+            ids = np.repeat(ids, counts)
+            ids[np.repeat(piece < 0, counts)] = np.array(self.byte_ids)[np.frombuffer(b"".join(spelled), np.uint8)]
+        return ids, np.append(0, np.cumsum(counts))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, as the library's encode() without begin, end or sampling."""
-        return [i for word in self.words(text) for i in self.ids(word)]
+        return self.encode_words(self.words(text))[0].tolist()
 
     def words(self, text: str) -> list[str]:
         """Parts of a text that no piece connects, with ``SPACE`` for spaces."""
@@ -157,26 +248,26 @@ class Pieces:
                 parts.append(b"".join(self.bytes[x] for x in ids[i:j]).decode(errors="replace"))
                 i = j
             else:
-                parts.append(self.texts.get(ids[i], "").replace(SPACE, " "))
+                parts.append(self.spelled.get(ids[i], ""))
                 i += 1
         return "".join(parts)
 
-    def look_up(self, words: list[str]) -> list[tuple[bytes, str]]:
-        """Of each word, its ids as 32-bit integers and its text. The words of
-        late are remembered: those met since the last but one time the memory filled."""
-        known = self._known
-        found = [known.get(word) for word in words]
-        for i, word in enumerate(words) if None in found else ():
-            if found[i] is None:
-                found[i] = self._older.get(word) or known.get(word)
-                if found[i] is None:
-                    ids = self.ids(word)
-                    found[i] = np.array(ids, np.int32).tobytes(), self.plain(ids)
-                if len(word) < 100:
-                    known[word] = found[i]
-        if len(known) >= _REMEMBERED:
-            self._known, self._older = {}, known
-        return found
+    def encode_all(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
+        """For each text its ids, as 32-bit integers, and the text they decode to."""
+        split = [self.words(text) for text in texts]
+        distinct = set(chain.from_iterable(split))
+        known = {word: self._last[word] for word in distinct & self._last.keys()}
+        new = list(distinct - known.keys())
+        ids, first = self.encode_words(new)
+        data, numbers = ids.astype(np.int32).tobytes(), ids.tolist()
+        pieces = [self.spelled.get(i) for i in numbers]
+        for word, (a, b) in zip(new, pairwise(first.tolist()), strict=True):
+            plain = self.plain(numbers[a:b]) if None in pieces[a:b] else "".join(pieces[a:b])
+            known[word] = data[4 * a:4 * b], plain
+        self._last = known
+        for words in split:
+            found = [known[word] for word in words]
+            yield b"".join([x for x, _ in found]), "".join([x for _, x in found]).removeprefix(" ")
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids, as the library's decode()."""
@@ -191,38 +282,55 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     ``decoded`` are replaced (neither may be the text's own); all others pass through. The model is
     read where this is called and sent along with the tasks.
     """
-    model = Pieces.load(model_file)
-    # a Python worker keeps a broadcast value from task to task, and in it the encoder with the words it remembers
-    shared = docs.sparkSession.sparkContext.broadcast({"scores": model.scores, "byte_ids": model.byte_ids})
+    encoder = _shared(docs.sparkSession, model_file)
     kept = docs.drop(ids, decoded)
     at = kept.columns.index(text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        pieces = own["encoder"] = own.get("encoder") or Pieces(own["scores"], own["byte_ids"])
         for batch in batches:
-            numbers, texts = [], []
-            for value in batch.column(at):
-                found = pieces.look_up(pieces.words(value.as_py() or ""))
-                numbers.append(b"".join([x for x, _ in found]))
-                texts.append("".join([x for _, x in found]).removeprefix(" "))
-            offsets = np.cumsum([0, *(len(x) // 4 for x in numbers)]).astype(np.int32)
-            flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(numbers))])
-            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), flat),
-                                   pa.array(texts, pa.string())],
-                                  [*batch.schema.names, ids, decoded])
+            start = 0
+            for part in parts_of(batch.column(at)):
+                found = list(encoder().encode_all(part))
+                rows = batch.slice(start, len(part))
+                start += len(part)
+                yield pa.record_batch([*rows.columns, id_lists([x for x, _ in found]), pa.array([x for _, x in found], pa.string())],
+                                      [*rows.schema.names, ids, decoded])
 
     return kept.mapInArrow(encode, schema_with(kept, **{ids: T.ArrayType(T.IntegerType()), decoded: T.StringType()}))
 
 
-def token_digests(docs: DataFrame, model_file: str) -> DataFrame:
+def _shared(spark: SparkSession, model_file: str) -> Callable[[], Pieces]:
+    """Gives tasks the encoder of a model that is read here."""
+    model = Pieces.load(model_file)
+    # a Python worker keeps a broadcast value, and in it the encoder, from task to task
+    shared = spark.sparkContext.broadcast({"scores": model.scores, "byte_ids": model.byte_ids})
+
+    def encoder() -> Pieces:
+        own = shared.value
+        own["encoder"] = own.get("encoder") or Pieces(own["scores"], own["byte_ids"])
+        return own["encoder"]
+
+    return encoder
+
+
+def token_digests(docs: DataFrame, model_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Number of tokens of every document, and the SHA-256 of its ids (decimal,
     joined by commas) and of the text they decode to."""
-    encoded = encode_texts(docs.select("doc_id", "text"), model_file)
-    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    encoder = _shared(docs.sparkSession, model_file)
+    rows = docs.select(key, text)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decimal = {i: str(i) for i in [*encoder().spelled, *encoder().byte_ids]}
+        for batch in batches:
+            found = [(len(packed) // 4, sha256(",".join([decimal[i] for i in np.frombuffer(packed, np.int32).tolist()]).encode()).hexdigest(),
+                      sha256(plain.encode()).hexdigest())
+                     for part in parts_of(batch.column(1)) for packed, plain in encoder().encode_all(part)]
+            counts, ids, decoded = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
+                                   pa.array(decoded, pa.string())], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return rows.mapInArrow(digest, schema_with(rows.select(key), n_tokens=T.LongType(), ids_sha256=T.StringType(),
+                                               decoded_sha256=T.StringType()))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

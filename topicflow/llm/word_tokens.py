@@ -27,13 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from topicflow.llm.columns import schema_with, table
+from topicflow.llm.columns import id_lists, parts_of, schema_with, table
+from topicflow.llm.merges import Merges
 
 WORD_END = "</w>"
 _BLOCK = 256
 _WINDOW = 4
-_TEXT_AT_ONCE = 1_000_000
-_NEVER = np.iinfo(np.int64).max
 
 
 def _word_pattern(last: int) -> re.Pattern:
@@ -70,9 +69,8 @@ class WordTokens:
         signs = _byte_signs()
         self.inner = np.array([vocab[c] for c in signs])
         self.last = np.array([vocab[c + WORD_END] for c in signs])
-        pairs = np.array([(vocab[a] << 32 | vocab[b], vocab[a + b]) for a, b in merges]).reshape(-1, 2)
-        self.rank = np.argsort(pairs[:, 0])
-        self.pairs, self.made = pairs[self.rank, 0], pairs[:, 1]
+        left, right, made = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]).reshape(-1, 3).T
+        self.merges_of_ids = Merges(left, right, np.arange(len(merges)), made)
         self.parts = {vocab[a + b]: (vocab[a], vocab[b]) for a, b in merges}
         # sets of characters below U+10000 are much faster to search for
         self.word, self.any_word = _word_pattern(0xFFFF), _word_pattern(sys.maxunicode)
@@ -110,55 +108,9 @@ class WordTokens:
         text = text.replace("Σ", "σ").lower()
         return (self.any_word if self.above.search(text) else self.word).findall(text)
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Place of each pair among the merges, ``_NEVER`` for other pairs."""
-        pair = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.rank[at], _NEVER)
-
-    def merge(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merges many sequences side by side.
-
-        Sequence i is ``ids[first[i]:first[i + 1]]``, none is empty. Returns both
-        arrays after merging.
-        """
-        sequences = len(first) - 1
-        of = np.repeat(np.arange(sequences), np.diff(first))
-        done_ids, done_of = [ids[:0]], [of[:0]]
-        ranks = np.append(self._ranks(ids[:-1], ids[1:]), _NEVER)
-        ranks[first[1:] - 1] = _NEVER
-        while len(ids):
-            begins = np.flatnonzero(np.diff(of, prepend=-1))
-            best = np.minimum.reduceat(ranks, begins)
-            best = np.repeat(best, np.diff(np.append(begins, len(ids))))
-            active = best < _NEVER
-            done_ids.append(ids[~active])
-            done_of.append(of[~active])
-            ids, of, ranks, best = ids[active], of[active], ranks[active], best[active]
-            if not len(ids):
-                break
-            # in a run of one repeated token, every other pair merges
-            chosen = ranks == best
-            at = np.flatnonzero(chosen)
-            starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-            at = at[(np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))) % 2 == 0]
-            ids[at] = self.made[ranks[at]]
-            keep = np.ones(len(ids), bool)
-            keep[at + 1] = False
-            at -= np.arange(len(at))
-            ids, of = ids[keep], of[keep]
-            ranks = ranks[keep]
-            for changed in (at, at[at > 0] - 1):
-                after = np.minimum(changed + 1, len(ids) - 1)
-                inside = (of[after] == of[changed]) & (after > changed)
-                ranks[changed] = np.where(inside, self._ranks(ids[changed], ids[after]), _NEVER)
-        ids, of = np.concatenate(done_ids), np.concatenate(done_of)
-        order = np.argsort(of, kind="stable")
-        return ids[order], np.searchsorted(of[order], np.arange(sequences + 1))
-
     def _merge_each(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
         first = np.cumsum([0, *map(len, sequences)])
-        ids, first = self.merge(np.concatenate(sequences), first)
+        ids, first = self.merges_of_ids.merge(np.concatenate(sequences), first)
         return np.split(ids, first[1:-1])
 
     def _unmerged(self, ids: np.ndarray) -> np.ndarray:
@@ -173,7 +125,7 @@ class WordTokens:
         return np.array(found, np.int64)
 
     def merge_long(self, ids: np.ndarray) -> np.ndarray:
-        """``merge`` for one long sequence: blocks side by side, joined in a tree."""
+        """Merges one long sequence: blocks side by side, joined in a tree."""
         parts = self._merge_each([ids[i:i + _BLOCK] for i in range(0, len(ids), _BLOCK)])
         while len(parts) > 1:
             rest = parts[len(parts) & ~1:]
@@ -210,7 +162,7 @@ class WordTokens:
             for i in long:
                 sequences[i] = self.merge_long(sequences[i])
             ids, first = np.concatenate(sequences), np.cumsum([0, *map(len, sequences)])
-        return self.merge(ids, first)
+        return self.merges_of_ids.merge(ids, first)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, special strings in it included, no others added."""
@@ -233,18 +185,6 @@ class WordTokens:
             yield b"".join([packed[w] for w in words]), " ".join([plain[w] for w in words])
 
 
-def _in_parts(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive whole texts, about a million characters at a time."""
-    part, size = [], 0
-    for value in texts:
-        part.append(value.as_py() or "")
-        size += len(part[-1])
-        if size >= _TEXT_AT_ONCE:
-            yield part
-            part, size = [], 0
-    yield part
-
-
 def _shared(spark: SparkSession, tokenizer_file: str) -> Callable[[], WordTokens]:
     """Gives tasks the encoder of a file that is read here."""
     tokens = WordTokens.load(tokenizer_file)
@@ -274,14 +214,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for part in _in_parts(batch.column(at)):
+            for part in parts_of(batch.column(at)):
                 found = list(encoder().encode_all(part))
-                offsets = np.cumsum([0, *(len(x) // 4 for x, _ in found)]).astype(np.int32)
-                flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]),
-                                             [None, pa.py_buffer(b"".join([x for x, _ in found]))])
                 rows = batch.slice(start, len(part))
                 start += len(part)
-                yield pa.record_batch([*rows.columns, pa.ListArray.from_arrays(pa.array(offsets), flat),
+                yield pa.record_batch([*rows.columns, id_lists([x for x, _ in found]),
                                        pa.array([x for _, x in found], pa.string())], [*rows.schema.names, ids, decoded])
 
     return kept.mapInArrow(encode, schema_with(kept, **{ids: T.ArrayType(T.IntegerType()), decoded: T.StringType()}))
@@ -296,7 +233,7 @@ def token_digests(docs: DataFrame, tokenizer_file: str, text: str = "text", key:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(packed) // 4, sha256(packed).hexdigest(), sha256(plain.encode()).hexdigest())
-                     for part in _in_parts(batch.column(1)) for packed, plain in encoder().encode_all(part)]
+                     for part in parts_of(batch.column(1)) for packed, plain in encoder().encode_all(part)]
             counts, ids, decoded = zip(*found, strict=True) if found else ([], [], [])
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                                    pa.array(decoded, pa.string())], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
