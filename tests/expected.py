@@ -3,6 +3,7 @@ their definitions on small inputs, to cross-check the Spark plans."""
 from __future__ import annotations
 
 import collections
+import datetime
 import json
 import re
 
@@ -44,6 +45,40 @@ def tokens(s: str):
     return parts
 
 
+def valid_utf8(b: bytes) -> bool:
+    try:
+        b.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def naive(time):
+    return time.replace(tzinfo=None)
+
+
+def strict_object(text: str, fields: dict):
+    """The line as an object if it is strict JSON with all fields; None otherwise."""
+    def once(pairs):
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError("repeated name")
+        return dict(pairs)
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        obj = json.loads(text.strip(), object_pairs_hook=once, parse_constant=refuse)
+    except ValueError:
+        return None
+    bits = {"int": 31, "long": 63}
+    if isinstance(obj, dict) and all(
+            isinstance(obj.get(f), str) if t == "string" else type(obj.get(f)) is int and -(1 << bits[t]) <= obj[f] < 1 << bits[t]
+            for f, t in fields.items()):
+        return obj
+    return None
+
+
 class Model:
     def __init__(self, root: str):
         self.root = root
@@ -105,6 +140,94 @@ class Model:
                 t[u["key_text"]] += u["f"]["favorite_number"]
         return [(k, wrap(v)) for k, v in t.items()]
 
+    def console_objects(self, topic, fields):
+        """Valid console lines of a topic as objects."""
+        return [obj for r in self.console if r["target_topic"] == topic and (obj := strict_object(r["line"], fields)) is not None]
+
+    def console_to_user_sums(self):
+        old, new, total = collections.Counter(), collections.Counter(), collections.Counter()
+        for u in self.users():
+            if u["status"] == "ok":
+                old[u["f"]["name"]] += 1
+                total[u["f"]["name"]] += u["f"]["favorite_number"]
+        for obj in self.console_objects("avro-users", {"name": "string", "favorite_number": "int", "favorite_color": "string"}):
+            new[obj["name"]] += 1
+            total[obj["name"]] += obj["favorite_number"]
+        return [(name, old[name], new[name], wrap(total[name])) for name in old | new]
+
+    def resume_user_sums(self, stop=datetime.datetime(2026, 3, 17)):
+        position = {}
+        for r in self.records["user_topic"]:
+            if naive(r["timestamp"]) >= stop:
+                position[r["partition"]] = min(position.get(r["partition"], r["offset"]), r["offset"])
+        first, second, total = {}, collections.Counter(), collections.Counter()
+        for u in self.users():
+            if u["status"] == "ok":
+                name, number = u["f"]["name"], u["f"]["favorite_number"]
+                total[name] += number
+                if u["offset"] < position.get(u["partition"], 1 << 62):
+                    first[name] = first.get(name, 0) + number
+                else:
+                    second[name] += 1
+        return [(n, wrap(first[n]) if n in first else None, second[n], wrap(t)) for n, t in total.items()]
+
+    def dead_letter_replay(self):
+        out = []
+        for topic, table, sid, fields in (
+                ("avro-users", "user_topic", 1, {"name": "string", "favorite_number": "int", "favorite_color": "string"}),
+                ("avro-movies", "movie_topic", 3, {"movie_id": "long", "title": "string", "release_year": "int"})):
+            for r in self.records[table]:
+                try:
+                    text = (r["value"] or b"").decode()
+                except UnicodeDecodeError:
+                    continue
+                obj = strict_object(text, fields)
+                if obj is not None:
+                    body = b"".join(avro_string(obj[f]) if t == "string" else zz_varint(obj[f]) for f, t in fields.items())
+                    out.append((topic, r["partition"], r["offset"], r["key"], b"\0" + be32(sid) + body, r["timestamp"]))
+        return out
+
+    def movie_feed_comparison(self):
+        current = {}
+        for feed, movies in ((0, self.movies()), (1, self.proto_movies())):
+            for m in movies:
+                key = long_key(m["key"])
+                if key is not None and m["status"] in ("ok", "tombstone"):
+                    f = m["f"]
+                    current.setdefault(key, [None, None])[feed] = f and (f["movie_id"], f["title"], f["release_year"])
+        return [(key, "only_avro" if p is None else "only_proto" if a is None else "same" if a == p else "different", a, p)
+                for key, (a, p) in current.items() if a or p]
+
+    def favorite_history(self):
+        out, now = [], {}
+        for r in self.records["update_topic"]:
+            key, value = utf8(r["key"]), utf8(r["value"])
+            if key is None:
+                continue
+            period = now.get(key)
+            if period and period[3] == value:
+                period[6] += 1
+                continue
+            if period:
+                period[5] = r["timestamp"]
+            now[key] = None if value is None else [r["partition"], r["offset"], key, value, r["timestamp"], None, 1]
+            if value is not None:
+                out.append(now[key])
+        return [tuple(p) for p in out]
+
+    def topic_health_over_time(self):
+        n, bad = collections.Counter(), collections.Counter()
+        decoded = {"user_topic": self.users(), "movie_topic": self.movies(), "proto_movie_topic": self.proto_movies()}
+        for topic, table in TABLES.items():
+            for r in decoded.get(table, self.records[table]):
+                hour = topic, r["timestamp"].replace(minute=0, second=0, microsecond=0)
+                n[hour] += 1
+                if "status" in r:
+                    bad[hour] += r["status"] not in ("ok", "tombstone")
+                else:
+                    bad[hour] += not valid_utf8(r["value"] or b"")
+        return [(*hour, count, bad[hour]) for hour, count in n.items()]
+
     def user_sum_changelog(self):
         t = collections.defaultdict(int)
         out = []

@@ -5,7 +5,7 @@ import pytest
 from conftest import data_dir
 from expected import STREAM_EQUIVALENT, Model
 from normalize import diff
-from topicflow.plans import console, movies, text, topics, updates, users
+from topicflow.plans import console, continued, movies, text, topics, updates, users
 from topicflow.streaming import jobs as stream_jobs
 
 QUERIES = {
@@ -40,6 +40,9 @@ QUERIES = {
     "late_record_report": topics.late_record_report, "repeated_updates": topics.repeated_updates,
     "json_ingest": console.json_ingest, "keyed_publish": console.keyed_publish,
     "json_movies_to_proto": console.json_movies_to_proto,
+    "console_to_user_sums": continued.console_to_user_sums, "resume_user_sums": continued.resume_user_sums,
+    "dead_letter_replay": continued.dead_letter_replay, "topic_health_over_time": topics.topic_health_over_time,
+    "favorite_history": updates.favorite_history, "movie_feed_comparison": movies.movie_feed_comparison,
     "movie_catalog_upsert": stream_jobs.movie_catalog_upsert,
     "stream_and_table_stream": stream_jobs.stream_and_table_stream,
 }

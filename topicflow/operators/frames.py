@@ -50,18 +50,20 @@ def header_status(value: Column, schema_id: Column, registered, own, index_byte:
 
 
 def decode_avro(df: DataFrame, registry: SchemaRegistry, subject: str, reader_fields,
-                value: str = "value", own_ids=None, on_error: str = "quarantine") -> DataFrame:
+                value: str = "value", own_ids=None, on_error: str = "quarantine", defaults: dict | None = None) -> DataFrame:
     """Add ``schema_id``, ``status`` and the reader fields (null unless ok).
 
     Writer schemas are the registry's schemas of ``subject`` (or
     ``own_ids``); their fields are matched to ``reader_fields`` by name, so
     a newer writer version with extra fields decodes to the same columns.
-    Records of a version that lacks a reader field are ``wrong_schema``.
+    A reader field that a writer version lacks takes its value in ``defaults``;
+    without one, records of that version are ``wrong_schema``.
     ``on_error="quarantine"`` keeps undecodable records with their status
     (see :func:`quarantine`); ``"fail"`` fails the job on the first one.
     """
     own = list(own_ids) if own_ids is not None else registry.ids_for(subject)
-    needed = {n for n, _ in reader_fields}
+    defaults = defaults or {}
+    needed = {n for n, _ in reader_fields if n not in defaults}
     writers = {int(k): [tuple(f) for f in fs] for k, fs in registry.avro_writers(own).items()
                if needed <= {n for n, _ in fs}}
     own = list(writers)
@@ -79,7 +81,11 @@ def decode_avro(df: DataFrame, registry: SchemaRegistry, subject: str, reader_fi
     ok = F.col("status") == OK
     for name, typ in reader_fields:
         f = F.col(f"_body.{name}")
-        out = out.withColumn(name, F.when(ok, utf8_text(f) if typ == "string" else f))
+        f = utf8_text(f) if typ == "string" else f
+        lacking = [i for i, fields in writers.items() if name not in {n for n, _ in fields}]
+        if lacking:
+            f = F.when(F.col("schema_id").isin(lacking), F.lit(defaults[name])).otherwise(f)
+        out = out.withColumn(name, F.when(ok, f))
     return _on_error(out.drop("_body"), on_error)
 
 

@@ -17,7 +17,7 @@ from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.ordered import previous_values, running_total
 from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from ..schemas import MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
-from .folder import MOVIE_TABLE, TopicFolder, record_key_ok
+from .folder import MOVIE_TABLE, PROTO_MOVIE_TABLE, TopicFolder, record_key_ok
 
 MOVIE_COLS = ["movie_id", "title", "release_year"]
 
@@ -187,6 +187,30 @@ def retraction_changelog(spark: SparkSession, root) -> DataFrame:
     return signed_count_changelog(keyed, "movie_key", "release_year")
 
 
+def movie_feed_comparison(spark: SparkSession, root) -> DataFrame:
+    """Current movies of the Avro and the Protobuf topic side by side by key:
+    ``only_avro``, ``only_proto``, ``same`` or ``different``.
+
+    One aggregation over both topics; copies of a record can't change a latest
+    value, so nothing else is shuffled.
+    """
+    f = _folder(spark, root)
+    raw = {table: f.topic(table).select("partition", "offset", "key", "value") for table in (MOVIE_TABLE, PROTO_MOVIE_TABLE)}
+    both = (f.movies(raw[MOVIE_TABLE]).withColumn("avro", F.lit(True))
+            .unionByName(f.proto_movies(raw[PROTO_MOVIE_TABLE]).withColumn("avro", F.lit(False)))
+            .where((F.octet_length("key") == 8) & F.col("status").isin(OK, TOMBSTONE)))
+    # in a struct, as the latest record may be a delete
+    movie = F.struct(F.when(F.col("status") == OK, F.struct(*MOVIE_COLS)).alias("movie"))
+    latest = both.groupBy(be_int64("key").alias("movie_key")).agg(*(
+        F.max_by(movie, F.when(F.col("avro") == avro, F.struct(*LOG_ORDER))).alias(name)
+        for name, avro in (("avro", True), ("proto", False))))
+    avro, proto = F.col("avro.movie"), F.col("proto.movie")
+    status = (F.when(proto.isNull(), "only_avro").when(avro.isNull(), "only_proto")
+              .when(avro == proto, "same").otherwise("different"))
+    return latest.where(avro.isNotNull() | proto.isNotNull()).select(
+        "movie_key", status.alias("status"), avro.alias("avro_movie"), proto.alias("proto_movie"))
+
+
 def signed_count_changelog(keyed: DataFrame, key_col: str, group_col: str) -> DataFrame:
     """Count changelog of a regrouped table from its update records
     (``partition, offset, key, group``; null group = delete)."""

@@ -1,6 +1,8 @@
 """Topic-level jobs: raw scans and copies, positions, and input health."""
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,39 @@ def dead_letter_records(spark: SparkSession, root) -> DataFrame:
                       F.col("status").alias("reason"))
 
 
+def health_rows(f: TopicFolder, topic_of) -> DataFrame:
+    """Every topic's rows with the hour of their timestamp and whether their
+    value is undecodable: (topic, partition, offset, hour, undecodable).
+
+    ``topic_of`` gives the raw rows of a table, repeats included: only these few
+    columns go on to where repeats are removed.
+    """
+    columns = ("topic", "partition", "offset", "value", "timestamp")
+    decoders = {USER_TABLE: f.users, MOVIE_TABLE: f.movies, PROTO_MOVIE_TABLE: f.proto_movies}
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600).alias("hour")
+    parts = []
+    for table in TOPIC_TABLES:
+        raw = topic_of(table).select(*columns)
+        if table in decoders:
+            raw, bad = decoders[table](raw), F.col("status").isin(*BAD_STATUSES)
+        else:
+            bad = F.coalesce(~F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
+        parts.append(raw.select("topic", "partition", "offset", hour, bad.alias("undecodable")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def count_health(records: DataFrame) -> DataFrame:
+    """Records and undecodable records per topic and hour."""
+    return records.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("n"), F.count_if("undecodable").alias("undecodable"))
+
+
+def topic_health_over_time(spark: SparkSession, root) -> DataFrame:
+    """Records and undecodable records per topic and hour of producer time, late
+    records included."""
+    f = _folder(spark, root)
+    return count_health(distinct_records(health_rows(f, f.topic), TOPIC_RECORD_ID))
+
+
 def schema_usage(spark: SparkSession, root) -> DataFrame:
     """Records per topic and writer schema id, with the registry subject."""
     f = _folder(spark, root)
@@ -149,7 +184,7 @@ def repeated_updates(spark: SparkSession, root) -> DataFrame:
 
 
 __all__ = ["topic_scan", "end_offsets", "stream_copy", "passthrough", "topic_sink",
-           "frame_validation_report", "dead_letter_records", "schema_usage",
+           "frame_validation_report", "dead_letter_records", "schema_usage", "topic_health_over_time",
            "late_record_report", "repeated_updates"]
 
 

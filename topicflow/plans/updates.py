@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.binary import int64_bytes, utf8_bytes, utf8_text
-from ..operators.ordered import previous_values
+from ..operators.ordered import previous_values, running_total
 from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from .folder import UPDATE_TABLE, TopicFolder
 from .movies import signed_count_changelog
@@ -84,6 +84,32 @@ def favorite_table_changelog(spark: SparkSession, root) -> DataFrame:
                        F.col("_prev.value").alias("old_value"))
 
 
+def favorite_history(spark: SparkSession, root) -> DataFrame:
+    """Which value every key held from when until when, one row per period.
+
+    A period begins with a record that gives the key another value than it had,
+    and ends with the next one that changes or deletes it; ``n`` counts its
+    records. Periods are numbered by a running count of changes and put together
+    by an aggregate, so the records of one key are spread over tasks.
+    """
+    raw = _folder(spark, root).records(UPDATE_TABLE, ["key", "value", "timestamp"])
+    keyed = raw.where(F.col("key").isNotNull()).select(
+        "partition", "offset", "timestamp", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+    prev = previous_values(keyed, ["key"], LOG_ORDER, ["value"], "_prev")
+    changed = F.col("_prev").isNull() | ~F.col("_prev.value").eqNullSafe(F.col("value"))
+    rows = running_total(prev.select("*", changed.alias("changed")), ["key"], LOG_ORDER, F.col("changed").cast("int"), "period")
+    # each change also tells the period before when it ended
+    record = F.struct("offset", "partition", "timestamp", "value")
+    own = F.struct("period", record.alias("first"), F.lit(1).alias("n"), F.lit(None).cast("timestamp").alias("until"))
+    ended = F.struct((F.col("period") - 1).alias("period"), F.when(F.lit(False), record).alias("first"), F.lit(0).alias("n"),
+                     F.col("timestamp").alias("until"))
+    parts = rows.select("key", F.explode(F.when(F.col("changed"), F.array(own, ended)).otherwise(F.array(own))).alias("part"))
+    periods = parts.groupBy("key", "part.period").agg(
+        F.min("part.first").alias("first"), F.max("part.until").alias("until"), F.sum("part.n").alias("n"))
+    return periods.where(F.col("first.value").isNotNull()).select(
+        "first.partition", "first.offset", "key", "first.value", F.col("first.timestamp").alias("since"), "until", "n")
+
+
 def favorite_count_changelog(spark: SparkSession, root) -> DataFrame:
     """Every rise and fall of the per-value key counts."""
     keyed = _keyed(spark, root)

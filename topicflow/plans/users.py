@@ -15,10 +15,11 @@ from ..functions.binary import int32_bytes, utf8_bytes
 from ..functions.ints import wrap_int32
 from ..functions.records import compact_json, render_line, with_avro_frame
 from ..functions.text import null_safe_not_equal
-from ..operators.frames import OK, TOMBSTONE, quarantine
+from ..operators.frames import OK, TOMBSTONE, decode_avro, quarantine
 from ..operators.ordered import running_total
 from ..operators.tables import LOG_ORDER, current_group_counts, latest_per_key
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, USER_FIELDS, USER_SUBJECT
+from ..sources.registry import SchemaRegistry
 from .folder import USER_TABLE, TopicFolder
 
 USER_COLS = ["name", "favorite_number", "favorite_color"]
@@ -80,6 +81,23 @@ def avro_encode(spark: SparkSession, root) -> DataFrame:
     return out.select("partition", "offset", "value")
 
 
+def upgraded_users(f: TopicFolder, registry: SchemaRegistry, schema_id: int | None = None) -> dict:
+    """The user topic under one schema, by default the subject's latest version.
+
+    ``topic`` has every User re-framed, fields that older versions lack at their
+    defaults, and tombstones; ``quarantine`` the records that can't be read
+    under that schema, with a reason. Positions, keys and times stay.
+    """
+    schema_id = registry.latest_id(USER_SUBJECT) if schema_id is None else schema_id
+    fields = registry.avro_writers([schema_id])[schema_id]
+    raw = f.records(USER_TABLE, ["topic", "key", "value", "timestamp"])
+    decoded = decode_avro(raw, registry, USER_SUBJECT, fields, defaults=registry.avro_defaults(schema_id))
+    kept = with_avro_frame(decoded.where(F.col("status").isin(OK, TOMBSTONE)), "framed", schema_id, fields,
+                           when=F.col("status") == OK)
+    return {"topic": kept.select("partition", "offset", "key", F.col("framed").alias("value"), "timestamp"),
+            "quarantine": quarantine(decoded)}
+
+
 def topic_export(spark: SparkSession, root) -> DataFrame:
     """Console-consumer style dump: ``key<TAB>json`` per User or tombstone."""
     u = _users(spark, root, statuses=(OK, TOMBSTONE))

@@ -71,8 +71,15 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     The files are deleted when the application ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/staged/{label}-{uuid.uuid4().hex}"
+    path = new_folder(spark, label)
     df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused folder under the checkpoint folder, deleted when the application ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/staged/{label}-{uuid.uuid4().hex}"
     fs, p = _fs(spark, path)
+    fs.mkdirs(p)
     fs.deleteOnExit(p)
-    return spark.read.parquet(path)
+    return f"{path}/data"

@@ -139,6 +139,11 @@ class SchemaRegistry:
                 out[i] = list(e.fields)
         return out
 
+    def avro_defaults(self, schema_id: int) -> dict:
+        """Default values of a schema's fields, for those that have one."""
+        fields = json.loads(self.entries[schema_id].schema)["fields"]
+        return {f["name"]: f["default"] for f in fields if "default" in f}
+
     def to_dataframe(self, spark: SparkSession) -> DataFrame:
         rows = [(e.schema_id, e.subject, e.version, e.schema_type, e.schema)
                 for e in self.entries.values()]

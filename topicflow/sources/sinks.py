@@ -1,8 +1,9 @@
 """Writing job outputs: topics, text exports, quarantine and audit tables.
 
 Batch outputs are written with overwrite semantics into a folder named for
-the output (and, for appends to a topic, for the batch), so re-running a
-job or retrying a batch replaces its own files instead of adding copies.
+the output, so re-running a job replaces its own files instead of adding
+copies. Records appended to a topic get positions there (see ``TopicLog``),
+and a batch that is sent again adds nothing.
 A Kafka topic can be the target with ``fmt="kafka"`` (at-least-once, as
 Kafka producers are).
 """
@@ -13,6 +14,8 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .log import TopicLog
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Replace the table at ``path`` with ``df``."""
@@ -22,17 +25,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 def append_to_topic(df: DataFrame, path: str, batch_id: str, fmt: str = "parquet",
                     options: dict | None = None) -> str:
-    """Append records (``key``, ``value`` and optional ``partition``) to a
-    topic. Files go to ``path/batch=<batch_id>`` and replace that batch's
-    earlier attempt, so a retried write adds no second copy. With
-    ``fmt="kafka"`` the records are produced to the topic in ``options``."""
+    """Append records (``key``, ``value``, optional ``partition`` and
+    ``timestamp``) to the topic log at ``path`` as the batch ``batch_id``;
+    a batch that is there already adds nothing. With ``fmt="kafka"`` the
+    records are produced to the topic in ``options``."""
     if fmt == "kafka":
         cols = [c for c in ("key", "value", "partition", "headers") if c in df.columns]
         df.select(*cols).write.format("kafka").options(**(options or {})).save()
         return options.get("topic", "") if options else ""
-    target = f"{path.rstrip('/')}/batch={batch_id}"
-    df.write.mode("overwrite").format(fmt).save(target)
-    return target
+    name = path.rstrip("/").rpartition("/")[2].removeprefix("topic=")
+    order = [c for c in ("offset", "file_name", "line_number") if c in df.columns]
+    TopicLog(df.sparkSession, path, name).append(df.withColumn("batch", F.lit(batch_id)), ["batch"], order)
+    return path
 
 
 def write_text(df: DataFrame, path: str, column: str = "line") -> str:
