@@ -33,12 +33,6 @@ def latest_per_key(df: DataFrame, key_cols, value_cols, order_cols=LOG_ORDER,
     return df.groupBy(*key_cols).agg(latest).select(*key_cols, "_latest.*")
 
 
-def to_table(df: DataFrame, key_cols, value_cols, order_cols=LOG_ORDER, is_delete=None) -> DataFrame:
-    """The table's current rows: latest value per key, deleted keys left out."""
-    latest = latest_per_key(df, key_cols, value_cols, order_cols, "_deleted", is_delete)
-    return latest.where(~F.col("_deleted")).drop("_deleted")
-
-
 def current_group_counts(updates: DataFrame, key_col: str, group_col: str,
                          order_cols=LOG_ORDER, is_delete=None, out_col: str = "n") -> DataFrame:
     """Per group: how many keys' latest update holds it, with every group

@@ -37,7 +37,8 @@ def append_console_users(f: TopicFolder, lines: DataFrame, store: str) -> tuple[
 
     Returns both topics. A file that is sent again adds nothing to either.
     """
-    checked = ingest_lines(lines.where(F.col("target_topic") == USERS_TOPIC), f.registry)
+    # written once: a filter on a column that is still to be computed would compute it twice
+    checked = stage(ingest_lines(lines.where(F.col("target_topic") == USERS_TOPIC), f.registry), "console-users")
     topic = TopicLog(f.spark, f"{store}/{USERS_TOPIC}", USERS_TOPIC, f.topic(USER_TABLE))
     rejects = TopicLog(f.spark, f"{store}/rejected-lines", "rejected-lines")
     order = ["file_name", "line_number"]

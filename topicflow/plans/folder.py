@@ -89,13 +89,6 @@ class TopicFolder:
         return decode_proto(raw, self.registry, PROTO_MOVIE_SUBJECT, PROTO_MOVIE_FIELDS)
 
 
-def text_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Decode the named byte columns to text in place."""
-    for c in cols:
-        df = df.withColumn(c, utf8_text(c))
-    return df
-
-
 def record_key_ok(key_col: str = "key") -> F.Column:
     """An 8-byte key (big-endian long) or a null key."""
     k = F.col(key_col)

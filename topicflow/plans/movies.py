@@ -165,13 +165,6 @@ def table_scan(spark: SparkSession, root) -> DataFrame:
     return latest.where(~F.col("deleted")).select("movie_key", "value")
 
 
-def movie_catalog(spark: SparkSession, root) -> DataFrame:
-    """Current movie per key after applying all changes (upsert / delete)."""
-    latest = latest_per_key(_keyed_movies(spark, root, distinct=False), ["movie_key"], MOVIE_COLS,
-                            LOG_ORDER, is_delete=F.col("status") == TOMBSTONE)
-    return latest.where(~F.col("deleted")).select("movie_key", *MOVIE_COLS)
-
-
 def table_count_by(spark: SparkSession, root) -> DataFrame:
     """Keys whose current movie has each release year; emptied years at 0."""
     keyed = _keyed_movies(spark, root, distinct=False)

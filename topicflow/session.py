@@ -17,14 +17,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    When neither is set, a folder in the session's warehouse is used and
-    recorded in the session, so that state outlives the process.
+    When neither is set, a local session uses a folder in its warehouse and
+    records it, so that state outlives the process; on a cluster the setting is
+    required, as all executors must share the folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_topicflow"
     spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
