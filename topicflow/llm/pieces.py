@@ -33,6 +33,8 @@ _PAIR_BITS = 19
 _BLOCK = 500
 _WINDOW = 4
 _SHORTEST = 1 << 11
+# more text at once has fewer distinct words to search, and takes more memory
+_DIGESTED_AT_ONCE = 2_500_000
 
 
 class Pieces:
@@ -324,7 +326,7 @@ def token_digests(docs: DataFrame, model_file: str, text: str = "text", key: str
         for batch in batches:
             found = [(len(packed) // 4, sha256(",".join([decimal[i] for i in np.frombuffer(packed, np.int32).tolist()]).encode()).hexdigest(),
                       sha256(plain.encode()).hexdigest())
-                     for part in parts_of(batch.column(1)) for packed, plain in encoder().encode_all(part)]
+                     for part in parts_of(batch.column(1), _DIGESTED_AT_ONCE) for packed, plain in encoder().encode_all(part)]
             counts, ids, decoded = zip(*found, strict=True) if found else ([], [], [])
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                                    pa.array(decoded, pa.string())], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
