@@ -79,6 +79,42 @@ def test_base_scores_and_held_out_gain(documents):
     assert lm_score.score_texts(documents(texts).limit(0)).count() == 0
 
 
+def test_scores_match_a_model_of_single_tokens(documents):
+    texts = TEXTS + [" ".join(RNG.choice(WORDS[:12]) for _ in range(60)) for _ in range(60)] + ["never seen words stand here"]
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in texts]
+    trains = [zlib.crc32(str(i).encode()) % 10 != 0 for i in range(len(texts))]
+    words = Counter(w for t, own in zip(tokens, trains, strict=True) if own for w in t)
+    pairs = Counter(p for t, own in zip(tokens, trains, strict=True) if own for p in zip([None, *t], t, strict=False))
+    size = sum(words.values()) + 0.1 * (len(words) + 1)
+    bucket = [min(15, max(n, 1).bit_length() - 1) for n in range(max(words.values()) + 1)]
+    left_out = [(bucket[words[h] - 1], (n - 1) / (words[h] - 1), (words[w] - 0.9) / size, n) for (h, w), n in pairs.items() if words[h] > 1]
+    weights = [0.5] * 16
+    for _ in range(100):
+        of_pairs, of_all = [0.0] * 16, [0] * 16
+        for b, pair, word, n in left_out:
+            of_pairs[b] += n * weights[b] * pair / (weights[b] * pair + (1 - weights[b]) * word)
+            of_all[b] += n
+        weights = [min(max(x / max(n, 1), 1e-6), 1 - 1e-6) for x, n in zip(of_pairs, of_all, strict=True)]
+    got = rows_of(lm_score.score_texts(documents(texts)))
+    for i, t in enumerate(tokens):
+        score = 0.0
+        for h, w in zip([None, *t], t, strict=False):
+            weight = weights[bucket[words[h]]] if words[h] else 0.0
+            score += math.log10((weight * pairs[h, w] / words[h] if words[h] else 0.0) + (1 - weight) * (words[w] + 0.1) / size)
+        assert got[i]["score"] == pytest.approx(score, rel=1e-3)
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    text = [*"abcabdaab", None]
+    words, pairs = Counter(text), Counter(zip([None, *text], text, strict=False))
+    vocabulary = [*words, "unseen"]
+    size = len(text) + 0.1 * len(vocabulary)
+    for context in vocabulary:
+        counts = (np.array([x[w] for w in vocabulary]) for x in (words, Counter({w: pairs[context, w] for w in words})))
+        found = lm_score.probabilities(*counts, np.full(len(vocabulary), words[context]), np.full(16, 0.7), size)
+        assert found.sum() == pytest.approx(1)
+
+
 def test_near_copies(documents):
     got = rows_of(near_texts.near_groups(documents(TEXTS)))
     groups = {i: r["group_id"] for i, r in got.items()}

@@ -11,15 +11,18 @@ expectation-maximisation on held-out counts: every training token in turn is
 taken out of the counts that predict it.
 
 Counts cover all training texts. They stay distributed: chunks of documents
-ask for the counts of their own words and pairs (see ``tally``). What a chunk
-learns about a token fits two bytes (its context bucket, and the ratio of the
-two estimates in steps of 0.8 %, or "pair unseen"), so each document is kept
-as a small histogram, from which both the weights and all scores follow.
+ask for the counts of their own words and pairs (see ``tally``). Each document
+is kept once with the exact counts of its tokens, from which both the weights
+and all scores follow. Only the learning groups tokens, by context bucket and by
+the ratio of the two estimates in steps of 1.6 %.
 """
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +35,9 @@ _END = np.uint64(0x5851F42D4C957F2C)  # closes every text, and stands before its
 _EVEN = np.uint64(2**64 - 2)
 _BUCKETS, _LEVELS, _LOWEST = 16, 4096, -90.0
 _STEP = 96 / _LEVELS
-_FACTS = ("doc_id long, n_tokens long, n_known long, base_sum double, vocabulary long, codes binary, "
-          "counts binary, learn boolean")
-_FACTS_ARROW = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                          ("base_sum", pa.float64()), ("vocabulary", pa.int64()), ("codes", pa.binary()),
-                          ("counts", pa.binary()), ("learn", pa.bool_())])
+_AT_ONCE = 1_000_000  # tokens
+_COUNTED = pa.schema([("doc_id", pa.int64()), ("trains", pa.bool_()), ("n_tokens", pa.int64()), ("vocabulary", pa.int64()),
+                      ("words", pa.binary()), ("pairs", pa.binary())])
 
 
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,45 +56,66 @@ def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return distinct(np.concatenate((words, pairs)), np.concatenate((trains, trains)))
 
 
-def _codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Context bucket and estimate ratio of tokens with these counts."""
-    bucket = np.minimum(np.log2(np.maximum(context, 1)), _BUCKETS - 1).astype(np.int64)
-    with np.errstate(divide="ignore"):
-        ratio = np.log2(pair / np.maximum(context, 1) / (word + 0.1))
-    level = np.clip(np.rint((ratio - _LOWEST) / _STEP), 1, _LEVELS - 1)
-    return bucket * _LEVELS + np.where(pair > 0, level, 0).astype(np.int64)
+def _counted(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """Each document of a chunk with the training counts of its tokens, and of
+    the pairs that they form with the token before."""
+    if not len(table):
+        return _COUNTED.empty_table()
+    words, pairs, _, of = _tokens(table)
+    keys = np.unique(np.concatenate((words, pairs)))
+    counts = answer_of(answers)
+    cuts = np.searchsorted(of, np.arange(1, len(table)))
 
+    def counts_of(tokens: np.ndarray) -> pa.Array:
+        return pa.array([pack(x) for x in np.split(counts[np.searchsorted(keys, tokens)], cuts)], pa.binary())
 
-def _facts(table: pa.Table, answers: pa.Table) -> pa.Table:
-    """A row for each document of a chunk, and one (``learn``) with the codes
-    that its training tokens have when each is left out of the counts."""
-    if not len(table):
-        return _FACTS_ARROW.empty_table()
-    words, pairs, context, of = _tokens(table)
-    keys = np.unique(np.concatenate((words, pairs)), return_inverse=True)[0]
-    counts = answer_of(answers).astype(float)
-    word, pair = counts[np.searchsorted(keys, words)], counts[np.searchsorted(keys, pairs)]
-    before = counts[np.searchsorted(keys, context)]  # the opening mark counts as often as the closing one
-    n = len(table)
-
-    def histogram(codes: np.ndarray) -> tuple[bytes, bytes]:
-        found, times = np.unique(codes, return_counts=True)
-        return pack(found.astype(np.uint16)), pack(times.astype(np.uint32))
-
-    ends = np.flatnonzero(np.diff(np.append(of, n)))
-    codes = np.split(_codes(pair, before, word), ends[:-1] + 1)
-    rows = [histogram(x) for x in codes]
-    own = table["trains"].to_numpy()[of]
-    rows.append(histogram(_codes(pair[own] - 1, before[own] - 1, word[own] - 1)))
-    one = [None]
-    return pa.table({
-        "doc_id": pa.array(table["doc_id"].to_pylist() + one, pa.int64()),
-        "n_tokens": np.bincount(of, minlength=n).tolist() + one,
-        "n_known": np.bincount(of, word > 0, n).astype(int).tolist() + one,
-        "base_sum": np.bincount(of, np.log10(word + 0.1), n).tolist() + one,
-        "vocabulary": [sum(answers["distinct"].to_pylist())] * (n + 1),
-        "codes": [c for c, _ in rows], "counts": [c for _, c in rows], "learn": [False] * n + [True],
-    }, schema=_FACTS_ARROW)
+    return pa.table({"doc_id": table["doc_id"], "trains": table["trains"], "n_tokens": np.bincount(of, minlength=len(table)),
+                     "vocabulary": [sum(answers["distinct"].to_pylist())] * len(table),
+                     "words": counts_of(words), "pairs": counts_of(pairs)}, schema=_COUNTED)
+
+
+def _bucket(context: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(context, 1)), _BUCKETS - 1).astype(np.int64)
+
+
+def _contexts(words: np.ndarray) -> np.ndarray:
+    """Counts of the tokens before: the opening mark counts as often as the
+    closing one, which is a text's last token."""
+    return np.roll(words, 1)
+
+
+def probabilities(words: np.ndarray, pairs: np.ndarray, contexts: np.ndarray, weights: np.ndarray, size: float) -> np.ndarray:
+    """The model's probability of tokens with these counts.
+
+    ``size`` is the denominator of the word estimate. After a context that the
+    training texts lack there is no pair estimate, and the word estimate has all
+    the weight.
+    """
+    weight = np.where(contexts > 0, weights[_bucket(contexts)], 0.0)
+    return weight * pairs / np.maximum(contexts, 1) + (1 - weight) * (words + 0.1) / size
+
+
+def _held_out_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many tokens have each context bucket and estimate ratio when they are
+    left out of the counts themselves."""
+    totals, waiting, size = np.zeros(_BUCKETS * _LEVELS, np.int64), [], 0
+    for batch in batches:
+        for w, p in zip(batch["words"], batch["pairs"], strict=True):
+            words = unpack(w.as_py(), np.int64)
+            context, pairs = _contexts(words) - 1, unpack(p.as_py(), np.int64) - 1
+            known = context > 0
+            context, pairs, words = context[known], pairs[known], words[known] - 1
+            with np.errstate(divide="ignore"):
+                level = np.clip(np.rint((np.log2(pairs / context / (words + 0.1)) - _LOWEST) / _STEP), 1, _LEVELS - 1)
+            waiting.append(_bucket(context) * _LEVELS + np.where(pairs > 0, level, 0).astype(np.int64))
+            size += len(context)
+            if size >= _AT_ONCE:
+                totals += np.bincount(np.concatenate(waiting), minlength=len(totals))
+                waiting, size = [], 0
+    if waiting:
+        totals += np.bincount(np.concatenate(waiting), minlength=len(totals))
+    used = np.flatnonzero(totals)
+    yield pa.record_batch({"code": used, "n": totals[used]})
 
 
 def _ratios(size: float) -> np.ndarray:
@@ -127,42 +149,32 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds:
                        (fold_of(key, folds) != 0).alias("trains"))
     chunked, chunks = in_chunks(rows, "doc_id")
     answers = tally(chunked, chunks, _grams)
-    facts = stage(chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_facts, _FACTS), "lm-facts")
-
-    held_out = fold_of("doc_id", folds) == 0
-    total = facts.where(~F.col("learn") & ~held_out).agg(F.sum("n_tokens")).first()[0] or 0
-    vocabulary = (facts.agg(F.max("vocabulary")).first()[0]) or 0
-    size = total + 0.1 * (vocabulary + 1)
-
-    def codes_of(batches):
-        counts = np.zeros(_BUCKETS * _LEVELS)
-        for batch in batches:
-            for codes, times in zip(batch["codes"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                counts[unpack(codes, np.uint16)] += unpack(times, np.uint32)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"code": used, "n": counts[used]})
+    counted = stage(chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _counted, "doc_id long, trains boolean, n_tokens long, vocabulary long, words binary, pairs binary"), "lm-counts")
 
-    learned = (facts.where("learn").select("codes", "counts").mapInArrow(codes_of, "code long, n double")
+    total, vocabulary = counted.agg(F.sum(F.when(F.col("trains"), F.col("n_tokens"))), F.max("vocabulary")).first()
+    total = total or 0
+    size = total + 0.1 * ((vocabulary or 0) + 1)
+    learned = (counted.where("trains").select("words", "pairs").mapInArrow(_held_out_codes, "code long, n long")
                .groupBy("code").agg(F.sum("n").alias("n")).toPandas())  # 65,536 rows at most
     counts = np.zeros(_BUCKETS * _LEVELS)
     counts[learned["code"].to_numpy(int)] = learned["n"]
-    ratios = _ratios(size)
-    weights = np.repeat(learn_weights(counts, ratios), _LEVELS)
-    gains = np.log10(1 - weights + weights * ratios)
+    weights = learn_weights(counts, _ratios(size))
 
-    def gain_of(batches):
+    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gain = [float(gains[unpack(c, np.uint16)] @ unpack(t, np.uint32))
-                    for c, t in zip(batch["codes"].to_pylist(), batch["counts"].to_pylist(), strict=True)]
-            yield pa.record_batch([*(batch[x] for x in ("doc_id", "n_tokens", "n_known", "base_sum")), pa.array(gain, pa.float64())],
-                                  ["doc_id", "n_tokens", "n_known", "base_sum", "gain"])
-
-    scored = facts.where(~F.col("learn")).mapInArrow(
-        gain_of, "doc_id long, n_tokens long, n_known long, base_sum double, gain double")
-    base = F.col("base_sum") - F.col("n_tokens") * float(np.log10(size))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                         F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"),
-                         (base + F.col("gain")).alias("score"))
+            found = []
+            for w, p in zip(batch["words"], batch["pairs"], strict=True):
+                words, pairs = unpack(w.as_py(), np.int64), unpack(p.as_py(), np.int64)
+                found.append((np.count_nonzero(words), np.log10((words + 0.1) / size).sum(),
+                              np.log10(probabilities(words, pairs, _contexts(words), weights, size)).sum()))
+            known, base, score = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": pc.invert(batch["trains"]), "n_tokens": batch["n_tokens"],
+                                   "n_known": pa.array(known, pa.int64()), "train_tokens": pa.array([total] * len(batch), pa.int64()),
+                                   "base_score": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64())})
+
+    return counted.select("doc_id", "trains", "n_tokens", "words", "pairs").mapInArrow(
+        scores, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

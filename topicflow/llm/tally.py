@@ -89,9 +89,8 @@ def _add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 
 def _count(table: pa.Table) -> pa.Table:
     found, totals, places = _add_up(table)
-    counts = np.minimum(totals, 2**32 - 1).astype(np.uint32)
     return pa.table({"chunk": table["chunk"], "range": table["range"],
-                     "counts": pa.array([pack(counts[at]) for at in places], pa.binary()),
+                     "counts": pa.array([pack(totals[at]) for at in places], pa.binary()),
                      "distinct": pa.array([int((totals[found % 2 == 0] > 0).sum())] * len(places), pa.int64())})
 
 
@@ -144,7 +143,7 @@ def _in_order(answers: pa.Table, column: str) -> list[bytes]:
 
 def answer_of(answers: pa.Table) -> np.ndarray:
     """Counts of a chunk's distinct keys, in the keys' order."""
-    return np.concatenate([unpack(x, np.uint32) for x in _in_order(answers, "counts")])
+    return np.concatenate([unpack(x, np.int64) for x in _in_order(answers, "counts")])
 
 
 def repeated_of(answers: pa.Table) -> np.ndarray:
