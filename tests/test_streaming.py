@@ -6,14 +6,15 @@ import random
 import shutil
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 import pytest
 
 from conftest import data_dir
 from expected import STREAM_EQUIVALENT, Model
 from normalize import diff
-from topicflow.streaming import jobs
+from topicflow.sources.log import TopicLog
+from topicflow.streaming import jobs, runner
 from topicflow.streaming.jobs import StreamSource
+from topicflow.streaming.state import first_seen
 
 TABLE_OF = {
     "user_sums_stream": "user_topic", "user_colors_stream": "user_topic",
@@ -84,35 +85,77 @@ def test_stream_rerun_without_new_input_changes_nothing(spark, scratch_dir):
     assert sorted(first) == sorted(again)
 
 
-def test_catalog_merge_retry_and_order(spark, scratch_dir):
-    from topicflow.streaming.jobs import CatalogMerge
-    cols = "movie_key bigint, offset bigint, partition int, deleted boolean, movie_id bigint, " \
-           "title string, release_year int"
-    merge = CatalogMerge(spark, os.path.join(scratch_dir, "catalog"), "movie_key",
-                         ["deleted", "movie_id", "title", "release_year"], buckets=4)
-    b0 = spark.createDataFrame([(1, 0, 0, False, 10, "a", 2000), (2, 1, 0, False, 20, "b", 2001),
-                                (3, 2, 0, False, 30, "c", 2002)], cols)
-    b1 = spark.createDataFrame([(1, 5, 0, True, None, None, None), (2, 6, 0, False, 21, "b2", 2011),
-                                (3, 1, 1, False, 99, "old", 1999)], cols)   # older change for key 3
-    merge(b0, 0)
-    merge(b1, 1)
-    merge(b1, 1)   # a retried batch
-    rows = merge.current().where(~F.col("deleted")).select("movie_key", "movie_id", "title").collect()
-    assert sorted(tuple(r) for r in rows) == [(2, 21, "b2"), (3, 30, "c")]
-
-
-def test_compacted_updates_read_the_same(spark, scratch_dir, monkeypatch):
-    from topicflow.streaming import runner
-    src = data_dir("odd")
-    root = os.path.join(scratch_dir, "archive")
-    topic_dir = os.path.join(root, "update_topic.parquet")
-    os.makedirs(topic_dir)
+def test_changes_count_by_their_position_and_once(spark, scratch_dir):
+    cols = "movie_key bigint, offset bigint, partition int, title string"
+    first = spark.createDataFrame([(1, 0, 0, "a"), (2, 1, 0, "b"), (3, 2, 0, "c")], cols)
+    second = spark.createDataFrame([(1, 5, 0, None), (2, 6, 0, "b2"), (3, 1, 1, "older")], cols)
+    path = os.path.join(scratch_dir, "changes")
+    want = [(1, 5, 0, None), (2, 6, 0, "b2"), (3, 2, 0, "c")]
+    for batch_id, batch in ((0, first), (1, second), (1, second)):  # the second batch is retried
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    read = (spark, path, ["movie_key"], first.schema, ("offset", "partition"))
+    assert sorted(map(tuple, runner.latest_updates(*read).collect())) == want
+    runner.compact_updates(*read)
+    spark.createDataFrame([(3, 0, 5, "oldest"), (4, 9, 0, "d")], cols).write.parquet(f"{path}/batch_id=2")
+    assert sorted(map(tuple, runner.latest_updates(*read).collect())) == [*want, (4, 9, 0, "d")]
+
+
+@pytest.fixture
+def in_pieces(spark, scratch_dir):
+    """Runs a job on a table of the odd tables, cut into pieces that arrive one by one."""
+    def run(job, table, parts=3, **options):
+        src = data_dir("odd")
+        root = os.path.join(scratch_dir, "pieces")
+        os.makedirs(os.path.join(root, f"{table}.parquet"))
+        shutil.copy(os.path.join(src, "schema_registry.parquet"), root)
+        for i, piece in enumerate(_split(os.path.join(src, f"{table}.parquet"), "", parts, seed=3)):
+            pq.write_table(piece, os.path.join(root, f"{table}.parquet", f"part-{i}.parquet"))
+            source = StreamSource(spark, root, max_files_per_trigger=1, **options)
+            rows = job(spark, source).collect()
+        return source, rows
+    return run
+
+
+@pytest.mark.parametrize("name", ["user_sums_stream", "movie_transcode_stream", "movie_catalog_upsert"])
+def test_quarantine_holds_each_record_once(spark, in_pieces, name):
+    source, _ = in_pieces(getattr(jobs, name), TABLE_OF[name])
+    held = spark.read.parquet(source.job(name, TABLE_OF[name]).sink("quarantine"))
+    assert held.count() == held.select("partition", "offset").distinct().count() > 0
+
+
+def test_state_of_seen_positions_grows_with_ranges(spark, scratch_dir):
+    rows = spark.range(40_000).selectExpr("cast(id % 2 as int) as partition", "id div 2 as offset", "cast(id as string) as value")
+    path = os.path.join(scratch_dir, "records")
+    rows.union(rows.where("offset % 3 = 0")).repartition(4).write.parquet(path)
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(path)
+    query = (first_seen(stream).writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch_dir, "c"))
+             .trigger(availableNow=True).start(os.path.join(scratch_dir, "out")))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4  # 20,000 offsets in each of two partitions
+    got = spark.read.parquet(os.path.join(scratch_dir, "out"))
+    assert got.count() == 40_000 and got.exceptAll(rows).isEmpty()
+
+
+def test_console_lines_arrive_once_with_positions(spark, scratch_dir):
+    src, root = data_dir("odd"), os.path.join(scratch_dir, "console")
+    os.makedirs(os.path.join(root, "console_lines.parquet"))
     shutil.copy(os.path.join(src, "schema_registry.parquet"), root)
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
-    for i, piece in enumerate(_split(os.path.join(src, "update_topic.parquet"), topic_dir, 5, seed=3)):
-        pq.write_table(piece, os.path.join(topic_dir, f"part-{i}.parquet"))
-        got = jobs.to_table_stream(spark, StreamSource(spark, root, max_files_per_trigger=1)).collect()
-    extra, missing = diff(got, Model(src).to_table())
-    assert not extra and not missing, f"extra={extra} missing={missing}"
-    sink = runner.JobFolder(spark, "to_table_stream", [topic_dir]).sink("changelog")
+    lines = pq.read_table(os.path.join(src, "console_lines.parquet"))
+    half = lines.num_rows // 2
+    for i, piece in enumerate((lines[:half], lines[half:])):
+        pq.write_table(piece, os.path.join(root, "console_lines.parquet", f"part-{i}.parquet"))
+        source = StreamSource(spark, root)
+        got = jobs.json_ingest_stream(spark, source).collect()
+    assert not any(diff(got, Model(src).json_ingest()))
+    for topic in ("avro-users", "avro-movies"):
+        path = source.job("json_ingest_stream", "console_lines").sink(f"ingest/topic={topic}")
+        records = TopicLog(spark, path, topic).read()
+        assert records.count() == sum(r["valid"] and r["target_topic"] == topic for r in got)
+        assert records.select("partition", "offset").distinct().count() == records.count()
+
+
+def test_compacted_updates_read_the_same(in_pieces):
+    source, got = in_pieces(jobs.to_table_stream, "update_topic", parts=4, compact=True)
+    assert not any(diff(got, Model(data_dir("odd")).to_table()))
+    sink = source.job("to_table_stream", "update_topic").sink("changelog")
     assert any(n.startswith("_snapshot_upto=") for n in os.listdir(sink))

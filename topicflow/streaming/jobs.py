@@ -2,10 +2,10 @@
 
 Each function ``(spark, root)`` runs its query with an ``availableNow``
 trigger until the input available now is consumed -- resuming from its
-checkpoint if it ran before -- and returns the stored result. Records are
-de-duplicated by ``(partition, offset)`` in state where the archive's
-repeated rows would otherwise count twice; the per-key table jobs need no
-such step, because their state keeps each key's latest log position.
+checkpoint if it ran before -- and returns the stored result. Where the
+archive's repeated rows would count twice, a bitmap of the positions read keeps
+them out; the per-key table jobs need no such step, because their state keeps
+each key's latest log position.
 """
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.binary import int32_bytes, int64_bytes, utf8_bytes, utf8_text
+from ..functions.binary import be_int64, int32_bytes, int64_bytes, utf8_bytes, utf8_text
 from ..functions.ints import wrap_int32
 from ..functions.records import with_avro_frame, with_proto_frame
 from ..functions.text import lowercase, null_safe_not_equal, tokenize
@@ -25,32 +25,41 @@ from ..plans.folder import (CONSOLE_TABLE, MOVIE_TABLE, TEXT_TABLE, UPDATE_TABLE
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
 from ..session import file_version
 from ..sources.topics import read_topic_stream, watch
-from .runner import (JobFolder, latest_updates, read_appended, read_batches, run_append,
-                     run_fanout, run_updates)
-from .state import retracting_counts
+from .runner import (JobFolder, compact_updates, latest_rows, latest_updates, read_appended, read_batches,
+                     run_append, run_fanout, run_updates)
+from .state import first_seen, retracting_counts
 
-ID = ["partition", "offset"]
+# what quarantine keeps of a record besides its position
+WHOLE = ("topic", "key", "value", "timestamp")
 
 
 class StreamSource:
     """Streaming reads of the topics of a folder of archives.
 
-    ``archive_repeats``: archives may repeat a record, so jobs that count
-    records keep the positions seen in state to drop repeats; that state
-    grows with the topic. Sources without repeats (Kafka) set it to False
-    and skip the step.
+    ``archive_repeats``: archives may repeat a record, so jobs that count or
+    copy records keep a bitmap of the positions seen. Sources without repeats
+    (Kafka) set it to False and skip the step. ``compact`` makes a job compact
+    its stored updates after it has run.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                 archive_repeats: bool = True):
+                 archive_repeats: bool = True, compact: bool = False):
         self.spark = spark
         self.folder = TopicFolder(spark, root)
         self.max_files = max_files_per_trigger
         self.archive_repeats = archive_repeats
+        self.compact = compact
 
-    def distinct(self, df: DataFrame) -> DataFrame:
-        """One row per (partition, offset) across micro-batches."""
-        return df.dropDuplicates(ID) if self.archive_repeats else df
+    def records(self, table: str, *columns: str) -> DataFrame:
+        """One row per (partition, offset) across micro-batches, with the raw ``columns``."""
+        rows = self.topic(table).select("partition", "offset", *columns)
+        return first_seen(rows) if self.archive_repeats else rows
+
+    def stored(self, path: str, keys: list[str], ddl: str, order=("batch_id",)) -> DataFrame:
+        """The latest update of each key that a job has stored."""
+        if self.compact:
+            compact_updates(self.spark, path, keys, _schema(ddl), order)
+        return latest_updates(self.spark, path, keys, _schema(ddl), order)
 
     def topic(self, table: str) -> DataFrame:
         return read_topic_stream(self.spark, self.folder.path(table),
@@ -77,16 +86,14 @@ def user_sums_stream(spark: SparkSession, root) -> DataFrame:
     go to the sum topic, undecodable records to quarantine."""
     s = _src(spark, root)
     job = s.job("user_sums_stream", USER_TABLE)
-    decoded = s.folder.users(s.topic(USER_TABLE))
-    run_append(quarantine(decoded), job, "quarantine")
-    users = s.distinct(decoded.where(F.col("status") == OK)
-                       .select("partition", "offset", "name", "favorite_number"))
+    run_append(quarantine(s.folder.users(s.records(USER_TABLE, *WHOLE))), job, "quarantine")
+    users = s.folder.users(s.records(USER_TABLE, "value")).where(F.col("status") == OK)
     sums = users.groupBy("name").agg(F.sum(F.col("favorite_number").cast("bigint")).alias("exact"))
     topic = sums.select("name", wrap_int32("exact").alias("total"),
                         utf8_bytes("name").alias("key"),
                         int32_bytes(wrap_int32("exact")).alias("value"))
     path = run_updates(topic, job, "sum_topic")
-    out = latest_updates(spark, path, ["name"], _schema("name string, total int, key binary, value binary"))
+    out = s.stored(path, ["name"], "name string, total int, key binary, value binary")
     return out.select("name", "total")
 
 
@@ -100,17 +107,14 @@ def _count_stream(spark, root, name, table, group_col, rows_fn) -> DataFrame:
     topic = counts.select("grp", "n", utf8_bytes("grp").alias("key"),
                           int64_bytes("n").alias("value"))
     path = run_updates(topic, job, "count_topic")
-    out = latest_updates(spark, path, ["grp"],
-                         _schema("grp string, n bigint, key binary, value binary"))
+    out = s.stored(path, ["grp"], "grp string, n bigint, key binary, value binary")
     return out.select(F.col("grp").alias(group_col), "n")
 
 
 def word_count_stream(spark: SparkSession, root) -> DataFrame:
     """Word counts in a named, restartable count store."""
     def rows(s: StreamSource):
-        lines = s.distinct(s.topic(TEXT_TABLE)
-                           .select("partition", "offset", utf8_text("value").alias("value"))
-                           .where(F.col("value").isNotNull()))
+        lines = s.records(TEXT_TABLE, "value").select(utf8_text("value").alias("value"))
         return lines.select(F.explode(tokenize(lowercase("value"))).alias("word"))
     out = _count_stream(spark, root, "word_count_stream", TEXT_TABLE, "word", rows)
     return out
@@ -118,17 +122,14 @@ def word_count_stream(spark: SparkSession, root) -> DataFrame:
 
 def value_frequency_stream(spark: SparkSession, root) -> DataFrame:
     def rows(s: StreamSource):
-        u = s.distinct(s.topic(UPDATE_TABLE)
-                       .select("partition", "offset", utf8_text("value").alias("value"))
-                       .where(F.col("value").isNotNull()))
+        u = s.records(UPDATE_TABLE, "value").select(utf8_text("value").alias("value")).where("value is not null")
         return u.select(F.lower("value").alias("value"))
     return _count_stream(spark, root, "value_frequency_stream", UPDATE_TABLE, "value", rows)
 
 
 def count_by_stream(spark: SparkSession, root) -> DataFrame:
     def rows(s: StreamSource):
-        u = s.folder.users(s.topic(USER_TABLE)).where(F.col("status") == OK)
-        return s.distinct(u.select("partition", "offset", "favorite_color"))
+        return s.folder.users(s.records(USER_TABLE, "value")).where(F.col("status") == OK)
     return _count_stream(spark, root, "count_by_stream", USER_TABLE, "favorite_color", rows)
 
 
@@ -143,7 +144,7 @@ def _table_stream(spark, root, name, table, rows_fn, value_cols, value_ddl, is_d
     rows = rows_fn(s)
     latest = latest_per_key(rows, ["key"], value_cols, LOG_ORDER, "deleted", is_delete)
     path = run_updates(latest, job, "changelog")
-    return latest_updates(spark, path, ["key"], _schema(f"key string, deleted boolean, {value_ddl}"))
+    return s.stored(path, ["key"], f"key string, deleted boolean, {value_ddl}")
 
 
 def _updates_rows(s: StreamSource) -> DataFrame:
@@ -164,7 +165,7 @@ def stream_and_table_stream(spark: SparkSession, root) -> DataFrame:
     changelog; returns the table's final state, deleted keys as null."""
     s = _src(spark, root)
     copy_job = s.job("stream_and_table_stream", UPDATE_TABLE)
-    copy = s.distinct(s.topic(UPDATE_TABLE).select("key", "value", "partition", "offset", "timestamp"))
+    copy = s.records(UPDATE_TABLE, "key", "value", "timestamp").select("key", "value", "partition", "offset", "timestamp")
     run_append(copy, copy_job, "copy")
     out = _table_stream(spark, s, "stream_and_table_stream", UPDATE_TABLE, _updates_rows,
                         ["value"], "value string", None)
@@ -194,7 +195,7 @@ def favorite_count_stream(spark: SparkSession, root) -> DataFrame:
     job = s.job("favorite_count_stream", UPDATE_TABLE)
     counts = retracting_counts(_updates_rows(s))
     path = run_updates(counts, job, "counts")
-    return latest_updates(spark, path, ["value"], _schema("value string, n bigint"))
+    return s.stored(path, ["value"], "value string, n bigint")
 
 
 def user_color_count_stream(spark: SparkSession, root) -> DataFrame:
@@ -205,7 +206,7 @@ def user_color_count_stream(spark: SparkSession, root) -> DataFrame:
                                   F.col("favorite_color").alias("value"))
     counts = retracting_counts(rows)
     path = run_updates(counts, job, "counts")
-    out = latest_updates(spark, path, ["value"], _schema("value string, n bigint"))
+    out = s.stored(path, ["value"], "value string, n bigint")
     return out.select(F.col("value").alias("favorite_color"), "n")
 
 
@@ -216,10 +217,10 @@ def user_colors_stream(spark: SparkSession, root) -> DataFrame:
     s = _src(spark, root)
     job = s.job("user_colors_stream", USER_TABLE)
     color_id = s.folder.registry.id_of(COLOR_SUBJECT, COLOR_FIELDS)
-    u = s.distinct(s.folder.users(s.topic(USER_TABLE)).where(F.col("status").isin(OK, TOMBSTONE))
-                   .where(null_safe_not_equal("favorite_color", "blue"))
-                   .select("partition", "offset", F.col("key_text").alias("key"), "status",
-                           "favorite_number", "favorite_color"))
+    u = (s.folder.users(s.records(USER_TABLE, "key", "value")).where(F.col("status").isin(OK, TOMBSTONE))
+          .where(null_safe_not_equal("favorite_color", "blue"))
+          .select("partition", "offset", F.col("key_text").alias("key"), "status",
+                  "favorite_number", "favorite_color"))
     u = with_avro_frame(u, "value", color_id, [("favorite_number", "int"), ("favorite_color", "string")],
                         when=F.col("status") == OK)
     out = u.select("partition", "offset", "key", F.col("favorite_number").alias("color_id"),
@@ -234,10 +235,10 @@ def movie_transcode_stream(spark: SparkSession, root) -> DataFrame:
     s = _src(spark, root)
     job = s.job("movie_transcode_stream", MOVIE_TABLE)
     sid = s.folder.registry.id_of(PROTO_MOVIE_SUBJECT, MOVIE_FIELDS)
-    decoded = s.folder.movies(s.topic(MOVIE_TABLE))
-    run_append(quarantine(decoded), job, "quarantine")
-    m = s.distinct(decoded.where(record_key_ok() & F.col("status").isin(OK, TOMBSTONE))
-                   .select("partition", "offset", "key", "status", "movie_id", "title", "release_year"))
+    run_append(quarantine(s.folder.movies(s.records(MOVIE_TABLE, *WHOLE))), job, "quarantine")
+    m = (s.folder.movies(s.records(MOVIE_TABLE, "key", "value"))
+          .where(record_key_ok() & F.col("status").isin(OK, TOMBSTONE))
+          .select("partition", "offset", "key", "status", "movie_id", "title", "release_year"))
     m = with_proto_frame(m, "value", sid, [(1, F.col("movie_id"), "long"), (2, F.col("title"), "string"),
                                            (3, F.col("release_year"), "int")], when=F.col("status") == OK)
     out = m.select("partition", "offset", "key", "value")
@@ -273,117 +274,29 @@ def json_ingest_stream(spark: SparkSession, root) -> DataFrame:
         "file_name string, line_number bigint, target_topic string, valid boolean, value binary"))
 
 
-# merging changes into a keyed table -----------------------------------------
+# a keyed table from stored changes ------------------------------------------
 
 def movie_catalog_upsert(spark: SparkSession, root) -> DataFrame:
-    """Decoded movie changes merged into a keyed movie table, batch by batch.
+    """The current movies, from changes that are stored batch by batch.
 
-    Each micro-batch is reduced to its latest change per key and merged with
-    the stored table by log position (upsert, or delete on a tombstone;
-    deleted keys keep their position so an older change cannot revive
-    them). Every merge writes the table version of that batch id, so a
-    retried batch rewrites the same version and is harmless.
+    Each micro-batch adds its latest change per key, with its log position, and
+    rewrites nothing. The table is the change of each key with the highest
+    position, whatever batch brought it; tombstones delete. A retried batch
+    replaces its own rows. Undecodable records and other keys are quarantined.
     """
     s = _src(spark, root)
     job = s.job("movie_catalog_upsert", MOVIE_TABLE)
-    decoded = s.folder.movies(s.topic(MOVIE_TABLE))
-    run_append(quarantine(decoded).unionByName(
-        decoded.where((F.octet_length("key") != 8) | F.col("key").isNull())
-               .where(F.col("status").isin(OK, TOMBSTONE))
-               .select("topic", "partition", "offset", "key", "value", "timestamp",
-                       F.lit("bad_key").alias("reason"))), job, "quarantine")
-    from ..functions.binary import be_int64
-    changes = (decoded.where((F.octet_length("key") == 8) & F.col("status").isin(OK, TOMBSTONE))
-                      .select(be_int64("key").alias("movie_key"), "offset", "partition",
-                              (F.col("status") == TOMBSTONE).alias("deleted"),
-                              "movie_id", "title", "release_year"))
-    table_path = job.sink("catalog")
-    merge = CatalogMerge(spark, table_path, "movie_key",
-                         ["deleted", "movie_id", "title", "release_year"])
-    run_updates(changes, job, "changes", output_mode="append", on_batch=merge)
-    return merge.current().where(~F.col("deleted")).select(
-        "movie_key", "movie_id", "title", "release_year")
-
-
-class CatalogMerge:
-    """A keyed table merged per micro-batch, hash-bucketed by key.
-
-    Layout under ``path``: ``bucket=<b>/version=<batch id>`` holds bucket
-    ``b`` as of that batch, and ``_committed/<batch id>`` marks a batch as
-    complete. A batch rewrites only the buckets its keys fall in, each from
-    the bucket's latest committed version, so the cost of a batch follows
-    the batch, not the table. Files of a retried batch are overwritten
-    (dynamic partition overwrite) and readers ignore versions above the last
-    committed batch, so a retry is harmless.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, value_cols, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.value_cols = list(value_cols)
-        self.buckets = int(buckets)
-
-    def _committed(self) -> int | None:
-        from ..session import list_names
-        done = [int(n) for n in list_names(self.spark, self.path + "/_committed") if n.isdigit()]
-        return max(done) if done else None
-
-    def _latest_paths(self, upto: int | None, buckets=None) -> list[str]:
-        """Per bucket, the newest version at or below batch ``upto``."""
-        from ..session import list_names
-        if upto is None:
-            return []
-        paths = []
-        for bdir in list_names(self.spark, self.path):
-            if not bdir.startswith("bucket="):
-                continue
-            b = int(bdir.split("=", 1)[1])
-            if buckets is not None and b not in buckets:
-                continue
-            versions = [int(v.split("=", 1)[1]) for v in list_names(self.spark, f"{self.path}/{bdir}")
-                        if v.startswith("version=")]
-            versions = [v for v in versions if v <= upto]
-            if versions:
-                paths.append(f"{self.path}/{bdir}/version={max(versions)}")
-        return paths
-
-    def _read(self, paths) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
-
-    def __call__(self, batch: DataFrame, batch_id: int):
-        cols = [self.key, "offset", "partition", *self.value_cols]
-        incoming = latest_per_key(batch.select(*cols), [self.key],
-                                  ["offset", "partition", *self.value_cols], LOG_ORDER,
-                                  "_gone", F.lit(False)).drop("_gone")
-        incoming = incoming.withColumn(
-            "bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")).persist()
-        try:
-            # at most `buckets` small ints: which bucket folders this batch rewrites
-            touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
-            if not touched:
-                return
-            committed = self._committed()
-            upto = None if committed is None else min(committed, batch_id - 1)
-            base_paths = self._latest_paths(upto, touched)
-            merged = incoming.select(*cols, "bucket")
-            if base_paths:
-                merged = self._read(base_paths).select(*cols, "bucket").unionByName(merged)
-            latest = latest_per_key(merged, [self.key], ["offset", "partition", *self.value_cols,
-                                                         "bucket"], LOG_ORDER, "_gone",
-                                    F.lit(False)).drop("_gone")
-            (latest.withColumn("version", F.lit(batch_id).cast("bigint"))
-                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("bucket", "version").parquet(self.path))
-        finally:
-            incoming.unpersist()
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        marker.write.mode("overwrite").parquet(f"{self.path}/_committed/{batch_id}")
-
-    def current(self) -> DataFrame:
-        paths = self._latest_paths(self._committed())
-        if not paths:
-            return self.spark.createDataFrame([], _schema(
-                f"{self.key} bigint, offset bigint, partition int, deleted boolean, "
-                "movie_id bigint, title string, release_year int"))
-        return self._read(paths).select(self.key, "offset", "partition", *self.value_cols)
+    whole = s.folder.movies(s.records(MOVIE_TABLE, *WHOLE))
+    is_change = F.col("status").isin(OK, TOMBSTONE)
+    has_key = F.coalesce(F.octet_length("key") == 8, F.lit(False))
+    run_append(whole.where(~is_change | ~has_key).select(
+        "topic", "partition", "offset", "key", "value", "timestamp",
+        F.when(is_change, F.lit("bad_key")).otherwise(F.col("status")).alias("reason")), job, "quarantine")
+    changes = s.folder.movies(s.topic(MOVIE_TABLE)).where(is_change & has_key).select(
+        be_int64("key").alias("movie_key"), "offset", "partition", (F.col("status") == TOMBSTONE).alias("deleted"),
+        "movie_id", "title", "release_year")
+    path = run_updates(changes, job, "changes", output_mode="append",
+                       reduce=lambda batch: latest_rows(batch, ["movie_key"], LOG_ORDER))
+    latest = s.stored(path, ["movie_key"], "movie_key bigint, offset bigint, partition int, deleted boolean, "
+                      "movie_id bigint, title string, release_year int", LOG_ORDER)
+    return latest.where(~F.col("deleted")).select("movie_key", "movie_id", "title", "release_year")

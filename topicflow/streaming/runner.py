@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import checkpoint_root, list_names, path_exists
+from ..sources.sinks import append_to_topic
 
 
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 class JobFolder:
@@ -72,16 +73,15 @@ def run_append(df: DataFrame, job: JobFolder, branch: str, trigger=None,
 
 
 def run_updates(df: DataFrame, job: JobFolder, branch: str, output_mode: str = "update",
-                trigger=None, on_batch=None) -> str:
-    """Run a stateful streaming DataFrame, storing each micro-batch's
-    emitted rows under ``batch_id=<n>`` (overwritten on retry)."""
+                trigger=None, reduce=None) -> str:
+    """Run a streaming DataFrame, storing each micro-batch's emitted rows,
+    or what ``reduce`` makes of them, under ``batch_id=<n>`` (overwritten on
+    retry)."""
     path = job.sink(branch)
 
     def write(batch: DataFrame, batch_id: int):
         target = os.path.join(path, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
+        (reduce(batch) if reduce else batch).write.mode("overwrite").parquet(target)
 
     q = (df.writeStream.outputMode(output_mode).foreachBatch(write)
            .option("checkpointLocation", job.checkpoint(branch)))
@@ -96,7 +96,8 @@ def run_fanout(df: DataFrame, job: JobFolder, branch: str, outputs: dict, trigge
     ``outputs`` maps an output name to a function of the batch DataFrame.
     The batch is read once (persisted while its outputs are written) and
     each output is stored under ``<output>/batch_id=<n>``, overwritten on a
-    retry, so every record reaches every output exactly once.
+    retry, so every record reaches every output exactly once. Outputs named
+    ``topic=<name>`` are appended to that topic, where a retry adds nothing.
     """
     paths = {name: job.sink(f"{branch}/{name}") for name in outputs}
 
@@ -104,7 +105,10 @@ def run_fanout(df: DataFrame, job: JobFolder, branch: str, outputs: dict, trigge
         batch.persist()
         try:
             for name, fn in outputs.items():
-                fn(batch).write.mode("overwrite").parquet(f"{paths[name]}/batch_id={batch_id}")
+                if name.startswith("topic="):
+                    append_to_topic(fn(batch), paths[name], str(batch_id))
+                else:
+                    fn(batch).write.mode("overwrite").parquet(f"{paths[name]}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -129,47 +133,48 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-# Write a compacted snapshot once this many new micro-batches are stored.
-COMPACT_AFTER = 16
+def latest_rows(df: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:
+    """The whole row of each key that is last in ``order``."""
+    rest = [c for c in df.columns if c not in keys]
+    last = F.max_by(F.struct(*rest), F.struct(*order)).alias("_last")
+    return df.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
-def latest_updates(spark: SparkSession, path: str, key_cols, schema,
-                   compact_after: int | None = None) -> DataFrame:
-    """Last emitted row per key across all stored micro-batches.
-
-    Reads the newest compacted snapshot (``_snapshot_upto=<n>``, if any)
-    plus the batches after it. When ``compact_after`` or more newer batches
-    exist, the result is written as a new snapshot first, so later reads
-    start from it. Nothing is deleted, and an existing snapshot folder is
-    never rewritten.
-    """
-    compact_after = COMPACT_AFTER if compact_after is None else compact_after
-    key_cols = list(key_cols)
-    value_cols = [f.name for f in schema.fields if f.name not in key_cols]
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def _stored_updates(spark: SparkSession, path: str, schema) -> tuple[DataFrame | None, int]:
+    """The newest complete snapshot with the micro-batches after it, and the
+    number of the last one."""
+    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     names = list_names(spark, path)
-    batches = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-    snaps = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("_snapshot_upto=")
-                   and path_exists(spark, f"{path}/{n}/_SUCCESS"))
-    base = snaps[-1] if snaps else None
-    newer = [b for b in batches if base is None or b > base]
+    snapshots = [int(n.split("=")[1]) for n in names if n.startswith("_snapshot_upto=")
+                 and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    base = max(snapshots, default=-1)
+    newer = sorted(b for b in (int(n.split("=")[1]) for n in names if n.startswith("batch_id=")) if b > base)
     frames = []
-    if base is not None:
+    if base >= 0:
         frames.append(spark.read.schema(with_batch).parquet(f"{path}/_snapshot_upto={base}"))
     if newer:
         frames.append(spark.read.schema(with_batch).option("basePath", path)
-                      .parquet(*[f"{path}/batch_id={b}" for b in newer])
-                      .select(*[f.name for f in with_batch.fields]))
-    if not frames:
+                      .parquet(*[f"{path}/batch_id={b}" for b in newer]).select(*with_batch.names))
+    return (frames[0].unionByName(frames[-1]) if len(frames) == 2 else frames[0] if frames else None,
+            max([base, *newer]))
+
+
+def latest_updates(spark: SparkSession, path: str, key_cols, schema, order=("batch_id",)) -> DataFrame:
+    """The stored row of each key that is last in ``order``, by default the one
+    of the last micro-batch. Reading writes nothing."""
+    stored, _ = _stored_updates(spark, path, schema)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    stored = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-    latest = (stored.groupBy(*key_cols)
-                    .agg(F.max_by(F.struct(*value_cols, "batch_id"), F.col("batch_id")).alias("_v"))
-                    .select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols],
-                            F.col("_v.batch_id").alias("batch_id")))
-    if compact_after and len(newer) >= compact_after:
-        target = f"{path}/_snapshot_upto={newer[-1]}"
-        if not path_exists(spark, target):
-            latest.write.parquet(target)
-            latest = spark.read.schema(with_batch).parquet(target)
-    return latest.select(*key_cols, *value_cols)
+    return latest_rows(stored, list(key_cols), order).select(*schema.names)
+
+
+def compact_updates(spark: SparkSession, path: str, key_cols, schema, order=("batch_id",)) -> None:
+    """Store the latest rows as a snapshot, from which later reads start.
+
+    For jobs with many micro-batches, to be called between their runs. Stored
+    batches stay; without new ones nothing is written.
+    """
+    stored, last = _stored_updates(spark, path, schema)
+    target = f"{path}/_snapshot_upto={last}"
+    if stored is not None and not path_exists(spark, f"{target}/_SUCCESS"):
+        latest_rows(stored, list(key_cols), order).write.mode("overwrite").parquet(target)

@@ -1,4 +1,9 @@
-"""Per-key state for tables whose regrouped counts must retract.
+"""State of streaming jobs: positions already read, and per-key tables whose
+regrouped counts must retract.
+
+Archives may repeat a record. The positions seen are kept as one bitmap for
+each partition and range of offsets, so this state grows by a bit for each
+offset instead of a row for each record.
 
 A streaming ``groupBy(key)`` followed by a ``groupBy(value).count()`` is not
 a valid Spark plan, so the table step keeps each key's latest record in
@@ -29,6 +34,39 @@ STATE_SCHEMA = "offset bigint, partition int, present boolean, value string"
 COMBINED_SCHEMA = "key string, offset bigint, partition int, value string, latest boolean"
 
 
+OFFSETS_PER_BITMAP = 1 << 14
+
+
+def unseen(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function over the records of one range of offsets: passes on the
+    first record of each offset and marks it in the range's bitmap."""
+    seen = np.zeros(OFFSETS_PER_BITMAP, np.uint8)
+    if state.exists:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
+    for pdf in pdfs:
+        at = pdf["offset"].to_numpy() % OFFSETS_PER_BITMAP
+        first = np.unique(at, return_index=True)[1]
+        new = first[seen[at[first]] == 0]
+        seen[at[new]] = 1
+        yield pdf.iloc[new].drop(columns="span")
+    state.update((np.packbits(seen).tobytes(),))
+
+
+def first_seen(records):
+    """A stream's records without those whose (partition, offset) came before,
+    in any micro-batch. Takes raw topic columns."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # as numbers, times of any year pass through pandas unchanged
+    times = [name for name, kind in records.dtypes if kind == "timestamp"]
+    records = records.withColumns({c: F.unix_micros(c) for c in times})
+    spans = records.withColumn("span", F.floor(F.col("offset") / OFFSETS_PER_BITMAP))
+    new = spans.groupBy("partition", "span").applyInPandasWithState(
+        unseen, records.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    return new.withColumns({c: F.timestamp_micros(c) for c in times})
+
+
 def combine_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Map-side combine before the per-key state: each Arrow batch of
     updates is reduced to the latest update per key (``latest``) plus one
