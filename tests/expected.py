@@ -9,7 +9,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from brute import (MOVIE_FIELDS, MOVIE_TYPES, USER_IDS, USER_TYPES, avro_string, compact_json,
+from brute import (MOVIE_FIELDS, MOVIE_TYPES, USER_IDS, USER_TYPES, Bad, avro_decode, avro_string, compact_json,
                    frame_status, proto_movie, utf8, zz_varint)
 
 REGISTRY_IDS = {1, 2, 3, 4, 5, 6}
@@ -228,6 +228,90 @@ class Model:
                     bad[hour] += not valid_utf8(r["value"] or b"")
         return [(*hour, count, bad[hour]) for hour, count in n.items()]
 
+    def compact_topics(self):
+        out = []
+        for topic, table in TABLES.items():
+            last = {}
+            for r in self.records[table]:
+                last[r["partition"], r["offset"] if r["key"] is None else r["key"]] = r
+            out += [(topic, r["partition"], r["offset"], r["key"], r["value"], r["timestamp"]) for r in last.values()]
+        return out
+
+    def erase_deleted_users(self):
+        last = {u["key"]: u["status"] for u in self._ok_or_tomb()}
+        gone = {key for key, status in last.items() if key is not None and status == "tombstone"}
+        return [(u["partition"], u["offset"], u["key"], u["value"], u["timestamp"]) for u in self._ok_or_tomb()
+                if u["key"] not in gone and not (u["f"] and u["f"]["name"].encode() in gone)]
+
+    def unknown_schema_match(self):
+        schemas = {r["schema_id"]: json.loads(r["schema"])["fields"]
+                   for r in pq.read_table(f"{self.root}/schema_registry.parquet").to_pylist() if r["schema_type"] == "AVRO"}
+        n, fits = collections.Counter(), collections.Counter()
+        for topic, table in (("avro-users", "user_topic"), ("avro-movies", "movie_topic")):
+            for r in self.records[table]:
+                value = r["value"] or b""
+                unknown = int.from_bytes(value[1:5], "big", signed=True)
+                if len(value) < 5 or value[0] or unknown in REGISTRY_IDS:
+                    continue
+                for schema_id, fields in schemas.items():
+                    kinds = {f["name"]: "long" if f["type"] == "int" else f["type"] for f in fields}
+                    n[topic, unknown, schema_id] += 1
+                    try:
+                        read = avro_decode(value[5:], kinds, kinds)
+                    except Bad:
+                        continue
+                    fits[topic, unknown, schema_id] += all(
+                        f["type"] != "int" or wrap(read[f["name"]]) == read[f["name"]] for f in fields) and not any(
+                        "\ufffd" in x for x in read.values() if isinstance(x, str))
+        return [(*key, count, fits[key]) for key, count in n.items()]
+
+    def user_profiles(self):
+        people = collections.defaultdict(list)
+        for u in self._ok_users():
+            people[u["f"]["name"].strip(" ").lower()].append(u)
+        out = []
+        for person, rows in people.items():
+            colors = collections.Counter(u["f"]["favorite_color"] for u in rows)
+            latest = max(rows, key=lambda u: (u["timestamp"], u["offset"], u["partition"]))
+            times = [u["timestamp"] for u in rows]
+            out.append((person, len({u["f"]["name"] for u in rows}), len(rows), min(times), max(times),
+                        min(colors, key=lambda c: (-colors[c], c)), latest["f"]["favorite_color"]))
+        return out
+
+    def user_sums_by_partition(self):
+        n = collections.Counter((u["partition"], u["f"]["name"]) for u in self._ok_users())
+        partitions, names = collections.Counter(), collections.Counter()
+        for (partition, name), count in n.items():
+            partitions[partition] += count
+            names[name] += count
+        return [(p, name, c, c / partitions[p], c / names[name]) for (p, name), c in n.items()]
+
+    def restated_daily_sums(self):
+        closed, late, total = {}, collections.Counter(), collections.Counter()
+        newest = {}
+        for u in self.users():
+            day = u["timestamp"].date()
+            if u["status"] == "ok":
+                key = day, u["f"]["name"]
+                total[key] += u["f"]["favorite_number"]
+                if newest.get(u["partition"], day) > day:
+                    late[key] += 1
+                else:
+                    closed[key] = closed.get(key, 0) + u["f"]["favorite_number"]
+            newest[u["partition"]] = max(newest.get(u["partition"], day), day)
+        return [(*key, wrap(closed[key]) if key in closed else None, late[key], wrap(t)) for key, t in total.items()]
+
+    def full_movie_catalog(self):
+        last = {}
+        for topic, movies in (("avro-movies", self.movies()), ("proto-movies-in", self.proto_movies())):
+            for m in movies:
+                movie_id = m["f"]["movie_id"] if m["f"] else long_key(m["key"]) if m["status"] == "tombstone" else None
+                if movie_id is not None:
+                    place = m["timestamp"], m["offset"], m["partition"], topic
+                    if movie_id not in last or last[movie_id][0] < place:
+                        last[movie_id] = place, m["f"]
+        return [(i, f["title"], f["release_year"], place[3]) for i, (place, f) in last.items() if f]
+
     def user_sum_changelog(self):
         t = collections.defaultdict(int)
         out = []
@@ -728,5 +812,5 @@ STREAM_EQUIVALENT = {
     "favorite_count_stream": "favorite_count", "json_ingest_stream": "json_ingest",
     "value_frequency_stream": "value_frequency", "count_by_stream": "count_by",
     "user_color_count_stream": "user_color_count", "to_table_stream": "to_table",
-    "materialize": "user_table",
+    "materialize": "user_table", "topic_health_stream": "topic_health_over_time",
 }

@@ -5,7 +5,7 @@ import pytest
 from conftest import data_dir
 from expected import STREAM_EQUIVALENT, Model
 from normalize import diff
-from topicflow.plans import console, continued, movies, text, topics, updates, users
+from topicflow.plans import console, continued, movies, people, text, topics, updates, upkeep, users
 from topicflow.streaming import jobs as stream_jobs
 
 QUERIES = {
@@ -43,6 +43,10 @@ QUERIES = {
     "console_to_user_sums": continued.console_to_user_sums, "resume_user_sums": continued.resume_user_sums,
     "dead_letter_replay": continued.dead_letter_replay, "topic_health_over_time": topics.topic_health_over_time,
     "favorite_history": updates.favorite_history, "movie_feed_comparison": movies.movie_feed_comparison,
+    "full_movie_catalog": movies.full_movie_catalog, "compact_topics": upkeep.compact_topics,
+    "erase_deleted_users": upkeep.erase_deleted_users, "unknown_schema_match": upkeep.unknown_schema_match,
+    "user_profiles": people.user_profiles, "user_sums_by_partition": people.user_sums_by_partition,
+    "restated_daily_sums": people.restated_daily_sums,
     "movie_catalog_upsert": stream_jobs.movie_catalog_upsert,
     "stream_and_table_stream": stream_jobs.stream_and_table_stream,
 }
@@ -64,3 +68,8 @@ def test_query_matches_model(spark, name, dataset):
     want = getattr(model(dataset), STREAM_EQUIVALENT.get(name, name))()
     extra, missing = diff(got, want)
     assert not extra and not missing, f"extra={extra} missing={missing}"
+
+
+def test_compacting_again_changes_nothing(spark):
+    once = upkeep.compact_topics(spark, data_dir("odd"))
+    assert not any(diff(upkeep.compacted(once).collect(), [tuple(r) for r in once.collect()]))

@@ -159,3 +159,16 @@ def test_compacted_updates_read_the_same(in_pieces):
     assert not any(diff(got, Model(data_dir("odd")).to_table()))
     sink = source.job("to_table_stream", "update_topic").sink("changelog")
     assert any(n.startswith("_snapshot_upto=") for n in os.listdir(sink))
+
+
+def test_late_records_change_their_hours(spark, scratch_dir):
+    src, root = data_dir("odd"), os.path.join(scratch_dir, "health")
+    tables = ["user_topic", "update_topic", "movie_topic", "proto_movie_topic", "text_topic"]
+    pieces = {table: _split(os.path.join(src, f"{table}.parquet"), "", 2, seed=7) for table in tables}
+    for i in range(2):
+        for table in tables:
+            os.makedirs(os.path.join(root, f"{table}.parquet"), exist_ok=True)
+            pq.write_table(pieces[table][i], os.path.join(root, f"{table}.parquet", f"part-{i}.parquet"))
+        shutil.copy(os.path.join(src, "schema_registry.parquet"), root)
+        got = jobs.topic_health_stream(spark, root).collect()
+    assert not any(diff(got, Model(src).topic_health_over_time()))

@@ -204,6 +204,30 @@ def movie_feed_comparison(spark: SparkSession, root) -> DataFrame:
         "movie_key", status.alias("status"), avro.alias("avro_movie"), proto.alias("proto_movie"))
 
 
+def full_movie_catalog_outputs(spark: SparkSession, root) -> dict:
+    """All movies of both topics by the id in their value, keyed or not, and the
+    records that don't decode.
+
+    The latest record of an id by time decides; a tombstone deletes the id that
+    its key names. One aggregation over both topics.
+    """
+    f = _folder(spark, root)
+    columns = ("topic", "key", "value", "timestamp")
+    raw = {table: f.topic(table).select("partition", "offset", *columns) for table in (MOVIE_TABLE, PROTO_MOVIE_TABLE)}
+    both = f.movies(raw[MOVIE_TABLE]).unionByName(f.proto_movies(raw[PROTO_MOVIE_TABLE]))
+    deleted = F.when((F.col("status") == TOMBSTONE) & (F.octet_length("key") == 8), be_int64("key"))
+    changes = both.select(F.coalesce("movie_id", deleted).alias("movie_id"), "status", "title", "release_year", "topic",
+                          F.struct("timestamp", "offset", "partition", "topic").alias("place")).where("movie_id is not null")
+    latest = changes.groupBy("movie_id").agg(F.max_by(F.struct("status", "title", "release_year", "topic"), "place").alias("last"))
+    bad = f.movies(columns=columns).unionByName(f.proto_movies(columns=columns))
+    return {"catalog": latest.where(F.col("last.status") == OK).select("movie_id", "last.title", "last.release_year", "last.topic"),
+            "quarantine": quarantine(bad)}
+
+
+def full_movie_catalog(spark: SparkSession, root) -> DataFrame:
+    return full_movie_catalog_outputs(spark, root)["catalog"]
+
+
 def signed_count_changelog(keyed: DataFrame, key_col: str, group_col: str) -> DataFrame:
     """Count changelog of a regrouped table from its update records
     (``partition, offset, key, group``; null group = delete)."""

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from ..schemas import TEXT_COPY_TOPIC
 from ..sources.sinks import write_outputs
-from . import console, movies, text, topics, updates, users
+from . import console, movies, text, topics, updates, upkeep, users
 
 
 def _single(fn, name):
@@ -55,6 +55,9 @@ JOBS = {
     "passthrough": _single(topics.passthrough, f"topic:{TEXT_COPY_TOPIC}"),
     "topic_sink": _topic_sink,
     "end_offsets": _end_offsets,
+    "full_movie_catalog": movies.full_movie_catalog_outputs,
+    "compact_topics": upkeep.compact_topics_outputs,
+    "erase_deleted_users": upkeep.erase_deleted_users_outputs,
     "dead_letter_records": _single(topics.dead_letter_records, "quarantine"),
 }
 

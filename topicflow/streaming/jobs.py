@@ -20,8 +20,9 @@ from ..functions.text import lowercase, null_safe_not_equal, tokenize
 from ..operators.frames import OK, TOMBSTONE, quarantine
 from ..operators.tables import LOG_ORDER, latest_per_key
 from ..plans.console import TARGETS, ingest_lines
-from ..plans.folder import (CONSOLE_TABLE, MOVIE_TABLE, TEXT_TABLE, UPDATE_TABLE, USER_TABLE,
+from ..plans.folder import (CONSOLE_TABLE, MOVIE_TABLE, TEXT_TABLE, TOPIC_TABLES, UPDATE_TABLE, USER_TABLE,
                             TopicFolder, record_key_ok)
+from ..plans.topics import count_health, health_rows
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
 from ..session import file_version
 from ..sources.topics import read_topic_stream, watch
@@ -274,6 +275,16 @@ def json_ingest_stream(spark: SparkSession, root) -> DataFrame:
         "file_name string, line_number bigint, target_topic string, valid boolean, value binary"))
 
 
+def topic_health_stream(spark: SparkSession, root) -> DataFrame:
+    """Records and undecodable records per topic and hour of producer time, as
+    they are written. Late records change the hours that they belong to."""
+    s = _src(spark, root)
+    job = s.job("topic_health_stream", *TOPIC_TABLES)
+    rows = health_rows(s.folder, s.topic)
+    path = run_updates(count_health(first_seen(rows, ("topic", "partition")) if s.archive_repeats else rows), job, "hours")
+    return s.stored(path, ["topic", "hour"], "topic string, hour timestamp, n bigint, undecodable bigint")
+
+
 # a keyed table from stored changes ------------------------------------------
 
 def movie_catalog_upsert(spark: SparkSession, root) -> DataFrame:

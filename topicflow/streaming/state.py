@@ -52,9 +52,10 @@ def unseen(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     state.update((np.packbits(seen).tobytes(),))
 
 
-def first_seen(records):
-    """A stream's records without those whose (partition, offset) came before,
-    in any micro-batch. Takes raw topic columns."""
+def first_seen(records, log=("partition",)):
+    """A stream's records without those whose position came before, in any
+    micro-batch: an offset in the ``log`` that these columns name. No number in
+    ``records`` may be null."""
     from pyspark.sql import functions as F
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -62,7 +63,7 @@ def first_seen(records):
     times = [name for name, kind in records.dtypes if kind == "timestamp"]
     records = records.withColumns({c: F.unix_micros(c) for c in times})
     spans = records.withColumn("span", F.floor(F.col("offset") / OFFSETS_PER_BITMAP))
-    new = spans.groupBy("partition", "span").applyInPandasWithState(
+    new = spans.groupBy(*log, "span").applyInPandasWithState(
         unseen, records.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
     return new.withColumns({c: F.timestamp_micros(c) for c in times})
 
