@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from topicflow.llm import exact_dedup, language, lm_score, mixing, near_texts, near_vectors, passages, pieces, quality, url_lists
 from topicflow.llm.components import components
@@ -65,6 +66,19 @@ def test_repeated_passages(documents):
     assert passages.drop_repeated_passages(documents(TEXTS).limit(0)).count() == 0
 
 
+def test_windows_that_seem_to_repeat_get_another_hash():
+    """Two texts whose first hashes are all said to be shared still differ in the second."""
+    *_, seeming_of, _ = passages._passages(35)
+    found = []
+    for text in (prose(40), prose(40)):
+        table = pa.table({"text": [text]})
+        first = np.sort(passages.window_hashes(passages.hash_all(table["text"])[0], 35))
+        found.append(seeming_of(table, first)[0])
+        assert len(found[-1]) == 6 and not set(found[-1]) & set(first)
+        assert not len(seeming_of(table, first[:0])[0])
+    assert not set(found[0]) & set(found[1])
+
+
 def test_base_scores_and_held_out_gain(documents):
     texts = TEXTS + ["the same few words come again and again"] * 40
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in texts]

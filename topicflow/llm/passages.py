@@ -10,8 +10,10 @@ window holds the symbol too.
 
 A window can therefore only repeat if each such symbol in it occurs at least
 twice in the corpus. One exchange finds the repeated symbols, a second one
-compares, exactly, the windows that have no other symbols. A window without
-any such symbol goes straight to the comparison, so nothing is missed.
+compares the windows that have no other symbols by a 64-bit hash. A window without
+any such symbol goes straight to the comparison, so nothing is missed. In large
+corpora some different windows have the same hash, so a third exchange compares
+the windows that seem to repeat by another 64-bit hash.
 """
 from __future__ import annotations
 
@@ -28,6 +30,7 @@ from topicflow.llm.words import follow, hash_all, mix
 
 WINDOW = 35
 _PAIR_ROUNDS = 5
+_OTHER = np.uint64(0x2545F4914F6CDD1D)  # tells the second hash of a window from the first
 _FAR = 2**40  # beyond any window: the symbol depended on where its text ends
 
 
@@ -91,8 +94,8 @@ def _deciding(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndar
 
 
 def _passages(width: int):
-    """The three steps over a chunk of texts: its symbols, its windows that may
-    repeat, its texts without the words that repeated windows cover."""
+    """The steps over a chunk of texts: its symbols, its windows that may repeat,
+    those that seem to, its texts without the words that repeated windows cover."""
     def symbols_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return distinct(_deciding(*hash_all(table["text"]), width)[0])
 
@@ -104,11 +107,16 @@ def _passages(width: int):
         may = (_covered(begin[single], end[single], len(words)) == 0)[:len(hashes)]
         return distinct(hashes[may & _inside(first, width, len(hashes))])
 
+    def seeming_of(table: pa.Table, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words, first = hash_all(table["text"])
+        hashes = window_hashes(words, width)
+        return distinct(window_hashes(mix(words ^ _OTHER), width)[is_among(hashes, shared) & _inside(first, width, len(hashes))])
+
     def kept_of(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return _KEPT_ARROW.empty_table()
         words, first = hash_all(table["text"])
-        hashes = window_hashes(words, width)
+        hashes = window_hashes(mix(words ^ _OTHER), width)
         twice = np.flatnonzero(is_among(hashes, repeated_of(answers)) & _inside(first, width, len(hashes)))
         stays = _covered(twice, twice + width, len(words)) == 0
         removed = np.diff(np.concatenate(([0], np.cumsum(~stays)))[first])
@@ -119,7 +127,7 @@ def _passages(width: int):
         return pa.table({"doc_id": table["doc_id"], "n_words": np.diff(first), "n_removed": removed,
                          "kept_text": pa.array(texts, pa.binary()).cast(pa.string())}, schema=_KEPT_ARROW)
 
-    return symbols_of, windows_of, kept_of
+    return symbols_of, windows_of, seeming_of, kept_of
 
 
 _KEPT_ARROW = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
@@ -142,9 +150,10 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     chunked, chunks = in_chunks(rows, "doc_id")
-    symbols_of, windows_of, kept_of = _passages(window)
+    symbols_of, windows_of, seeming_of, kept_of = _passages(window)
     shared = repeated(chunked, chunks, symbols_of)
-    windows = repeated(chunked, chunks, windows_of, shared)
+    seeming = repeated(chunked, chunks, windows_of, shared)
+    windows = repeated(chunked, chunks, seeming_of, seeming)
     return (chunked.groupBy("chunk").cogroup(windows.groupBy("chunk"))
             .applyInArrow(kept_of, "doc_id long, n_words long, n_removed long, kept_text string"))
 
