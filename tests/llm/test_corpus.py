@@ -241,6 +241,43 @@ def test_mixing_keeps_to_its_budget(spark):
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_weights_match_a_plain_bisection(spark):
+    sizes = {"a": 700, "b": 200, "c": 90, "d": 10}
+    docs = spark.createDataFrame([(i, "w", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))],
+                                 "doc_id long, text string, source string")
+
+    def weights(exponent):
+        powers = {s: (n / 1000) ** exponent for s, n in sizes.items()}
+        return {s: p / sum(powers.values()) for s, p in powers.items()}
+
+    for evenness, most_passes in ((0.9, 100.0), (0.99, 3.0)):
+        low, high = 0.0, 1.0
+        for _ in range(40):
+            middle = (low + high) / 2
+            w = weights(middle)
+            even = -sum(x * math.log(x) for x in w.values()) > evenness * math.log(4)
+            if even or max(w[s] * 1000 / n for s, n in sizes.items()) > most_passes:
+                low = middle
+            else:
+                high = middle
+        for row in mixing.with_passes(docs, evenness=evenness, most_passes=most_passes).select("source", "mix.*").distinct().collect():
+            assert row["exponent"] == pytest.approx(high, abs=1e-6)
+            assert row["weight"] == pytest.approx(weights(high)[row["source"]], abs=1e-6)
+
+
+def test_passes_are_permutations(spark):
+    rows = [(i, "w " * 10, "big" if i % 10 else "small", "x") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, pass string")
+    copies = {r["doc_id"]: r["mix"]["copies"] for r in mixing.with_passes(docs, evenness=0.99).collect()}
+    got = mixing.permuted(docs, evenness=0.99).collect()
+    passes = [[r["doc_id"] for r in got if r["place"]["pass"] == n] for n in range(1, max(copies.values()) + 1)]
+    assert [r["doc_id"] for r in got] == [i for ids in passes for i in ids]  # sorted by pass
+    for n, ids in enumerate(passes, 1):
+        assert sorted(ids) == sorted(i for i, c in copies.items() if c >= n) and ids != sorted(ids)
+    assert [i for i in passes[0] if i in passes[1]] != passes[1]
+    assert mixing.permuted(docs.limit(0)).count() == 0
+
+
 def test_url_lists(spark):
     day = "timestamp'2025-01-{:02d}'".format
     changes = spark.sql("select * from values " + ", ".join(f"('spam', '{e}', {f}, {day(d)})" for e, f, d in [

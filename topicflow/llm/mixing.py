@@ -109,7 +109,31 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     return mixed.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(f"{out}.copies")))).drop(out, copy)
 
 
+def places(copies: Column, key: str = "doc_id", seed: int = 0) -> Column:
+    """Where a document stands in each pass that has it: one number a pass, by
+    which the pass is sorted. Every pass has an order of its own."""
+    passes = F.sequence(F.lit(1).cast("long"), F.greatest(copies, F.lit(1)))
+    return F.when(copies > 0, F.transform(passes, lambda n: F.xxhash64(F.lit(seed), n, F.col(key)))).otherwise(F.array().cast("array<long>"))
+
+
+def permuted(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", out: str = "place",
+             seed: int = 0, **targets: float) -> DataFrame:
+    """The mixed corpus in training order: pass after pass, each in a random order.
+
+    Returns the columns of ``docs`` and a struct ``out`` (pass, number), by which
+    the rows are sorted over all partitions. ``targets`` are those of ``with_passes``.
+    """
+    name = free_name(docs, "mix")
+    docs = docs.drop(out)
+    mixed = with_passes(docs, key, text, source, name, seed=seed, **targets)
+    index, number = free_name(docs, "index"), free_name(docs, "number")
+    rows = mixed.select(*docs.columns, F.posexplode(places(F.col(f"{name}.copies"), key, seed)).alias(index, number))
+    place = F.struct((F.col(index) + 1).alias("pass"), F.col(number).alias("number")).alias(out)
+    return rows.select(*docs.columns, place).orderBy(out)
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the mixed corpus has each document, with its source's weight."""
+    """How often a nearly even mix of the sources has each document, its place in
+    each pass, and its source's weight."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
-    return with_passes(docs).select("doc_id", "source", "mix.*")
+    return with_passes(docs, evenness=0.99).select("doc_id", "source", "mix.*", places(F.col("mix.copies")).alias("places"))
