@@ -11,7 +11,10 @@ import pytest
 from conftest import data_dir
 from expected import STREAM_EQUIVALENT, Model
 from normalize import diff
+from topicflow.plans import text, users
+from topicflow.plans.folder import TopicFolder
 from topicflow.sources.log import TopicLog
+from topicflow.sources.topics import read_topic, read_topic_stream
 from topicflow.streaming import jobs, runner
 from topicflow.streaming.jobs import StreamSource
 from topicflow.streaming.state import first_seen
@@ -172,3 +175,22 @@ def test_late_records_change_their_hours(spark, scratch_dir):
         shutil.copy(os.path.join(src, "schema_registry.parquet"), root)
         got = jobs.topic_health_stream(spark, root).collect()
     assert not any(diff(got, Model(src).topic_health_over_time()))
+
+
+def test_jobs_read_topics_from_elsewhere(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "another-topic")
+    read_topic(spark, os.path.join(data_dir("odd"), "text_topic.parquet")).write.parquet(path)
+    want = Model(data_dir("odd")).word_count()
+    batch = TopicFolder(spark, scratch_dir, topics={"text_topic": read_topic(spark, path)})
+    assert not any(diff(text.word_count(spark, batch).collect(), want))
+    stream = StreamSource(spark, scratch_dir, topics={"text_topic": read_topic_stream(spark, path)})
+    assert not any(diff(jobs.word_count_stream(spark, stream).collect(), want))
+
+
+def test_the_excluded_colour_is_a_parameter(spark):
+    root = data_dir("sf0.001")
+    everyone = {r["color_name"] for r in users.user_colors(spark, root, without="no such colour").collect()}
+    assert "blue" in everyone
+    for job in (users.user_colors, jobs.user_colors_stream):
+        for color in ("blue", "red"):
+            assert {r["color_name"] for r in job(spark, root, without=color).collect()} == everyone - {color}

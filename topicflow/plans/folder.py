@@ -32,20 +32,26 @@ class TopicFolder:
     ``(partition, offset)`` before anything is decoded -- one shuffle, on
     the raw columns a plan actually uses, which also spreads decoding over
     all tasks. Set it to False for inputs without repeats (a Kafka topic).
+
+    ``topics`` gives the records of some tables from elsewhere, such as another
+    topic or a Kafka read, in the columns of an archive.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 archive_repeats: bool = True):
+                 archive_repeats: bool = True, topics: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
         self.archive_repeats = archive_repeats
+        self.topics = topics or {}
         self._registry = None
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, f"{table}.{self.fmt}")
 
     def topic(self, table: str) -> DataFrame:
+        if table in self.topics:
+            return self.topics[table]
         return read_topic(self.spark, self.path(table), fmt=self.fmt)
 
     def records(self, table: str, columns=None) -> DataFrame:

@@ -130,10 +130,10 @@ def record_tap(spark: SparkSession, root) -> DataFrame:
 
 # stateless transforms ----------------------------------------------------
 
-def filter_records(spark: SparkSession, root) -> DataFrame:
-    """Users whose colour is not exactly 'blue', plus tombstones."""
+def filter_records(spark: SparkSession, root, without: str = EXCLUDED_COLOR) -> DataFrame:
+    """Users whose colour is not exactly ``without``, plus tombstones."""
     u = _users(spark, root, statuses=(OK, TOMBSTONE))
-    return (u.where(null_safe_not_equal("favorite_color", EXCLUDED_COLOR))
+    return (u.where(null_safe_not_equal("favorite_color", without))
              .select("partition", "offset", F.col("key_text").alias("key"), *USER_COLS))
 
 
@@ -158,9 +158,9 @@ def rekey(spark: SparkSession, root) -> DataFrame:
                     F.col("favorite_number").alias("new_value"))
 
 
-def user_colors(spark: SparkSession, root) -> DataFrame:
-    """The colour branch: non-blue users as framed Avro Color records."""
-    return colors_from(filter_records(spark, root),
+def user_colors(spark: SparkSession, root, without: str = EXCLUDED_COLOR) -> DataFrame:
+    """The colour branch: users of other colours than ``without`` as framed Avro Color records."""
+    return colors_from(filter_records(spark, root, without),
                        _folder(spark, root).registry.id_of(COLOR_SUBJECT, COLOR_FIELDS))
 
 

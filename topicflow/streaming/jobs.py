@@ -23,6 +23,7 @@ from ..plans.console import TARGETS, ingest_lines
 from ..plans.folder import (CONSOLE_TABLE, MOVIE_TABLE, TEXT_TABLE, TOPIC_TABLES, UPDATE_TABLE, USER_TABLE,
                             TopicFolder, record_key_ok)
 from ..plans.topics import count_health, health_rows
+from ..plans.users import EXCLUDED_COLOR
 from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, MOVIE_FIELDS, PROTO_MOVIE_SUBJECT
 from ..session import file_version
 from ..sources.topics import read_topic_stream, watch
@@ -40,16 +41,20 @@ class StreamSource:
     ``archive_repeats``: archives may repeat a record, so jobs that count or
     copy records keep a bitmap of the positions seen. Sources without repeats
     (Kafka) set it to False and skip the step. ``compact`` makes a job compact
-    its stored updates after it has run.
+    its stored updates after it has run. ``topics`` gives the streams of some
+    tables from elsewhere, such as a Kafka topic; jobs are told apart by the
+    folder, so other topics need another ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                 archive_repeats: bool = True, compact: bool = False):
+                 archive_repeats: bool = True, compact: bool = False,
+                 topics: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = TopicFolder(spark, root)
         self.max_files = max_files_per_trigger
         self.archive_repeats = archive_repeats
         self.compact = compact
+        self.topics = topics or {}
 
     def records(self, table: str, *columns: str) -> DataFrame:
         """One row per (partition, offset) across micro-batches, with the raw ``columns``."""
@@ -63,13 +68,15 @@ class StreamSource:
         return latest_updates(self.spark, path, keys, _schema(ddl), order)
 
     def topic(self, table: str) -> DataFrame:
+        if table in self.topics:
+            return self.topics[table]
         return read_topic_stream(self.spark, self.folder.path(table),
                                  max_files_per_trigger=self.max_files)
 
-    def job(self, name: str, *tables: str) -> JobFolder:
-        """The job's folder. A single-file archive that was exported again is
+    def job(self, name: str, *tables: str, setting: str = "") -> JobFolder:
+        """The job's folder, of its own for each ``setting``. A single-file archive that was exported again is
         another input, which the job reads from its start."""
-        return JobFolder(self.spark, name, [p + file_version(self.spark, p) for p in map(self.folder.path, tables)])
+        return JobFolder(self.spark, name, [p + file_version(self.spark, p) + setting for p in map(self.folder.path, tables)])
 
 
 def _src(spark, root, max_files_per_trigger=None) -> StreamSource:
@@ -213,13 +220,13 @@ def user_color_count_stream(spark: SparkSession, root) -> DataFrame:
 
 # append-only jobs ----------------------------------------------------------
 
-def user_colors_stream(spark: SparkSession, root) -> DataFrame:
-    """Non-blue users as framed Color records, appended once each."""
+def user_colors_stream(spark: SparkSession, root, without: str = EXCLUDED_COLOR) -> DataFrame:
+    """Users of other colours than ``without`` as framed Color records, appended once each."""
     s = _src(spark, root)
-    job = s.job("user_colors_stream", USER_TABLE)
+    job = s.job("user_colors_stream", USER_TABLE, setting=f" without {without}")
     color_id = s.folder.registry.id_of(COLOR_SUBJECT, COLOR_FIELDS)
     u = (s.folder.users(s.records(USER_TABLE, "key", "value")).where(F.col("status").isin(OK, TOMBSTONE))
-          .where(null_safe_not_equal("favorite_color", "blue"))
+          .where(null_safe_not_equal("favorite_color", without))
           .select("partition", "offset", F.col("key_text").alias("key"), "status",
                   "favorite_number", "favorite_color"))
     u = with_avro_frame(u, "value", color_id, [("favorite_number", "int"), ("favorite_color", "string")],
