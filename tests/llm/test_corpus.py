@@ -188,6 +188,13 @@ def test_pieces_match_the_library(documents):
         assert got[i]["ids"] == ids and got[i]["decoded"] == library.decode(ids)
 
 
+def test_pieces_of_texts_without_new_words():
+    encoder = pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    first = list(encoder.encode_all(["hello world", ""]))
+    assert list(encoder.encode_all(["hello world"])) == first[:1]
+    assert list(encoder.encode_all([])) == [] and list(encoder.encode_all([""])) == [(b"", "")] and encoder.encode("") == []
+
+
 def test_language(documents, spark):
     texts = {"de": "der die und das nicht ", "en": "the and that with this "}
     rows = [(i, text * 5, lang) for i, (lang, text) in enumerate(list(texts.items()) * 4)] + [(8, None, "en"), (9, "12 !", None)]

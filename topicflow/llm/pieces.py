@@ -207,6 +207,8 @@ class Pieces:
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, in which spaces are already ``SPACE``; those of word i
         are ``ids[first[i]:first[i + 1]]``."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(1, np.int64)
         long = [i for i, word in enumerate(words) if len(word) > _BLOCK]
         short = ["" if len(word) > _BLOCK else word for word in words] if long else words
         places, piece, ends = self._search(short)
