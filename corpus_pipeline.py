@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; all but the
-last return the columns of the documents. ``run`` writes each stage's result
+last return the columns of the documents, with the language that each text was
+found to be in (``lang_pred``, ``lang_score``). ``run`` writes each stage's result
 and reads it again for the next one.
 """
 from __future__ import annotations
@@ -20,8 +21,8 @@ from topicflow.session import stage
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that have a letter; those without a language get the nearest one."""
-    return keep_known_languages(docs)
+    """Documents that have a letter, each with its nearest language; those without a language get it."""
+    return keep_known_languages(docs, pred="lang_pred", score="lang_score")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "ids", exact.alias("exact"))
+    return encoded.select("doc_id", "lang", "source", "ids", exact.alias("exact"), "lang_pred", "lang_score")
 
 
 STAGES = [("language", language), ("exact_copies", exact_copies), ("near_copies", near_copies), ("mixture", mixture),

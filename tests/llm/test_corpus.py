@@ -214,6 +214,14 @@ def test_missing_languages_are_filled_in(spark):
     assert {i: r["lang"] for i, r in rows_of(got).items()} == {0: "de", 1: "en", 2: "de", 3: "en", 4: "de"}
 
 
+def test_texts_with_a_language_are_compared_too(spark):
+    rows = [(0, "der die und das nicht " * 5, "de"), (1, "the and that with this " * 5, "en"), (2, "the and that", "de"), (3, "das und die", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = rows_of(language.keep_known_languages(docs, pred="nearest", score="nearness"))
+    assert {i: (r["lang"], r["nearest"]) for i, r in got.items()} == {0: ("de", "de"), 1: ("en", "en"), 2: ("de", "en"), 3: ("de", "de")}
+    assert all(0 < r["nearness"] <= 1 for r in got.values())
+
+
 def test_language_without_a_known_one(spark):
     docs = spark.createDataFrame([(0, "some words", None), (1, "été", None), (2, "12 !", None), (3, None, None)],
                                  "doc_id long, text string, lang string")

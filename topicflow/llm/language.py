@@ -127,22 +127,22 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str =
     return kept.mapInArrow(identify, schema_with(kept, **{pred: T.StringType(), score: T.DoubleType()}))
 
 
-def keep_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+def keep_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang", pred: str | None = None,
+                         score: str | None = None) -> DataFrame:
     """``docs`` without the texts that have no letter, and with the nearest
     language in ``lang`` where that is null.
 
-    Where no row names a language, there is none to compare with, and ``lang``
-    stays null.
+    Every text is compared, also where ``lang`` is set. With ``pred`` and
+    ``score``, columns of these names hold the nearest language and the score
+    of each text, which shows those that seem to be in another language than
+    the one they came with. Where no row names a language, there is none to
+    compare with, and ``lang`` stays null.
     """
-    lettered = docs.where(F.col(text).rlike(r"\p{L}"))
-    profiles = learn_profiles(docs, text, lang)
-    if not profiles:
-        return lettered
-    asked, pred, score = (free_name(docs, name) for name in ("lang_asked", "lang_pred", "lang_score"))
-    # texts that have a language need no comparison
-    found = with_language(lettered.withColumn(asked, F.when(F.col(lang).isNull(), F.col(text))), profiles, asked, pred, score)
-    told = F.nullif(F.col(pred), F.lit(UNKNOWN)).cast(docs.select(lang).schema[0].dataType)
-    return found.withColumn(lang, F.coalesce(F.col(lang), told)).drop(asked, pred, score)
+    found_pred, found_score = pred or free_name(docs, "lang_pred"), score or free_name(docs, "lang_score")
+    found = with_language(docs.where(F.col(text).rlike(r"\p{L}")), learn_profiles(docs, text, lang), text, found_pred, found_score)
+    told = F.nullif(F.col(found_pred), F.lit(UNKNOWN)).cast(docs.select(lang).schema[0].dataType)
+    unasked = [name for name, asked in ((found_pred, pred), (found_score, score)) if not asked]
+    return found.withColumn(lang, F.coalesce(F.col(lang), told)).drop(*unasked)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
