@@ -170,6 +170,26 @@ def test_near_vectors(spark):
     assert got[150]["component_id"] == 0 and not got[150]["kept"]
 
 
+def test_every_two_blocks_in_reach_meet_once_and_few_copies_are_sent():
+    for blocks, reach in ((1, 0), (26, 17), (300, 200), (300, 299)):
+        last = [min(blocks - 1, i + reach) for i in range(blocks)]
+        together, goes_to = near_vectors.meetings(last)
+        for i in range(blocks):
+            assert len(goes_to[i]) <= max(8, blocks / near_vectors.MOST_TOGETHER + 1)
+            assert all((i // together, j // together) in set(goes_to[i]) & set(goes_to[j]) for j in range(i, last[i] + 1))
+
+
+def test_near_vectors_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    rng = np.random.default_rng(2)
+    base = rng.standard_normal((200, 32)).astype(np.float32)
+    vectors = np.vstack((base, base[:100] + np.float32(0.15) * rng.standard_normal((100, 32)).astype(np.float32)))
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    got = rows_of(near_vectors.near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")), "vec_id")
+    assert [got[i]["n_links"] for i in range(300)] == links.tolist()
+
+
 def test_components_of_a_chain(spark):
     chain = [(i, i + 1) for i in range(20)] + [(31, 30), (30, 31), (5, 5)]
     got = components(spark.createDataFrame(chain, "a long, b long"))

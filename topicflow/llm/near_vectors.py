@@ -8,8 +8,10 @@ calibrated from the threshold: a pair just at it passes with a probability of
 about 0.99, nearer ones more surely.
 
 The vectors are sorted along a first line and cut into blocks of equal size;
-only blocks within that line's window meet, two at a time. What leaves such a
-meeting is one row for each linked vector, however many links it has.
+only blocks within that line's window are compared, two at a time. Neighbouring
+blocks travel together and meet other such groups, so that a vector is sent once
+to each group and not to each block. What leaves a comparison is one row for each
+linked vector, however many links it has.
 """
 from __future__ import annotations
 
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.llm.columns import table
 from topicflow.llm.components import components
@@ -27,6 +30,7 @@ from topicflow.session import stage
 
 LINES = 24
 BLOCK = 2048
+MOST_TOGETHER = 16  # blocks in a group: bounds the memory of a meeting
 _WINDOW = 2.0  # standard deviations of a threshold pair's distance on a line
 _FIRST_WINDOW = 3.0
 _MISSED = 0.005  # of threshold pairs, by the count
@@ -50,6 +54,24 @@ def least_collisions(window: float = _WINDOW) -> int:
     return n - 1
 
 
+def meetings(last: list[int]) -> tuple[int, list[list[tuple[int, int]]]]:
+    """Blocks in a group, and for each block the meetings of two groups that it goes to.
+
+    ``last``: the last block in reach of each block. Up to ``8 * MOST_TOGETHER``
+    blocks, there are at most eight groups; groups then stay at that size.
+    """
+    together = min(MOST_TOGETHER, -(-len(last) // 8))
+    ends = [max(last[i:i + together]) // together for i in range(0, len(last), together)]
+    of_group = [[(low, high) for low in range(len(ends)) for high in range(low, ends[low] + 1) if group in (low, high)]
+                for group in range(len(ends))]
+    return together, [of_group[i // together] for i in range(len(last))]
+
+
+def _units(values: np.ndarray) -> np.ndarray:
+    units = values / np.abs(values).max(axis=1)[:, None]
+    return units / np.linalg.norm(units, axis=1)[:, None]
+
+
 def _meet(ids_a: np.ndarray, a: np.ndarray, ids_b: np.ndarray, b: np.ndarray, same: bool, cosine: float) -> pa.Table:
     """Links between two blocks of unit vectors (or within one)."""
     lines = lines_for(a.shape[1])[:, 1:]
@@ -95,49 +117,51 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))
     first = lines_for(size)[:, 0]
+    # single precision, where the column has it, holds the same numbers in half the space
+    kind = np.float32 if vectors.select(vector).schema[0].dataType.elementType == T.FloatType() else np.float64
 
     def project(batches):
         for batch in batches:
-            units = np.zeros((len(batch), size))
+            rows = np.zeros((len(batch), size))
             for i, x in enumerate(batch["vector"]):
-                values = x.values.to_numpy()
-                units[i, :len(values)] = values / np.abs(values).max()
-            units /= np.linalg.norm(units, axis=1)[:, None]
+                rows[i, :len(x)] = x.values.to_numpy()
             ids = batch["vec_id"].to_numpy()
             # equal vectors spread a little, so that no block takes all of them
-            place = units @ first + (ids * 0.6180339887 % 1) * 1e-6
-            yield pa.record_batch({"vec_id": ids, "place": place, "unit": pa.array([x.tobytes() for x in units], pa.binary())})
+            place = _units(rows) @ first + (ids * 0.6180339887 % 1) * 1e-6
+            yield pa.record_batch({"vec_id": ids, "place": place, "row": pa.array([x.tobytes() for x in rows.astype(kind)], pa.binary())})
 
-    placed = usable.mapInArrow(project, "vec_id long, place double, unit binary")
+    placed = usable.mapInArrow(project, "vec_id long, place double, row binary")
     blocks = -(-rows // BLOCK)
     cuts = sorted(placed.approxQuantile("place", [i / blocks for i in range(1, blocks)], 0.1 / blocks)) if blocks > 1 else []
     reach = _FIRST_WINDOW * math.sqrt(2 - 2 * cosine) + 1e-6
     last = [int(np.searchsorted(cuts, cuts[i] + reach, "right")) if i < len(cuts) else i for i in range(blocks)]
-    meets = [[min(i, j) * blocks + max(i, j) for j in range(blocks) if (i <= j <= last[i]) or (j <= i <= last[j])]
-             for i in range(blocks)]
+    together, meets = meetings(last)
 
     def deal(batches):
         for batch in batches:
             block = np.searchsorted(cuts, batch["place"].to_numpy(), "right")
-            yield pa.record_batch([batch["vec_id"], pa.array(block, pa.int64()), batch["unit"]], ["vec_id", "block", "unit"])
+            yield pa.record_batch([batch["vec_id"], pa.array(block, pa.int64()), batch["row"]], ["vec_id", "block", "row"])
 
     def pack(rows: pa.Table) -> pa.Table:
-        to = meets[rows["block"][0].as_py()]
-        ids, units = rows["vec_id"].to_numpy().tobytes(), b"".join(rows["unit"].to_pylist())
-        return pa.table({"meeting": pa.array(to, pa.int64()), "block": pa.array([rows["block"][0].as_py()] * len(to), pa.int64()),
-                         "ids": pa.array([ids] * len(to), pa.binary()), "units": pa.array([units] * len(to), pa.binary())})
+        block = rows["block"][0].as_py()
+        low, high = zip(*meets[block], strict=True)
+        ids, values = rows["vec_id"].to_numpy().tobytes(), b"".join(rows["row"].to_pylist())
+        return pa.table({"low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64()),
+                         "block": pa.array([block] * len(low), pa.int64()), "ids": pa.array([ids] * len(low), pa.binary()),
+                         "rows": pa.array([values] * len(low), pa.binary())})
 
     def meet(rows: pa.Table) -> pa.Table:
-        sides = [(np.frombuffer(i, np.int64), np.frombuffer(u, np.float64).reshape(-1, size))
-                 for i, u in zip(rows["ids"].to_pylist(), rows["units"].to_pylist(), strict=True)]
-        low, high = divmod(rows["meeting"][0].as_py(), blocks)
-        if low != high and len(sides) < 2:
-            return _FOUND_ARROW.empty_table()
-        return _meet(*sides[0], *sides[-1], low == high, cosine)
-
-    found = stage(placed.mapInArrow(deal, "vec_id long, block long, unit binary")
-                  .groupBy("block").applyInArrow(pack, "meeting long, block long, ids binary, units binary")
-                  .groupBy("meeting").applyInArrow(meet, _FOUND), "vector-links")
+        groups = rows["low"][0].as_py(), rows["high"][0].as_py()
+        sides = {block: (np.frombuffer(ids.as_buffer(), np.int64),
+                         _units(np.frombuffer(values.as_buffer(), kind).reshape(-1, size).astype(np.float64)))
+                 for block, ids, values in zip(rows["block"].to_pylist(), rows["ids"], rows["rows"], strict=True)}
+        return pa.concat_tables([_FOUND_ARROW.empty_table(), *(
+            _meet(*sides[i], *sides[j], i == j, cosine) for i in sides for j in sides
+            if i <= j <= last[i] and (i // together, j // together) == groups)])
+
+    found = stage(placed.mapInArrow(deal, "vec_id long, block long, row binary")
+                  .groupBy("block").applyInArrow(pack, "low long, high long, block long, ids binary, rows binary")
+                  .groupBy("low", "high").applyInArrow(meet, _FOUND), "vector-links")
     roots = components(found.select("vec_id", "root")).toDF("vec_id", "root")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("links"))
     component = F.coalesce("root", "vec_id")
