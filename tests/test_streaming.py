@@ -194,3 +194,16 @@ def test_the_excluded_colour_is_a_parameter(spark):
     for job in (users.user_colors, jobs.user_colors_stream):
         for color in ("blue", "red"):
             assert {r["color_name"] for r in job(spark, root, without=color).collect()} == everyone - {color}
+
+
+def test_each_batch_stores_the_counts_that_changed(spark, scratch_dir):
+    ddl = "key string, value string, offset bigint, partition int"
+    job = runner.JobFolder(spark, "counts", [scratch_dir])
+    batches = [[("a", "red", 1, 0), ("b", "blue", 2, 0), ("c", "blue", 3, 0), ("d", "green", 4, 0)],
+               [("a", "pink", 5, 0), ("a", "blue", 6, 0), ("c", "old", 2, 0), ("d", "green", 4, 0), ("b", None, 7, 0)]]
+    stored = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/updates")
+        path = runner.run_current_counts(spark.readStream.schema(ddl).parquet(f"{scratch_dir}/updates"), job, "counts")
+        stored.append({r["value"]: r["n"] for r in spark.read.parquet(f"{path}/batch_id={i}").collect()})
+    assert stored == [{"red": 1, "blue": 2, "green": 1}, {"red": 0, "pink": 0, "old": 0, "blue": 2, "green": 1}]

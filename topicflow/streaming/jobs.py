@@ -28,8 +28,8 @@ from ..schemas import COLOR_FIELDS, COLOR_SUBJECT, MOVIE_FIELDS, PROTO_MOVIE_SUB
 from ..session import file_version
 from ..sources.topics import read_topic_stream, watch
 from .runner import (JobFolder, compact_updates, latest_rows, latest_updates, read_appended, read_batches,
-                     run_append, run_fanout, run_updates)
-from .state import first_seen, retracting_counts
+                     run_append, run_current_counts, run_fanout, run_updates)
+from .state import first_seen
 
 # what quarantine keeps of a record besides its position
 WHOLE = ("topic", "key", "value", "timestamp")
@@ -201,8 +201,7 @@ def favorite_count_stream(spark: SparkSession, root) -> DataFrame:
     """Keys per current value with retractions, zeros kept."""
     s = _src(spark, root)
     job = s.job("favorite_count_stream", UPDATE_TABLE)
-    counts = retracting_counts(_updates_rows(s))
-    path = run_updates(counts, job, "counts")
+    path = run_current_counts(_updates_rows(s), job, "current_counts")
     return s.stored(path, ["value"], "value string, n bigint")
 
 
@@ -212,8 +211,7 @@ def user_color_count_stream(spark: SparkSession, root) -> DataFrame:
     job = s.job("user_color_count_stream", USER_TABLE)
     rows = _keyed_users(s).select("key", "offset", "partition",
                                   F.col("favorite_color").alias("value"))
-    counts = retracting_counts(rows)
-    path = run_updates(counts, job, "counts")
+    path = run_current_counts(rows, job, "current_counts")
     out = s.stored(path, ["value"], "value string, n bigint")
     return out.select(F.col("value").alias("favorite_color"), "n")
 

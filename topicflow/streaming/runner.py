@@ -90,6 +90,43 @@ def run_updates(df: DataFrame, job: JobFolder, branch: str, output_mode: str = "
     return path
 
 
+def run_current_counts(updates: DataFrame, job: JobFolder, branch: str) -> str:
+    """Count the keys that hold each value now, from a stream of ``key``,
+    ``value`` (null: deleted), ``offset`` and ``partition``.
+
+    Each micro-batch stores its last position of every key and value. With those
+    stored before, they give each key's value before and after the batch. The
+    counts of all values that the batch held or that a key left are stored under
+    ``batch_id=<n>``, zeros included. A retried batch reads only what earlier ones
+    stored, and overwrites its own. Each batch reads the stored positions, so few
+    large batches cost less than many small ones.
+    """
+    path, seen = job.sink(branch), job.sink(f"{branch}_keys")
+    order = F.struct("offset", "partition")
+
+    def write(batch: DataFrame, batch_id: int):
+        spark = batch.sparkSession
+        last = batch.groupBy("key", "value").agg(F.max(order).alias("at")).select("key", "value", "at.*")
+        last.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        batches = [int(n.split("=")[1]) for n in list_names(spark, seen) if n.startswith("batch_id=")]
+        rows = (spark.read.schema("key string, value string, offset bigint, partition int, batch_id bigint").option("basePath", seen)
+                .parquet(*[f"{seen}/batch_id={b}" for b in batches if b <= batch_id]))
+        is_new = F.col("batch_id") == batch_id
+        keys = rows.groupBy("key").agg(F.max_by("value", order).alias("now"), F.max_by("value", F.when(~is_new, order)).alias("before"),
+                                       F.bool_or(is_new).alias("changed"))
+        held = keys.select("before", F.col("now").alias("value"), F.lit(1).alias("n"), "changed")
+        left = held.where("changed").select(F.col("before").alias("value"), F.lit(0).alias("n"), "changed")
+        brief = rows.where(is_new).select("value", F.lit(0).alias("n"), F.lit(True).alias("changed")).distinct()
+        counts = (held.drop("before").unionByName(left).unionByName(brief).where("value is not null")
+                  .groupBy("value").agg(F.sum("n").alias("n"), F.bool_or("changed").alias("changed")))
+        counts.where("changed").select("value", "n").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    q = (updates.writeStream.foreachBatch(write).option("checkpointLocation", job.checkpoint(branch))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return path
+
+
 def run_fanout(df: DataFrame, job: JobFolder, branch: str, outputs: dict, trigger=None) -> dict:
     """Run one streaming query whose micro-batches feed several outputs.
 
