@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import sys
 import zlib
 from collections import Counter
 
@@ -215,6 +216,25 @@ def test_pieces_of_texts_without_new_words():
     assert list(encoder.encode_all([])) == [] and list(encoder.encode_all([""])) == [(b"", "")] and encoder.encode("") == []
 
 
+def test_pieces_of_many_words_take_few_steps():
+    """Words are encoded together: ten times as many hardly take more calls."""
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, rng, calls = sentencepiece.SentencePieceProcessor(model_file=model), random.Random(3), []
+    for size in (2_000, 20_000):
+        texts = [" ".join("".join(rng.choices("etaoinshé\n", k=rng.choice([3, 8, 31, 32, 33]))) for _ in range(size)), "", "one  two\n"]
+        encoder, events = pieces.Pieces.load(model), []
+        sys.setprofile(lambda frame, event, arg, events=events: events.append(event))
+        try:
+            got = list(encoder.encode_all(texts))
+        finally:
+            sys.setprofile(None)
+        assert [np.frombuffer(ids, np.int32).tolist() for ids, _ in got] == library.encode(texts)
+        assert [plain for _, plain in got] == texts
+        calls.append(len(events))
+    assert calls[1] < 2 * calls[0]
+
+
 def test_language(documents, spark):
     texts = {"de": "der die und das nicht ", "en": "the and that with this "}
     rows = [(i, text * 5, lang) for i, (lang, text) in enumerate(list(texts.items()) * 4)] + [(8, None, "en"), (9, "12 !", None)]

@@ -1,20 +1,20 @@
 """Exact encoding with merge-type SentencePiece models, and decoding.
 
-Merging pair by pair is slow. A sequence of pieces is the result of merging if
+Texts repeat their words, and no piece reaches over a word's start. So Arrow
+finds the distinct words of some megabytes of text, each is encoded once, and
+their ids are put in the places of the words. All short words merge side by side
+in numpy, a pair of each at a time.
+
+That is slow for long words. A sequence of pieces is the result of merging if
 and only if every two neighbours, merged again by themselves, stay as they
-are. So a text takes the longest piece at each place (found by one Aho-Corasick
+are. So a long word takes the longest piece at each place (found by one Aho-Corasick
 pass) that stays beside the one before, and where none fits the search goes
 back one piece. Positions from which the search failed are set in a bit field
 and never tried twice. Checks are remembered by pair, in a table of fixed size.
-
-Texts repeat their words, and no piece reaches over a word's start. So the
-distinct words of about a million characters are searched side by side in numpy,
-each once; only those that the million before had as well are known already.
 """
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import chain, pairwise
@@ -22,10 +22,11 @@ from itertools import chain, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from topicflow.llm.columns import id_lists, parts_of, schema_with, table
+from topicflow.llm.columns import schema_with, table
 from topicflow.llm.merges import Merges
 
 SPACE = "▁"
@@ -33,8 +34,26 @@ _PAIR_BITS = 19
 _BLOCK = 500
 _WINDOW = 4
 _SHORTEST = 1 << 11
-# more text at once has fewer distinct words to search, and takes more memory
-_DIGESTED_AT_ONCE = 2_500_000
+# words of more letters are searched, not merged
+_MERGED = 32
+_SEARCHED_AT_ONCE = 1_000_000
+# more text at once has fewer distinct words to encode, and takes more memory
+_BYTES_AT_ONCE = 8_000_000
+
+
+def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values of a large string or binary array, and where each begins in them."""
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, starts, data = values.buffers()
+    starts = np.frombuffer(starts, np.int64)[values.offset:values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[starts[0]:starts[-1]], starts - starts[0]
+
+
+def _values(kind: pa.DataType, data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The opposite of ``_flat``."""
+    return pa.Array.from_buffers(kind, len(starts) - 1, [None, pa.py_buffer(np.ascontiguousarray(starts, np.int64)),
+                                                         pa.py_buffer(np.ascontiguousarray(data))])
 
 
 class Pieces:
@@ -45,9 +64,10 @@ class Pieces:
 
     def __init__(self, scores: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.scores, self.byte_ids = scores, byte_ids
-        self.spelled = {i: piece.replace(SPACE, " ") for piece, (i, _) in scores.items()}
-        self.bytes = {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self._last: dict[str, tuple[bytes, str]] = {}
+        spelled = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in scores.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        every = range(max(spelled) + 1)
+        self.spelled = pa.array([spelled.get(i, b"") for i in every], pa.large_binary())
+        self.decimal = pa.array([b"%d," % i for i in every], pa.large_binary())
         self.names = list(scores)
         self.ids_of = np.array([scores[name][0] for name in self.names])
         self.lengths = np.array([len(name) for name in self.names])
@@ -58,9 +78,11 @@ class Pieces:
         self.merges, self.letters, self.first = self._tables()
         self.pair = np.full(1 << _PAIR_BITS, -1)
         self.pair_stays = np.zeros(1 << _PAIR_BITS, bool)
-        spans_space = any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        spans_line = any("\n" in piece for piece in scores)
-        self.word = re.compile("(?s).+" if spans_space or spans_line else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        self.letter = np.full(0x110000, -1)
+        for i in np.flatnonzero(self.lengths == 1).tolist():
+            self.letter[ord(self.names[i])] = i
+        self.letter[ord(" ")] = self.letter[ord(SPACE)]
+        self.has_words = not any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in scores)
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -204,11 +226,36 @@ class Pieces:
         places = np.flatnonzero(starts_piece)
         return places, piece[chosen[places]], ends
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, in which spaces are already ``SPACE``; those of word i
-        are ``ids[first[i]:first[i + 1]]``."""
-        if not words:
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words; those of word i are ``ids[first[i]:first[i + 1]]``. None is empty."""
+        letters = pc.utf8_length(words).to_numpy(zero_copy_only=False)
+        long = np.flatnonzero(letters > _MERGED)
+        if not len(long):
+            return self._merged(words, letters)
+        short = np.flatnonzero(letters <= _MERGED)
+        ids, first = self._merged(words.take(pa.array(short)), letters[short])
+        parts, counts = [ids], [np.diff(first)]
+        group = np.cumsum(letters[long]) // _SEARCHED_AT_ONCE
+        for some in np.split(long, np.flatnonzero(np.diff(group)) + 1):
+            ids, first = self._searched(pc.replace_substring(words.take(pa.array(some)), " ", SPACE).to_pylist())
+            parts.append(ids)
+            counts.append(np.diff(first))
+        packed = _values(pa.large_binary(), np.concatenate(parts).view(np.uint8), np.cumsum(np.append(0, np.concatenate(counts))) * 8)
+        data, starts = _flat(packed.take(pa.array(np.argsort(np.concatenate((short, long))))))
+        return data.view(np.int64), starts // 8
+
+    def _merged(self, words: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_words`` for short words of so many letters."""
+        if not len(words):
             return np.zeros(0, np.int64), np.zeros(1, np.int64)
+        text = _flat(words)[0].tobytes().decode()
+        piece, first = self.merges.merge(self.letter[np.frombuffer(text.encode("utf-32-le"), np.uint32)], np.cumsum(np.append(0, letters)))
+        size = np.where(piece < 0, 1, self.lengths[piece])
+        ids, starts = self._ids(text, np.cumsum(size) - size, piece)
+        return ids, starts[first]
+
+    def _searched(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_words`` for long words, in which spaces are already ``SPACE``."""
         long = [i for i, word in enumerate(words) if len(word) > _BLOCK]
         short = ["" if len(word) > _BLOCK else word for word in words] if long else words
         places, piece, ends = self._search(short)
@@ -235,47 +282,61 @@ class Pieces:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, as the library's encode() without begin, end or sampling."""
-        return self.encode_words(self.words(text))[0].tolist()
-
-    def words(self, text: str) -> list[str]:
-        """Parts of a text that no piece connects, with ``SPACE`` for spaces."""
-        return self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-    def plain(self, ids: list[int]) -> str:
-        """Text of ids, the leading space kept."""
-        parts, i = [], 0
-        while i < len(ids):
-            if ids[i] in self.bytes:
-                j = i
-                while j < len(ids) and ids[j] in self.bytes:
-                    j += 1
-                parts.append(b"".join(self.bytes[x] for x in ids[i:j]).decode(errors="replace"))
-                i = j
-            else:
-                parts.append(self.spelled.get(ids[i], ""))
-                i += 1
-        return "".join(parts)
+        return self.encode_array(pa.array([text]))[0].tolist()
+
+    def decode(self, ids: list[int]) -> str:
+        """Text of ids, as the library's decode()."""
+        return b"".join(self.spelled.take(pa.array(ids, pa.int32())).to_pylist()).decode(errors="replace").removeprefix(" ")
+
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Parts of texts that no piece connects; those of text i are ``words[first[i]:first[i + 1]]``.
+
+        Each text that isn't empty has a space more at its start.
+        """
+        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), SPACE, " ")
+        added = pc.if_else(pc.equal(texts, ""), "", " ").cast(pa.large_string())
+        data, starts = _flat(pc.binary_join_element_wise(added, texts, pa.scalar("", pa.large_string())))
+        begins = np.zeros(len(data) + 1, bool)
+        if self.has_words:  # at spaces, and before and after a line break
+            space, line = data == ord(" "), data == ord("\n")
+            begins[:-1] = line | space
+            begins[1:-1] &= ~(space[1:] & space[:-1])
+            begins[1:] |= line
+        begins[starts] = True
+        begins[-1] = False
+        places = np.flatnonzero(begins)
+        return _values(pa.large_string(), data, np.append(places, len(data))), np.searchsorted(places, starts)
+
+    def encode_array(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """32-bit ids of all texts; those of text i are ``ids[first[i]:first[i + 1]]``. Null is empty."""
+        words, first = self.words(texts)
+        distinct = words.dictionary_encode()
+        ids, starts = self.encode_words(distinct.dictionary)
+        packed = _values(pa.large_binary(), ids.astype(np.int32).view(np.uint8), starts * 4)
+        data, starts = _flat(packed.take(distinct.indices))
+        return data.view(np.int32), starts[first] // 4
+
+    def decode_array(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
+        """The texts of what ``encode_array`` gave."""
+        data, starts = _flat(self.spelled.take(pa.array(ids)))
+        starts = starts[first]
+        # each text that isn't empty begins with the space that was added to it
+        added = starts[:-1][np.diff(starts) > 0]
+        return _values(pa.large_string(), np.delete(data, added), starts - np.searchsorted(added, starts))
 
     def encode_all(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """For each text its ids, as 32-bit integers, and the text they decode to."""
-        split = [self.words(text) for text in texts]
-        distinct = set(chain.from_iterable(split))
-        known = {word: self._last[word] for word in distinct & self._last.keys()}
-        new = list(distinct - known.keys())
-        ids, first = self.encode_words(new)
-        data, numbers = ids.astype(np.int32).tobytes(), ids.tolist()
-        pieces = [self.spelled.get(i) for i in numbers]
-        for word, (a, b) in zip(new, pairwise(first.tolist()), strict=True):
-            plain = self.plain(numbers[a:b]) if None in pieces[a:b] else "".join(pieces[a:b])
-            known[word] = data[4 * a:4 * b], plain
-        self._last = known
-        for words in split:
-            found = [known[word] for word in words]
-            yield b"".join([x for x, _ in found]), "".join([x for _, x in found]).removeprefix(" ")
+        ids, first = self.encode_array(pa.array(texts, pa.large_string()))
+        for (a, b), plain in zip(pairwise(first.tolist()), self.decode_array(ids, first).to_pylist(), strict=True):
+            yield ids[a:b].tobytes(), plain
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of ids, as the library's decode()."""
-        return self.plain(ids).removeprefix(" ")
+
+def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, with about ``_BYTES_AT_ONCE`` of text at a time."""
+    size = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(size, dtype=np.int64) // _BYTES_AT_ONCE
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]):
+        yield batch.slice(a, b - a)
 
 
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids",
@@ -292,12 +353,10 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = 0
-            for part in parts_of(batch.column(at)):
-                found = list(encoder().encode_all(part))
-                rows = batch.slice(start, len(part))
-                start += len(part)
-                yield pa.record_batch([*rows.columns, id_lists([x for x, _ in found]), pa.array([x for _, x in found], pa.string())],
+            for rows in _slices(batch, at):
+                found, first = encoder().encode_array(rows.column(at))
+                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found))
+                yield pa.record_batch([*rows.columns, lists, encoder().decode_array(found, first).cast(pa.string())],
                                       [*rows.schema.names, ids, decoded])
 
     return kept.mapInArrow(encode, schema_with(kept, **{ids: T.ArrayType(T.IntegerType()), decoded: T.StringType()}))
@@ -324,14 +383,16 @@ def token_digests(docs: DataFrame, model_file: str, text: str = "text", key: str
     rows = docs.select(key, text)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal = {i: str(i) for i in [*encoder().spelled, *encoder().byte_ids]}
         for batch in batches:
-            found = [(len(packed) // 4, sha256(",".join([decimal[i] for i in np.frombuffer(packed, np.int32).tolist()]).encode()).hexdigest(),
-                      sha256(plain.encode()).hexdigest())
-                     for part in parts_of(batch.column(1), _DIGESTED_AT_ONCE) for packed, plain in encoder().encode_all(part)]
-            counts, ids, decoded = zip(*found, strict=True) if found else ([], [], [])
-            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
-                                   pa.array(decoded, pa.string())], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+            for part in _slices(batch, 1):
+                found, first = encoder().encode_array(part.column(1))
+                decimal, starts = _flat(encoder().decimal.take(pa.array(found)))
+                # without the last comma
+                ids = [sha256(decimal[a:max(a, b - 1)]).hexdigest() for a, b in pairwise(starts[first].tolist())]
+                plain, starts = _flat(encoder().decode_array(found, first))
+                decoded = [sha256(plain[a:b]).hexdigest() for a, b in pairwise(starts.tolist())]
+                yield pa.record_batch([part.column(0), pa.array(np.diff(first)), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                                      [key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return rows.mapInArrow(digest, schema_with(rows.select(key), n_tokens=T.LongType(), ids_sha256=T.StringType(),
                                                decoded_sha256=T.StringType()))
