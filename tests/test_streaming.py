@@ -172,7 +172,7 @@ def test_late_records_change_their_hours(spark, scratch_dir):
         for table in tables:
             os.makedirs(os.path.join(root, f"{table}.parquet"), exist_ok=True)
             pq.write_table(pieces[table][i], os.path.join(root, f"{table}.parquet", f"part-{i}.parquet"))
-        shutil.copy(os.path.join(src, "schema_registry.parquet"), root)
+        shutil.copyfile(os.path.join(src, "schema_registry.parquet"), os.path.join(root, "schema_registry.parquet"))
         got = jobs.topic_health_stream(spark, root).collect()
     assert not any(diff(got, Model(src).topic_health_over_time()))
 
