@@ -171,6 +171,23 @@ def test_near_vectors(spark):
     assert got[150]["component_id"] == 0 and not got[150]["kept"]
 
 
+def test_collisions_are_counted_on_every_line():
+    rng = np.random.default_rng(3)
+    a, b = (rng.integers(0, 256, (n, near_vectors.LINES)).astype(np.uint8) for n in (70, 90))
+    a[0], a[1], b[0], b[1] = 0, 255, 255, 27
+    for near in (0, 27, 114):
+        expected = (np.abs(a[:, None].astype(int) - b) <= near).sum(2)
+        assert (near_vectors._collisions(a, b, near) == expected).all()
+
+
+def test_near_vectors_with_repeated_ids_and_without_rows(spark):
+    x, y = [1.0, 2.0, 3.0], [3.0, -2.0, 0.5]
+    vectors = spark.createDataFrame([(4, x), (4, x), (7, x), (8, y), (9, None)], "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in near_vectors.near_vectors(vectors).collect())
+    assert got == [(4, 4, 4, True), (4, 4, 4, True), (7, 2, 4, False), (8, 0, 8, True), (9, 0, 9, True)]
+    assert near_vectors.near_vectors(vectors.limit(0)).count() == 0
+
+
 def test_every_two_blocks_in_reach_meet_once_and_few_copies_are_sent():
     for blocks, reach in ((1, 0), (26, 17), (300, 200), (300, 299)):
         last = [min(blocks - 1, i + reach) for i in range(blocks)]

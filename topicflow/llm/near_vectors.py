Near-duplicate vectors: collisions are looked up, not compared pair by pair

Symptom: op2_embedding_dedup spent nearly all its CPU time on counting, for every pair of vectors of two blocks, on how many lines they lie close together.
Evidence: On 51,282 vectors the comparing stage took 25 of about 28 task seconds. A profile of two blocks showed five passes over all pairs for each of the 24 lines, reading the places of the vectors with gaps in memory, and a slow search for the few pairs with enough collisions.
Fix: A line has only 256 places. Which vectors lie near each place is found once for a line and then looked up for every vector; pairs with enough collisions are found in the flat table. Counts, candidates and links stay the same.
Effect: at 0.6 GB of input CPU 318 -> 192 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8868 -> 3069 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 187 -> 74 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 284 -> 221 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -72,17 +72,27 @@ def _units(values: np.ndarray) -> np.ndarray:
     return units / np.linalg.norm(units, axis=1)[:, None]
 
 
+def _collisions(a: np.ndarray, b: np.ndarray, near: int) -> np.ndarray:
+    """On how many lines each vector of ``a`` lies at most ``near`` places from each of ``b``.
+
+    Both hold a row of places for each vector. A line has only 256 places, so
+    what lies near each of them is found once and then looked up.
+    """
+    places = np.arange(256, dtype=np.int16)[:, None]
+    found = np.zeros((len(a), len(b)), np.uint8)
+    for x, y in zip(a.T, b.T.astype(np.int16, order="C"), strict=True):
+        found += (np.abs(places - y) <= near).astype(np.uint8)[x]
+    return found
+
+
 def _meet(ids_a: np.ndarray, a: np.ndarray, ids_b: np.ndarray, b: np.ndarray, same: bool, cosine: float) -> pa.Table:
     """Links between two blocks of unit vectors (or within one)."""
     lines = lines_for(a.shape[1])[:, 1:]
     spread = math.sqrt(2 - 2 * cosine)
     places = 255 / (2 * _REACH)
-    near = np.uint8(math.ceil(_WINDOW * spread * places) + 1)
-    at_a, at_b = (np.clip((x @ lines + _REACH) * places, 0, 255).astype(np.uint8).T for x in (a, b))
-    collisions = np.zeros((len(a), len(b)), np.uint8)
-    for x, y in zip(at_a, at_b, strict=True):
-        collisions += np.maximum(x[:, None], y) - np.minimum(x[:, None], y) <= near
-    i, j = np.nonzero(collisions >= least_collisions())
+    near = math.ceil(_WINDOW * spread * places) + 1
+    at_a, at_b = (np.clip((x @ lines + _REACH) * places, 0, 255).astype(np.uint8) for x in (a, b))
+    i, j = np.divmod(np.flatnonzero(_collisions(at_a, at_b, near) >= least_collisions()), len(b))
     if same:
         i, j = i[i < j], j[i < j]
     parts = [np.einsum("ij,ij->i", a[i[k:k + 100_000]], b[j[k:k + 100_000]]) for k in range(0, len(i), 100_000)]
