@@ -2,7 +2,7 @@
 import re
 
 from conftest import data_dir
-from topicflow.plans import updates, users
+from topicflow.plans import updates, upkeep, users
 
 
 def plan_of(df) -> str:
@@ -39,3 +39,10 @@ def test_changelog_reads_its_staged_input(spark):
     changelog = users.user_sum_changelog(spark, data_dir("sf0.001"))
     assert "MapInArrow" not in plan_of(changelog)
     assert all("/staged/running-total-" in name for name in changelog.inputFiles())
+
+
+def test_erasure_decodes_once_and_broadcasts_only_marks(spark):
+    plan = plan_of(upkeep.erase_deleted_users(spark, data_dir("sf0.001")))
+    assert "MapInArrow" not in plan
+    joins = re.findall(r"(\w+Join) .*(_mark|gone)#", plan)
+    assert set(joins) == {("BroadcastHashJoin", "_mark"), ("SortMergeJoin", "gone")}

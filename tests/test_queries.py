@@ -6,6 +6,7 @@ from conftest import data_dir
 from expected import STREAM_EQUIVALENT, Model
 from normalize import diff
 from topicflow.plans import console, continued, movies, people, text, topics, updates, upkeep, users
+from topicflow.plans.folder import USER_TABLE, TopicFolder
 from topicflow.streaming import jobs as stream_jobs
 
 QUERIES = {
@@ -73,3 +74,21 @@ def test_query_matches_model(spark, name, dataset):
 def test_compacting_again_changes_nothing(spark):
     once = upkeep.compact_topics(spark, data_dir("odd"))
     assert not any(diff(upkeep.compacted(once).collect(), [tuple(r) for r in once.collect()]))
+
+
+@pytest.mark.parametrize("marks", [1, upkeep.MARKS])
+def test_deleted_users_are_erased_under_any_key(spark, monkeypatch, marks):
+    monkeypatch.setattr(upkeep, "MARKS", marks)
+
+    def user(name):
+        return b"\0\0\0\0\1" + bytes([2 * len(name)]) + name + b"\2\x08blue"
+
+    # made up for this test: "gone" is deleted last, "back" only in between
+    records = [(b"gone", user(b"gone")), (b"back", None), (b"back", user(b"back")), (None, user(b"gone")), (None, user(b"back")),
+               (b"other", user(b"gone")), (b"gone", user(b"other")), (b"other", user(b"back")), (b"", user(b"")), (None, None),
+               (b"other", b"bad"), (None, b""), (b"gone", None)]
+    rows = [(key, value, "t", 0, i, None, 0) for i, (key, value) in enumerate(records)] * 2
+    topic = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int")
+    found = upkeep.erase_deleted_users_outputs(spark, TopicFolder(spark, data_dir("odd"), topics={USER_TABLE: topic}))
+    assert sorted(r["offset"] for r in found["archive"].collect()) == [1, 2, 4, 7, 8, 9]
+    assert sorted((r["offset"], r["reason"]) for r in found["quarantine"].collect()) == [(10, "short"), (11, "short")]
