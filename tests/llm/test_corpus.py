@@ -252,6 +252,30 @@ def test_pieces_of_many_words_take_few_steps():
     assert calls[1] < 2 * calls[0]
 
 
+def test_letter_sequences_are_counted_with_the_gaps_around_words():
+    letters = language._letters()
+    texts = ["", " \n ", "12 !", "a", "Ab  ab-a b", "ΟΔΟΣ, ὈΔΟΣ İ ß", "日本語の文", "x\U0010ffffy", *TEXTS[-5:]]
+    for text in [*texts, " ".join(texts)]:
+        expected = Counter()
+        for word in "".join(x if x.isalpha() else " " for x in text.lower()).split():
+            padded = f" {word} "
+            expected.update(word)
+            expected.update(padded[i:i + 2] for i in range(len(word) + 1))
+            expected.update(padded[i:i + 3] for i in range(len(word)))
+        grams, counts = language.grams_of(text, letters)
+        numbers = {sum(ord(x) << 21 * i for i, x in enumerate(reversed(gram))): n for gram, n in expected.items()}
+        assert dict(zip(grams.tolist(), counts.tolist(), strict=True)) == numbers and grams.tolist() == sorted(numbers)
+        assert language.ranked(grams, counts, 9).tolist() == sorted(numbers, key=lambda x: (-numbers[x], x))[:9]
+
+
+def test_profiles_are_the_same_however_many_texts_are_counted_at_once(documents, monkeypatch):
+    docs = documents([None, "", "12 !", *(prose(30) for _ in range(20)), "one", "one"])
+    at_once = language.learn_profiles(docs)["en"].tolist()
+    monkeypatch.setattr(language, "_COUNTED_AT_ONCE", 1)
+    assert language.learn_profiles(docs)["en"].tolist() == at_once
+    assert language.learn_profiles(docs.limit(0)) == language.learn_profiles(docs.where("doc_id < 3")) == {}
+
+
 def test_language(documents, spark):
     texts = {"de": "der die und das nicht ", "en": "the and that with this "}
     rows = [(i, text * 5, lang) for i, (lang, text) in enumerate(list(texts.items()) * 4)] + [(8, None, "en"), (9, "12 !", None)]

@@ -20,30 +20,43 @@ from topicflow.llm.columns import fold_of, free_name, schema_with, table
 PROFILE = 300
 UNKNOWN = "und"
 _GAP = 32
-_COUNTED_AT_ONCE = 1_000_000
+_COUNTED_AT_ONCE = 300_000  # characters
 _LAST_LETTER = 0x323B0
+_BITS = 21  # of a letter within an n-gram
 
 
 def _letters() -> np.ndarray:
-    return np.array([chr(i).isalpha() for i in range(_LAST_LETTER)] + [False])
+    """Each letter's own number, and a gap for all other characters; the last entry stands for those beyond."""
+    return np.array([i if chr(i).isalpha() else _GAP for i in range(_LAST_LETTER)] + [_GAP])
 
 
-def grams_of(text: str, is_letter: np.ndarray) -> np.ndarray:
-    """All one- to three-letter sequences within words of a text, as numbers;
-    a gap on either side of a word counts as a letter of longer ones."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    codes = np.where(is_letter[np.minimum(codes, _LAST_LETTER)], codes, _GAP)
-    codes = codes[np.concatenate(([True], (codes[1:] != _GAP) | (codes[:-1] != _GAP)))]
-    pairs = codes[:-1] << 21 | codes[1:]
-    threes = (pairs[:-1] << 21 | codes[2:])[codes[1:-1] != _GAP]
-    return np.concatenate((codes[codes != _GAP], pairs, threes))
+def _without_last_letter(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What is left of ascending n-grams without their last letter, each once, with the sum of its counts."""
+    shorter = grams >> _BITS
+    first = np.flatnonzero(np.concatenate(([True], shorter[1:] != shorter[:-1])))
+    return shorter[first], np.add.reduceat(counts, first)
 
 
-def ranked(grams: np.ndarray, size: int = PROFILE) -> np.ndarray:
-    """The ``size`` most frequent n-grams, most frequent first; of equally
-    frequent ones, the smaller number first."""
-    found, counts = np.unique(grams, return_counts=True)
-    return found[np.argsort(-counts, kind="stable")[:size]]
+def grams_of(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All one- to three-letter sequences within words of a text, as ascending
+    numbers, and how often each occurs; a gap on either side of a word counts
+    as a letter of longer ones.
+
+    Every letter begins a sequence of three, so that only these are counted in
+    the text; counts of shorter ones are sums of theirs.
+    """
+    codes = letters.take(np.frombuffer(f" {text.lower()}  ".encode("utf-32-le", "replace"), np.uint32), mode="clip")
+    threes, of_threes = np.unique((codes[:-2] << _BITS | codes[1:-1]) << _BITS | codes[2:], return_counts=True)
+    twos, of_twos = _without_last_letter(threes, of_threes)
+    ones, of_ones = _without_last_letter(twos, of_twos)
+    within = np.concatenate((ones != _GAP, twos != (_GAP << _BITS | _GAP), (threes >> _BITS) % (1 << _BITS) != _GAP))
+    return np.concatenate((ones, twos, threes))[within], np.concatenate((of_ones, of_twos, of_threes))[within]
+
+
+def ranked(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE) -> np.ndarray:
+    """The ``size`` most frequent of ascending n-grams, most frequent first; of
+    equally frequent ones, the smaller number first."""
+    return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
 def distance(profile: np.ndarray, ranks: tuple[np.ndarray, np.ndarray], size: int = PROFILE) -> float:
@@ -61,12 +74,12 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
                    size: int = PROFILE) -> dict[str, np.ndarray]:
     """The profile of each language, counted over all of its texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_letter = _letters()
+        letters = _letters()
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        grams: dict[str, list[np.ndarray]] = {}
+        texts: dict[str, list[str]] = {}
 
         def add(name: str) -> None:
-            found, n = np.unique(np.concatenate(grams.pop(name)), return_counts=True)
+            found, n = grams_of(" ".join(texts.pop(name)), letters)
             old, m = sums.get(name, (found[:0], n[:0]))
             both, at = np.unique(np.concatenate((old, found)), return_inverse=True)
             sums[name] = both, np.bincount(at, np.concatenate((m, n)), len(both)).astype(np.int64)
@@ -74,13 +87,13 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
         waiting: dict[str, int] = {}
         for batch in batches:
             for words, name in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
-                found = grams_of(words.as_py() or "", is_letter)
-                grams.setdefault(name, []).append(found)
-                waiting[name] = waiting.get(name, 0) + len(found)
+                text = words.as_py() or ""
+                texts.setdefault(name, []).append(text)
+                waiting[name] = waiting.get(name, 0) + len(text)
                 if waiting[name] >= _COUNTED_AT_ONCE:
                     add(name)
                     waiting[name] = 0
-        for name in list(grams):
+        for name in list(texts):
             add(name)
         for name, (found, n) in sums.items():
             yield pa.record_batch({"lang": pa.array([name] * len(found), pa.string()), "gram": found, "n": n})
@@ -107,18 +120,18 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str =
         languages.append((name, (profiles[name][order], order)))
     kept = docs.drop(pred, score)
 
-    def judge(words: str | None, is_letter: np.ndarray) -> tuple[str, float]:
-        grams = grams_of(words or "", is_letter)
-        if not languages or not (grams < _LAST_LETTER).any():
+    def judge(words: str | None, letters: np.ndarray) -> tuple[str, float]:
+        grams, counts = grams_of(words or "", letters)
+        if not languages or not len(grams):
             return UNKNOWN, 0.0
-        profile = ranked(grams)
+        profile = ranked(grams, counts)
         away, name = min((distance(profile, ranks), name) for name, ranks in languages)
         return name, 1 - away
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_letter = _letters()
+        letters = _letters()
         for batch in batches:
-            found = [judge(words.as_py(), is_letter) for words in batch.column(at)]
+            found = [judge(words.as_py(), letters) for words in batch.column(at)]
             yield pa.record_batch([*batch.columns, pa.array([x for x, _ in found], pa.string()),
                                    pa.array([x for _, x in found], pa.float64())],
                                   [*batch.schema.names, pred, score])
