@@ -276,6 +276,17 @@ def test_profiles_are_the_same_however_many_texts_are_counted_at_once(documents,
     assert language.learn_profiles(docs.limit(0)) == language.learn_profiles(docs.where("doc_id < 3")) == {}
 
 
+def test_texts_compared_at_once_get_their_own_language(documents, monkeypatch):
+    profiles = {lang: np.array([ord(x) for x in letters]) for lang, letters in {"b": "abc", "a": "cba", "c": "xy", "d": "abc"}.items()}
+    texts = [None, "a a a b b c", "", "c c c b b a", "12 !", "x x y", "z", "a a a b b c"]
+    for at_once in (1, 3, 100):
+        monkeypatch.setattr(language, "_COMPARED_AT_ONCE", at_once)
+        got = rows_of(language.with_language(documents(texts), profiles))
+        assert [got[i]["lang_pred"] for i in range(len(texts))] == ["und", "b", "und", "a", "und", "c", "a", "b"]
+    away = language.distance([np.array([97, 98, 7]), np.array([99])], (np.array([97, 98, 99]), np.array([1, 0, 2])), 10)
+    assert away.tolist() == [12 / 30, 2 / 10]
+
+
 def test_language(documents, spark):
     texts = {"de": "der die und das nicht ", "en": "the and that with this "}
     rows = [(i, text * 5, lang) for i, (lang, text) in enumerate(list(texts.items()) * 4)] + [(8, None, "en"), (9, "12 !", None)]

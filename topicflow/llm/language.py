Language of texts: many texts are compared with a language at once

Symptom: op10_language_id still spent most of its CPU time on comparing texts with languages, and this part grows with the number of languages.
Evidence: Over 0.51 GB it took 157 CPU seconds per input GB, and the comparing stage 65 of 79 task seconds. In a profile, distances took about a third of a text's time, mostly for starting ten small array operations for each text and language.
Fix: The profiles of up to 100 texts are compared with each language in one go. Predicted languages, ties and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 514 -> 264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3705 -> 1828 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 72 -> 29 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 314 -> 241 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,6 +21,7 @@ PROFILE = 300
 UNKNOWN = "und"
 _GAP = 32
 _COUNTED_AT_ONCE = 300_000  # characters
+_COMPARED_AT_ONCE = 100  # texts
 _LAST_LETTER = 0x323B0
 _BITS = 21  # of a letter within an n-gram
 
@@ -59,15 +60,19 @@ def ranked(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE) -> np.nda
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
-def distance(profile: np.ndarray, ranks: tuple[np.ndarray, np.ndarray], size: int = PROFILE) -> float:
-    """Out-of-place distance of a text's profile from a language, 0 to 1.
+def distance(profiles: list[np.ndarray], ranks: tuple[np.ndarray, np.ndarray], size: int = PROFILE) -> np.ndarray:
+    """Out-of-place distance of each text's profile from a language, 0 to 1.
 
     ``ranks``: the language's n-grams in ascending order, and their ranks.
     """
     grams, places = ranks
-    at = np.minimum(np.searchsorted(grams, profile), len(grams) - 1)
-    off = np.where(grams[at] == profile, np.abs(places[at] - np.arange(len(profile))), size)
-    return float(off.sum()) / (size * len(profile))
+    lengths = np.array([len(x) for x in profiles])
+    begins = np.cumsum(lengths) - lengths
+    all_grams = np.concatenate(profiles)
+    own_places = np.arange(len(all_grams)) - np.repeat(begins, lengths)
+    at = np.minimum(np.searchsorted(grams, all_grams), len(grams) - 1)
+    off = np.where(grams[at] == all_grams, np.abs(places[at] - own_places), size)
+    return np.add.reduceat(off, begins) / (size * lengths)
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -120,18 +125,21 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str =
         languages.append((name, (profiles[name][order], order)))
     kept = docs.drop(pred, score)
 
-    def judge(words: str | None, letters: np.ndarray) -> tuple[str, float]:
-        grams, counts = grams_of(words or "", letters)
-        if not languages or not len(grams):
-            return UNKNOWN, 0.0
-        profile = ranked(grams, counts)
-        away, name = min((distance(profile, ranks), name) for name, ranks in languages)
-        return name, 1 - away
+    def judge(texts: pa.Array, letters: np.ndarray) -> list[tuple[str, float]]:
+        profiles = [ranked(*grams_of(words.as_py() or "", letters)) for words in texts]
+        found = [(UNKNOWN, 0.0)] * len(profiles)
+        some = [i for i, profile in enumerate(profiles) if len(profile) and languages]
+        if some:
+            away = np.array([distance([profiles[i] for i in some], ranks) for _, ranks in languages])
+            for i, nearest, least in zip(some, away.argmin(axis=0), away.min(axis=0), strict=True):
+                found[i] = languages[nearest][0], 1 - least
+        return found
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letters()
         for batch in batches:
-            found = [judge(words.as_py(), letters) for words in batch.column(at)]
+            texts = batch.column(at)
+            found = [x for i in range(0, len(texts), _COMPARED_AT_ONCE) for x in judge(texts[i:i + _COMPARED_AT_ONCE], letters)]
             yield pa.record_batch([*batch.columns, pa.array([x for x, _ in found], pa.string()),
                                    pa.array([x for _, x in found], pa.float64())],
                                   [*batch.schema.names, pred, score])
